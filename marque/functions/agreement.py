@@ -1,0 +1,36 @@
+"""Aggregates that tell whether the rows of a group agree on a label.
+
+A group has two different non-null values exactly if its lowest and highest differ. That needs constant state per
+group and merges from partial aggregates, where counting distinct values would need a second shuffle.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def agreed(label: str) -> Column:
+    """The group's only non-null value; null if it has none or several."""
+    return F.when(F.min(label) == F.max(label), F.min(label))
+
+
+def is_labelled(label: str, key: str) -> Column:
+    """Whether the group has a value. Rows without a key describe no one vehicle, so their group has none."""
+    return (F.count(key) > 0) & F.min(label).isNotNull()
+
+
+def is_conflicting(label: str, key: str) -> Column:
+    """Whether the group has two or more different values."""
+    return is_labelled(label, key) & (F.min(label) != F.max(label))
+
+
+def conflicting_labels(labels: Sequence[str], key: str) -> Column:
+    """The names of the labels that the group conflicts on, in the given order."""
+    return F.array_compact(F.array(*(F.when(is_conflicting(label, key), label) for label in labels)))
+
+
+def total(amount: Column | str, where: Column | None = None) -> Column:
+    """A sum over the rows that meet ``where``, which is 0 rather than null if there are none."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
