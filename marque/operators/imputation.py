@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marque.operators.mapping import map_labels
 from marque.plans.joins import lookup
-from marque.plans.ordering import with_block
+from marque.plans.ordering import hot_key_blocks
 from marque.schemas import LABELS
 
 _BLOCK = "_block"
@@ -49,7 +49,7 @@ def fill_in_order(
             F.first(label, ignorenulls=True).over(block.rowsBetween(_START, _END)),
         )
 
-    rows = with_block(records.where(F.col(key).isNotNull()), key, order, _BLOCK)
+    rows = records.where(F.col(key).isNotNull()).withColumn(_BLOCK, hot_key_blocks(records, key, order))
     rows = lookup(rows, _opening_values(rows, labels, key, order), [key, _BLOCK], salt_by=[order])
     return rows.withColumns({label: filled(label) for label in labels}).select(*records.columns)
 

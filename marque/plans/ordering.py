@@ -5,12 +5,12 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from marque.functions.arrays import array_literal
-from marque.plans.joins import lookup
 from marque.plans.staging import materialize, shuffle_width
 
-_PART, _ROW, _CUTS = "_part", "_row", "_cuts"
+_PART, _ROW = "_part", "_row"
 _PROBES_PER_BLOCK = 32
 
 # monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
@@ -45,25 +45,27 @@ def with_total_before(rows: DataFrame, order: Sequence[Column | str], weight: st
     return parts.withColumn(name, _before_part(parts, F.col(weight)) + within).drop(_PART, _ROW)
 
 
-def with_block(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
-    """Cut the rows of each hot key into blocks that are consecutive in the unique column ``order``.
+def hot_key_blocks(rows: DataFrame, key: str, order: str) -> Column:
+    """A block number that cuts the rows of each hot key into runs that are consecutive in the unique column ``order``.
 
     Blocks are numbered upwards and hold about a quarter of a shuffle partition each. Keys with fewer rows than that
-    stay whole and get a null block. The cut points are every n-th of some probe rows, so they follow the data however
-    ``order`` is spread. All rows are kept; the probes only decide where the cuts fall.
+    stay whole and get null. The cut points are every n-th of some probe rows, so they follow the data however
+    ``order`` is spread, and their number depends on the shuffle width alone. The probes decide nothing else.
     """
     blocks = 4 * shuffle_width(rows.sparkSession)
-    probes = rows.select(key, order).sample(min(1.0, _PROBES_PER_BLOCK * blocks / max(rows.count(), 1)), seed=1)
-    cuts = (
-        probes.withColumn(_ROW, F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    point = F.struct(F.xxhash64(key).alias("key"), F.col(order).alias("order"))
+    points = rows.select(point.alias("point"))
+    probes = points.sample(min(1.0, _PROBES_PER_BLOCK * blocks / max(rows.count(), 1)), seed=1)
+    hot_keys, as_json = (
+        probes.withColumn(_ROW, F.row_number().over(Window.partitionBy("point.key").orderBy("point.order")))
         .where(F.col(_ROW) % _PROBES_PER_BLOCK == 0)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(order)).alias(_CUTS))
+        .agg(F.collect_set("point.key"), F.to_json(F.sort_array(F.collect_list("point"))))
+        .first()
     )
-    block = F.col(name)
-    rows = lookup(rows, cuts, [key], salt_by=[order]).withColumn(name, F.when(F.col(_CUTS).isNotNull(), 0))
-    # A binary search for the number of cuts at or below the row.
-    for step in (1 << bit for bit in reversed(range(blocks.bit_length()))):
-        passed = F.get(_CUTS, block + (step - 1)) <= F.col(order)
-        rows = rows.withColumn(name, F.when(passed, block + step).otherwise(block))
-    return rows.drop(_CUTS)
+    cuts = F.from_json(F.lit(as_json), ArrayType(points.schema["point"].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
+
+    halving_steps = array_literal([1 << bit for bit in reversed(range(blocks.bit_length()))], "int")
+    return F.when(F.xxhash64(key).isin(hot_keys), F.aggregate(halving_steps, F.lit(0), advance))
