@@ -1,7 +1,7 @@
-"""Aggregates that tell whether the rows of a group agree on a label.
+"""Aggregates with constant state per group, most of them about whether a group's rows agree on a label.
 
-A group has two different non-null values exactly if its lowest and highest differ. That needs constant state per
-group and merges from partial aggregates, where counting distinct values would need a second shuffle.
+A group has two different non-null values exactly if its lowest and highest differ. That merges from partial
+aggregates however large the group is, where counting distinct values would need a second shuffle.
 """
 
 from collections.abc import Sequence
@@ -30,6 +30,12 @@ def conflicting_labels(labels: Sequence[str], key: str) -> Column:
     return F.array_compact(F.array(*(F.when(is_conflicting(label, key), label) for label in labels)))
 
 
+def most_frequent(value: Column | str, count: str) -> Column:
+    """The value in the row with the highest ``count``. A tie goes to the lowest value."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.min(F.struct((-F.col(count)).alias("lead"), value.alias("value")))["value"]
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """A sum over the rows that meet ``where``, which is 0 rather than null if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

@@ -16,6 +16,8 @@ def occurrences(items: Column, item: Column) -> Column:
     return F.size(items) - F.size(F.array_remove(items, item))
 
 
-def euclidean_length(values: Column) -> Column:
-    """The square root of the sum of squares."""
-    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+def unit_length(values: Column) -> Column:
+    """The values divided by their Euclidean length."""
+    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+    # Inside the lambda, the length would be computed anew for every element.
+    return F.zip_with(values, F.array_repeat(length, F.size(values)), lambda value, divisor: value / divisor)

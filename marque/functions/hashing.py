@@ -1,12 +1,15 @@
-"""Standard MurmurHash3 (x86, 32 bits, seed 0) of short strings.
+"""The hashing trick: grams become signed buckets, so that there is no vocabulary to fit.
 
-Spark's ``hash`` and ``HashingTF`` fix the seed at 42, so their buckets differ from those of the usual hashing
-trick. Words are kept in the low half of a bigint, and the multipliers are signed, so no product overflows.
+Buckets come from the standard MurmurHash3 (x86, 32 bits, seed 0), which other tools use too. Spark's ``hash`` and
+``HashingTF`` cannot give them, as they fix the seed at 42. So this is an Arrow function. It hashes each different
+gram of a batch once and does the rest on whole arrays.
 """
 
-from collections.abc import Callable
-from functools import reduce
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,52 +21,54 @@ _FINAL_1, _FINAL_2 = 0x85EBCA6B, 0xC2B2AE35
 _WORD = 0xFFFFFFFF
 
 
-def _times(word: Column, factor: int) -> Column:
-    signed = (factor + (1 << 31) & _WORD) - (1 << 31)
-    return (word * signed).bitwiseAND(_WORD)
+def _rotated(word: int, bits: int) -> int:
+    return (word << bits | word >> 32 - bits) & _WORD
 
 
-def _rotated(word: Column, bits: int) -> Column:
-    return F.shiftleft(word, bits).bitwiseOR(F.shiftright(word, 32 - bits)).bitwiseAND(_WORD)
+def murmur3(data: bytes) -> int:
+    """The hash of ``data`` as a signed 32-bit number."""
+    state = 0
+    for start in range(0, len(data), 4):
+        block = data[start : start + 4]
+        state ^= _rotated(int.from_bytes(block, "little") * _C1 & _WORD, 15) * _C2 & _WORD
+        if len(block) == 4:
+            state = _rotated(state, 13) * 5 + _INCREMENT & _WORD
+    state ^= len(data)
+    state = (state ^ state >> 16) * _FINAL_1 & _WORD
+    state = (state ^ state >> 13) * _FINAL_2 & _WORD
+    state ^= state >> 16
+    return state - (state >> 31 << 32)
 
 
-def _folded(word: Column, bits: int) -> Column:
-    return word.bitwiseXOR(F.shiftright(word, bits))
+def _hash_batch(grams: pa.ListArray, buckets: int) -> pa.ListArray:
+    encoded = grams.flatten().dictionary_encode()
+    hashes = np.array([murmur3(gram.encode()) for gram in encoded.dictionary.to_pylist()], np.int64)
+    hashes = hashes[encoded.indices.to_numpy()]
 
+    cell_of_gram = grams.value_parent_indices().to_numpy() * buckets + np.abs(hashes) % buckets
+    cells, places = np.unique(cell_of_gram, return_inverse=True)
+    sums = np.bincount(places, weights=np.where(hashes >= 0, 1.0, -1.0))
+    rows, terms = np.divmod(cells[sums != 0], buckets)
+    sums = sums[sums != 0]
 
-def _chain(value: Column, *steps: Callable[[Column], Column]) -> Column:
-    """Apply steps that each use their input twice; nesting them directly would double the expression each time."""
-    return reduce(F.transform, steps, F.array(value))[0]
+    values = sums / np.sqrt(np.bincount(rows, weights=sums**2))[rows]
+    features = pa.StructArray.from_arrays([terms.astype(np.int32), values], ["term", "value"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(grams) + 1)), features)
 
 
-def _byte_swapped(word: Column) -> Column:
-    return _rotated(word, 8).bitwiseAND(0x00FF00FF).bitwiseOR(_rotated(word, 24).bitwiseAND(0xFF00FF00))
+def hashed_features(grams: Column | str, buckets: int) -> Column:
+    """An array of ``(term, value)`` with Euclidean length 1, whose terms are the buckets of the grams.
 
+    The sign of a gram's hash decides whether it adds to its bucket or takes from it, which makes collisions cancel
+    on average. Buckets that sum to zero are left out.
+    """
 
-def _scrambled_word(text: Column, block: Column) -> Column:
-    """Read up to four UTF-8 bytes as a little-endian word, and scramble it. No bytes give 0."""
-    digits = F.rpad(F.hex(F.substring(text.cast("binary"), block * 4 + 1, 4)), 8, "0")
-    return _chain(
-        F.conv(digits, 16, 10).cast("bigint"),
-        lambda k: _times(_byte_swapped(k), _C1),
-        lambda k: _times(_rotated(k, 15), _C2),
-    )
+    @F.arrow_udf("array<struct<term: int, value: double>>")
+    def hashed(batch: pa.Array) -> pa.Array:
+        return _hash_batch(batch, buckets)
 
+    return hashed(grams)
 
-def murmur3(text: Column) -> Column:
-    """The hash of the UTF-8 bytes of ``text``, as a signed 32-bit number in a bigint."""
-    size = F.octet_length(text)
-    blocks = F.shiftright(size, 2)
 
-    def add_block(state: Column, block: Column) -> Column:
-        mixed = state.bitwiseXOR(_scrambled_word(text, block))
-        return _chain(mixed, lambda h: (_rotated(h, 13) * 5 + _INCREMENT).bitwiseAND(_WORD))
-
-    seed = F.lit(0).cast("bigint")
-    body = F.when(blocks > 0, F.aggregate(F.sequence(F.lit(0), blocks - 1), seed, add_block)).otherwise(seed)
-    return _chain(
-        body.bitwiseXOR(_scrambled_word(text, blocks)).bitwiseXOR(size),
-        lambda h: _times(_folded(h, 16), _FINAL_1),
-        lambda h: _times(_folded(h, 13), _FINAL_2),
-        lambda h: F.shiftright(F.shiftleft(_folded(h, 16), 32), 32),
-    )
+# Tasks get these functions with their code, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,11 +7,15 @@ equals that of a full run, and merging the same delivery twice changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marque.jobs.preparation import verdicts
 from marque.jobs.workspace import Workspace
-from marque.operators.conflicts import mark_conflicts, new_conflicts
-from marque.operators.imputation import label_evidence, merge_evidence, training_rows, with_training_label
-from marque.operators.records import distinct_records
+from marque.operators.conflicts import mark_conflicts, new_conflicts, verdicts
+from marque.operators.training_table import (
+    changed_evidence,
+    label_evidence,
+    merge_actions,
+    training_rows,
+    with_training_label,
+)
 from marque.plans.joins import matching_rows
 from marque.plans.staging import materialize
 from marque.schemas import LABELS, RECORD_COLUMNS
@@ -19,15 +23,27 @@ from marque.schemas import LABELS, RECORD_COLUMNS
 
 def revalidate(workspace: Workspace, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into the good and bad tables, and return the conflicts that it opened."""
-    labels = sorted(workspace.validated.partition_values(), key=LABELS.index) or LABELS
-    # Each label's good and bad tables hold all records between them, so one label's are enough to read.
-    records = workspace.validated.read().where(F.col("label_name") == labels[0]).drop("label_name", "status")
-    stored = materialize(matching_rows(records, delivery.select("vin")))
+    labels = workspace.validated_labels() or LABELS
+    stored = matching_rows(workspace.validated_records(), delivery.select("vin")).select(
+        *RECORD_COLUMNS, F.col("first_record_id").alias("stored_id"), F.size("conflicts").alias("stored_conflicts")
+    )
+    together = (
+        delivery.select(*RECORD_COLUMNS, "record_id")
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*RECORD_COLUMNS)
+        .agg(
+            F.min(F.coalesce("record_id", "stored_id")).alias("first_record_id"),
+            F.min("stored_id").alias("stored_id"),
+            F.min("stored_conflicts").alias("stored_conflicts"),
+        )
+    )
+    marked = materialize(mark_conflicts(together, labels))
 
-    together = delivery.select("record_id", *RECORD_COLUMNS).union(stored.select("first_record_id", *RECORD_COLUMNS))
-    marked = mark_conflicts(distinct_records(together).drop("copies"), labels)
-    workspace.validated.add(verdicts(marked.select(*stored.columns).exceptAll(stored), labels))
-    return new_conflicts(stored, delivery, labels)
+    # More records never settle a conflict, so a record's conflicts have changed exactly if there are more of them.
+    is_stored = F.col("stored_id").isNotNull()
+    is_outdated = (F.col("first_record_id") < F.col("stored_id")) | (F.size("conflicts") > F.col("stored_conflicts"))
+    workspace.validated.add(verdicts(marked.where(~is_stored | is_outdated), labels))
+    return new_conflicts(marked, is_stored, labels)
 
 
 def merge_training(
@@ -35,37 +51,18 @@ def merge_training(
 ) -> DataFrame:
     """Merge a delivery into the stored training table, or start the table with it, and say what became of each vin.
 
-    The ``action`` is insert, update, delete or keep; a deleted vin is reported with the values that it had. All
-    deliveries to one table must come with the same mappings.
+    All deliveries to one table must come with the same mappings.
     """
     ledger, before = workspace.ledger(label), workspace.current_pairs(label)
     evidence = label_evidence(delivery, label)
-    if ledger.folders():
-        stored = materialize(matching_rows(ledger.read(), delivery.select("vin")))
-        changes = with_training_label(merge_evidence(stored, evidence), mappings, label).exceptAll(stored)
-    else:
-        changes = with_training_label(evidence, mappings, label)
-    return _actions(before, ledger.add(changes), label)
-
-
-def _actions(before: DataFrame, changes: DataFrame, label: str) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(old.isNull(), F.when(new["copies"].isNotNull(), "insert"))
-        .when(new.isNull() | (new["copies"] == old["copies"]), "keep")
-        .when(new["copies"].isNull(), "delete")
-        .otherwise("update")
-    )
-    pair = F.struct(label, "copies")
-    return (
-        before.select("vin", pair.alias("old"))
-        .join(changes.select("vin", pair.alias("new")), "vin", "full")
-        .select("vin", action.alias("action"), F.when(new["copies"].isNotNull(), new).otherwise(old).alias("pair"))
-        .where(F.col("action").isNotNull())
-        .select("vin", "action", "pair.*")
-    )
+    if ledger.exists():
+        evidence = changed_evidence(matching_rows(ledger.read(), delivery.select("vin")), evidence)
+    changes = ledger.add(with_training_label(evidence, mappings, label))
+    return merge_actions(before, changes, label)
 
 
 def publish_training(workspace: Workspace, label: str = "model") -> None:
     """Make the merged or streamed training table the one that the next training run reads."""
+    if not workspace.ledger(label).exists():
+        raise LookupError(f"No records for {label} have been merged or streamed into {workspace.root}.")
     workspace.training(label).replace(training_rows(workspace.current_pairs(label), label))

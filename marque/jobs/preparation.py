@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marque.jobs.workspace import Workspace
-from marque.operators.conflicts import BAD, GOOD, mark_conflicts, status
-from marque.operators.imputation import label_evidence, training_rows, with_training_label
+from marque.operators.conflicts import BAD, GOOD, mark_conflicts, verdicts
 from marque.operators.intake import parse_lines
-from marque.operators.records import distinct_records, row_per_label
+from marque.operators.records import distinct_records
+from marque.operators.training_table import label_evidence, training_rows, with_training_label
 from marque.schemas import LABELS
 
 logger = logging.getLogger(__name__)
@@ -25,15 +25,12 @@ def extract_data(workspace: Workspace, lines: DataFrame) -> None:
     workspace.raw.replace(parse_lines(lines))
 
 
-def verdicts(marked: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Copy marked records into the form of the validated table: once per label, as good or bad for it."""
-    return marked.select("*", row_per_label(labels, lambda label: {"status": status(label)}))
-
-
-def validate_data(workspace: Workspace, records: DataFrame | None = None, labels: Sequence[str] = LABELS) -> dict[str, bool]:
+def validate_data(
+    workspace: Workspace, records: DataFrame | None = None, labels: Sequence[str] = LABELS
+) -> dict[str, bool]:
     """Write a good and a bad table of distinct records for each label, and say which labels have conflicts.
 
-    The records come from the raw zone unless others are given. All tables are written in one pass.
+    The records come from the raw zone unless others are given. All tables are written in one pass, empty ones too.
     """
     records = workspace.raw_records() if records is None else records
     marked = mark_conflicts(distinct_records(records).drop("copies"), labels)
@@ -49,9 +46,14 @@ def validate_data(workspace: Workspace, records: DataFrame | None = None, labels
     return {label: label in set_aside for label in labels}
 
 
-def preprocess_labels(workspace: Workspace, mappings: DataFrame | None, label: str = "model") -> None:
-    """Write the label's training table from its good records: one mapped label per vin, with gaps filled."""
-    if label not in workspace.validated.partition_values():
+def preprocess_labels(
+    workspace: Workspace, mappings: DataFrame | None, label: str = "model", keep_repeats: bool = True
+) -> None:
+    """Write the label's training table from its good records: one mapped label per vin, with gaps filled.
+
+    Filling a gap gives a vin a second, equal row, and so more weight. Without ``keep_repeats`` each vin has one row.
+    """
+    if label not in workspace.validated_labels():
         raise LookupError(f"{label} has not been validated in {workspace.root}.")
-    labelled = with_training_label(label_evidence(workspace.good(label), label), mappings, label)
-    workspace.training(label).replace(training_rows(labelled, label))
+    rows = training_rows(with_training_label(label_evidence(workspace.good(label), label), mappings, label), label)
+    workspace.training(label).replace(rows if keep_repeats else rows.where(F.col("copy") == 1))

@@ -4,23 +4,26 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marque.learning.candidates import Grid
 from marque.learning.classifier import Classifier
-from marque.operators.selection import FINISHED
+from marque.operators.folds import StratifiedFolds
+from marque.operators.selection import FAILED, FINISHED, KILLED, RUNNING
 from marque.schemas import CANDIDATE, TABLES
 from marque.sources.folders import glob
 from marque.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
+_FOLDS = "struct<n_splits: int, shuffle: boolean, seed: bigint, `group`: string>"
 _SCHEMAS = {
-    "status_changes": f"{TABLES['training_runs']}, changed_at timestamp_ntz",
+    "status_changes": f"{TABLES['training_runs']}, folds {_FOLDS}, changed_at timestamp_ntz",
     "inner_scores": TABLES["inner_scores"],
     "outer_scores": f"{TABLES['outer_scores']}, valid_rows bigint",
     "results": f"run_id string, {CANDIDATE}, mean_accuracy double, std_accuracy double",
@@ -33,45 +36,49 @@ def _now() -> datetime:
 
 @dataclass(frozen=True)
 class RunLog:
-    """Every table has a partition per run and is only appended to, so runs can go on side by side."""
+    """Every table has a partition per run and is only appended to, so runs can go on side by side.
+
+    The tables have the form that the reports of ``marque.operators.selection`` take.
+    """
 
     spark: SparkSession
     root: str
 
     @contextmanager
-    def open(self, experiment: str, label: str, n_splits: int, grid: Grid) -> Iterator[str]:
+    def open(self, experiment: str, label: str, grid: Grid, folds: StratifiedFolds | None = None) -> Iterator[str]:
         """Start a run and yield its new id. If the block ends well, the run is recorded as finished and the latest."""
         run_id, started_at = uuid.uuid4().hex, _now()
-        values = {name: list(offered) for name, offered in grid._asdict().items()}
+        settings = (folds.n_splits, grid._asdict(), asdict(folds)) if folds else (0, grid._asdict(), None)
 
         def change_status(status: str) -> None:
-            row = (run_id, experiment, label, started_at, status, n_splits, values, _now())
-            self.log("status_changes", run_id, small_table(self.spark, [row], _SCHEMAS["status_changes"]))
+            row = (run_id, experiment, label, started_at, status, *settings, _now())
+            self.append("status_changes", run_id, small_table(self.spark, [row], _SCHEMAS["status_changes"]))
             logger.info("Run %s for %s in experiment %r: %s", run_id, label, experiment, status)
 
-        change_status("running")
+        change_status(RUNNING)
         try:
             yield run_id
-        except Exception:
-            change_status("failed")
+        except BaseException as error:
+            change_status(FAILED if isinstance(error, Exception) else KILLED)
             raise
         change_status(FINISHED)
 
-    def log(self, table: str, run_id: str, rows: DataFrame) -> None:
-        """Append a few rows to a run's part of a table."""
+    def append(self, table: str, run_id: str, rows: DataFrame) -> None:
+        """Add a few rows to a run's part of a table."""
         rows.drop("run_id").coalesce(1).write.mode("append").parquet(f"{self.root}/{table}/run_id={run_id}")
 
-    def table(self, name: str) -> DataFrame:
-        """All runs' ``inner_scores``, ``outer_scores``, ``results`` or ``status_changes``."""
-        empty = small_table(self.spark, [], _SCHEMAS[name])
+    def table(self, name: str, run_id: str | None = None) -> DataFrame:
+        """The ``inner_scores``, ``outer_scores``, ``results`` or ``status_changes`` of one run or of all."""
         if not glob(self.spark, f"{self.root}/{name}"):
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(f"{self.root}/{name}").select(*empty.columns)
+            return small_table(self.spark, [], _SCHEMAS[name])
+        schema = StructType.fromDDL(_SCHEMAS[name])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}").select(*schema.names)
+        return rows.where(F.col("run_id") == run_id) if run_id else rows
 
     def runs(self) -> DataFrame:
-        """One row per run with its present status, in the form of the table ``training_runs``."""
-        newest = F.max_by(F.struct("*"), "changed_at").alias("run")
-        return self.table("status_changes").groupBy("run_id").agg(newest).select("run.*").drop("changed_at")
+        """One row per run with its settings and present status. A run's end outranks its start."""
+        present = F.max_by(F.struct("*"), F.col("status") != RUNNING).alias("run")
+        return self.table("status_changes").groupBy("run_id").agg(present).select("run.*").drop("changed_at")
 
     def run(self, run_id: str) -> Row:
         """The settings and status of one run."""
@@ -85,10 +92,11 @@ class RunLog:
         classifier.save(self.spark, f"{self.root}/classifiers/{run_id}")
 
     def load(self, run_id: str | None = None, label: str = "model") -> tuple[str, Classifier]:
-        """The id and classifier of a finished run; without an id, of the latest that learnt ``label``."""
-        wanted = F.col("run_id") == run_id if run_id else F.col("label_name") == label
-        finished = self.table("status_changes").where(wanted & (F.col("status") == FINISHED))
+        """The id and classifier of a finished run that learnt ``label``; without an id, of the latest one."""
+        usable = (F.col("label_name") == label) & (F.col("status") == FINISHED)
+        finished = self.table("status_changes", run_id).where(usable)
         latest = finished.orderBy(F.desc("started_at"), F.desc("run_id")).select("run_id").first()
         if latest is None:
-            raise LookupError(f"There is no finished run {run_id or 'for ' + label} in {self.root}.")
+            which = f"run {run_id}" if run_id else "run"
+            raise LookupError(f"There is no finished {which} for {label} in {self.root}.")
         return latest.run_id, Classifier.load(self.spark, f"{self.root}/classifiers/{latest.run_id}")

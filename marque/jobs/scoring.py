@@ -1,10 +1,13 @@
-"""Predicting with a saved run: for a table of vins, for a single vin, and for requests."""
+"""Predicting with a saved run: for a table of vins, for a single vin, and for requests.
+
+Each job uses the classifier of ``run_id``, or without one that of the latest finished run for the label.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marque.jobs.workspace import Workspace
-from marque.learning.classifier import ALL
+from marque.learning.examples import ALL
 from marque.operators.requests import ACCEPTED, check_requests, first_deliveries, request_items
 from marque.sources.tables import small_table
 
@@ -14,17 +17,15 @@ SCORED, SET_ASIDE = "scored", "set_aside"
 OK, UNPROCESSABLE = 200, 422
 
 
-def predict_vins(workspace: Workspace, records: DataFrame | None = None, run_id: str | None = None, label: str = "model") -> None:
-    """Write a prediction for every different vin of the records, or of the raw zone. Null and empty vins are set aside.
-
-    The classifier is that of ``run_id``, or of the latest run for the label.
-    """
+def predict_vins(
+    workspace: Workspace, records: DataFrame | None = None, run_id: str | None = None, label: str = "model"
+) -> None:
+    """Write a prediction for each different vin of the records or the raw zone. Null and empty vins are set aside."""
     run_id, classifier = workspace.runs.load(run_id, label)
     records = workspace.raw_records() if records is None else records
-    usable = F.col("vin") != ""
-    predicted = classifier.predict(records.groupBy("vin").agg(F.count("*").alias("records")), split=F.when(usable, ALL))
+    vins, usable = records.groupBy("vin").agg(F.count("*").alias("records")), F.col("vin") != ""
     stamps = {"run_id": F.lit(run_id), "status": F.when(usable, SCORED).otherwise(SET_ASIDE)}
-    workspace.predictions.replace(predicted.withColumns(stamps))
+    workspace.predictions(label).replace(classifier.predict(vins, split=F.when(usable, ALL)).withColumns(stamps))
 
 
 def predict_vin(workspace: Workspace, vin: str, run_id: str | None = None, label: str = "model") -> str:
@@ -37,8 +38,8 @@ def predict_vin(workspace: Workspace, vin: str, run_id: str | None = None, label
 
 def validate_requests(workspace: Workspace, requests: DataFrame) -> None:
     """Check each request once and store it under its outcome: accepted with its vins, or refused with its payload."""
-    checked = check_requests(first_deliveries(requests))
-    workspace.requests.replace(checked.withColumn("payload", F.when(F.col("outcome") != ACCEPTED, F.col("payload"))))
+    refused_payload = F.when(F.col("outcome") != ACCEPTED, F.col("payload"))
+    workspace.requests.replace(check_requests(first_deliveries(requests)).withColumn("payload", refused_payload))
 
 
 def answer_requests(workspace: Workspace, requests: DataFrame, run_id: str | None = None) -> None:
@@ -47,6 +48,7 @@ def answer_requests(workspace: Workspace, requests: DataFrame, run_id: str | Non
     validate_requests(workspace, requests)
     checked, accepted = workspace.requests.read(), F.col("outcome") == ACCEPTED
 
+    # A group is the items of one payload, so it is no larger than the row that it came from.
     items = F.sort_array(F.collect_list(F.struct("item_no", "vin", "prediction")))
     answered = (
         classifier.predict(request_items(checked.where(accepted)))

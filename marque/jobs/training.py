@@ -2,24 +2,40 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marque.jobs.run_log import RunLog
 from marque.jobs.workspace import Workspace
 from marque.learning.candidates import Candidate, Grid, GridSearch
-from marque.learning.nested import InnerScores, NestedCrossValidation, NestedResult, candidate_of, inner_score_table
-from marque.learning.trainer import Trainer, as_examples
+from marque.learning.classifier import Classifier
+from marque.learning.examples import Examples, as_examples
+from marque.learning.nested import InnerFit, InnerScores, NestedCrossValidation, NestedResult, inner_score_table
+from marque.learning.trainer import fit_classifier
+from marque.operators.conflicts import agreed_labels
+from marque.operators.folds import StratifiedFolds
 from marque.operators.selection import FINISHED, accuracy_estimates
+from marque.plans.staging import materialize
 from marque.schemas import CANDIDATE
 from marque.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
 EXPERIMENT = "baseline"
-N_SPLITS = 2
+
+
+@dataclass(frozen=True)
+class TrainingPlan:
+    """What a run tries, on which folds, and under which experiment it is logged. The default is a quick run."""
+
+    search: GridSearch = GridSearch()
+    folds: StratifiedFolds = StratifiedFolds(n_splits=2)
+    experiment: str = EXPERIMENT
 
 
 class TrainedRun(NamedTuple):
@@ -36,9 +52,7 @@ def optimize_train_model(
     examples: DataFrame | None = None,
     ids: Sequence[str] = ("vin", "copy"),
     label: str = "model",
-    search: GridSearch = GridSearch(),
-    n_splits: int = N_SPLITS,
-    experiment: str = EXPERIMENT,
+    plan: TrainingPlan = TrainingPlan(),
     resume: str | None = None,
 ) -> TrainedRun:
     """Estimate accuracy by nested cross-validation, choose settings by vote, and train and save the final model.
@@ -46,26 +60,43 @@ def optimize_train_model(
     The examples are the workspace's training table unless others are given, with the ``ids`` that tell their rows
     apart. ``resume`` names an unfinished run on the same examples, whose inner scores the new run takes over.
     """
-    spark, log = workspace.spark, workspace.runs
+    log = workspace.runs
     examples = workspace.training(label).read() if examples is None else examples
-    known = _scores_to_resume(log, resume, label, n_splits) if resume else {}
-    with log.open(experiment, label, n_splits, search.grid) as run_id:
+    known = _scores_to_resume(log, resume, label, plan.folds) if resume else {}
+    with log.open(plan.experiment, label, plan.search.grid, plan.folds) as run_id:
 
         def log_scores(scores: InnerScores) -> None:
-            log.log("inner_scores", run_id, inner_score_table(spark, scores))
+            log.append("inner_scores", run_id, inner_score_table(workspace.spark, scores))
 
         if known:
             log_scores(known)
-        result = NestedCrossValidation(examples, label, ids, n_splits, known=known, on_scores=log_scores).run(search)
-        outer_scores = result.outer_scores().withColumn("run_id", F.lit(run_id))
-        log.log("outer_scores", run_id, outer_scores)
+        validation = NestedCrossValidation(examples, label, ids, plan.folds, known=known, on_scores=log_scores)
+        result = validation.run(plan.search)
+        outer_scores = result.outer_scores().withColumn("run_id", F.lit(run_id)).coalesce(1)
+        log.append("outer_scores", run_id, outer_scores)
         mean, std = accuracy_estimates(outer_scores).select("mean_accuracy", "std_accuracy").first() or (None, None)
-        _log_result(log, run_id, result.classifier.candidate, mean, std)
-        log.save(run_id, result.classifier)
+        _conclude(log, run_id, result.classifier, mean, std)
     logger.info("Expected accuracy for %s: %s +/- %s with %s", label, mean, std, result.classifier.candidate)
     return TrainedRun(run_id, result, mean, std)
 
 
+def train_labels(
+    workspace: Workspace, records: DataFrame, labels: Sequence[str], plan: TrainingPlan = TrainingPlan()
+) -> dict[str, TrainedRun]:
+    """One run per label, side by side, on the vins whose records agree on it. A label without such vins gets none."""
+    vins = materialize(agreed_labels(records, labels).select("vin", *labels))
+    examples = vins.agg(*(F.count(label).alias(label) for label in labels)).first()
+    learnable = [label for label in labels if examples[label]]
+
+    def run(label: str) -> TrainedRun:
+        return optimize_train_model(workspace, vins.select("vin", label), ["vin"], label, plan)
+
+    with ThreadPoolExecutor(len(labels)) as pool:
+        # Each thread gets its own copy of the caller's job group and tags.
+        runs = {label: pool.submit(inheritable_thread_target(workspace.spark)(run), label) for label in learnable}
+    return {label: future.result() for label, future in runs.items()}
+
+
 def train_model(
     workspace: Workspace,
     examples: DataFrame | None = None,
@@ -76,23 +107,27 @@ def train_model(
     """Train and save a model with settings that are already chosen, and return the run's id."""
     log = workspace.runs
     examples = workspace.training(label).read() if examples is None else examples
-    with log.open(experiment, label, 0, Grid(*([value] for value in candidate))) as run_id:
-        classifier = Trainer(as_examples(examples, label)).classifier(candidate)
+    with log.open(experiment, label, Grid(*([value] for value in candidate))) as run_id:
+        classifier = fit_classifier(Examples(as_examples(examples, label)), candidate)
         if not classifier.forests:
             raise ValueError(f"There are no examples of {label} to learn from.")
-        _log_result(log, run_id, candidate, None, None)
-        log.save(run_id, classifier)
+        _conclude(log, run_id, classifier)
     return run_id
 
 
-def _log_result(log: RunLog, run_id: str, chosen: Candidate, mean: float | None, std: float | None) -> None:
+def _conclude(
+    log: RunLog, run_id: str, classifier: Classifier, mean: float | None = None, std: float | None = None
+) -> None:
+    """Log the chosen settings with their expected accuracy, and save the classifier."""
     schema = f"{CANDIDATE}, mean_accuracy double, std_accuracy double"
-    log.log("results", run_id, small_table(log.spark, [(*chosen, mean, std)], schema))
+    log.append("results", run_id, small_table(log.spark, [(*classifier.candidate, mean, std)], schema))
+    log.save(run_id, classifier)
 
 
-def _scores_to_resume(log: RunLog, run_id: str, label: str, n_splits: int) -> InnerScores:
+def _scores_to_resume(log: RunLog, run_id: str, label: str, folds: StratifiedFolds) -> InnerScores:
+    """The scores of one run. There is one for each inner fit that it got done, however many examples it had."""
     run = log.run(run_id)
-    if run.status == FINISHED or (run.label_name, run.n_splits) != (label, n_splits):
-        raise ValueError(f"Run {run_id} is not an unfinished run for {label} with {n_splits} folds.")
-    scores = log.table("inner_scores").where(F.col("run_id") == run_id).collect()
-    return {(row.outer_fold, row.inner_fold, candidate_of(row)): row.accuracy for row in scores}
+    if run.status == FINISHED or run.label_name != label or not run.folds or StratifiedFolds(*run.folds) != folds:
+        raise ValueError(f"Run {run_id} is not an unfinished run for {label} with {folds}.")
+    scores = log.table("inner_scores", run_id).collect()
+    return {InnerFit(row.outer_fold, row.inner_fold, Candidate.of(row)): row.accuracy for row in scores}

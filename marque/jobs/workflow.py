@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marque.jobs.preparation import extract_data, preprocess_labels, validate_data
-from marque.jobs.scoring import predict_vins
-from marque.jobs.training import EXPERIMENT, N_SPLITS, optimize_train_model
+from marque.jobs.scoring import SCORED, predict_vins
+from marque.jobs.training import TrainingPlan, optimize_train_model
 from marque.jobs.workspace import Workspace
-from marque.learning.candidates import GridSearch
 from marque.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
@@ -22,42 +21,50 @@ def run_stages(
     workspace: Workspace,
     read_lines: Callable[[], DataFrame],
     mappings: DataFrame,
-    search: GridSearch = GridSearch(),
-    n_splits: int = N_SPLITS,
-    experiment: str = EXPERIMENT,
+    plan: TrainingPlan = TrainingPlan(),
     start: str | None = None,
     stop: str = STAGES[-1],
 ) -> list[str]:
     """Run the stages from ``start`` to ``stop`` and return their names. Each reads what the one before wrote.
 
-    Without ``start``, work goes on after the last stage that this workspace completed. Source files are read only if
-    extraction is among the stages.
+    Without ``start``, work goes on after the last stage that this workspace completed. Going back to a stage makes
+    all later ones due again. Source files are read only if extraction is among the stages.
     """
     work = {
         "extract": lambda: extract_data(workspace, read_lines()),
         "validate": lambda: validate_data(workspace),
         "preprocess": lambda: preprocess_labels(workspace, mappings),
-        "train": lambda: optimize_train_model(workspace, search=search, n_splits=n_splits, experiment=experiment),
+        "train": lambda: optimize_train_model(workspace, plan=plan),
         "predict": lambda: predict_vins(workspace),
     }
-    completed = workspace.progress.read().first()
-    due = STAGES.index(completed.stage) + 1 if completed else 0
-    first = due if start is None else STAGES.index(start)
-    if first > due:
-        raise ValueError(f"Cannot start at {start!r}: {STAGES[due]!r} has not been completed.")
+    completed = workspace.progress.read().count() if workspace.progress.exists() else 0
+    first = completed if start is None else STAGES.index(start)
+    if first > completed:
+        raise ValueError(f"Cannot start at {start!r}: {STAGES[completed]!r} has not been completed.")
     stages = list(STAGES[first : STAGES.index(stop) + 1])
-    for stage in stages:
+    if stages and first < completed:
+        _record_progress(workspace, first)
+    for completed, stage in enumerate(stages, first + 1):
         logger.info("Stage %s", stage)
         work[stage]()
-        workspace.progress.replace(small_table(workspace.spark, [(stage,)], "stage string"))
+        _record_progress(workspace, completed)
     return stages
 
 
+def _record_progress(workspace: Workspace, completed: int) -> None:
+    stages = small_table(workspace.spark, [(stage,) for stage in STAGES[:completed]], workspace.progress.schema)
+    workspace.progress.replace(stages.coalesce(1))
+
+
 def labelled_predictions(workspace: Workspace) -> DataFrame:
-    """Each scored vin with its prediction, its training label, and whether it was labelled, unlabelled or in conflict."""
+    """Each scored vin with its prediction, its training label, and its state: labelled, unlabelled or in conflict.
+
+    The three tables meet in one aggregation rather than in joins, so a vin with many bad records is no burden.
+    """
     facts = (
-        workspace.predictions.read()
-        .where(F.col("vin").isNotNull())
+        workspace.predictions("model")
+        .read()
+        .where(F.col("status") == SCORED)
         .select("vin", "prediction")
         .unionByName(workspace.training("model").read().select("vin", "model"), allowMissingColumns=True)
         .unionByName(workspace.bad("model").select("vin", F.lit(True).alias("bad")), allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Where the jobs keep their tables, and so how each hands its work to the next."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,9 @@ from pyspark.sql import functions as F
 from marque.jobs.run_log import RunLog
 from marque.operators.conflicts import BAD, GOOD
 from marque.operators.intake import LOADED, REJECTED
-from marque.schemas import LABEL_TYPES, RECORD, RECORD_COLUMNS
+from marque.schemas import LABEL_TYPES, LABELS, RECORD, RECORD_COLUMNS
 from marque.sources.versioned import VersionedTable
 
-_LABEL_OF_VIN = "label_name string, vin string"
-
 
 @dataclass(frozen=True)
 class Workspace:
@@ -21,8 +20,12 @@ class Workspace:
     spark: SparkSession
     root: str
 
-    def _table(self, name: str, schema: str, **layout) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, **layout)
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, keys, partition_by)
+
+    # Extraction
 
     @property
     def raw(self) -> VersionedTable:
@@ -32,6 +35,8 @@ class Workspace:
 
     def raw_records(self) -> DataFrame:
         """The loaded lines as records. A record's id is the fingerprint of its file name and line number."""
+        if not self.raw.exists():
+            raise LookupError(f"No source files have been extracted into {self.root}.")
         loaded = self.raw.read().where(F.col("status") == LOADED)
         return loaded.select(F.xxhash64("file_name", "line_no").alias("record_id"), *RECORD_COLUMNS)
 
@@ -39,11 +44,23 @@ class Workspace:
         """The lines that could not be read, with where they stand."""
         return self.raw.read().where(F.col("status") == REJECTED).select("file_name", "line_no", "line")
 
+    # Validation
+
     @property
     def validated(self) -> VersionedTable:
         """The distinct records, as a good and a bad partition for each label."""
         schema = f"label_name string, status string, first_record_id bigint, {RECORD}, conflicts array<string>"
-        return self._table("validated", schema, keys=["label_name", *RECORD_COLUMNS], partition_by=["label_name", "status"])
+        return self._table("validated", schema, ["label_name", *RECORD_COLUMNS], ["label_name", "status"])
+
+    def validated_labels(self) -> list[str]:
+        """The labels that have a good and a bad table."""
+        found = self.validated.partition_values()
+        return [label for label in LABELS if label in found]
+
+    def validated_records(self) -> DataFrame:
+        """Every distinct record once, with its ``conflicts``. Any one label's two tables hold them all."""
+        label = (self.validated_labels() or LABELS)[0]
+        return self.validated.read().where(F.col("label_name") == label).drop("label_name", "status")
 
     def good(self, label: str) -> DataFrame:
         """The records whose vin has no conflict on the label."""
@@ -57,12 +74,14 @@ class Workspace:
         partition = (F.col("label_name") == label) & (F.col("status") == status)
         return self.validated.read().where(partition).drop("label_name", "status")
 
+    # Training
+
     def training(self, label: str) -> VersionedTable:
         """The examples that a classifier for the label learns from."""
         return self._table(f"training/{label}", f"vin string, {label} {LABEL_TYPES[label]}, copy int")
 
     def ledger(self, label: str) -> VersionedTable:
-        """The training table in the form that takes updates: it also remembers the vins that are left out, and why."""
+        """The training table in the form that takes updates. It also remembers the vins that are left out, and why."""
         kind = LABEL_TYPES[label]
         schema = f"vin string, lowest {kind}, highest {kind}, has_gap boolean, {label} {kind}, copies int"
         return self._table(f"ledger/{label}", schema, keys=["vin"])
@@ -77,16 +96,16 @@ class Workspace:
         return RunLog(self.spark, f"{self.root}/runs")
 
     @property
-    def predictions(self) -> VersionedTable:
-        """The last batch of vins that was scored, and in their own partition those that were set aside."""
-        schema = "vin string, prediction string, records bigint, run_id string, status string"
-        return self._table("predictions", schema, partition_by=["status"])
+    def progress(self) -> VersionedTable:
+        """The stages of the workflow that have been completed."""
+        return self._table("progress", "stage string")
 
-    @property
-    def responses(self) -> VersionedTable:
-        """The answers to the last batch of requests."""
-        answer = "status_code int, vins array<string>, predictions array<string>"
-        return self._table("responses", f"request_id bigint, {answer}, run_id string, scored_at timestamp")
+    # Scoring
+
+    def predictions(self, label: str) -> VersionedTable:
+        """The last batch of vins that was scored for the label, and in their own partition those set aside."""
+        schema = "vin string, prediction string, records bigint, run_id string, status string"
+        return self._table(f"predictions/{label}", schema, partition_by=["status"])
 
     @property
     def requests(self) -> VersionedTable:
@@ -95,9 +114,12 @@ class Workspace:
         return self._table("requests", schema, partition_by=["outcome"])
 
     @property
-    def progress(self) -> VersionedTable:
-        """The last stage of the workflow that was completed."""
-        return self._table("progress", "stage string")
+    def responses(self) -> VersionedTable:
+        """The answers to the last batch of requests."""
+        answer = "status_code int, vins array<string>, predictions array<string>"
+        return self._table("responses", f"request_id bigint, {answer}, run_id string, scored_at timestamp")
+
+    # Streams
 
     @property
     def seen_records(self) -> VersionedTable:
@@ -107,14 +129,14 @@ class Workspace:
     @property
     def sightings(self) -> VersionedTable:
         """Each value that a stream gave a vin, with the first record that did."""
-        schema = f"{_LABEL_OF_VIN}, label_value string, record_id bigint"
+        schema = "label_name string, vin string, label_value string, record_id bigint"
         return self._table("sightings", schema, keys=["label_name", "vin", "label_value"])
 
     @property
     def flagged_vins(self) -> VersionedTable:
         """The conflicts found in a stream so far."""
         onset = "value_count bigint, earliest_value string, rival_value string, conflict_record_id bigint"
-        return self._table("flagged_vins", f"{_LABEL_OF_VIN}, {onset}", keys=["label_name", "vin"])
+        return self._table("flagged_vins", f"label_name string, vin string, {onset}", keys=["label_name", "vin"])
 
     @property
     def daily_counts(self) -> VersionedTable:

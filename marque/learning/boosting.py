@@ -1,154 +1,143 @@
-"""Multi-class gradient boosting as one Spark aggregation per iteration, shared by any number of models.
+"""Multi-class gradient boosting as one Spark query per iteration, shared by any number of models.
 
 Spark ML boosts two classes only, and needs a job for every level of every tree, class and model: some 1,700 jobs
-for one model of 17 classes. Nested cross-validation fits dozens or hundreds of models. So here all models' rows
-stand in one table, and a single query per iteration sums the gradients by model, class, and leaf or test:
+for one model of 17 classes. Nested cross-validation fits dozens or hundreds of models. So here the blocks of all
+models stand in one table, and each iteration is a single pass that adds up gradients by model and class:
 
-* the sums per leaf give the Newton steps that complete each class's current tree (Friedman, 2001);
-* the sums per test rank the tests, and the best ones become the levels of the class's next tree.
+* the sums per leaf give the Newton steps that complete the class's current tree (Friedman, 2001);
+* the sums per test rank all tests, and the best ones become the levels of its next tree.
 
 A tree's levels are thus chosen together, each by its own gain and from the gradients of the iteration before, not
-one after the other. Only the finished trees come back from the cluster.
+one after the other. Only sums are shuffled, and only finished trees come back from the cluster.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from marque.learning import trees
+from marque.learning.blocks import Layer, unpack
 from marque.learning.candidates import Candidate
-from marque.learning.vectorizers import VECTORIZERS, term_of
+from marque.learning.trees import GROWN_SCHEMA, SUMS_SCHEMA, gradient_sums, grow_tree
 from marque.plans.staging import materialize
 
 # Tasks replay at most this many layers. Then the scores are checkpointed, so long runs take linear time.
 LAYERS_PER_CHECKPOINT = 20
 
-# The penalty on leaf values, in rows' worth of curvature, and the most that one tree may change a score.
-_L2_PENALTY = 0.2
-_MAX_STEP = 2.0
-
+# For each model, the tests of each class's next tree.
 Shapes = dict[int, list[list[str]]]
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass
 class Model:
-    """A model in training. ``correct`` gets the weight of the watched rows it has right per side and iteration."""
+    """A model in training. ``correct`` gets the weight of the rows that it has right, by side and iteration."""
 
     candidate: Candidate
     classes: int
     keep_layers: bool
-    layers: list[trees.Layer] = field(default_factory=list)
+    layers: list[Layer] = field(default_factory=list)
     correct: dict[tuple[bool, int], int] = field(default_factory=dict)
 
-    @property
-    def leaves_held(self) -> int:
-        """An upper bound on the leaves that the client holds and broadcasts for this model at any time."""
-        iterations = self.candidate.iterations
-        return (iterations if self.keep_layers else min(iterations, LAYERS_PER_CHECKPOINT)) * (
-            self.classes << self.candidate.depth
-        )
-
 
-def boost(training: DataFrame, watched: DataFrame | None, models: Mapping[int, Model], seed: int) -> None:
-    """Train ``models`` on the ``training`` rows, and count after each iteration which ``watched`` rows are right.
+def boost(blocks: DataFrame, models: Sequence[Model], seed: int, measure: bool) -> None:
+    """Train the models, whose places in the list are their numbers in ``blocks``, and ``measure`` them on both sides.
 
-    Rows have the number of their model as ``fit``, ``held_out``, their ``tests``, their class number as ``target``,
-    and a ``weight``.
+    The blocks are cached but keep their lineage, so the loss of an executor costs only its own blocks.
     """
-    context = training.sparkSession.sparkContext
-    classes = {fit: model.classes for fit, model in models.items()}
-    last = max(model.candidate.iterations for model in models.values())
+    context = blocks.sparkSession.sparkContext
+    classes = {fit: model.classes for fit, model in enumerate(models)}
+    last = max(model.candidate.iterations for model in models)
     recent: list[Broadcast] = []
-    training = training.persist()
+    blocks = blocks.persist()
     try:
-        stumps = {fit: [[] for _ in range(count)] for fit, count in classes.items()}
-        _, shapes = _grow(training, recent, stumps, models, f"{seed}/0")
+        no_tests = {fit: [[]] * count for fit, count in classes.items()}
+        _, shapes = _grow_layers(blocks, recent, no_tests, models, seed, 0)
         for iteration in range(1, last + 1):
             shapes = {fit: shape for fit, shape in shapes.items() if iteration <= models[fit].candidate.iterations}
-            layers, shapes = _grow(training, recent, shapes, models, f"{seed}/{iteration}")
+            layers, shapes = _grow_layers(blocks, recent, shapes, models, seed, iteration)
             recent = [*recent, context.broadcast(layers)]
             for fit, layer in layers.items():
                 if models[fit].keep_layers:
                     models[fit].layers.append(layer)
-            if len(recent) == LAYERS_PER_CHECKPOINT and iteration < last:
-                if watched is not None:
-                    _count_hits(watched, recent, models, iteration)
-                    watched = _checkpoint_scores(watched, recent, classes)
-                stale, training = training, _checkpoint_scores(training, recent, classes).persist()
-                _release(stale, recent)
-                recent = []
-        if watched is not None:
-            _count_hits(watched, recent, models, last)
-    finally:
-        _release(training, recent)
-
-
-def _best_splits(sums: DataFrame, per_class: int, draw: str) -> DataFrame:
-    """Add up the tasks' sums. Keep every leaf with its Newton ``step``, and each class's best tests by ``rank``.
 
-    Gains are scaled by a seeded factor between 0.5 and 1.5, so that successive trees differ.
-    """
-    step = F.col("gradient") / (F.col("curvature") + _L2_PENALTY * trees.GRADIENT_UNIT)
-    gain = step * F.col("gradient") * (F.xxhash64(F.lit(draw), "target", "test") / 2.0**64 + 1)
-    rank = F.row_number().over(Window.partitionBy("fit", "target", "leaf").orderBy(gain.desc(), "test"))
-    return (
-        sums.groupBy("fit", "target", "leaf", "test")
-        .agg(F.sum("gradient").alias("gradient"), F.sum("curvature").alias("curvature"))
-        .select("fit", "target", "leaf", "test", step.alias("step"), rank.alias("rank"))
-        .where(F.col("rank") <= per_class)
+            checkpoint_due = len(recent) == LAYERS_PER_CHECKPOINT and iteration < last
+            if measure and (checkpoint_due or iteration == last):
+                for fit, held_out, step, correct in _count_correct(blocks, recent, classes).collect():
+                    models[fit].correct[held_out, iteration - len(recent) + step] = correct
+            if checkpoint_due:
+                scored = _checkpoint_scores(blocks, recent, classes)
+                _release(blocks, recent)
+                blocks, recent = scored.persist(), []
+    finally:
+        _release(blocks, recent)
+
+
+def _grow_layers(
+    blocks: DataFrame, recent: list[Broadcast], shapes: Shapes, models: Sequence[Model], seed: int, iteration: int
+) -> tuple[dict[int, Layer], Shapes]:
+    """One pass over the training blocks: give values to the leaves of ``shapes``, and choose the next shapes."""
+    classes = {fit: len(shape) for fit, shape in shapes.items()}
+    settings = {fit: (models[fit].candidate.learning_rate, models[fit].candidate.depth) for fit in shapes}
+
+    def sum_gradients(batches: Batches) -> Batches:
+        for fit, block, scores in unpack(batches, classes):
+            block.rows.add_scores(scores, (layers.value[fit] for layers in recent))
+            yield gradient_sums(fit, block, scores, shapes[fit])
+
+    def grow(key: tuple[pa.Scalar, ...], sums: Batches) -> Batches:
+        fit, target = (part.as_py() for part in key)
+        tree = grow_tree(sums, *settings[fit], seed=(seed, iteration, target))
+        yield pa.RecordBatch.from_pylist([{"fit": fit, "target": target, **tree}], GROWN_SCHEMA)
+
+    grown = (
+        blocks.where("NOT held_out")
+        .mapInArrow(sum_gradients, from_arrow_schema(SUMS_SCHEMA))
+        .groupBy("fit", "target")
+        .applyInArrow(grow, from_arrow_schema(GROWN_SCHEMA))
+        .toArrow()
     )
+    layers, next_shapes = defaultdict(list), defaultdict(list)
+    for fit, target, leaves, values, next_tests in grown.sort_by("target").to_pandas().itertuples(index=False):
+        layers[fit].append((shapes[fit][target], leaves.astype(np.uint16), values))
+        next_shapes[fit].append(list(next_tests))
+    return dict(layers), dict(next_shapes)
 
 
-def _grow(
-    rows: DataFrame, recent: list[Broadcast], shapes: Shapes, models: Mapping[int, Model], draw: str
-) -> tuple[dict[int, trees.Layer], Shapes]:
-    """One pass over the rows: give values to the leaves of ``shapes``, and choose the tests of the next trees."""
-    candidates = [models[fit].candidate for fit in shapes]
-    # A term is tested once per tree, so this many tests always hold the best terms.
-    per_class = max(candidate.depth * len(VECTORIZERS[candidate.vectorizer].borders) for candidate in candidates)
-    sums = rows.mapInArrow(partial(trees.gradient_sums, recent=recent, shapes=shapes), trees.SUMS)
-    found = _best_splits(sums, per_class, draw).toArrow().sort_by([("rank", "ascending"), ("leaf", "ascending")])
-
-    steps, best_tests = defaultdict(dict), defaultdict(dict)
-    for fit, target, leaf, test, step in zip(*found.drop_columns("rank").to_pydict().values()):
-        if test is None:
-            steps[fit, target][leaf] = step
-        else:
-            best_tests[fit, target].setdefault(term_of(test), test)
-
-    def tree(fit: int, target: int) -> trees.Tree:
-        leaves, raw = zip(*steps[fit, target].items())
-        values = np.clip(models[fit].candidate.learning_rate * np.array(raw), -_MAX_STEP, _MAX_STEP)
-        return shapes[fit][target], np.array(leaves, np.uint16), values.astype(np.float32)
+def _count_correct(blocks: DataFrame, recent: list[Broadcast], classes: Mapping[int, int]) -> DataFrame:
+    """For each model and side, the weight of the rows that are right after each ``step`` of the recent layers."""
 
-    def next_tests(fit: int, target: int) -> list[str]:
-        return list(best_tests[fit, target].values())[: models[fit].candidate.depth]
+    def count(batches: Batches) -> Batches:
+        for fit, block, scores in unpack(batches, classes):
+            for step, layers in enumerate(recent, 1):
+                if fit in layers.value:
+                    block.rows.add_scores(scores, [layers.value[fit]])
+                    correct = block.weights[scores.argmax(axis=0) == block.targets].sum()
+                    row = {"fit": fit, "held_out": block.held_out, "step": step, "correct": correct}
+                    yield pa.RecordBatch.from_pylist([row])
 
-    targets = {fit: range(len(shape)) for fit, shape in shapes.items()}
-    layers = {fit: [tree(fit, target) for target in targets[fit]] for fit in shapes}
-    return layers, {fit: [next_tests(fit, target) for target in targets[fit]] for fit in shapes}
+    counts = blocks.mapInArrow(count, "fit bigint, held_out boolean, step bigint, correct bigint")
+    return counts.groupBy("fit", "held_out", "step").sum("correct")
 
 
-def _count_hits(rows: DataFrame, recent: list[Broadcast], models: Mapping[int, Model], iteration: int) -> None:
-    classes = {fit: model.classes for fit, model in models.items()}
-    hits = rows.mapInArrow(partial(trees.hits, recent=recent, classes=classes), trees.HITS)
-    first = iteration - len(recent) + 1
-    for fit, held_out, layer, correct in hits.groupBy("fit", "held_out", "layer").sum("correct").collect():
-        models[fit].correct[held_out, first + layer] = correct
+def _checkpoint_scores(blocks: DataFrame, recent: list[Broadcast], classes: Mapping[int, int]) -> DataFrame:
+    """Store the blocks of the models that are still growing, with the recent layers added to their scores."""
+    growing = {fit: classes[fit] for fit in recent[-1].value}
 
+    def add_recent(batches: Batches) -> Batches:
+        for fit, block, scores in unpack(batches, growing):
+            block.rows.add_scores(scores, (layers.value[fit] for layers in recent))
+            yield block.packed([fit], scores)
 
-def _checkpoint_scores(rows: DataFrame, recent: list[Broadcast], classes: Mapping[int, int]) -> DataFrame:
-    schema = f"{rows.drop('scores').schema.toNullable().toDDL()}, scores array<double>"
-    return materialize(rows.mapInArrow(partial(trees.with_scores, recent=recent, classes=classes), schema))
+    return materialize(blocks.mapInArrow(add_recent, blocks.schema))
 
 
-def _release(rows: DataFrame, recent: list[Broadcast]) -> None:
-    rows.unpersist()
+def _release(blocks: DataFrame, recent: list[Broadcast]) -> None:
+    blocks.unpersist()
     for layers in recent:
         layers.destroy()

@@ -5,7 +5,9 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import NamedTuple
+from typing import NamedTuple, Self
+
+from pyspark.sql import Row
 
 from marque.learning.vectorizers import VECTORIZERS
 
@@ -20,6 +22,11 @@ class Candidate(NamedTuple):
     depth: int = 10
     iterations: int = 10
 
+    @classmethod
+    def of(cls, row: Row) -> Self:
+        """The candidate that a row of scores is about."""
+        return cls(*(row[name] for name in cls._fields))
+
     def check(self) -> None:
         """Refuse settings that cannot be trained."""
         if self.vectorizer not in VECTORIZERS:
@@ -47,14 +54,14 @@ class GridSearch:
 
     grid: Grid = Grid()
 
-    def propose(self, tried: Mapping[Candidate, float]) -> list[Candidate]:
+    def propose(self, tried: Mapping[Candidate, float | None]) -> list[Candidate]:
         """The candidates to fit next, given the mean accuracy of those tried; none ends the search."""
         return [candidate for candidate in self.grid.candidates() if candidate not in tried]
 
 
 @dataclass(frozen=True)
 class AdaptiveSearch(GridSearch):
-    """Try a few candidates of a wide grid, a batch at a time, favouring values that did well so far.
+    """Try ``trials`` candidates of a wide grid, a batch at a time, favouring values that did well so far.
 
     This is a tree-structured Parzen estimator (Bergstra et al., 2011) on a finite space. The trials are divided into
     the best third and the rest, and an untried candidate is drawn with a weight that says how much more typical its
@@ -65,13 +72,18 @@ class AdaptiveSearch(GridSearch):
     batch_size: int = 3
     seed: int = 1
 
-    def propose(self, tried: Mapping[Candidate, float]) -> list[Candidate]:
-        ranking = sorted(tried, key=lambda candidate: (-tried[candidate], candidate))
+    def __post_init__(self) -> None:
+        if min(self.trials, self.batch_size) < 1:
+            raise ValueError("An adaptive search needs at least one trial, in batches of at least one.")
+
+    def propose(self, tried: Mapping[Candidate, float | None]) -> list[Candidate]:
+        ranking = sorted(tried, key=lambda candidate: (-(tried[candidate] or 0.0), candidate))
         best_count = math.ceil(len(ranking) / 3)
         best, rest = ranking[:best_count], ranking[best_count:]
         chance = random.Random(f"{self.seed}/{len(tried)}")
 
         def waiting_time(candidate: Candidate) -> float:
+            """Ordering by exponential waiting times draws without replacement, in proportion to their rates."""
             return chance.expovariate((self._density(candidate, best) / self._density(candidate, rest)) ** 2)
 
         room = max(0, min(self.batch_size, self.trials - len(tried)))

@@ -9,22 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marque.functions.vins import section
-from marque.learning import trees
+from marque.learning.blocks import Forest, best_labels
 from marque.learning.candidates import Candidate
+from marque.learning.examples import ALL
 from marque.learning.vectorizers import VECTORIZERS
 from marque.operators.vocabulary import Vocabulary
 from marque.schemas import CANDIDATE
 from marque.sources.tables import small_table
 
-# The name of the split that holds all examples.
-ALL = "all"
+# Trees are broadcast, in training and for prediction. They may have this many leaves, of 6 bytes each.
+MAX_LEAVES = 1 << 26
 
 _TREES = (
     f"{CANDIDATE}, split string, iteration int, target int, label string, "
-    "tests array<string>, leaves array<int>, values array<float>"
+    "tests array<string>, leaves array<int>, leaf_values array<float>"
 )
 _VOCABULARY = "split string, gram string, idf double"
-_WORKING_COLUMNS = {"split", "text", "grams", "gram", "gram_index", "idf", "features", "tests"}
 
 
 @dataclass(frozen=True)
@@ -36,34 +36,41 @@ class Classifier:
 
     candidate: Candidate
     vocabulary: Vocabulary | None
-    forests: dict[str, tuple[list[str], list[trees.Layer]]]
+    forests: dict[str, Forest]
+
+    def __post_init__(self) -> None:
+        trees = (tree for _, layers in self.forests.values() for layer in layers for tree in layer)
+        if sum(len(leaves) for _, leaves, _ in trees) > MAX_LEAVES:
+            raise ValueError(f"The classifier has over {MAX_LEAVES} leaves. Use less depth or fewer iterations.")
 
     def predict(
         self, rows: DataFrame, key: str = "vin", split: Column | None = None, output: str = "prediction"
     ) -> DataFrame:
-        """Add the predicted label as text, without a shuffle.
+        """Add the predicted label as text. Each row is judged where it is, so this works on a stream too.
 
         ``split`` says whose forest judges a row. The prediction is null if that split has none or the key is null.
         """
-        if taken := _WORKING_COLUMNS.intersection(rows.columns):
-            raise ValueError(f"Rename the columns {sorted(taken)}; prediction uses these names itself.")
-        # Training refuses models beyond a fixed number of leaves, which bounds this broadcast.
-        forests = rows.sparkSession.sparkContext.broadcast(self.forests)
-        best_labels = trees.best_labels
+        vectorizer = VECTORIZERS[self.candidate.vectorizer]
+        forests, borders = rows.sparkSession.sparkContext.broadcast(self.forests), vectorizer.borders
 
         @F.arrow_udf("string")
-        def best_label(splits: pa.Array, tests: pa.Array) -> pa.Array:
-            return best_labels(splits, tests, forests)
+        def best_label(splits: pa.Array, features: pa.Array) -> pa.Array:
+            return best_labels(splits, features, forests.value, borders)
 
-        judged = rows.withColumn("split", F.when(F.col(key).isNotNull(), ALL if split is None else split.cast("string")))
-        texts = judged.withColumn("text", F.when(F.col("split").isNotNull(), section(key)).otherwise(""))
-        tested = VECTORIZERS[self.candidate.vectorizer].with_tests(texts, self.vocabulary)
-        return tested.select(*rows.columns, best_label("split", "tests").alias(output))
+        judge = F.when(F.col(key).isNotNull(), ALL if split is None else split.cast("string"))
+        # The caller's columns travel in a struct, so that their names cannot clash with the vectorizer's.
+        texts = rows.select(
+            F.struct("*").alias("row"),
+            judge.alias("split"),
+            F.when(judge.isNotNull(), section(key)).otherwise("").alias("text"),
+        )
+        featurized = vectorizer.with_features(texts, self.vocabulary)
+        return featurized.select("row.*", best_label("split", "features").alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a new folder, as Parquet tables that can be queried: one row per tree or gram."""
         rows = [
-            (*self.candidate, split, iteration, target, labels[target], tests, leaves.tolist(), values.tolist())
+            (*self.candidate, split, iteration, target, labels[target], tests, leaves.astype(np.int32), values)
             for split, (labels, layers) in self.forests.items()
             for iteration, layer in enumerate(layers, 1)
             for target, (tests, leaves, values) in enumerate(layer)
@@ -75,17 +82,16 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
-        stored = spark.read.schema(_TREES).parquet(f"{path}/trees").toArrow()
-        rows = stored.sort_by([("iteration", "ascending"), ("target", "ascending")]).to_pylist()
+        trees = spark.read.schema(_TREES).parquet(f"{path}/trees").toArrow()
         forests = {}
-        for row in rows:
-            labels, layers = forests.setdefault(row["split"], ([], []))
-            if row["iteration"] == 1:
-                labels.append(row["label"])
-            if row["target"] == 0:
+        for tree in trees.to_pandas().sort_values(["iteration", "target"]).itertuples():
+            labels, layers = forests.setdefault(tree.split, ([], []))
+            if tree.iteration == 1:
+                labels.append(tree.label)
+            if tree.target == 0:
                 layers.append([])
-            layers[-1].append((row["tests"], np.array(row["leaves"], np.uint16), np.array(row["values"], np.float32)))
-        candidate = Candidate(*(rows[0][name] for name in Candidate._fields))
+            layers[-1].append((list(tree.tests), tree.leaves.astype(np.uint16), tree.leaf_values))
+        candidate = Candidate(*(trees[name][0].as_py() for name in Candidate._fields))
         if not VECTORIZERS[candidate.vectorizer].fitted:
             return cls(candidate, None, forests)
         return cls(candidate, Vocabulary(spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")), forests)

@@ -9,39 +9,47 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marque.functions.vins import section
 from marque.learning.candidates import Candidate, GridSearch
-from marque.learning.classifier import ALL, Classifier
-from marque.learning.trainer import Fit, Outcome, Trainer
-from marque.operators.folds import N_SPLITS, SEED, fold_of, line_up, warn_of_small_classes, with_nested_folds
+from marque.learning.classifier import Classifier
+from marque.learning.examples import ALL, Examples
+from marque.learning.trainer import Fit, Outcome, train_in_waves
+from marque.operators.folds import StratifiedFolds
 from marque.operators.selection import best_candidates, vote
 from marque.schemas import CANDIDATE
 from marque.sources.tables import small_table
 
-# Accuracy by outer fold, inner fold and candidate.
-InnerScores = dict[tuple[int, int, Candidate], float | None]
 
+class InnerFit(NamedTuple):
+    """A candidate on one inner fold of one outer fold."""
 
-def candidate_of(row: Row) -> Candidate:
-    """The candidate that a row of scores is about."""
-    return Candidate(*(row[name] for name in Candidate._fields))
+    outer_fold: int
+    inner_fold: int
+    candidate: Candidate
+
+
+InnerScores = dict[InnerFit, float | None]
+
+# The mean inner accuracy of each candidate that an outer fold tried, in the order of trying.
+Trials = dict[Candidate, float | None]
 
 
 def inner_score_table(spark: SparkSession, scores: InnerScores) -> DataFrame:
     """One row per inner fit."""
-    rows = [(outer, inner, *candidate, accuracy) for (outer, inner, candidate), accuracy in scores.items()]
+    rows = [(fit.outer_fold, fit.inner_fold, *fit.candidate, accuracy) for fit, accuracy in scores.items()]
     return small_table(spark, rows, f"outer_fold int, inner_fold int, {CANDIDATE}, accuracy double")
 
 
 @dataclass(frozen=True)
 class OuterFold:
-    """One outer fold: the mean inner accuracy of its ``trials`` in the order tried, and how the winner did."""
+    """What one outer fold tried, and how its winner did on the held-out rows."""
 
-    trials: dict[Candidate, float | None]
+    trials: Trials
     winner: Classifier
     valid_rows: int
     accuracy: float | None
@@ -58,7 +66,8 @@ class NestedResult:
     def outer_scores(self) -> DataFrame:
         """One row per outer fold: its winner and that one's accuracy on the held-out rows."""
         rows = [(number, *fold.winner.candidate, fold.valid_rows, fold.accuracy) for number, fold in self.folds.items()]
-        return small_table(self.rows.sparkSession, rows, f"outer_fold int, {CANDIDATE}, valid_rows bigint, accuracy double")
+        schema = f"outer_fold int, {CANDIDATE}, valid_rows bigint, accuracy double"
+        return small_table(self.rows.sparkSession, rows, schema)
 
     def trials(self) -> DataFrame:
         """One row per outer fold and candidate tried there, marking the fold's winner and the overall choice."""
@@ -79,34 +88,37 @@ class NestedResult:
         return reduce(DataFrame.union, parts)
 
 
-def _nested_examples(lined_up: DataFrame, label: str, key: str, n_splits: int) -> DataFrame:
-    """Examples for the outer splits ``o``, the inner splits ``o.i`` and the split of all rows.
+def nested_examples(rows: DataFrame, label: str, key: str, folds: StratifiedFolds) -> DataFrame:
+    """From rows with ``inner_folds``, the examples of the outer splits ``o``, the inner splits ``o.i`` and ``ALL``.
 
     Rows that are alike and in the same folds are merged before they are copied to their splits.
     """
-    merged = lined_up.groupBy(
-        section(key).alias("text"),
-        F.col(label).cast("string").alias("label"),
-        (F.col("position") % n_splits**2).alias("position"),
-    ).agg(F.count("*").alias("weight"))
-    outer, inner = F.col("outer_fold"), F.col("inner_fold")
-    memberships = [
-        (outer == 1, F.lit(ALL), F.lit(False)),
-        (F.lit(True), outer.cast("string"), inner.isNull()),
-        *((inner.isNotNull(), F.concat_ws(".", outer, F.lit(i)), inner == i) for i in range(1, n_splits + 1)),
-    ]
-    splits = (F.when(member, F.struct(name.alias("split"), held.alias("held_out"))) for member, name, held in memberships)
-    return with_nested_folds(merged, n_splits).select(F.inline(F.array(*splits)), "text", "label", "weight").dropna()
+
+    def member_of(split: str, held_out: Column) -> Column:
+        return F.struct(F.lit(split).alias("split"), held_out.alias("held_out"))
+
+    memberships = [member_of(ALL, F.lit(False))]
+    for outer in folds.numbers:
+        inner_fold = F.col("inner_folds")[outer - 1]
+        memberships.append(member_of(str(outer), inner_fold.isNull()))
+        # For the rows that the outer fold holds out these comparisons are null: they are in none of its inner splits.
+        memberships += [member_of(f"{outer}.{inner}", inner_fold == inner) for inner in folds.numbers]
+    return (
+        rows.groupBy(section(key).alias("text"), F.col(label).cast("string").alias("label"), "inner_folds")
+        .agg(F.count("*").alias("weight"))
+        .select(F.inline(F.array(*memberships)), "text", "label", "weight")
+        .where(F.col("held_out").isNotNull())
+    )
 
 
 def _elect(spark: SparkSession, scores: InnerScores) -> tuple[dict[int, Candidate], Candidate]:
     """The winner of each outer fold and the winner of their vote. A fold too small to measure anything is a tie."""
-    measured = {outer for (outer, _, _), accuracy in scores.items() if accuracy is not None}
-    scores = {fit: accuracy if fit[0] in measured else 0.0 for fit, accuracy in scores.items()}
+    measured = {fit.outer_fold for fit, accuracy in scores.items() if accuracy is not None}
+    scores = {fit: accuracy if fit.outer_fold in measured else 0.0 for fit, accuracy in scores.items()}
     best = best_candidates(inner_score_table(spark, scores).withColumn("run_id", F.lit("")))
     winners = best.collect()
     chosen = vote(small_table(spark, winners, best.schema.toDDL())).first()
-    return {row.outer_fold: candidate_of(row) for row in winners}, candidate_of(chosen)
+    return {row.outer_fold: Candidate.of(row) for row in winners}, Candidate.of(chosen)
 
 
 class NestedCrossValidation:
@@ -120,70 +132,68 @@ class NestedCrossValidation:
         rows: DataFrame,
         label: str,
         ids: Sequence[str],
-        n_splits: int = N_SPLITS,
-        seed: int = SEED,
+        folds: StratifiedFolds = StratifiedFolds(),
         key: str = "vin",
         known: InnerScores | None = None,
         on_scores: Callable[[InnerScores], None] | None = None,
     ):
-        lined_up = line_up(rows.dropna(subset=[key, label]), label, ids, seed)
-        self._rows = lined_up.select(*rows.columns, fold_of("position", n_splits).alias("fold"))
-        self._trainer = Trainer(_nested_examples(lined_up, label, key, n_splits), seed)
-        if not self._trainer.labels:
+        assigned = folds.assign(rows.dropna(subset=[key, label]), label, ids, nested=True)
+        folds.warn_of_small_classes(assigned, label)
+        self._examples = Examples(nested_examples(assigned, label, key, folds))
+        if not self._examples.splits:
             raise ValueError(f"There are no examples of {label} to learn from.")
-        warn_of_small_classes(lined_up, label, n_splits)
-        self._folds = range(1, n_splits + 1)
+        self._rows, self._folds, self._on_scores = assigned.drop("inner_folds"), folds, on_scores
         self._scores: InnerScores = dict(known or {})
         self._refits: dict[Fit, Outcome] = {}
-        self._on_scores = on_scores
 
     def run(self, search: GridSearch) -> NestedResult:
         """Search in all outer folds side by side, refit their winners, and fit the chosen candidate on all rows."""
         offered = search.grid.candidates()
         if not offered:
             raise ValueError("The grid offers no candidate.")
-        # A lone candidate has won already, so its refits can share the passes of its inner fits.
-        winners, chosen = dict.fromkeys(self._folds, offered[0]), offered[0]
-        early = list(self._final_fits(winners, chosen).values()) if len(offered) == 1 else []
-
-        trials = defaultdict(dict)
-        while proposals := self._proposals(search, trials):
-            self._train([(outer, inner, candidate) for outer, candidate in proposals for inner in self._folds], early)
-            for outer, candidate in proposals:
-                trials[outer][candidate] = self._mean(outer, candidate)
-
-        if not early:
-            tried = {fit: accuracy for fit, accuracy in self._scores.items() if fit[2] in trials[fit[0]]}
-            winners, chosen = _elect(self._rows.sparkSession, tried)
-        final = self._final_fits(winners, chosen)
-        self._train([], final.values())
-        folds = {}
-        for outer in self._folds:
-            outcome = self._refits[final[str(outer)]]
-            folds[outer] = OuterFold(trials[outer], outcome.classifier, self._trainer.valid_rows[str(outer)], outcome.accuracy)
-        return NestedResult(self._rows, folds, self._refits[final[ALL]].classifier)
-
-    def _proposals(self, search: GridSearch, trials: Mapping[int, dict]) -> list[tuple[int, Candidate]]:
+        if len(offered) == 1:
+            # A lone candidate has won already, so its refits can share the passes of its inner fits.
+            refits = self._plan_refits(dict.fromkeys(self._folds.numbers, offered[0]), offered[0])
+            trials = self._search(search, alongside=refits.values())
+        else:
+            trials = self._search(search)
+            tried = {fit: score for fit, score in self._scores.items() if fit.candidate in trials[fit.outer_fold]}
+            refits = self._plan_refits(*_elect(self._rows.sparkSession, tried))
+            self._train([], refits.values())
+
+        def outer_fold(number: int) -> OuterFold:
+            outcome, split = self._refits[refits[str(number)]], self._examples.split(str(number))
+            return OuterFold(trials[number], outcome.classifier, split.valid_rows, outcome.accuracy)
+
+        folds = {number: outer_fold(number) for number in self._folds.numbers}
+        return NestedResult(self._rows, folds, self._refits[refits[ALL]].classifier)
+
+    def _search(self, search: GridSearch, alongside: Iterable[Fit] = ()) -> dict[int, Trials]:
         """Each outer fold's search sees that fold's own trials only; the others' have seen its held-out rows."""
-        return [
-            (outer, candidate)
-            for outer in self._folds
-            for candidate in search.propose({tried: mean or 0.0 for tried, mean in trials[outer].items()})
-        ]
-
-    def _mean(self, outer: int, candidate: Candidate) -> float | None:
-        accuracies = (self._scores[outer, inner, candidate] for inner in self._folds)
-        measured = [accuracy for accuracy in accuracies if accuracy is not None]
-        return fmean(measured) if measured else None
+        numbers, trials = self._folds.numbers, defaultdict(dict)
+        while proposals := [(outer, candidate) for outer in numbers for candidate in search.propose(trials[outer])]:
+            fits = [InnerFit(outer, inner, candidate) for outer, candidate in proposals for inner in numbers]
+            self._train(fits, alongside)
+            for outer, candidate in proposals:
+                scores = (self._scores[InnerFit(outer, inner, candidate)] for inner in numbers)
+                measured = [accuracy for accuracy in scores if accuracy is not None]
+                trials[outer][candidate] = fmean(measured) if measured else None
+        return trials
 
     @staticmethod
-    def _final_fits(winners: Mapping[int, Candidate], chosen: Candidate) -> dict[str, Fit]:
+    def _plan_refits(winners: Mapping[int, Candidate], chosen: Candidate) -> dict[str, Fit]:
         candidates = {str(outer): winner for outer, winner in winners.items()} | {ALL: chosen}
         return {split: Fit(split, candidate, keep=True) for split, candidate in candidates.items()}
 
-    def _train(self, inner: Iterable[tuple[int, int, Candidate]], refits: Iterable[Fit]) -> None:
-        wanted = {Fit(f"{o}.{i}", candidate): (o, i, candidate) for o, i, candidate in set(inner) - self._scores.keys()}
-        for wave in self._trainer.waves([*wanted, *(set(refits) - self._refits.keys())]):
+    def _train(self, inner_fits: Iterable[InnerFit], refits: Iterable[Fit]) -> None:
+        """Train those of the fits that have no result yet."""
+        wanted = {
+            Fit(f"{fit.outer_fold}.{fit.inner_fold}", fit.candidate): fit
+            for fit in inner_fits
+            if fit not in self._scores
+        }
+        due = [*wanted, *(fit for fit in refits if fit not in self._refits)]
+        for wave in train_in_waves(self._examples, due, self._folds.seed):
             self._refits |= {fit: outcome for fit, outcome in wave.items() if fit.keep}
             fresh = {wanted[fit]: outcome.accuracy for fit, outcome in wave.items() if fit in wanted}
             self._scores |= fresh

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marque.learning.candidates import Candidate
-from marque.learning.trainer import Trainer, as_examples
+from marque.learning.examples import Examples, as_examples
+from marque.learning.trainer import fit_classifier
 from marque.operators.conflicts import agreed_labels
 from marque.operators.mapping import map_labels, with_make
 from marque.operators.records import label_values
 from marque.plans.staging import materialize
+from marque.schemas import LABEL_TYPES
 
 PREDICTED_LABELS = ("model", "year", "body")
 
@@ -17,9 +19,8 @@ def predict_per_make(
     vins: DataFrame, pairs: DataFrame, wmi_makes: DataFrame, candidate: Candidate = Candidate()
 ) -> DataFrame:
     """Look up each vin's ``make``, and predict its model with a classifier that knows that make's pairs alone."""
-    examples = as_examples(with_make(pairs, wmi_makes), "model", split=F.col("make"))
-    classifier = Trainer(examples).classifier(candidate)
-    return classifier.predict(with_make(vins, wmi_makes).drop("wmi"), split=F.col("make"))
+    examples = Examples(as_examples(with_make(pairs, wmi_makes), "model", split=F.col("make")))
+    return fit_classifier(examples, candidate).predict(with_make(vins, wmi_makes).drop("wmi"), split=F.col("make"))
 
 
 def describe_vehicles(
@@ -28,12 +29,12 @@ def describe_vehicles(
     """One row per vin: its make by prefix, each label that its records agree on, and a prediction for the others."""
     agreed = agreed_labels(records, PREDICTED_LABELS).select("vin", *PREDICTED_LABELS)
     known = materialize(map_labels(agreed, mappings))
-    examples = as_examples(label_values(known, PREDICTED_LABELS, keep=["vin"]), "label_value", split=F.col("label_name"))
-    classifier = Trainer(examples).classifier(candidate)
+    values = label_values(known, PREDICTED_LABELS, keep=["vin"])
+    classifier = fit_classifier(Examples(as_examples(values, "label_value", split=F.col("label_name"))), candidate)
 
     report = with_make(known, wmi_makes).select("vin", "make", *PREDICTED_LABELS)
     for label in PREDICTED_LABELS:
         output = f"predicted_{label}"
         report = classifier.predict(report, split=F.when(F.col(label).isNull(), label), output=output)
-        report = report.withColumn(output, F.col(output).cast(known.schema[label].dataType))
+        report = report.withColumn(output, F.col(output).cast(LABEL_TYPES[label]))
     return report

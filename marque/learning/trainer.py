@@ -1,32 +1,14 @@
-"""Fitting candidates on named splits of labelled examples, many at a time."""
+"""Fitting candidates on the splits of some examples, many at a time."""
 
-import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from marque.functions.arrays import array_literal
-from marque.functions.vins import section
-from marque.learning.boosting import Model, boost
+from marque.learning.boosting import LAYERS_PER_CHECKPOINT, Model, boost
 from marque.learning.candidates import Candidate
-from marque.learning.classifier import ALL, Classifier
-from marque.learning.vectorizers import VECTORIZERS
+from marque.learning.classifier import MAX_LEAVES, Classifier
+from marque.learning.examples import Examples
 from marque.operators.folds import SEED
-from marque.operators.vocabulary import Vocabulary
-from marque.plans.staging import materialize
-from marque.sources.tables import small_table
-
-# The classes of all splits together, and the leaves of the models trained together (6 bytes each), stay below these.
-MAX_CLASSES = 1 << 16
-MAX_LEAVES = 1 << 26
-
-_MIN_ROWS_PER_TASK = 1 << 14
-_MAX_ROWS_PER_TASK = 1 << 20
 
 
 class Fit(NamedTuple):
@@ -38,7 +20,7 @@ class Fit(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """A fit's accuracy after each iteration, null where a side is empty or was not measured, and its classifier."""
+    """A fit's accuracy after each iteration, which is null if either side is empty, and its classifier."""
 
     train_curve: list[float | None]
     valid_curve: list[float | None]
@@ -50,131 +32,82 @@ class Outcome(NamedTuple):
         return self.valid_curve[-1]
 
 
-def as_examples(
-    rows: DataFrame, label: str, split: Column | str = ALL, held_out: Column | bool = False, key: str = "vin"
-) -> DataFrame:
-    """Put labelled rows in the form that a trainer takes. Rows without key, label or split are no examples."""
-    return rows.select(
-        F.lit(split).cast("string").alias("split"),
-        F.lit(held_out).alias("held_out"),
-        section(key).alias("text"),
-        F.col(label).cast("string").alias("label"),
-        F.lit(1).alias("weight"),
-    ).dropna()
-
-
-class Trainer:
-    """Holds examples ``(split, held_out, text, label, weight)`` and fits candidates on their splits.
-
-    Equal examples are merged into one weighted row first. Very many vehicles share an attribute section, so this
-    shrinks the data a great deal and leaves no hot key, while every row keeps its full influence.
-    """
-
-    def __init__(self, examples: DataFrame, seed: int = SEED):
-        self._spark, self._seed = examples.sparkSession, seed
-        merged = examples.groupBy("split", "held_out", "text", "label").agg(F.sum("weight").alias("weight"))
-        self._examples = materialize(merged)
-        self._vocabularies: dict[str, Vocabulary | None] = {}
-
-        trained_label = F.when(~F.col("held_out"), F.col("label"))
-        sizes = self._examples.groupBy("split", trained_label).agg(F.sum("weight"), F.count("*")).head(MAX_CLASSES + 1)
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"The splits have over {MAX_CLASSES} classes together. Map the label to fewer values.")
-        self.labels: dict[str, list[str]] = {}
-        self.train_rows, self.valid_rows, self._merged_rows = Counter(), Counter(), Counter()
-        for split, label, weight, merged_rows in sorted(sizes, key=lambda size: (-size[2], size[1] or "")):
-            if label is None:
-                self.valid_rows[split] = weight
-            else:
-                self.labels.setdefault(split, []).append(label)
-                self.train_rows[split] += weight
-                self._merged_rows[split] += merged_rows
-
-    def classifier(self, candidate: Candidate = Candidate()) -> Classifier:
-        """Fit one candidate on every split, as one classifier with a forest for each."""
-        outcomes = self.run(Fit(split, candidate, keep=True) for split in self.labels)
-        forests = {fit.split: outcome.classifier.forests[fit.split] for fit, outcome in outcomes.items()}
-        return Classifier(candidate, self._vocabulary(candidate.vectorizer), forests)
-
-    def run(self, fits: Iterable[Fit], measure_training: bool = False) -> dict[Fit, Outcome]:
-        """Train all fits and measure them on the held-out rows of their splits."""
-        return {fit: outcome for wave in self.waves(fits, measure_training) for fit, outcome in wave.items()}
-
-    def waves(self, fits: Iterable[Fit], measure_training: bool = False) -> Iterator[dict[Fit, Outcome]]:
-        """Like ``run``, but yield outcomes as they come. Each wave trains as many models as the leaf allowance holds.
-
-        Fits that differ only in their iterations share one model, as the shorter is the start of the longer.
-        """
-        sharing = defaultdict(list)
-        for fit in sorted(set(fits)):
-            fit.candidate.check()
-            sharing[fit.split, fit.candidate._replace(iterations=0)].append(fit)
-        wave: list[tuple[list[Fit], Model]] = []
-        for (split, _), group in sharing.items():
-            model = Model(group[-1].candidate, len(self.labels.get(split, ())), any(fit.keep for fit in group))
-            if model.leaves_held > MAX_LEAVES:
-                raise ValueError(f"{model.candidate} with {model.classes} classes could have over {MAX_LEAVES} leaves.")
-            if model.leaves_held + sum(other.leaves_held for _, other in wave) > MAX_LEAVES:
-                yield self._train(wave, measure_training)
-                wave = []
-            wave.append((group, model))
-        if wave:
-            yield self._train(wave, measure_training)
-
-    def _train(self, wave: Sequence[tuple[list[Fit], Model]], measure_training: bool) -> dict[Fit, Outcome]:
-        trainable = [(group[-1], model) for group, model in wave if model.classes]
-        if trainable:
-            fits, models = zip(*trainable)
-            rows, held_out = self._rows(fits), F.col("held_out")
-            watched = None
-            if any(self.valid_rows[fit.split] for fit in fits):
-                watched = rows if measure_training else rows.where(held_out)
-            boost(self._balanced(rows.where(~held_out), fits), watched, dict(enumerate(models)), self._seed)
-        return {fit: self._outcome(fit, model, measure_training) for group, model in wave for fit in group}
-
-    def _outcome(self, fit: Fit, model: Model, measure_training: bool) -> Outcome:
-        split, candidate = fit.split, fit.candidate
-        measured = self.train_rows[split] and self.valid_rows[split]
-
-        def curve(held_out: bool, rows: int) -> list[float | None]:
-            known = measured and (held_out or measure_training)
-            return [model.correct[held_out, i] / rows if known else None for i in range(1, candidate.iterations + 1)]
-
-        forests = {split: (self.labels[split], model.layers[: candidate.iterations])} if model.classes else {}
-        classifier = Classifier(candidate, self._vocabulary(candidate.vectorizer), forests) if fit.keep else None
-        return Outcome(curve(False, self.train_rows[split]), curve(True, self.valid_rows[split]), classifier)
-
-    def _vocabulary(self, vectorizer: str) -> Vocabulary | None:
-        """Features are fitted once per split, on its training rows alone, and serve all candidates."""
-        if vectorizer not in self._vocabularies:
-            self._vocabularies[vectorizer] = VECTORIZERS[vectorizer].fit(self._examples.where(~F.col("held_out")))
-        return self._vocabularies[vectorizer]
-
-    def _rows(self, fits: Sequence[Fit]) -> DataFrame:
-        """The examples of each fit with their tests and class numbers. A class unknown to training gets -1."""
-
-        def vectorized(name: str) -> DataFrame:
-            numbers = defaultdict(list)
-            for number, fit in enumerate(fits):
-                if fit.candidate.vectorizer == name:
-                    numbers[fit.split].append(number)
-            users = small_table(self._spark, numbers.items(), "split string, fits array<int>")
-            return VECTORIZERS[name].with_tests(self._examples.join(F.broadcast(users), "split"), self._vocabulary(name))
-
-        classes = [(split, label, i) for split, labels in self.labels.items() for i, label in enumerate(labels)]
-        targets = small_table(self._spark, classes, "split string, label string, target int")
-        return (
-            reduce(DataFrame.union, map(vectorized, sorted({fit.candidate.vectorizer for fit in fits})))
-            .join(F.broadcast(targets), ["split", "label"], "left")
-            .fillna({"target": -1})
-            .select(F.explode("fits").alias("fit"), "held_out", "tests", "target", "weight")
-        )
-
-    def _balanced(self, training: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """Lay the fits' rows end to end and cut them into equal partitions, so that a task reports on few fits."""
-        sizes = [self._merged_rows[fit.split] for fit in fits]
-        total, cores = sum(sizes), self._spark.sparkContext.defaultParallelism
-        partitions = min(math.ceil(total / _MIN_ROWS_PER_TASK), cores * math.ceil(total / cores / _MAX_ROWS_PER_TASK))
-        size, start = (array_literal(list(ends), "bigint")[F.col("fit")] for ends in (sizes, accumulate(sizes, initial=0)))
-        place = start + F.pmod(F.xxhash64("tests", "target"), size)
-        return training.repartitionById(partitions, F.floor(place * partitions / total).cast("int"))
+class _SharedModel(NamedTuple):
+    """One model for fits that differ only in their iterations, as the shorter is the start of the longer."""
+
+    split: str
+    model: Model
+    fits: list[Fit]
+
+
+def fit_classifier(examples: Examples, candidate: Candidate = Candidate(), seed: int = SEED) -> Classifier:
+    """Fit one candidate on every split, as one classifier with a forest for each split that has training rows."""
+    forests = {}
+    for outcome in train(examples, [Fit(split, candidate, keep=True) for split in examples.splits], seed).values():
+        forests |= outcome.classifier.forests
+    return Classifier(candidate, examples.vocabulary(candidate.vectorizer), forests)
+
+
+def train(examples: Examples, fits: Iterable[Fit], seed: int = SEED) -> dict[Fit, Outcome]:
+    """Train all fits and measure them on the held-out rows of their splits."""
+    return {fit: outcome for wave in train_in_waves(examples, fits, seed) for fit, outcome in wave.items()}
+
+
+def train_in_waves(examples: Examples, fits: Iterable[Fit], seed: int = SEED) -> Iterator[dict[Fit, Outcome]]:
+    """Like ``train``, but yield outcomes as they come. A wave has as many models as the leaf allowance holds."""
+    wave, leaves = [], 0
+    for shared in _share_models(examples, fits):
+        needed = _leaves_held(examples, shared)
+        if needed > MAX_LEAVES:
+            model = shared.model
+            raise ValueError(f"{model.candidate} with {model.classes} classes could have over {MAX_LEAVES} leaves.")
+        if leaves + needed > MAX_LEAVES:
+            yield _train_wave(examples, wave, seed)
+            wave, leaves = [], 0
+        wave.append(shared)
+        leaves += needed
+    if wave:
+        yield _train_wave(examples, wave, seed)
+
+
+def _share_models(examples: Examples, fits: Iterable[Fit]) -> list[_SharedModel]:
+    groups = defaultdict(list)
+    for fit in sorted(set(fits)):
+        fit.candidate.check()
+        groups[fit.split, fit.candidate._replace(iterations=0)].append(fit)
+    shared = []
+    for (split, _), group in groups.items():
+        longest, classes = group[-1].candidate, len(examples.split(split).labels)
+        shared.append(_SharedModel(split, Model(longest, classes, any(fit.keep for fit in group)), group))
+    return shared
+
+
+def _leaves_held(examples: Examples, shared: _SharedModel) -> int:
+    """An upper bound on the leaves that the client holds and broadcasts for a model at any time."""
+    model, candidate = shared.model, shared.model.candidate
+    layers = candidate.iterations if model.keep_layers else min(candidate.iterations, LAYERS_PER_CHECKPOINT)
+    return layers * model.classes * min(1 << candidate.depth, examples.split(shared.split).distinct_train_rows)
+
+
+def _train_wave(examples: Examples, wave: Sequence[_SharedModel], seed: int) -> dict[Fit, Outcome]:
+    trainable = [shared for shared in wave if shared.model.classes]
+    if trainable:
+        blocks = examples.blocks([(shared.split, shared.model.candidate.vectorizer) for shared in trainable])
+        measure = any(examples.split(shared.split).valid_rows for shared in trainable)
+        boost(blocks, [shared.model for shared in trainable], seed, measure)
+    return {fit: _outcome(examples, fit, shared.model) for shared in wave for fit in shared.fits}
+
+
+def _outcome(examples: Examples, fit: Fit, model: Model) -> Outcome:
+    split, iterations = examples.split(fit.split), fit.candidate.iterations
+
+    def curve(held_out: bool, rows: int) -> list[float | None]:
+        if not (split.train_rows and split.valid_rows):
+            return [None] * iterations
+        return [model.correct[held_out, iteration] / rows for iteration in range(1, iterations + 1)]
+
+    classifier = None
+    if fit.keep:
+        forests = {fit.split: (split.labels, model.layers[:iterations])} if split.labels else {}
+        classifier = Classifier(fit.candidate, examples.vocabulary(fit.candidate.vectorizer), forests)
+    return Outcome(curve(False, split.train_rows), curve(True, split.valid_rows), classifier)

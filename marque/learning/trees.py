@@ -1,162 +1,106 @@
-"""What a task does with its own rows: send them through trees, and report sums for Spark to add up.
+"""The two halves of a boosting pass: each block sums its gradients, and after a shuffle the sums become trees.
 
-A tree is symmetric: all nodes of a level ask the same test, so a row's leaf is the bit pattern of the tests that it
-passes. It is held as ``(tests, leaves, values)``, and leaves that no training row reached are worth 0. A layer has
-one tree per class, and a row's score for a class is the sum of its leaves' values over all layers.
-
-Gradients are rounded to integers before they are added. Sums are then exact, and the same trees grow however the
+Gradients are rounded to integers before they are added. Sums are then exact, so the same trees grow however the
 rows are divided and whichever tasks are repeated.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
-
-Tree = tuple[list[str], np.ndarray, np.ndarray]
-Layer = list[Tree]
-
-GRADIENT_UNIT = 1 << 16
-SUMS = "fit int, target int, leaf int, test string, gradient bigint, curvature bigint"
-HITS = "fit int, held_out boolean, layer int, correct bigint"
-
-# A task works on this many row-and-class scores at a time.
-_SCORES_PER_CHUNK = 1 << 22
-
-
-class _Chunk:
-    """Rows of one model, indexed by the tests that they pass, with their scores as a class-by-row matrix."""
-
-    def __init__(self, rows: pa.Table, classes: int):
-        tests = rows["tests"].combine_chunks()
-        encoded = tests.flatten().dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        by_test = np.argsort(codes, kind="stable")
-        self.rows, self.names = rows, encoded.dictionary
-        self._passing = tests.value_parent_indices().to_numpy()[by_test]
-        self._starts = np.searchsorted(codes[by_test], np.arange(len(self.names) + 1))
-        self._codes = {name: code for code, name in enumerate(self.names.to_pylist())}
-        self.scores = np.zeros((classes, len(rows)))
-        if "scores" in rows.column_names:
-            self.scores += pc.list_flatten(rows["scores"]).to_numpy().reshape(-1, classes).T
-
-    def leaves(self, tests: Sequence[str]) -> np.ndarray:
-        leaves = np.zeros(len(self.rows), np.intp)
-        for level, test in enumerate(tests):
-            if (code := self._codes.get(test)) is not None:
-                leaves[self._passing[self._starts[code] : self._starts[code + 1]]] |= 1 << level
-        return leaves
-
-    def add(self, layers: Iterable[Layer]) -> None:
-        for layer in layers:
-            for scores, (tests, leaves, values) in zip(self.scores, layer):
-                worth = np.zeros(1 << len(tests))
-                worth[leaves] = values
-                scores += worth[self.leaves(tests)]
-
-    def sum_by_test(self, amounts: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(amounts[self._passing], self._starts[:-1])
-
-
-def _chunks(batches: Iterable[pa.RecordBatch], classes: Mapping) -> Iterator[tuple[int | str, _Chunk]]:
-    """Regroup batches into chunks of bounded size. Rows whose ``fit`` has no entry in ``classes`` are passed over."""
-    limit = max(1, _SCORES_PER_CHUNK // max(classes.values(), default=1))
-
-    def split(gathered: list[pa.RecordBatch]) -> Iterator[tuple[int | str, _Chunk]]:
-        table = pa.Table.from_batches(gathered)
-        for fit in classes.keys() & pc.unique(table["fit"]).to_pylist():
-            rows = table.filter(pc.equal(table["fit"], fit))
-            yield from ((fit, _Chunk(rows.slice(start, limit), classes[fit])) for start in range(0, len(rows), limit))
-
-    gathered = []
+from pyspark import cloudpickle
+
+from marque.learning.blocks import Block, term_of
+
+_SUMS = pa.list_(pa.int64())
+_MODEL_AND_CLASS = {"fit": pa.int32(), "target": pa.int32()}
+
+# What one block reports for one model and class.
+SUMS_SCHEMA = pa.schema(
+    _MODEL_AND_CLASS
+    | {"leaf_gradients": _SUMS, "leaf_curvatures": _SUMS}
+    | {"tests": pa.list_(pa.string()), "test_gradients": _SUMS, "test_curvatures": _SUMS}
+)
+
+# What all blocks together give for it: the leaves of the tree in hand, and the tests of the next.
+GROWN_SCHEMA = pa.schema(
+    _MODEL_AND_CLASS
+    | {"leaves": pa.list_(pa.int32()), "values": pa.list_(pa.float32()), "next_tests": pa.list_(pa.string())}
+)
+
+_GRADIENT_UNIT = 1 << 16
+
+# The penalty on leaf values, as a fifth of a unit of curvature, and the most that one tree may change a score.
+_L2_PENALTY = 0.2 * _GRADIENT_UNIT
+_MAX_STEP = 2.0
+
+
+def _sum_by(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, places, amounts)
+    return sums
+
+
+def gradient_sums(fit: int, block: Block, scores: np.ndarray, shapes: Sequence[list[str]]) -> pa.RecordBatch:
+    """Sum gradient and curvature of the softmax loss for each class: by leaf of its tree in ``shapes``, and by test."""
+    chances = np.exp(scores - scores.max(axis=0))
+    # Adding class after class rounds alike in blocks of all sizes, which numpy's own sum does not promise.
+    chances /= sum(chances)
+    sums = []
+    for target, (chance, tests) in enumerate(zip(chances, shapes)):
+        leaves = block.rows.leaves(tests)
+        row = {"fit": fit, "target": target, "tests": block.rows.tests}
+        for name, exact in (("gradients", (block.targets == target) - chance), ("curvatures", chance * (1 - chance))):
+            amounts = np.rint(exact * _GRADIENT_UNIT).astype(np.int64) * block.weights
+            row[f"leaf_{name}"] = _sum_by(leaves, amounts, 1 << len(tests))
+            row[f"test_{name}"] = block.rows.sum_by_test(amounts)
+        sums.append(row)
+    return pa.RecordBatch.from_pylist(sums, SUMS_SCHEMA)
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The totals by leaf, the tests, and the totals by test, with gradients above curvatures. Holds one batch."""
+    by_leaf, tests, by_test = 0, pa.array([], pa.string()), np.zeros((2, 0), np.int64)
     for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= limit:
-            yield from split(gathered)
-            gathered = []
-    if gathered:
-        yield from split(gathered)
-
-
-def _layers_of(fit: int, recent: Sequence[Broadcast]) -> list[Layer]:
-    return [layers.value[fit] for layers in recent if fit in layers.value]
-
-
-def _sum_by_leaf(amounts: np.ndarray, leaves: np.ndarray, reached: np.ndarray) -> np.ndarray:
-    sums = np.zeros(reached[-1] + 1, np.int64)
-    np.add.at(sums, leaves, amounts)
-    return sums[reached]
-
-
-def gradient_sums(
-    batches: Iterable[pa.RecordBatch], recent: Sequence[Broadcast], shapes: Mapping[int, list[list[str]]]
-) -> Iterator[pa.RecordBatch]:
-    """Sum slope and curvature of the softmax loss per class: for each leaf of its coming tree, and for each test."""
-    for fit, chunk in _chunks(batches, {fit: len(shape) for fit, shape in shapes.items()}):
-        chunk.add(_layers_of(fit, recent))
-        chances = np.exp(chunk.scores - chunk.scores.max(axis=0))
-        chances /= sum(chances)
-        targets, weights = chunk.rows["target"].to_numpy(), chunk.rows["weight"].to_numpy()
-        parts = []
-        for target, (chance, tests) in enumerate(zip(chances, shapes[fit])):
-            leaves = chunk.leaves(tests)
-            reached = np.flatnonzero(np.bincount(leaves))
-            size = len(reached) + len(chunk.names)
-            columns = {
-                "fit": np.full(size, fit, np.int32),
-                "target": np.full(size, target, np.int32),
-                "leaf": pa.concat_arrays([pa.array(reached, pa.int32()), pa.nulls(len(chunk.names), pa.int32())]),
-                "test": pa.concat_arrays([pa.nulls(len(reached), chunk.names.type), chunk.names]),
-            }
-            for name, exact in (("gradient", (targets == target) - chance), ("curvature", chance * (1 - chance))):
-                amounts = np.rint(exact * GRADIENT_UNIT).astype(np.int64) * weights
-                columns[name] = np.concatenate([_sum_by_leaf(amounts, leaves, reached), chunk.sum_by_test(amounts)])
-            parts.append(pa.record_batch(columns))
-        yield pa.concat_batches(parts)
-
-
-def hits(
-    batches: Iterable[pa.RecordBatch], recent: Sequence[Broadcast], classes: Mapping[int, int]
-) -> Iterator[pa.RecordBatch]:
-    """Weigh the rows that are predicted right after each of the recent layers."""
-    for fit, chunk in _chunks(batches, classes):
-        targets, weights, held_out = (chunk.rows[name].to_numpy() for name in ("target", "weight", "held_out"))
-        for number, layer in enumerate(_layers_of(fit, recent)):
-            chunk.add([layer])
-            right = weights * (chunk.scores.argmax(axis=0) == targets)
-            yield pa.record_batch(
-                {
-                    "fit": np.full(2, fit, np.int32),
-                    "held_out": [False, True],
-                    "layer": np.full(2, number, np.int32),
-                    "correct": [right[~held_out].sum(), right[held_out].sum()],
-                }
-            )
-
-
-def with_scores(
-    batches: Iterable[pa.RecordBatch], recent: Sequence[Broadcast], classes: Mapping[int, int]
-) -> Iterator[pa.RecordBatch]:
-    """Return the rows with the recent layers added to their last column, ``scores``."""
-    for fit, chunk in _chunks(batches, classes):
-        chunk.add(_layers_of(fit, recent))
-        scores = pa.FixedSizeListArray.from_arrays(chunk.scores.T.ravel(), classes[fit]).cast(pa.list_(pa.float64()))
-        others = [name for name in chunk.rows.column_names if name != "scores"]
-        yield from chunk.rows.select(others).append_column("scores", scores).to_batches()
-
-
-def best_labels(splits: pa.Array, tests: pa.Array, forests: Broadcast) -> pa.Array:
-    """The label with the highest score in the forest of each row's split; null where there is no such forest."""
-    rows = pa.record_batch({"fit": splits, "tests": tests, "place": np.arange(len(splits))})
-    best = np.full(len(rows), None, object)
-    for split, chunk in _chunks([rows], {split: len(labels) for split, (labels, _) in forests.value.items()}):
-        labels, layers = forests.value[split]
-        chunk.add(layers)
-        best[chunk.rows["place"].to_numpy()] = np.array(labels, object)[chunk.scores.argmax(axis=0)]
-    return pa.array(best, pa.string())
+        leaf_sums, test_sums = (
+            np.stack([batch[f"{kind}_{name}"].flatten().to_numpy() for name in ("gradients", "curvatures")])
+            for kind in ("leaf", "test")
+        )
+        by_leaf = by_leaf + leaf_sums.reshape(2, len(batch), -1).sum(axis=1)
+        encoded = pa.concat_arrays([tests, batch["tests"].flatten()]).dictionary_encode()
+        tests, places = encoded.dictionary, encoded.indices.to_numpy()
+        by_test = np.stack([_sum_by(places, amounts, len(tests)) for amounts in np.hstack([by_test, test_sums])])
+    order = pc.sort_indices(tests)
+    return by_leaf, tests.take(order), by_test[:, order.to_numpy()]
+
+
+def _loss_reduction(sums: np.ndarray) -> np.ndarray:
+    gradients, curvatures = sums.astype(np.float64)
+    return gradients**2 / (curvatures + _L2_PENALTY)
+
+
+def grow_tree(sums: Iterable[pa.RecordBatch], learning_rate: float, depth: int, seed: Sequence[int]) -> dict:
+    """Give each leaf its Newton step, and pick the tests of the next tree: the best splits, one per term.
+
+    Gains are scaled by a seeded factor between 0.5 and 1.5, so that successive trees differ.
+    """
+    by_leaf, tests, by_test = _add_up(sums)
+    leaves = np.flatnonzero(by_leaf[0])
+    gradients, curvatures = by_leaf[:, leaves]
+    values = np.clip(learning_rate * gradients / (curvatures + _L2_PENALTY), -_MAX_STEP, _MAX_STEP)
+
+    overall = by_leaf.sum(axis=1, keepdims=True)
+    gains = _loss_reduction(by_test) + _loss_reduction(overall - by_test) - _loss_reduction(overall)
+    gains *= np.random.default_rng(seed).uniform(0.5, 1.5, len(tests))
+    best = {}
+    for place in np.argsort(-gains, kind="stable"):
+        if len(best) == depth:
+            break
+        test = tests[place].as_py()
+        best.setdefault(term_of(test), test)
+    return {"leaves": leaves.astype(np.int32), "values": values.astype(np.float32), "next_tests": list(best.values())}
 
 
 # Tasks get these functions with their code, so the package need not be installed on executors.

@@ -6,41 +6,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marque.learning.candidates import Candidate
-from marque.learning.classifier import ALL
-from marque.learning.trainer import Fit, Trainer, as_examples
+from marque.learning.examples import ALL, Examples, as_examples
+from marque.learning.trainer import Fit, fit_classifier, train
 from marque.schemas import CANDIDATE
 from marque.sources.tables import small_table
 
 _SIZES = "train_rows bigint, valid_rows bigint"
 
 
-def _trainer_per_fold(rows: DataFrame, label: str, n_splits: int) -> Trainer:
+def _split_per_fold(rows: DataFrame, label: str, n_splits: int) -> DataFrame:
+    """One split for each fold, named by its number, which holds that fold out."""
     copies = rows.withColumn("_split", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
-    return Trainer(as_examples(copies, label, F.col("_split"), F.col("fold") == F.col("_split")))
+    return as_examples(copies, label, F.col("_split"), F.col("fold") == F.col("_split"))
 
 
 def cross_validate(rows: DataFrame, label: str, n_splits: int, candidates: Sequence[Candidate]) -> DataFrame:
     """The accuracy of each candidate on each fold, after training on all other folds."""
-    trainer = _trainer_per_fold(rows, label, n_splits)
-    outcomes = trainer.run(Fit(str(fold), candidate) for fold in range(1, n_splits + 1) for candidate in candidates)
-    scores = [
-        (*candidate, int(split), trainer.train_rows[split], trainer.valid_rows[split], outcome.accuracy)
-        for (split, candidate, _), outcome in outcomes.items()
-    ]
+    examples = Examples(_split_per_fold(rows, label, n_splits))
+    fits = [Fit(str(fold), candidate) for fold in range(1, n_splits + 1) for candidate in candidates]
+    scores = []
+    for fit, outcome in train(examples, fits).items():
+        split = examples.split(fit.split)
+        scores.append((*fit.candidate, int(fit.split), split.train_rows, split.valid_rows, outcome.accuracy))
     return small_table(rows.sparkSession, scores, f"{CANDIDATE}, fold int, {_SIZES}, accuracy double")
 
 
 def predict_out_of_fold(rows: DataFrame, label: str, n_splits: int, candidate: Candidate = Candidate()) -> DataFrame:
     """Add to each row the ``prediction`` of a classifier that was trained on the other folds."""
-    return _trainer_per_fold(rows, label, n_splits).classifier(candidate).predict(rows, split=F.col("fold"))
+    examples = Examples(_split_per_fold(rows, label, n_splits).where("NOT held_out"))
+    return fit_classifier(examples, candidate).predict(rows, split=F.col("fold"))
 
 
 def learning_curve(rows: DataFrame, label: str, held_out: Column, candidate: Candidate = Candidate()) -> DataFrame:
     """Accuracy on the training rows and on the ``held_out`` rows after each boosting iteration."""
-    trainer = Trainer(as_examples(rows, label, held_out=held_out))
-    (outcome,) = trainer.run([Fit(ALL, candidate)], measure_training=True).values()
+    examples = Examples(as_examples(rows, label, held_out=held_out))
+    (outcome,) = train(examples, [Fit(ALL, candidate)]).values()
+    split = examples.split(ALL)
     points = [
-        (iteration, trainer.train_rows[ALL], trainer.valid_rows[ALL], *accuracies)
+        (iteration, split.train_rows, split.valid_rows, *accuracies)
         for iteration, accuracies in enumerate(zip(outcome.train_curve, outcome.valid_curve), 1)
     ]
-    return small_table(rows.sparkSession, points, f"iteration int, {_SIZES}, train_accuracy double, valid_accuracy double")
+    schema = f"iteration int, {_SIZES}, train_accuracy double, valid_accuracy double"
+    return small_table(rows.sparkSession, points, schema)

@@ -3,24 +3,23 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marque.functions.vins import char_ngrams
 from marque.operators.features import with_counts, with_hashed_counts
 from marque.operators.vocabulary import Vocabulary
 
-# The values that a tree may compare a feature's magnitude with.
-_COUNT_BORDERS = (0, 1, 2)
-_UNIT_BORDERS = (0, 0.45, 0.7)
+# The values that a tree may compare a feature's magnitude with: for counts, and for features of unit length.
+COUNT_BORDERS = (0, 1, 2)
+UNIT_BORDERS = (0, 0.45, 0.7)
 
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """Turns ``text`` into the ``tests`` that its features pass, such as ``zz>1`` for "the bigram zz more than once".
+    """Turns ``text`` into ``features``. To offer another one to the searches, add it to ``VECTORIZERS``.
 
-    ``weigh`` makes features from grams. If the vectorizer is ``fitted``, it first gets the vocabulary of the training
-    rows. The others need none to be kept: a tree can only ever test a term that its training rows had.
+    ``weigh`` adds features to rows with ``grams``. If the vectorizer is ``fitted``, it first gets the vocabulary of
+    the training rows. The others need none to be kept: a tree can only ever test a term that its training rows had.
     """
 
     weigh: Callable[..., DataFrame]
@@ -32,31 +31,19 @@ class Vectorizer:
         """Learn what there is to learn from weighted training rows, separately for each ``split``."""
         return Vocabulary.fit(self._with_grams(training), ["split"], "weight") if self.fitted else None
 
-    def with_tests(self, rows: DataFrame, vocabulary: Vocabulary | None) -> DataFrame:
-        """Add ``tests`` to rows with a ``split`` and a ``text``."""
+    def with_features(self, rows: DataFrame, vocabulary: Vocabulary | None) -> DataFrame:
+        """Add ``features`` to rows with a ``split`` and a ``text``."""
         grams = self._with_grams(rows)
         weighed = self.weigh(vocabulary, grams) if self.fitted else self.weigh(grams)
-        return weighed.select(*rows.columns, F.concat(*map(_tests_passed, self.borders)).alias("tests"))
+        return weighed.select(*rows.columns, "features")
 
     def _with_grams(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("grams", char_ngrams("text", *self.ngram_range))
 
 
-def _tests_passed(border: float) -> Column:
-    def name(entry: Column) -> Column:
-        return F.concat(entry["term"].cast("string"), F.when(entry["value"] > 0, f">{border}").otherwise(f"<-{border}"))
-
-    return F.transform(F.filter("features", lambda entry: F.abs(entry["value"]) > border), name)
-
-
-def term_of(test: str) -> str:
-    """The term that a test is about."""
-    return test[: max(test.rfind(">"), test.rfind("<"))]
-
-
 VECTORIZERS = {
-    "Bigrams": Vectorizer(with_counts, _COUNT_BORDERS),
-    "Ngrams": Vectorizer(with_counts, _COUNT_BORDERS, ngram_range=(1, 3)),
-    "Hash vectorizer": Vectorizer(with_hashed_counts, _UNIT_BORDERS),
-    "TF-IDF": Vectorizer(Vocabulary.with_tfidf, _UNIT_BORDERS, fitted=True),
+    "Bigrams": Vectorizer(with_counts, COUNT_BORDERS),
+    "Ngrams": Vectorizer(with_counts, COUNT_BORDERS, ngram_range=(1, 3)),
+    "Hash vectorizer": Vectorizer(with_hashed_counts, UNIT_BORDERS),
+    "TF-IDF": Vectorizer(Vocabulary.with_tfidf, UNIT_BORDERS, fitted=True),
 }

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.agreement import agreed, conflicting_labels, is_conflicting, is_labelled, total
+from marque.functions.aggregates import agreed, conflicting_labels, is_conflicting, is_labelled, most_frequent, total
 from marque.functions.vins import section
 from marque.operators.records import distinct_records, label_values, row_per_label
 from marque.plans.joins import with_group_values
@@ -38,6 +38,11 @@ def status(label: str) -> Column:
     return F.when(F.array_contains("conflicts", label), BAD).otherwise(GOOD)
 
 
+def verdicts(marked: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Each marked record once per label, with the ``label_name`` and its ``status`` for that label."""
+    return marked.select("*", row_per_label(labels, lambda label: {"status": status(label)}))
+
+
 def conflicting_values(records: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
     """Each value that takes part in a conflict, with the number of records for it and the first of them."""
     marked = mark_conflicts(distinct_records(records, [key, *labels]), labels, key).where(F.size("conflicts") > 0)
@@ -60,12 +65,17 @@ def conflict_sets(
     ``aggregates`` adds columns that are computed from the same values, such as ``{"records": F.count}``.
     """
     builders = {"label_values": lambda value: F.sort_array(F.collect_set(value)), **(aggregates or {})}
-    per_key = records.where(F.col(key).isNotNull()).groupBy(key)
-    summaries = (
-        build(F.col(label).cast("string")).alias(f"{label}_{name}") for label in labels for name, build in builders.items()
+
+    def summaries(label: str) -> dict[str, Column]:
+        return {name: build(F.col(label).cast("string")) for name, build in builders.items()}
+
+    return (
+        records.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(row_per_label(labels, summaries))
+        .where(F.size("label_values") > 1)
+        .select("label_name", key, *builders)
     )
-    per_label = row_per_label(labels, lambda label: {name: F.col(f"{label}_{name}") for name in builders})
-    return per_key.agg(*summaries).select(key, per_label).where(F.size("label_values") > 1).select("label_name", key, *builders)
 
 
 def summarize_validation(records: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
@@ -113,25 +123,28 @@ def labelled_keys(records: DataFrame, label: str, key: str = "vin") -> DataFrame
     return known.groupBy(key).agg(agreed(label).alias(label)).where(F.col(label).isNotNull())
 
 
-def new_conflicts(stored: DataFrame, delivery: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
-    """The conflicts that a delivery opens, with the value that held before and the stored records that turn bad."""
-    both = stored.select(key, *labels, F.lit(1).alias("stored")).union(delivery.select(key, *labels, F.lit(0)))
+def new_conflicts(marked: DataFrame, is_old: Column, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
+    """The conflicts among marked records that the old ones alone do not have.
+
+    Each comes with the value that held before, if any, and the number of old records that it turns bad.
+    """
     values = row_per_label(labels, lambda label: {"value": F.col(label).cast("string")})
-    old_value = F.when(F.col("stored") > 0, F.col("value"))
+    old_value = F.when(F.col("old_records") > 0, F.col("value"))
     return (
-        both.where(F.col(key).isNotNull())
-        .select(key, "stored", values)
+        marked.where(F.size("conflicts") > 0)
+        .select(key, "conflicts", is_old.alias("is_old"), values)
+        .where(F.array_contains("conflicts", F.col("label_name")))
         .groupBy("label_name", key, "value")
-        .agg(F.sum("stored").alias("stored"))
+        .agg(F.count_if("is_old").alias("old_records"))
         .groupBy("label_name", key)
         .agg(
             F.max(old_value).alias("old_value"),
             F.count("value").alias("value_count"),
-            F.sum("stored").alias("moved_records"),
-            F.count(old_value).alias("old_count"),
+            F.sum("old_records").alias("moved_records"),
+            F.count(old_value).alias("old_value_count"),
         )
-        .where((F.col("value_count") > 1) & (F.col("old_count") <= 1))
-        .drop("old_count")
+        .where(F.col("old_value_count") <= 1)
+        .drop("old_value_count")
     )
 
 
@@ -159,7 +172,6 @@ def conflict_onsets(sightings: DataFrame, key: str = "vin") -> DataFrame:
 
 def section_conflicts(pairs: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
     """Attribute sections that carry several labels. A classifier must get all but the most frequent one wrong."""
-    top = F.min(F.struct((-F.col("pairs")).alias("lead"), label))
     return (
         pairs.groupBy(section(key).alias("section"), label)
         .agg(F.count("*").alias("pairs"))
@@ -167,7 +179,7 @@ def section_conflicts(pairs: DataFrame, label: str = "model", key: str = "vin")
         .agg(
             F.sort_array(F.collect_list(label)).alias(f"{label}s"),
             F.sum("pairs").alias("pairs"),
-            top[label].alias(f"top_{label}"),
+            most_frequent(label, "pairs").alias(f"top_{label}"),
             (F.sum("pairs") - F.max("pairs")).alias("outvoted_pairs"),
         )
         .where(F.size(f"{label}s") > 1)

@@ -4,11 +4,13 @@ The functions take rows with a ``grams`` array and add ``features``, an array of
 row's own array keeps counting and normalising free of shuffles.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.arrays import euclidean_length, occurrences
-from marque.functions.hashing import murmur3
+from marque.functions.arrays import occurrences
+from marque.functions.hashing import hashed_features
 from marque.functions.vins import char_ngrams, section
 
 HASH_BUCKETS = 1 << 20
@@ -25,47 +27,24 @@ def feature(term: Column, value: Column) -> Column:
 
 
 def with_counts(rows: DataFrame) -> DataFrame:
-    """Features that say how often each gram occurs."""
+    """Add features that say how often each gram occurs."""
     grams = F.col("grams")
-    return rows.withColumn("features", F.transform(F.array_distinct(grams), lambda g: feature(g, occurrences(grams, g))))
-
-
-def with_unit_length(rows: DataFrame) -> DataFrame:
-    """Scale each row's features to Euclidean length 1."""
-    features = F.col("features")
-    lengths = F.array_repeat(euclidean_length(features["value"]), F.size(features))
-    scaled = F.zip_with(features, lengths, lambda entry, length: feature(entry["term"], entry["value"] / length))
-    return rows.withColumn("features", scaled)
+    counted = F.transform(F.array_distinct(grams), lambda gram: feature(gram, occurrences(grams, gram)))
+    return rows.withColumn("features", counted)
 
 
 def with_hashed_counts(rows: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Features of unit length whose terms are hash buckets, so that there is no vocabulary to fit.
-
-    The sign of a gram's hash decides whether it adds to its bucket or takes from it, which makes collisions cancel
-    on average. Buckets that sum to zero are left out.
-    """
-    signed = F.col("_signed")
-
-    def signed_bucket(code: Column) -> Column:
-        return F.when(code >= 0, code % buckets).otherwise(F.bitwise_not(-code % buckets))
-
-    def bucket_sum(bucket: Column) -> Column:
-        return feature(bucket.cast("int"), occurrences(signed, bucket) - occurrences(signed, F.bitwise_not(bucket)))
-
-    touched = F.array_distinct(F.transform(signed, lambda bucket: F.greatest(bucket, F.bitwise_not(bucket))))
-    summed = rows.withColumn("_signed", F.transform(F.transform("grams", murmur3), signed_bucket)).withColumn(
-        "features", F.filter(F.transform(touched, bucket_sum), lambda entry: entry["value"] != 0)
-    )
-    return with_unit_length(summed).drop("_signed")
+    """Add features of unit length whose terms are hash buckets."""
+    return rows.withColumn("features", hashed_features("grams", buckets))
 
 
-def feature_rows(rows: DataFrame, keep: list[str], term: str, value: str) -> DataFrame:
+def feature_rows(rows: DataFrame, keep: Sequence[str], term: str, value: str) -> DataFrame:
     """One row per feature, with the ``keep`` columns, and the term and value under the given names."""
     # A plain inline would make Spark add a filter on empty arrays, which computes all features a second time.
     return rows.select(*keep, F.inline_outer("features").alias(term, value)).where(F.col(term).isNotNull())
 
 
-def gram_counts(rows: DataFrame, keep: list[str]) -> DataFrame:
+def gram_counts(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per different ``gram`` of each row, with its ``occurrences`` there."""
     grams = rows.select(*keep, "grams", F.explode(F.array_distinct("grams")).alias("gram"))
     return grams.select(*keep, "gram", occurrences(F.col("grams"), F.col("gram")).alias("occurrences"))

@@ -1,17 +1,17 @@
 """Splitting labelled rows into folds for cross-validation. Folds are numbered from 1.
 
 Stratified folds line all rows up class by class and deal them out in turn. That balances the folds within each
-class and overall. Inside a class the order comes from a seeded hash of the row's id, so it does not depend on how the
-table is stored. The line-up is a range sort, in which a large class spreads over many tasks.
+class and overall. The line-up is a range sort, in which a large class spreads over many tasks.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.agreement import total
+from marque.functions.aggregates import most_frequent, total
 from marque.functions.vins import section
 from marque.plans.joins import lookup
 from marque.plans.ordering import with_position, with_total_before
@@ -23,95 +23,117 @@ SEED = 1
 _CLASSES_NAMED_IN_WARNING = 20
 
 
-def _check(n_splits: int) -> None:
-    if n_splits < 2:
-        raise ValueError(f"Cross-validation needs at least 2 folds, not {n_splits}.")
-
-
 def fold_of(number: Column | str, n_splits: int = N_SPLITS) -> Column:
     """The fold that an integer falls into when numbers are dealt out in turn."""
-    _check(n_splits)
     return (F.pmod(number, n_splits) + 1).cast("int")
 
 
-def _dealt_to(places: Column, first_folds: Column | int, n_splits: int) -> Column:
-    """How many of the first ``places`` of a line-up are dealt to folds 1 to ``first_folds``."""
-    full_turns = F.call_function("div", places, F.lit(n_splits))
-    return full_turns * first_folds + F.least(places % n_splits, F.lit(first_folds))
-
-
-def line_up(rows: DataFrame, label: str, ids: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Add each row's ``position`` when the rows stand class by class, shuffled within the class."""
-    return with_position(rows, [label, F.xxhash64(F.lit(seed), *ids), *ids])
-
+@dataclass(frozen=True)
+class StratifiedFolds:
+    """How to divide rows into folds whose sizes differ by at most 1, within each class and overall.
 
-def warn_of_small_classes(rows: DataFrame, label: str, n_splits: int) -> None:
-    """Log the classes that cannot appear in every fold."""
-    small = rows.groupBy(label).count().where(F.col("count") < n_splits)
-    named = [row[label] for row in small.orderBy(label).head(_CLASSES_NAMED_IN_WARNING)]
-    if named:
-        logger.warning("Some values of %s have fewer rows than the %d folds, among them %s", label, n_splits, named)
+    With ``shuffle``, a seeded hash of each row's id orders the class, so the folds do not depend on how the table is
+    stored. Without, a class's first rows by id go to fold 1, its next to fold 2, and so on.
 
-
-def shuffled_folds(
-    rows: DataFrame, label: str, ids: Sequence[str], n_splits: int = N_SPLITS, seed: int = SEED
-) -> DataFrame:
-    """Add a stratified ``fold``. Sizes differ by at most 1, within each class and overall."""
-    warn_of_small_classes(rows, label, n_splits)
-    return line_up(rows, label, ids, seed).select(*rows.columns, fold_of("position", n_splits).alias("fold"))
-
-
-def ordered_folds(rows: DataFrame, label: str, order: str, n_splits: int = N_SPLITS) -> DataFrame:
-    """Add a stratified ``fold`` without shuffling: a class's first rows go to fold 1, its next to fold 2, and so on.
-
-    How many go to each is what dealing would give, with the classes lined up in order of first appearance.
+    With ``group``, the rows that share this column stay in one fold. It is then the groups that are balanced, each
+    in the class of its most frequent label.
     """
-    _check(n_splits)
-    ranked = with_position(rows, [label, order])
-    classes = ranked.groupBy(label).agg(
-        F.min("position").alias("_top"), F.count("*").alias("_size"), F.min(order).alias("_first")
-    )
-    classes = with_total_before(classes, ["_first"], "_size", "_start")
-    start, end, rank = F.col("_start"), F.col("_start") + F.col("_size"), F.col("position") - F.col("_top")
-    filled_before = (
-        (rank >= _dealt_to(end, folds, n_splits) - _dealt_to(start, folds, n_splits)).cast("int")
-        for folds in range(1, n_splits)
-    )
-    fold = sum(filled_before, F.lit(1))
-    return lookup(ranked, classes, [label], salt_by=[order]).select(*rows.columns, fold.alias("fold"))
-
-
-def with_nested_folds(lined_up: DataFrame, n_splits: int) -> DataFrame:
-    """Give each row one copy per ``outer_fold``, with its ``inner_fold`` there, which is null where it is held out.
-
-    Taking an outer fold out of the line-up leaves a line-up of its training rows, which is dealt out again. So both
-    levels follow from one sort, and depend only on ``position`` modulo the square of ``n_splits``.
-    """
-    position, outer = F.col("position"), F.col("outer_fold")
-    held_out_before = _dealt_to(position, outer, n_splits) - _dealt_to(position, outer - 1, n_splits)
-    inner = F.when(fold_of(position, n_splits) != outer, fold_of(position - held_out_before, n_splits))
-    copies = lined_up.withColumn("outer_fold", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
-    return copies.withColumn("inner_fold", inner).drop("position")
 
-
-def nested_folds(rows: DataFrame, label: str, ids: Sequence[str], n_splits: int = N_SPLITS, seed: int = SEED) -> DataFrame:
-    """Lay out nested cross-validation: one row per input row and outer fold, with its ``role`` and inner fold."""
-    nested = with_nested_folds(line_up(rows, label, ids, seed), n_splits)
-    return nested.withColumn("role", F.when(F.col("inner_fold").isNull(), "valid").otherwise("train"))
-
-
-def grouped_folds(
-    rows: DataFrame, label: str, group: str, ids: Sequence[str], n_splits: int = N_SPLITS, seed: int = SEED
-) -> DataFrame:
-    """Add a ``fold`` that all rows of a group share. Groups are stratified by their most frequent label."""
-    majority = F.min(F.struct((-F.col("count")).alias("lead"), label))[label]
-    groups = rows.groupBy(group, label).count().groupBy(group).agg(majority.alias(label))
-    folds = line_up(groups, label, [group], seed).select(group, fold_of("position", n_splits).alias("fold"))
-    return lookup(rows, folds, [group], salt_by=ids)
+    n_splits: int = N_SPLITS
+    shuffle: bool = True
+    seed: int = SEED
+    group: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.n_splits < 2:
+            raise ValueError(f"Cross-validation needs at least 2 folds, not {self.n_splits}.")
+
+    @property
+    def numbers(self) -> range:
+        """The numbers of the folds."""
+        return range(1, self.n_splits + 1)
+
+    def assign(self, rows: DataFrame, label: str, ids: Sequence[str], nested: bool = False) -> DataFrame:
+        """Add each row's ``fold``. The columns ``ids`` must tell the rows apart.
+
+        ``nested`` also adds ``inner_folds``: for each fold, the row's place in a division of all other folds' rows,
+        which is null for its own. Both levels follow from one sort.
+        """
+        if self.group:
+            return self._assign_groups(rows, label, ids, nested)
+        placed, inner_fold = (self._deal if self.shuffle else self._cut)(rows, label, ids)
+        if not nested:
+            return placed.select(*rows.columns, "fold")
+        inner_folds = F.array(*(F.when(F.col("fold") != outer, inner_fold(outer)) for outer in self.numbers))
+        return placed.select(*rows.columns, "fold", inner_folds.alias("inner_folds"))
+
+    def warn_of_small_classes(self, rows: DataFrame, label: str) -> None:
+        """Log the classes that cannot appear in every fold."""
+        small = rows.groupBy(label).count().where(F.col("count") < self.n_splits)
+        named = [row[label] for row in small.orderBy(label).head(_CLASSES_NAMED_IN_WARNING)]
+        if named:
+            logger.warning("Values of %s with fewer rows than the %d folds include %s", label, self.n_splits, named)
+
+    def _dealt_to(self, places: Column, first_folds: int) -> Column:
+        """How many of the first ``places`` of a line-up are dealt to folds 1 to ``first_folds``."""
+        full_turns = F.call_function("div", places, F.lit(self.n_splits))
+        return full_turns * first_folds + F.least(places % self.n_splits, F.lit(first_folds))
+
+    def _left_without(self, places: Column, fold: int) -> Column:
+        """How many of the first ``places`` of a line-up remain when those dealt to one fold step out."""
+        return places - self._dealt_to(places, fold) + self._dealt_to(places, fold - 1)
+
+    def _deal(self, rows: DataFrame, label: str, ids: Sequence[str]) -> tuple[DataFrame, Callable[[int], Column]]:
+        """Shuffled folds. Taking a fold out of the line-up leaves a line-up of the others, which is dealt again."""
+        lined_up = with_position(rows, [label, F.xxhash64(F.lit(self.seed), *ids), *ids], "_place")
+        place = F.col("_place")
+
+        def inner_fold(outer: int) -> Column:
+            return fold_of(self._left_without(place, outer), self.n_splits)
+
+        return lined_up.withColumn("fold", fold_of(place, self.n_splits)), inner_fold
+
+    def _cut(self, rows: DataFrame, label: str, ids: Sequence[str]) -> tuple[DataFrame, Callable[[int], Column]]:
+        """Unshuffled folds: runs as long as dealing would make them, with the classes in order of first appearance."""
+        ranked = with_position(rows, [label, *ids], "_place")
+        classes = ranked.groupBy(label).agg(
+            F.min("_place").alias("_top"), F.count("*").alias("_size"), F.min(F.struct(*ids)).alias("_first")
+        )
+        classes = with_total_before(classes, ["_first"], "_size", "_start")
+        rank, start, end = F.col("_place") - F.col("_top"), F.col("_start"), F.col("_start") + F.col("_size")
+
+        def inner_fold(outer: int) -> Column:
+            inner_start, inner_end = self._left_without(start, outer), self._left_without(end, outer)
+            gone_before = F.when(F.col("fold") > outer, F.col("_size") - (inner_end - inner_start)).otherwise(0)
+            return self._run_of(rank - gone_before, inner_start, inner_end)
+
+        placed = lookup(ranked, classes, [label], salt_by=ids)
+        return placed.withColumn("fold", self._run_of(rank, start, end)), inner_fold
+
+    def _run_of(self, rank: Column, start: Column, end: Column) -> Column:
+        """The fold of the row with this rank in a class that stands from ``start`` to ``end`` in the line-up."""
+        filled = (rank >= self._dealt_to(end, folds) - self._dealt_to(start, folds) for folds in self.numbers[:-1])
+        return sum((is_full.cast("int") for is_full in filled), F.lit(1))
+
+    def _assign_groups(self, rows: DataFrame, label: str, ids: Sequence[str], nested: bool) -> DataFrame:
+        counts = rows.groupBy(self.group, label).count()
+        groups = counts.groupBy(self.group).agg(most_frequent(label, "count").alias(label))
+        folds = replace(self, group=None).assign(groups, label, [self.group], nested).drop(label)
+        return lookup(rows, folds, [self.group], salt_by=ids)
+
+
+def roles_per_outer_fold(nested: DataFrame) -> DataFrame:
+    """Spell nested folds out: one row per row and ``outer_fold``, with its ``role`` and ``inner_fold`` there."""
+    role = F.when(F.col("inner_fold").isNull(), "valid").otherwise("train")
+    return (
+        nested.select("*", F.posexplode("inner_folds").alias("outer_fold", "inner_fold"))
+        .withColumns({"outer_fold": F.col("outer_fold") + 1, "role": role})
+        .drop("fold", "inner_folds")
+    )
 
 
 def hashed_folds(rows: DataFrame, ids: Sequence[str], n_splits: int = N_SPLITS, seed: int = SEED) -> DataFrame:
-    """Add a ``fold`` from the row's id alone: balanced only on average, but free of shuffles and stable as rows come."""
+    """Add a ``fold`` from the row's id alone: balanced only on average, but shuffle-free and stable as rows come."""
     return rows.withColumn("fold", fold_of(F.xxhash64(F.lit(seed), *ids), n_splits))
 
 
@@ -131,7 +153,8 @@ def list_classes(rows: DataFrame, label: str, order: str, n_splits: int = N_SPLI
 def leakage(rows: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
     """For each ``fold``: its rows, those whose key or attribute section another fold has, and those with a new label.
 
-    Counting the values that stay within one fold needs no join back to the rows; all other rows were seen.
+    Counting the values that stay within one fold needs no join back to the rows; all other rows were seen. A row's
+    fold is counted as such a value too, which gives the size of the fold.
     """
     traits = F.array(F.col("fold").cast("string"), key, section(key), F.col(label).cast("string"))
     confined = (

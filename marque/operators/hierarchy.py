@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.agreement import total
+from marque.functions.aggregates import total
 from marque.operators.conflicts import value_sets
 from marque.plans.staging import materialize
 
@@ -15,10 +15,10 @@ def lineages(tree: DataFrame) -> DataFrame:
     """
     walks = tree.select("node", F.array("node").alias("lineage"), F.col("parent").alias("next"))
     longer = F.array_union("lineage", F.coalesce("onward", F.array()))
-    no_repeat = F.size(longer) == F.size("lineage") + F.array_size("onward")
+    goes_on = F.size(longer) == F.size("lineage") + F.array_size("onward")
+    step = ["node", longer.alias("lineage"), F.when(goes_on, F.col("beyond")).alias("next")]
     while not walks.where(F.col("next").isNotNull()).isEmpty():
-        joined = walks.join(walks.toDF("next", "onward", "beyond"), "next", "left")
-        walks = materialize(joined.select("node", longer.alias("lineage"), F.when(no_repeat, F.col("beyond")).alias("next")))
+        walks = materialize(walks.join(walks.toDF("next", "onward", "beyond"), "next", "left").select(*step))
     return walks.drop("next")
 
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marque.operators.mapping import map_labels
 from marque.plans.joins import lookup
 from marque.plans.ordering import hot_key_blocks
 from marque.schemas import LABELS
@@ -52,41 +51,3 @@ def fill_in_order(
     rows = records.where(F.col(key).isNotNull()).withColumn(_BLOCK, hot_key_blocks(records, key, order))
     rows = lookup(rows, _opening_values(rows, labels, key, order), [key, _BLOCK], salt_by=[order])
     return rows.withColumns({label: filled(label) for label in labels}).select(*records.columns)
-
-
-def label_evidence(records: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
-    """All that training needs to know of a key's records: their lowest and highest value, and whether one has none.
-
-    This is a plain aggregation, so it works on a stream too.
-    """
-    return (
-        records.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(label).alias("lowest"), F.max(label).alias("highest"), F.bool_or(F.isnull(label)).alias("has_gap"))
-    )
-
-
-def merge_evidence(earlier: DataFrame, later: DataFrame, key: str = "vin") -> DataFrame:
-    """The evidence of two sets of records together. Merging the same records again changes nothing."""
-    return (
-        earlier.select(*later.columns)
-        .union(later)
-        .groupBy(key)
-        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.bool_or("has_gap").alias("has_gap"))
-    )
-
-
-def with_training_label(evidence: DataFrame, mappings: DataFrame | None, label: str = "model") -> DataFrame:
-    """Add each key's mapped label and its weight in training, ``copies``; both are null without exactly one value.
-
-    A key's pair with a missing label is filled, and then stands beside the known pair. So it counts twice.
-    """
-    usable = F.col("lowest") == F.col("highest")
-    copies = F.col("has_gap").cast("int") + 1
-    labelled = evidence.withColumns({label: F.when(usable, F.col("lowest")), "copies": F.when(usable, copies)})
-    return labelled if mappings is None else map_labels(labelled, mappings, label)
-
-
-def training_rows(labelled: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
-    """One row per copy of each usable key. ``copy`` tells the rows of a key apart, so that folds can."""
-    return labelled.select(key, label, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marque.functions.vins import wmi
-from marque.operators.conflicts import conflict_sets, labelled_keys
+from marque.operators.conflicts import labelled_keys
 from marque.operators.records import label_values
 from marque.schemas import TABLES
 from marque.sources.tables import small_table
@@ -51,12 +51,14 @@ def counts_by_stage(records: DataFrame, mappings: DataFrame, label: str = "model
 
 def mapped_conflicts(records: DataFrame, mappings: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
     """What mapping leaves of each conflict. It is settled if all values were spellings of one."""
-    values = conflict_sets(records, [label], key).select(key, F.explode("label_values").alias(label))
-    mapped = F.sort_array(F.collect_set(label))
+    raw, mapped = f"raw_{label}s", f"mapped_{label}s"
     return (
-        map_labels(values, mappings, label)
+        map_labels(records.select(key, label).dropna().withColumn("_raw", F.col(label)), mappings, label)
+        .distinct()
         .groupBy(key)
-        .agg(F.count("*").alias(f"raw_{label}s"), mapped.alias(f"mapped_{label}s"), (F.size(mapped) == 1).alias("settled"))
+        .agg(F.count("*").alias(raw), F.sort_array(F.collect_set(label)).alias(mapped))
+        .where(F.col(raw) > 1)
+        .withColumn("settled", F.size(mapped) == 1)
     )
 
 

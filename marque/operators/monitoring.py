@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.agreement import total
+from marque.functions.aggregates import total
 from marque.plans.joins import salted_join, with_group_values
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.agreement import is_conflicting, is_labelled, total
+from marque.functions.aggregates import is_conflicting, is_labelled, total
 from marque.functions.vins import wmi
 from marque.operators.records import label_values, row_per_label
 from marque.schemas import LABELS
@@ -18,7 +18,9 @@ _HLL_BITS = 14
 _SKETCH_GROUPS = 512
 
 
-def value_counts(records: DataFrame, shown: Sequence[str], labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
+def value_counts(
+    records: DataFrame, shown: Sequence[str], labels: Sequence[str] = LABELS, key: str = "vin"
+) -> DataFrame:
     """For each value of the ``shown`` labels, the distinct records with a key that have it, and their keys."""
     return (
         label_values(records.select(key, *labels).distinct(), shown, keep=[key])
@@ -46,11 +48,12 @@ def frequent_keys(records: DataFrame, share: float = 0.005, key: str = "vin") ->
     less than a quarter of ``share``, so a cut at three quarters keeps both promises for certain.
     """
     tracked, reported = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(key), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         records.where(F.col(key).isNotNull())
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("rows"))
         .select("rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
         .where(F.col("count") >= F.col("rows") * (0.75 * share))

@@ -44,7 +44,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     verdict = F.when(size == 0, EMPTY_LIST).when(F.array_size(vins) == size, ACCEPTED).otherwise(BAD_VIN)
     usable = F.array_compact(F.transform(items["body"]["vins"]["vin"], _usable_vin))
     return (
-        requests.withColumns({"_shape": _parse(_AS_ITEM, f"array<{_ANY_ITEMS}>"), "_items": _parse(_AS_MEMBER, _VIN_ITEMS)})
+        requests.withColumn("_shape", _parse(_AS_ITEM, f"array<{_ANY_ITEMS}>"))
+        .withColumn("_items", _parse(_AS_MEMBER, _VIN_ITEMS))
         .withColumn("vins", F.when(items["error"].isNull(), usable))
         .withColumn("outcome", F.when(well_formed, verdict).otherwise(MALFORMED))
         .select(*requests.columns, "outcome", F.when(F.col("outcome") == ACCEPTED, vins).alias("vins"))
@@ -52,7 +53,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was delivered. On a stream this remembers the ids."""
+    """Each request once, however often it was delivered. On a stream this remembers the ids.
+
+    A stream does not merge copies before it shuffles them, so a flood of one request would reach one task. There
+    the copies from each input partition are reduced to one first.
+    """
+    if requests.isStreaming:
+        salted = requests.withColumn("_salt", F.spark_partition_id())
+        requests = salted.dropDuplicates(["request_id", "_salt"]).drop("_salt")
     return requests.dropDuplicates(["request_id"])
 
 

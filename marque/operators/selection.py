@@ -7,10 +7,11 @@ trained. Ties always go to the lowest vectorizer, then learning rate, depth and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marque.functions.aggregates import most_frequent
 from marque.plans.joins import with_group_values
 from marque.schemas import CANDIDATE_COLUMNS
 
-FINISHED = "finished"
+RUNNING, FINISHED, FAILED, KILLED = "running", "finished", "failed", "killed"
 
 # Means this close are tied: they differ only by the order in which the scores were added.
 TIE_TOLERANCE = 1e-9
@@ -56,10 +57,9 @@ def vote(winners: DataFrame) -> DataFrame:
         winners.groupBy("run_id", *CANDIDATE_COLUMNS)
         .agg(F.count_distinct("outer_fold").alias("votes"))
         .groupBy("run_id")
-        .agg(F.min(F.struct((-F.col("votes")).alias("lead"), *CANDIDATE_COLUMNS, "votes")).alias("best"))
+        .agg(most_frequent(F.struct(*CANDIDATE_COLUMNS), "votes").alias("best"), F.max("votes").alias("votes"))
         .join(folds, "run_id")
-        .select("run_id", "best.*", "folds")
-        .drop("lead")
+        .select("run_id", "best.*", "votes", "folds")
     )
 
 
@@ -77,7 +77,8 @@ def accuracy_estimates(outer_scores: DataFrame) -> DataFrame:
 def rank_runs(outer_scores: DataFrame, runs: DataFrame) -> DataFrame:
     """The accuracy estimates with ``is_best`` for the top runs of each experiment and label."""
     group = ["experiment", "label_name"]
-    return _with_is_best(runs.select("run_id", *group).join(accuracy_estimates(outer_scores), "run_id"), group, ["run_id"])
+    estimates = runs.select("run_id", *group).join(accuracy_estimates(outer_scores), "run_id")
+    return _with_is_best(estimates, group, ["run_id"])
 
 
 def latest_runs(runs: DataFrame, group: tuple[str, ...] = ("experiment", "label_name")) -> DataFrame:

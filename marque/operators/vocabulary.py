@@ -3,21 +3,21 @@
 from collections.abc import Sequence
 from typing import Self
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.arrays import array_literal, occurrences
-from marque.operators.features import feature, gram_counts, with_unit_length
+from marque.functions.arrays import array_literal, unit_length
+from marque.operators.features import gram_counts
 from marque.plans.joins import salted_join
 from marque.plans.ordering import with_position
 
-# Up to this many entries a vocabulary is part of the plan, and applying it shuffles nothing. Larger ones are joined.
-INLINE_ENTRIES = 1 << 15
-_INLINE_BUCKETS = 1 << 10
+# Up to this many entries a vocabulary is sent to every task, and applying it shuffles nothing. Larger ones are joined.
+BROADCAST_ENTRIES = 1 << 16
 
 
 def gram_frequencies(rows: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """For each gram, in how many ``texts`` it stands and how many ``occurrences`` it has; a row counts ``weight`` times."""
+    """For each gram, the ``texts`` that have it and its ``occurrences``. A row counts ``weight`` times."""
     weighted = rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
     return (
         gram_counts(weighted, [*by, "_weight"])
@@ -40,25 +40,23 @@ def _with_idf(frequencies: DataFrame, sizes: DataFrame, by: Sequence[str]) -> Da
 
 
 class Vocabulary:
-    """A table of ``gram`` and ``idf``. Further columns, such as a fold, tell separate training sets apart.
+    """A ``table`` of ``gram`` and ``idf``. Further columns, such as a fold, tell separate training sets apart.
 
-    The rows that it is applied to have those columns too, and ``grams``, and no two of them are equal.
+    The rows that it is applied to have those columns too, and ``grams``. Grams that it lacks are ignored.
     """
 
     def __init__(self, table: DataFrame):
         self._by = [column for column in table.columns if column not in ("gram", "idf")]
-        name = self._name(F.col("gram"))
-        head = table.select("*", name.alias("name"), self._bucket(name).alias("bucket")).limit(INLINE_ENTRIES + 1).toArrow()
-        if head.num_rows > INLINE_ENTRIES:
-            self._inline, self._indexed = None, with_gram_index(table, self._by)
+        head = table.withColumn("token", self._token(F.col("gram"))).limit(BROADCAST_ENTRIES + 1).toArrow()
+        self.is_broadcast = 0 < head.num_rows <= BROADCAST_ENTRIES
+        if self.is_broadcast:
+            head = head.sort_by([(column, "ascending") for column in (*self._by, "gram")])
+            self._counter = CountVectorizerModel.from_vocabulary(head["token"].to_pylist(), "_tokens", "_vector")
+            self._entries = array_literal(head.select(["gram", "idf"]).to_pylist(), "struct<gram: string, idf: double>")
+            self.table, self.size = table.sparkSession.createDataFrame(head.select(table.columns)), head.num_rows
+        else:
+            self._indexed = with_gram_index(table, self._by)
             self.table, self.size = self._indexed.drop("gram_index"), self._indexed.count()
-            return
-        # Spark searches a map from front to back, so the entries are spread over many short maps.
-        buckets = [{} for _ in range(_INLINE_BUCKETS)]
-        for index, entry in enumerate(head.sort_by([(c, "ascending") for c in (*self._by, "gram")]).to_pylist()):
-            buckets[entry["bucket"]][entry["name"]] = {"gram_index": index, "gram": entry["gram"], "idf": entry["idf"]}
-        self._inline = array_literal(buckets, "map<string, struct<gram_index: int, gram: string, idf: double>>")
-        self.table, self.size = table.sparkSession.createDataFrame(head.select(table.columns)), head.num_rows
 
     @classmethod
     def fit(cls, rows: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> Self:
@@ -68,7 +66,7 @@ class Vocabulary:
 
     @classmethod
     def fit_out_of_fold(cls, rows: DataFrame, n_splits: int) -> Self:
-        """Learn for each ``fold`` the grams of all other folds. Rows are counted once, and the counts handed round."""
+        """Learn for each ``fold`` the grams of all other folds. Rows are counted once, and the counts handed on."""
         other_folds = F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(n_splits)), F.col("fold"))).alias("fold")
 
         def of_others(counts: DataFrame, *keys: str) -> DataFrame:
@@ -77,37 +75,47 @@ class Vocabulary:
         sizes = of_others(rows.groupBy("fold").agg(F.count("*").alias("texts")))
         return cls(_with_idf(of_others(gram_frequencies(rows, ["fold"]), "gram"), sizes, ["fold"]))
 
-    def _name(self, gram: Column) -> Column:
-        return F.concat_ws(":", F.length(gram), gram, *self._by) if self._by else gram
-
-    @staticmethod
-    def _bucket(name: Column) -> Column:
-        return F.pmod(F.hash(name), _INLINE_BUCKETS)
-
-    def _with_known(self, rows: DataFrame) -> DataFrame:
-        """Add ``_known``: the entries for the row's different grams in ascending order, without the unseen ones."""
-        different = F.array_distinct("grams")
-        if self._inline is not None:
-            names = F.transform(F.sort_array(different), self._name)
-            entries = F.transform(names, lambda name: self._inline[self._bucket(name)][name])
-            return rows.withColumn("_known", F.array_compact(entries))
-        grams = rows.withColumn("gram", F.explode_outer(different))
-        entry = F.when(F.col("idf").isNotNull(), F.struct("gram_index", "gram", "idf"))
-        return (
-            salted_join(grams, self._indexed, [*self._by, "gram"], salt_by=rows.columns)
-            .groupBy(*rows.columns)
-            .agg(F.sort_array(F.collect_list(entry)).alias("_known"))
-        )
-
     def with_count_vectors(self, rows: DataFrame) -> DataFrame:
         """Add a sparse vector as ascending ``indices`` and their ``counts``, and the number of ``unseen`` grams."""
-        known, grams = F.col("_known"), F.col("grams")
-        vector = {"indices": known["gram_index"], "counts": F.transform(known["gram"], lambda g: occurrences(grams, g))}
-        unseen = F.aggregate("counts", F.size(grams), lambda left, count: left - count)
-        return self._with_known(rows).withColumns(vector).withColumn("unseen", unseen).drop("_known")
+        unseen = F.aggregate("counts", F.size("grams"), lambda left, count: left - count)
+        return self._match(rows).select(*rows.columns, "indices", "counts", unseen.alias("unseen"))
 
     def with_tfidf(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` of unit length that weigh each known gram's count by its rarity."""
-        grams = F.col("grams")
-        weights = F.transform("_known", lambda e: feature(e["gram"], occurrences(grams, e["gram"]) * e["idf"]))
-        return with_unit_length(self._with_known(rows).withColumn("features", weights)).drop("_known")
+        weights = F.zip_with("counts", "entries.idf", lambda count, idf: count * idf)
+        features = F.arrays_zip(F.col("entries.gram").alias("term"), unit_length(F.col("_weights")).alias("value"))
+        return self._match(rows).withColumn("_weights", weights).select(*rows.columns, features.alias("features"))
+
+    def _token(self, gram: Column) -> Column:
+        """A gram joined with its training set. The length in front keeps any two of them apart."""
+        return F.concat_ws(":", F.length(gram), gram, *self._by) if self._by else gram
+
+    def _match(self, rows: DataFrame) -> DataFrame:
+        """Add the ascending ``indices`` of each row's known grams, with their ``counts`` and table ``entries``."""
+        return self._match_in_place(rows) if self.is_broadcast else self._match_by_join(rows)
+
+    def _match_in_place(self, rows: DataFrame) -> DataFrame:
+        tokens = F.transform("grams", self._token) if self._by else F.col("grams")
+        counted = self._counter.transform(rows.withColumn("_tokens", tokens))
+        return counted.withColumn("_vector", F.unwrap_udt("_vector")).select(
+            *rows.columns,
+            "_vector.indices",
+            F.col("_vector.values").cast("array<int>").alias("counts"),
+            F.transform("_vector.indices", lambda index: self._entries[index]).alias("entries"),
+        )
+
+    def _match_by_join(self, rows: DataFrame) -> DataFrame:
+        """Match each different text once. Both joins are salted, as a gram or a text can be very frequent."""
+        text = [*self._by, "grams"]
+        grams = gram_counts(rows.select(*text).distinct(), text)
+        entry = F.when(F.col("idf").isNotNull(), F.struct("gram_index", "gram", "idf", "occurrences"))
+        matched = (
+            salted_join(grams, self._indexed, [*self._by, "gram"], salt_by=["grams"])
+            .groupBy(*text)
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        )
+        return (
+            salted_join(rows, matched, text, salt_by=rows.columns)
+            .withColumn("entries", F.coalesce("entries", F.array()))
+            .withColumns({"indices": F.col("entries.gram_index"), "counts": F.col("entries.occurrences")})
+        )

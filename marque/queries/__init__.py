@@ -4,3 +4,20 @@ Every query is a function of ``(spark, sf_dir)`` that returns a DataFrame. One t
 workspace under the shared folder, and returns what the job wrote. Where SQL can state a query's result, the
 constant ``<QUERY>_SQL`` after it does so for DuckDB, in the plainest way, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of all modules of this package, by name."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if not name.startswith("_") and "sf_dir" in inspect.signature(function).parameters
+    }

@@ -54,7 +54,8 @@ def bigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every training vin as a sparse vector of bigram counts."""
     pairs = _pair_bigrams(spark, sf_dir)
     vocabulary = Vocabulary.fit(pairs)
-    return vocabulary.with_count_vectors(pairs).select("pair_id", F.lit(vocabulary.size).alias("size"), "indices", "counts")
+    vectors = vocabulary.with_count_vectors(pairs)
+    return vectors.select("pair_id", F.lit(vocabulary.size).alias("size"), "indices", "counts")
 
 
 BIGRAM_COUNTS_SQL = f"""

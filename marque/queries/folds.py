@@ -24,12 +24,14 @@ FROM training_pairs GROUP BY model
 
 def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shuffled folds that keep every model's share, the same on every run."""
-    return folds.shuffled_folds(_labelled_ids(spark, sf_dir), "model", ["pair_id"])
+    pairs, five_folds = _labelled_ids(spark, sf_dir), folds.StratifiedFolds()
+    five_folds.warn_of_small_classes(pairs, "model")
+    return five_folds.assign(pairs, "model", ["pair_id"])
 
 
 def stratified_folds_unshuffled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stratified folds that each model's rows fill in their own order."""
-    return folds.ordered_folds(_labelled_ids(spark, sf_dir), "model", "pair_id")
+    return folds.StratifiedFolds(shuffle=False).assign(_labelled_ids(spark, sf_dir), "model", ["pair_id"])
 
 
 STRATIFIED_FOLDS_UNSHUFFLED_SQL = """
@@ -45,13 +47,13 @@ SELECT pair_id, model, CAST(fold AS INTEGER) AS fold FROM ranked JOIN seats USIN
 
 def nested_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five-by-five splits of nested cross-validation; inner folds hold outer training rows only."""
-    nested = folds.nested_folds(_labelled_ids(spark, sf_dir), "model", ["pair_id"])
-    return nested.select("pair_id", "outer_fold", "model", "role", "inner_fold")
+    nested = folds.StratifiedFolds().assign(_labelled_ids(spark, sf_dir), "model", ["pair_id"], nested=True)
+    return folds.roles_per_outer_fold(nested).select("pair_id", "outer_fold", "model", "role", "inner_fold")
 
 
 def grouped_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stratified folds that keep a vin's rows together, so that no repeat stands on both sides of a split."""
-    return folds.grouped_folds(read_table(spark, sf_dir, "training_pairs"), "model", "vin", ["pair_id"])
+    return folds.StratifiedFolds(group="vin").assign(read_table(spark, sf_dir, "training_pairs"), "model", ["pair_id"])
 
 
 def approx_stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:

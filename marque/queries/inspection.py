@@ -65,7 +65,8 @@ FROM ({DISTINCT_RECORDS_SORTED_SQL}) WHERE sort_position <= {PREVIEW_ROWS}
 
 def lookup_vin_records(spark: SparkSession, sf_dir: str, vins: Sequence[str] = EXAMPLE_VINS) -> DataFrame:
     """Everything that was recorded for some vins, to look into a conflict or a gap."""
-    return records_of(read_table(spark, sf_dir, "vin_records"), vins).select("first_record_id", *RECORD_COLUMNS, "copies")
+    found = records_of(read_table(spark, sf_dir, "vin_records"), vins)
+    return found.select("first_record_id", *RECORD_COLUMNS, "copies")
 
 
 LOOKUP_VIN_RECORDS_SQL = f"""

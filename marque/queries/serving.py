@@ -23,14 +23,15 @@ def _workspace_with_run(spark: SparkSession, sf_dir: str) -> Workspace:
 
 def _responses_and_truth(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     labelled = labelled_keys(read_table(spark, sf_dir, "vin_records"), "model")
-    return read_table(spark, sf_dir, "served_responses"), map_labels(labelled, read_table(spark, sf_dir, "label_mappings"))
+    truth = map_labels(labelled, read_table(spark, sf_dir, "label_mappings"))
+    return read_table(spark, sf_dir, "served_responses"), truth
 
 
 def predict_vehicle_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a run, load it as the latest, and predict the model of every known vin."""
     workspace = _workspace_with_run(spark, sf_dir)
     scoring.predict_vins(workspace, read_table(spark, sf_dir, "vin_records"))
-    return workspace.predictions.read().where(F.col("status") == scoring.SCORED).select("vin", "prediction")
+    return workspace.predictions("model").read().where(F.col("status") == scoring.SCORED).select("vin", "prediction")
 
 
 def files_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def files_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def per_make_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find every known vin's make by its prefix, and predict its model with that make's own classifier."""
     vins = read_table(spark, sf_dir, "vin_records").select("vin").dropna().distinct()
-    return reports.predict_per_make(vins, *(read_table(spark, sf_dir, name) for name in ("training_pairs", "wmi_makes")))
+    pairs, wmi_makes = read_table(spark, sf_dir, "training_pairs"), read_table(spark, sf_dir, "wmi_makes")
+    return reports.predict_per_make(vins, pairs, wmi_makes)
 
 
 def vehicle_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Training classifiers and measuring them on rows that they have not seen."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,7 @@ from marque.jobs import training
 from marque.learning import validation
 from marque.learning.candidates import AdaptiveSearch, Candidate, Grid, GridSearch
 from marque.learning.vectorizers import VECTORIZERS
-from marque.operators.conflicts import agreed_labels
 from marque.operators.folds import fold_of
-from marque.plans.staging import materialize
 from marque.queries.common import new_workspace
 from marque.sources.tables import read_table, small_table
 
@@ -22,8 +18,8 @@ WIDE_GRID = Grid(tuple(VECTORIZERS), (0.03, 0.05, 0.1, 0.15, 0.25, 0.4), depth=(
 
 
 def _optimize(spark: SparkSession, sf_dir: str, search: GridSearch) -> training.TrainedRun:
-    pairs = read_table(spark, sf_dir, "training_pairs")
-    return training.optimize_train_model(new_workspace(spark), pairs, ids=["pair_id"], search=search)
+    pairs, plan = read_table(spark, sf_dir, "training_pairs"), training.TrainingPlan(search)
+    return training.optimize_train_model(new_workspace(spark), pairs, ids=["pair_id"], plan=plan)
 
 
 def _halves(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,8 +29,8 @@ def _halves(spark: SparkSession, sf_dir: str) -> DataFrame:
 def optimize_train_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the training job with its default settings. Returns each outer fold's result, with their mean and spread."""
     run = _optimize(spark, sf_dir, GridSearch())
-    estimate = {"mean_accuracy": run.mean_accuracy, "std_accuracy": run.std_accuracy}
-    return run.result.outer_scores().withColumns({name: F.lit(value).cast("double") for name, value in estimate.items()})
+    mean, std = (F.lit(value).cast("double") for value in (run.mean_accuracy, run.std_accuracy))
+    return run.result.outer_scores().withColumns({"mean_accuracy": mean, "std_accuracy": std})
 
 
 def nested_cv_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,16 +65,10 @@ def accuracy_by_iteration(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_year_body_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the training job for year and for body, side by side. Returns each example with its held-out prediction."""
-    workspace, labels = new_workspace(spark), ("year", "body")
-    vins = materialize(agreed_labels(read_table(spark, sf_dir, "vin_records"), labels).select("vin", *labels))
-    examples = vins.agg(*(F.count(label).alias(label) for label in labels)).first()
-
-    @inheritable_thread_target(spark)
-    def train(label: str) -> DataFrame:
-        run = training.optimize_train_model(workspace, vins.select("vin", label), ids=["vin"], label=label)
-        value = F.col(label).cast("string")
-        return run.result.held_out_predictions().select(F.lit(label), "vin", value, "fold", "prediction")
-
+    runs = training.train_labels(new_workspace(spark), read_table(spark, sf_dir, "vin_records"), ["year", "body"])
+    predictions = (
+        run.result.held_out_predictions().select(F.lit(label), "vin", F.col(label).cast("string"), "fold", "prediction")
+        for label, run in runs.items()
+    )
     none = small_table(spark, [], "label_name string, vin string, label_value string, fold int, prediction string")
-    with ThreadPoolExecutor(len(labels)) as pool:
-        return reduce(DataFrame.union, pool.map(train, [label for label in labels if examples[label]]), none)
+    return reduce(DataFrame.union, predictions, none)

@@ -1,7 +1,6 @@
 """Finding conflicting labels, and splitting records into good and bad by them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marque.jobs import deliveries, preparation
 from marque.operators import conflicts
@@ -23,9 +22,8 @@ def validate_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the good and bad tables of all four labels. Returns each distinct record with its four verdicts."""
     workspace = new_workspace(spark)
     preparation.validate_data(workspace, read_table(spark, sf_dir, "vin_records"))
-    records = workspace.validated.read().where(F.col("label_name") == LABELS[0])
     verdicts = (conflicts.status(label).alias(f"{label}_status") for label in LABELS)
-    return records.select("first_record_id", *RECORD_COLUMNS, *verdicts)
+    return workspace.validated_records().select("first_record_id", *RECORD_COLUMNS, *verdicts)
 
 
 VALIDATE_DATA_SQL = f"""

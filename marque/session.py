@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark drops the checkpoint files of a DataFrame once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streaming jobs keep one state entry per distinct key, which must not live on the heap.

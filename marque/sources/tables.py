@@ -10,18 +10,26 @@ from pyspark.sql.types import StructType
 from marque.schemas import TABLES
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the declared schema of the table ``name``, which saves the job that would infer one."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read Parquet files of the table ``name`` as a stream, including those that are added later."""
+    reader = spark.readStream.schema(TABLES[name])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """Read one table of a folder of input tables."""
+    return read_parquet(spark, f"{folder}/{name}.parquet", name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read one table of a folder of input tables as a stream."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", name, files_per_batch)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -47,6 +47,10 @@ class VersionedTable:
             self.replace(self.read())
         return self._scan([f"{self.path}/{folder}"]).drop("version")
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._glob("version=*/_SUCCESS"))
+
     def has_batch(self, batch: str) -> bool:
         """Whether rows were added under this name."""
         return bool(self._glob(f"version=*-{batch}/_SUCCESS"))
@@ -76,7 +80,8 @@ class VersionedTable:
 
     def partition_values(self) -> set[str]:
         """The values of the first partition column that have a folder."""
-        found = (status for folder in self.folders() for status in glob(self.spark, f"{folder}/{self.partition_by[0]}=*"))
+        column = self.partition_by[0]
+        found = (status for folder in self.folders() for status in glob(self.spark, f"{folder}/{column}=*"))
         return {status.getPath().getName().partition("=")[2] for status in found}
 
     def _write(self, rows: DataFrame, kind: str) -> str:

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marque.jobs.workspace import Workspace
 from marque.operators.conflicts import conflict_onsets, first_sightings
-from marque.operators.imputation import label_evidence, with_training_label
 from marque.operators.profiling import daily_label_counts
 from marque.operators.records import label_values
+from marque.operators.training_table import label_evidence, with_training_label
 from marque.plans.joins import matching_rows
 from marque.plans.staging import materialize
 from marque.schemas import LABELS, RECORD_COLUMNS
@@ -38,7 +38,7 @@ def start_conflict_watch(workspace: Workspace, records: DataFrame, every: str |
 
     def writes(batch: DataFrame) -> Writes:
         values = label_values(batch, LABELS, keep=["vin", "record_id"])
-        if workspace.sightings.folders():
+        if workspace.sightings.exists():
             values = values.unionByName(matching_rows(workspace.sightings.read(), batch.select("vin")))
         sightings = materialize(first_sightings(values))
         return [(workspace.sightings, sightings), (workspace.flagged_vins, conflict_onsets(sightings))]

@@ -34,7 +34,7 @@ def workspace(spark, tmp_path):
 def large_scale_plans(spark, monkeypatch):
     """Make small tables take the paths of large ones: many partitions, and nothing broadcast or inlined."""
     monkeypatch.setattr("marque.plans.joins.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("marque.operators.vocabulary.INLINE_ENTRIES", 0)
+    monkeypatch.setattr("marque.operators.vocabulary.BROADCAST_ENTRIES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
