@@ -81,7 +81,7 @@ class StratifiedFolds:
 
     def _left_without(self, places: Column, fold: int) -> Column:
         """How many of the first ``places`` of a line-up remain when those dealt to one fold step out."""
-        return places - self._dealt_to(places, fold) + self._dealt_to(places, fold - 1)
+        return places - F.call_function("div", places + (self.n_splits - fold), F.lit(self.n_splits))
 
     def _deal(self, rows: DataFrame, label: str, ids: Sequence[str]) -> tuple[DataFrame, Callable[[int], Column]]:
         """Shuffled folds. Taking a fold out of the line-up leaves a line-up of the others, which is dealt again."""

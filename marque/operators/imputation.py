@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marque.plans.joins import lookup
-from marque.plans.ordering import hot_key_blocks
+from marque.plans.ordering import with_hot_key_blocks
 from marque.schemas import LABELS
 
 _BLOCK = "_block"
@@ -48,6 +48,6 @@ def fill_in_order(
             F.first(label, ignorenulls=True).over(block.rowsBetween(_START, _END)),
         )
 
-    rows = records.where(F.col(key).isNotNull()).withColumn(_BLOCK, hot_key_blocks(records, key, order))
+    rows = with_hot_key_blocks(records, key, order, _BLOCK).where(F.col(key).isNotNull())
     rows = lookup(rows, _opening_values(rows, labels, key, order), [key, _BLOCK], salt_by=[order])
     return rows.withColumns({label: filled(label) for label in labels}).select(*records.columns)

@@ -54,6 +54,8 @@ def frequent_keys(records: DataFrame, share: float = 0.005, key: str = "vin") ->
         records.where(F.col(key).isNotNull())
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # A constant key makes no group where there are no sketches. Spark cannot merge an empty set of them.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("rows").alias("rows"))
         .select("rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
         .where(F.col("count") >= F.col("rows") * (0.75 * share))

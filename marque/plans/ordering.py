@@ -1,17 +1,21 @@
 """Work that depends on row order, without sorting a whole table or a hot key in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from marque.functions.arrays import array_literal
 from marque.plans.staging import materialize, shuffle_width
 
 _PART, _ROW = "_part", "_row"
-_PROBES_PER_BLOCK = 32
+_BLOCKS_PER_PARTITION = 16
+_PROBES_PER_BLOCK = 16
+_HOT_FROM_BLOCKS = 4
 
 # monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
 _ROW_MASK = (1 << 33) - 1
@@ -45,27 +49,21 @@ def with_total_before(rows: DataFrame, order: Sequence[Column | str], weight: st
     return parts.withColumn(name, _before_part(parts, F.col(weight)) + within).drop(_PART, _ROW)
 
 
-def hot_key_blocks(rows: DataFrame, key: str, order: str) -> Column:
-    """A block number that cuts the rows of each hot key into runs that are consecutive in the unique column ``order``.
+def with_hot_key_blocks(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Add a block number that cuts the rows of each hot key into consecutive runs of ``order``, a unique number.
 
-    Blocks are numbered upwards and hold about a quarter of a shuffle partition each. Keys with fewer rows than that
-    stay whole and get null. The cut points are every n-th of some probe rows, so they follow the data however
-    ``order`` is spread, and their number depends on the shuffle width alone. The probes decide nothing else.
+    The blocks are quantiles of ``order``, so each holds a small part of a shuffle partition however the numbers are
+    spread. Keys with under a quarter of a partition stay whole and get null. Cuts and hot keys are read off probe
+    rows, whose number depends on the shuffle width alone. The probes decide how work is divided, and nothing else.
     """
-    blocks = 4 * shuffle_width(rows.sparkSession)
-    point = F.struct(F.xxhash64(key).alias("key"), F.col(order).alias("order"))
-    points = rows.select(point.alias("point"))
-    probes = points.sample(min(1.0, _PROBES_PER_BLOCK * blocks / max(rows.count(), 1)), seed=1)
-    hot_keys, as_json = (
-        probes.withColumn(_ROW, F.row_number().over(Window.partitionBy("point.key").orderBy("point.order")))
-        .where(F.col(_ROW) % _PROBES_PER_BLOCK == 0)
-        .agg(F.collect_set("point.key"), F.to_json(F.sort_array(F.collect_list("point"))))
-        .first()
-    )
-    cuts = F.from_json(F.lit(as_json), ArrayType(points.schema["point"].dataType))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-    halving_steps = array_literal([1 << bit for bit in reversed(range(blocks.bit_length()))], "int")
-    return F.when(F.xxhash64(key).isin(hot_keys), F.aggregate(halving_steps, F.lit(0), advance))
+    blocks = _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    share = min(1.0, _PROBES_PER_BLOCK * blocks / max(rows.count(), 1))
+    probes = rows.sample(share, seed=1).select(F.xxhash64(key), F.col(order).cast("double")).toArrow()
+    fingerprints, counts = np.unique(probes[0], return_counts=True)
+    hot_keys = fingerprints[counts >= _HOT_FROM_BLOCKS * _PROBES_PER_BLOCK].tolist()
+    if not hot_keys:
+        return rows.withColumn(name, F.lit(None).cast("int"))
+
+    cuts = np.unique(probes[1])[::_PROBES_PER_BLOCK].tolist()
+    cut = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=name).transform(rows)
+    return cut.withColumn(name, F.when(F.xxhash64(key).isin(hot_keys), F.col(name).cast("int")))

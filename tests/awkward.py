@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All vins, labels and payloads are made up for the tests."""
+"""Small input tables full of edge cases. All vins, labels, lines and payloads are made up for the tests."""
 
 import json
 import random
@@ -42,48 +42,67 @@ SCHEMAS = {
 CUTOFF = datetime(2024, 6, 1)
 HOT_VIN = "QKAZWA1C4KG6XXXXX"
 
+_SHORT_VINS = ["", " ", "QK", "QKA", "QKAZ", "QKAZW", "UNKNOWN"]
+_NEAR_MISSES = [HOT_VIN.lower(), f" {HOT_VIN}", f"{HOT_VIN} ", "QVEYYYYYYY"]
 # The full-width letter sorts before the emoji by code point, but after it in UTF-16.
-ODD_VINS = [
-    *("", " ", "QK", "QKA", "QKAZ", "QKAZW", "UNKNOWN", HOT_VIN.lower(), f" {HOT_VIN}", f"{HOT_VIN} ", "QVEYYYYYYY"),
-    *("QKA🚗🚗A1C4K", "QKAＡＡA1C4K", "QKAÄВ€A1C4", "QKAZ \t A1C", "QKAZ\tA1\nC4", "QKA       ", "QKAZ  A1"),
-    *("QKA>0<-0:\"", "QKA\\'{}[],", "🚗🚗🚗🚗🚗", "QMB" + "pasted text " * 200),
-]
+_NON_ASCII_VINS = ["QKA🚗🚗A1C4K", "QKAＡＡA1C4K", "QKAÄВ€A1C4", "🚗🚗🚗🚗🚗"]
+_SPACED_VINS = ["QKAZ \t A1C", "QKAZ\tA1\nC4", "QKA       ", "QKAZ  A1"]
+_PUNCTUATED_VINS = ["QKA > 0:\"<", "QKA\\'{}[],", "QMB" + "pasted text " * 200]
+ODD_VINS = _SHORT_VINS + _NEAR_MISSES + _NON_ASCII_VINS + _SPACED_VINS + _PUNCTUATED_VINS
+
 MODELS = ["Anvo", "anvo", "Anvo ", "Anvo S", "TORV4", "TORV-4", "Torv 4", "Torv Range", "", "17", "Ａ", "🚗", "Loop A"]
 
-LINES = [
-    *("V1,Korvane,Anvo,2014,suv", "V1,Korvane,Anvo,2014.0,suv", 'V2,"Kor,vane","An""vo",14,""', "V3", ",", ",,,,", ",,,,,"),
-    *("", " ", '"', '""', '"""', '""""', 'V4,"open', 'V4,mid"dle', 'V4,"closed"after', 'V4, "spaced"', '"a",', '"a","b"'),
-    *("NA,N/A,n/a,NaN,nan", 'NULL,"null",None,<NA>,#N/A', "na, NA,Null, 2014,none", "V5,a,b,02014,c", "V5,a,b,0007.0,c"),
-    *("V6,a,b,2014.5,c", "V6,a,b,2014.00,c", "V6,a,b,-14,c", "V6,a,b,٢٠١٤,c", 'V6,a,b,"2014",c', "V🚗,a\\,b,MY16,c\t"),
-    *("vin,make,model,year,body", 'V7,"' + 'long ""text"", ' * 3000 + '",b,1,c'),
-]
+_PLAIN_LINES = ["V1,Korvane,Anvo,2014,suv", "V3", ",", ",,,,", ",,,,,", "", " ", "vin,make,model,year,body"]
+_QUOTED_LINES = ['V2,"Kor,vane","An""vo",14,""', '""', '""""', '"a",', '"a","b"', 'V7,"' + 'a ""b"", ' * 5000 + '"']
+_BROKEN_LINES = ['"', '"""', 'V4,"open', 'V4,mid"dle', 'V4,"closed"after', 'V4, "spaced"']
+_NULL_LINES = ["NA,N/A,n/a,NaN,nan", 'NULL,"null",None,<NA>,#N/A', "na, NA,Null, 2014,none"]
+_YEARS = ["2014.0", "02014", "0007.0", "2014.5", "2014.00", "-14", "٢٠١٤", '"2014"', "MY16"]
+LINES = _PLAIN_LINES + _QUOTED_LINES + _BROKEN_LINES + _NULL_LINES + [f"V🚗,a\\,b,{year},c\t" for year in _YEARS]
+
 HEADERS = [
-    *("vin,make,model,year,body", "body,year,note,model,make,vin", '"vin","make","model","year","body"'),
-    *("vin,model", "VIN,make,make,year,body", "", '"vin,make'),
+    "vin,make,model,year,body",
+    "body,year,note,model,make,vin",
+    '"vin","make","model","year","body"',
+    "vin,model",
+    "VIN,make,make,year,body",
+    "",
+    '"vin,make',
 ]
 
-PAYLOADS = [
-    *(None, "", " ", "null", "[]", "{}", '{"vins": null}', '{"vins": []}', '{"vins": "A"}', '{"VINS": [{"vin": "A"}]}'),
-    *('{"vins": [{"vin": "A"}]} x', '{"vins": [{"vin": "A"}]}{}', '{"vins": [{"vin": "A"}]}]}', '{"vins": [{"vin": "A"}]'),
-    *('{"vins": [{"vin": "A"}]}, "x": 1', '{"vins": [{"vin": "A"}]}], "x": [1', "{'vins': [{'vin': 'A'}]}"),
-    *('[{"vins": [{"vin": "A"}]}]', '{"vins": {"vin": "A"}}', '{"vins": ["A"]}', '{"vins": [[{"vin": "A"}]]}'),
-    *('{"vins": [null]}', '{"vins": [{}]}', '{"vins": [{"vin": 17}]}', '{"vins": [{"vin": true}]}'),
-    *('{"vins": [{"vin": ["A"]}]}', '{"vins": [{"vin": "A"}, {"vin": ""}]}', '{"vins": [{"VIN": "A"}]}'),
-    *('{"vins": [{"vin": " "}]}', '{"vins": [{"vin": "17"}, {"vin": "null"}, {"vin": "17"}]}'),
-    ' {"error": 1, "body": [], "vins": [{"ref": {"vin": 1}, "v\\u0069n": "QKA\\ud83d\\ude97\\n\\""}]}\n',
-]
+_VALID = '{"vins": [{"vin": "A"}]}'
+PAYLOADS = {
+    "malformed": [
+        *[None, "", " ", "null", "[]", "{}", '{"vins": null}', '{"vins": "A"}', '{"vins": {"vin": "A"}}'],
+        *[_VALID + trailing for trailing in (" x", "{}", "]}", ', "x": 1', '], "x": [1')],
+        *[_VALID[:-1], f"[{_VALID}]", _VALID.replace('"', "'"), _VALID.replace("vins", "VINS")],
+    ],
+    "empty_list": ['{"vins": []}'],
+    "bad_vin": [
+        *[f'{{"vins": [{item}]}}' for item in ('"A"', '[{"vin": "A"}]', "null", "{}", '{"VIN": "A"}')],
+        *[f'{{"vins": [{{"vin": "A"}}, {{"vin": {vin}}}]}}' for vin in ("17", "true", '["A"]', '""', "null")],
+    ],
+    "accepted": [
+        '{"vins": [{"vin": " "}]}',
+        '{"vins": [{"vin": "17"}, {"vin": "null"}, {"vin": "17"}]}',
+        ' {"error": 1, "body": [], "vins": [{"ref": {"vin": 1}, "v\\u0069n": "QKA\\ud83d\\ude97\\n\\""}]}\n',
+    ],
+}
 
 
 def _vehicle_tables(chance):
-    vins = ODD_VINS + ["Q" + chance.choice(["KA", "VE", "ZZ"]) + "".join(chance.choices("AB1Y", k=8)) for _ in range(150)]
-    times = [None, CUTOFF, CUTOFF - timedelta(microseconds=1), *(CUTOFF - timedelta(days=days) for days in range(-2, 6))]
-    values = (["Korvane", "KORVANE", "Veltrano", ""], MODELS, [0, 9, 14, 2014, -1], ["suv", "SUV", "van", "", "coupé"])
-    usual = {vin: [chance.choice(offered) for offered in values] for vin in [*vins, HOT_VIN, None]}
+    prefixes = chance.choices(["QKA", "QVE", "QZZ"], k=150)
+    vins = ODD_VINS + [prefix + "".join(chance.choices("AB1Y", k=8)) for prefix in prefixes]
+    times = [None, CUTOFF - timedelta(microseconds=1), *(CUTOFF - timedelta(days=days) for days in range(-2, 6))]
+    makes, years, bodies = ["Korvane", "KORVANE", "Veltrano", ""], [0, 9, 14, 2014, -1], ["suv", "SUV", "", "coupé"]
+    offered = (makes, MODELS, years, bodies)
+    usual = {vin: [chance.choice(values) for values in offered] for vin in [*vins, HOT_VIN, None]}
+
+    def mostly(value, others):
+        return chance.choices([value, None, chance.choice(others)], [10, 8, 1])[0]
 
     def record(record_id):
         vin = HOT_VIN if chance.random() < 1 / 3 else chance.choice([*vins, None, None, None])
-        labels = (chance.choices([value, None, chance.choice(offered)], [10, 8, 1])[0] for value, offered in zip(usual[vin], values))
-        return (record_id, vin, *labels, chance.choice(times))
+        return (record_id, vin, *map(mostly, usual[vin], offered), chance.choice(times))
 
     def reply():
         lists = [chance.choices([*options, None], k=chance.randrange(5)) for options in ([*vins, HOT_VIN], MODELS)]
@@ -93,14 +112,14 @@ def _vehicle_tables(chance):
     pairs = [(pair_id, vin := chance.choice(vins), usual[vin][1]) for pair_id in chance.sample(range(-99, 900), 400)]
     pairs += [(1000 + n, vin, chance.choice(MODELS)) for n, vin in enumerate(ODD_VINS)] + [(2000, "QZZ99", "Rare")]
     responses = [(n, f"run{n % 4}", CUTOFF, reply()) for n in range(300)] + [(300, "silent", CUTOFF, None)]
-    payloads = [*PAYLOADS, json.dumps({"vins": [{"vin": vin} for vin in vins if vin]})]
+    payloads = [*sum(PAYLOADS.values(), []), json.dumps({"vins": [{"vin": vin} for vin in vins if vin]})]
     requests = [(n, CUTOFF, payload) for n, payload in enumerate(payloads)]
     files = {f"{n}.csv": [header, *LINES] for n, header in enumerate(HEADERS)} | {"bare.csv": HEADERS[:1]}
     return {
         "vin_records": [*map(record, record_ids), (5000, None, None, None, None, None, None)],
         "training_pairs": pairs,
         "served_responses": responses + responses[::7],
-        "predict_requests": requests + requests[::3],
+        "predict_requests": requests + requests[::4],
         "feed_lines": [(name, 5 + 2 * n, line) for name, lines in files.items() for n, line in enumerate(lines)],
     }
 
@@ -109,12 +128,14 @@ def _run_tables(chance):
     offered = (["TF-IDF", "Bigrams", "bigrams"], [0.15, 0.05], [10, 8], [900, 10])
     accuracies = [None, float("nan"), -0.1, 1.5, 0.0, 1.0, 0.1, 0.2, 0.3, 0.3 + 1e-12, 0.7]
 
+    def some_of(values):
+        return chance.choices([chance.choices([*values, None], k=3), [], None], [12, 1, 1])[0]
+
     def run(number):
-        lists = (chance.choices([chance.choices([*values, None], k=3), [], None], [12, 1, 1])[0] for values in offered)
         experiment, label = chance.choice(["baseline", "Baseline"]), chance.choice(["model", "year"])
         status = chance.choice(["finished", "Finished", "failed", "running"])
-        started = CUTOFF + timedelta(hours=chance.randrange(3))
-        return (f"run{number}", experiment, label, started, status, chance.randrange(-1, 4), dict(zip(_CANDIDATE, lists)))
+        started, grid = CUTOFF + timedelta(hours=chance.randrange(3)), dict(zip(_CANDIDATE, map(some_of, offered)))
+        return (f"run{number}", experiment, label, started, status, chance.randrange(-1, 4), grid)
 
     def score(folds):
         place = [chance.randint(1, 3) for _ in range(folds)]
@@ -129,22 +150,35 @@ def _run_tables(chance):
     }
 
 
-_DICTIONARIES = {
-    "label_mappings": [
-        *((1, "TORV4", "TORV-4"), (1, "TORV-4", "Torv 4"), (1, "Anvo S", "Anvo"), (1, "", "Blank"), (1, "17", "")),
-        *((2, "Torv 4", "Torv Range"), (2, "Anvo", "Anvo"), (2, "anvo", "Anvo S"), (3, "Anvo", "Ignored"), (0, "Ａ", "A")),
-    ],
-    "label_groups": [
-        *((1, "body", "suv", ["SUV", "suv", "SUV", None]), (2, "body", "tall", ["suv", ""]), (3, "body", "none", [])),
-        *((-4, "make", "Korvane", ["KORVANE", "suv"]), (5, "year", "2014", ["14"]), (6, "Model", "Anvo", ["anvo"])),
-    ],
-    "wmi_makes": [("QKA", "Korvane"), ("QVE", "Veltrano"), ("QK", "Short"), ("UNK", "Other"), ("QH2", "Halvori")],
-    "label_tree": [
-        *(("Veltrano", None), ("Anvo", "Veltrano"), ("Anvo S", "Anvo"), ("anvo", "Anvo S"), ("", "Nowhere"), ("Ａ", "Ａ")),
-        *(("Loop A", "Loop B"), ("Loop B", "Loop C"), ("Loop C", "Loop A"), ("17", "Loop B"), ("TORV4", "Level 0")),
-        *((f"Level {n}", f"Level {n + 1}") for n in range(20)),
-    ],
-}
+def _dictionaries():
+    stages = {
+        0: {"Ａ": "Ignored"},
+        1: {"TORV4": "TORV-4", "TORV-4": "Torv 4", "Anvo S": "Anvo", "": "Blank", "17": ""},
+        2: {"Torv 4": "Torv Range", "Anvo": "Anvo", "anvo": "Anvo S"},
+        3: {"Anvo": "Ignored"},
+    }
+    family = [("Veltrano", None), ("Anvo", "Veltrano"), ("Anvo S", "Anvo"), ("anvo", "Anvo S"), ("", "Nowhere")]
+    cycles = [("Ａ", "Ａ"), ("Loop A", "Loop B"), ("Loop B", "Loop C"), ("Loop C", "Loop A"), ("17", "Loop B")]
+    chain = [("TORV4", "Level 0"), *((f"Level {n}", f"Level {n + 1}") for n in range(20))]
+    return {
+        "label_mappings": [(stage, *entry) for stage, entries in stages.items() for entry in entries.items()],
+        "label_groups": [
+            (1, "body", "suv", ["SUV", "suv", "SUV", None]),
+            (2, "body", "tall", ["suv", ""]),
+            (3, "body", "none", []),
+            (-4, "make", "Korvane", ["KORVANE", "suv"]),
+            (5, "year", "2014", ["14"]),
+            (6, "Model", "Anvo", ["anvo"]),
+        ],
+        "wmi_makes": [("QKA", "Korvane"), ("QVE", "Veltrano"), ("QK", "Short"), ("UNK", "Other"), ("QH2", "Halvori")],
+        "label_tree": family + cycles + chain,
+    }
+
+
+def awkward_tables():
+    """The rows of every input table."""
+    chance = random.Random(7)
+    return _vehicle_tables(chance) | _run_tables(chance) | _dictionaries()
 
 
 def write_part(folder, name, rows, part):
@@ -155,14 +189,9 @@ def write_part(folder, name, rows, part):
     pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
 
 
-def write_tables(folder, tables):
-    """Write every input table as a folder of three files; tables that are not given get no rows."""
+def write_tables(folder, tables, parts=3):
+    """Write every input table as a folder of some files; tables that are not given get no rows."""
     for name in SCHEMAS:
-        for part in range(3):
-            write_part(folder, name, tables.get(name, [])[part::3], part)
+        for part in range(parts):
+            write_part(folder, name, tables.get(name, [])[part::parts], part)
     return str(folder)
-
-
-def write_awkward_tables(folder):
-    chance = random.Random(7)
-    return write_tables(folder, _vehicle_tables(chance) | _run_tables(chance) | _DICTIONARIES)

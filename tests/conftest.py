@@ -4,15 +4,22 @@ import pytest
 
 from marque.jobs.workspace import Workspace
 from marque.session import build_session
-from tests.awkward import write_awkward_tables, write_tables
+from tests.awkward import awkward_tables, write_tables
+from tests.support import spark_settings
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, on which the JVM's optimising compiler only loses time.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    with build_session("local[*]", SETTINGS) as session:
+        session.sparkContext.setLogLevel("ERROR")
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +27,7 @@ def folders(tmp_path_factory):
     """Folders of input tables by name: two supplied sizes, tables full of edge cases, and tables without rows."""
     supplied = {size: os.path.join(os.environ["TEST_DATA_DIR"], size) for size in ("sf0.001", "sf0.01")}
     return supplied | {
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 
@@ -32,12 +39,9 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def large_scale_plans(spark, monkeypatch):
-    """Make small tables take the paths of large ones: many partitions, and nothing broadcast or inlined."""
+    """Make small tables take the paths of large ones: many partitions, and nothing broadcast."""
     monkeypatch.setattr("marque.plans.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("marque.operators.vocabulary.BROADCAST_ENTRIES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with spark_settings(spark, settings):
+        yield

@@ -1,12 +1,54 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs, stating expected results without Spark, and comparing the two."""
 
 import math
 import os
+import random
+import re
+from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from marque.schemas import TABLES
+from marque.sources.tables import small_table
+
+# Made-up models, each with the code that its vins carry in characters 7 and 8.
+MODEL_CODES = {"Anvo": "6P", "Belto": "7T", "Cirra": "9H"}
+
+
+@contextmanager
+def spark_settings(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def learnable_pairs(count, seed=0):
+    """Made-up ``(pair_id, vin, model)`` whose model follows from the vin."""
+    chance = random.Random(seed)
+
+    def filler(length):
+        return "".join(chance.choices("ABCDY123", k=length))
+
+    models = chance.choices(list(MODEL_CODES), [5, 3, 2], k=count)
+    return [(n, f"QVE{filler(3)}{MODEL_CODES[model]}{filler(4)}XXXXX", model) for n, model in enumerate(models)]
+
+
+def table(spark, name, rows):
+    """An input table from rows, whose missing last values are null."""
+    width = len(small_table(spark, [], TABLES[name]).columns)
+    return small_table(spark, [(*row, *[None] * (width - len(row))) for row in rows], TABLES[name])
 
 
 def table_rows(folder, name):
@@ -25,6 +67,46 @@ def run_sql(folder, sql):
         return list(relation.columns), relation.fetchall()
 
 
+def bigrams(vin):
+    """The bigrams of a vin's attribute section."""
+    text = re.sub(r"\s{2,}", " ", vin[3:10].lower())
+    return [text[start : start + 2] for start in range(len(text) - 1)]
+
+
+def grouped(pairs):
+    """The values of ``(key, value)`` pairs, as a list per key."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
+def values_by_vin(records, label):
+    """Each vin's set of non-null values of a label."""
+    groups = grouped((record["vin"], record[label]) for record in records if record["vin"] is not None)
+    return {vin: set(values) - {None} for vin, values in groups.items()}
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(rows):
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row.partition for row in rows.withColumn("partition", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def assert_balanced(labelled_folds, n_splits):
+    """The folds of ``(label, fold)`` pairs differ in size by at most 1, within each label and overall."""
+    by_label = grouped(labelled_folds)
+    for folds in (*by_label.values(), sum(by_label.values(), [])):
+        sizes = [folds.count(fold) for fold in range(1, n_splits + 1)]
+        assert sum(sizes) == len(folds)
+        assert max(sizes) - min(sizes) <= 1
+
+
 def _sort_key(row):
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [round(value, 9) for value in row if isinstance(value, float)]
@@ -44,4 +126,4 @@ def assert_same_rows(actual, expected):
     )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
