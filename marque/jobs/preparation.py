@@ -15,7 +15,8 @@ from marque.operators.conflicts import BAD, GOOD, mark_conflicts, verdicts
 from marque.operators.intake import parse_lines
 from marque.operators.records import distinct_records
 from marque.operators.training_table import label_evidence, training_rows, with_training_label
-from marque.schemas import LABELS
+from marque.schemas import LABELS, RECORD_COLUMNS
+from marque.sources.csv_files import write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +47,12 @@ def validate_data(
     return {label: label in set_aside for label in labels}
 
 
+def export_validated(workspace: Workspace, path: str) -> None:
+    """Write all good and bad tables to a new folder as CSV, for people and tools that do not read Parquet."""
+    layout = workspace.validated.partition_by
+    write_csv(workspace.validated.read().select(*layout, *RECORD_COLUMNS), path, partition_by=layout)
+
+
 def preprocess_labels(
     workspace: Workspace, mappings: DataFrame | None, label: str = "model", keep_repeats: bool = True
 ) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marque.learning.blocks import Layer, unpack
 from marque.learning.candidates import Candidate
-from marque.learning.trees import GROWN_SCHEMA, SUMS_SCHEMA, gradient_sums, grow_tree
+from marque.learning.trees import GROWN_SCHEMA, SUMS_SCHEMA, gradient_sums, grow_trees
 from marque.plans.staging import materialize
 
 # Tasks replay at most this many layers. Then the scores are checkpointed, so long runs take linear time.
@@ -48,7 +48,7 @@ class Model:
 def boost(blocks: DataFrame, models: Sequence[Model], seed: int, measure: bool) -> None:
     """Train the models, whose places in the list are their numbers in ``blocks``, and ``measure`` them on both sides.
 
-    The blocks are cached but keep their lineage, so the loss of an executor costs only its own blocks.
+    The blocks are cached. When an executor is lost, its share is read from the shared folder again.
     """
     context = blocks.sparkSession.sparkContext
     classes = {fit: model.classes for fit, model in enumerate(models)}
@@ -88,17 +88,17 @@ def _grow_layers(
     def sum_gradients(batches: Batches) -> Batches:
         for fit, block, scores in unpack(batches, classes):
             block.rows.add_scores(scores, (layers.value[fit] for layers in recent))
-            yield gradient_sums(fit, block, scores, shapes[fit])
+            yield from gradient_sums(fit, block, scores, shapes[fit])
 
     def grow(key: tuple[pa.Scalar, ...], sums: Batches) -> Batches:
-        fit, target = (part.as_py() for part in key)
-        tree = grow_tree(sums, *settings[fit], seed=(seed, iteration, target))
-        yield pa.RecordBatch.from_pylist([{"fit": fit, "target": target, **tree}], GROWN_SCHEMA)
+        fit, targets = (part.as_py() for part in key)
+        trees = grow_trees(sums, targets, *settings[fit], seed=(abs(seed), iteration))
+        yield pa.RecordBatch.from_pylist([{"fit": fit, **tree} for tree in trees], GROWN_SCHEMA)
 
     grown = (
         blocks.where("NOT held_out")
         .mapInArrow(sum_gradients, from_arrow_schema(SUMS_SCHEMA))
-        .groupBy("fit", "target")
+        .groupBy("fit", "targets")
         .applyInArrow(grow, from_arrow_schema(GROWN_SCHEMA))
         .toArrow()
     )

@@ -32,6 +32,9 @@ MAX_CLASSES = 1 << 16
 # Work is measured in scores, one per row, class and model. Less than this is not worth a task of its own.
 MIN_SCORES_PER_TASK = 1 << 19
 
+# However few rows it has, a tree costs as much as this many scores.
+_SCORES_PER_TREE = 1 << 13
+
 # A task holds one block at a time.
 MAX_BLOCK_ROWS = 1 << 18
 MAX_BLOCK_SCORES = 1 << 24
@@ -86,14 +89,15 @@ class Examples:
         return self._vocabularies[vectorizer]
 
     def blocks(self, models: Sequence[tuple[str, str]]) -> DataFrame:
-        """Pack the examples for models, each given by its split and vectorizer. Models equal in both share blocks."""
+        """Store blocks for models, each given by its split and vectorizer. Models equal in both share their blocks."""
         users = defaultdict(lambda: defaultdict(list))
         for fit, (split, vectorizer) in enumerate(models):
             users[vectorizer][split].append(fit)
         work = sum(self._scores(split) for split, _ in models)
         cores = self._spark.sparkContext.defaultParallelism
         per_task = max(MIN_SCORES_PER_TASK, work / cores)
-        blocks = reduce(DataFrame.union, (self._pack(name, fits, per_task) for name, fits in users.items()))
+        packed = (self._pack(vectorizer, fits, per_task) for vectorizer, fits in users.items())
+        blocks = materialize(reduce(DataFrame.union, packed))
         worthwhile_tasks = max(1, work // MIN_SCORES_PER_TASK)
         return blocks.coalesce(worthwhile_tasks) if worthwhile_tasks < cores else blocks
 
@@ -118,7 +122,7 @@ class Examples:
         return dict(splits)
 
     def _scores(self, split: str) -> int:
-        return self.splits[split].distinct_train_rows * len(self.splits[split].labels)
+        return (self.splits[split].distinct_train_rows + _SCORES_PER_TREE) * len(self.splits[split].labels)
 
     def _block_count(self, name: str, models: int, scores_per_task: float) -> int:
         """Enough blocks to share the split's work out, and to keep each block within bounds on both sides."""

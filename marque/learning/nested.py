@@ -115,7 +115,7 @@ def _elect(spark: SparkSession, scores: InnerScores) -> tuple[dict[int, Candidat
     """The winner of each outer fold and the winner of their vote. A fold too small to measure anything is a tie."""
     measured = {fit.outer_fold for fit, accuracy in scores.items() if accuracy is not None}
     scores = {fit: accuracy if fit.outer_fold in measured else 0.0 for fit, accuracy in scores.items()}
-    best = best_candidates(inner_score_table(spark, scores).withColumn("run_id", F.lit("")))
+    best = best_candidates(inner_score_table(spark, scores).withColumn("run_id", F.lit("")).coalesce(1))
     winners = best.collect()
     chosen = vote(small_table(spark, winners, best.schema.toDDL())).first()
     return {row.outer_fold: Candidate.of(row) for row in winners}, Candidate.of(chosen)

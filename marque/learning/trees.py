@@ -1,106 +1,117 @@
 """The two halves of a boosting pass: each block sums its gradients, and after a shuffle the sums become trees.
 
-Gradients are rounded to integers before they are added. Sums are then exact, so the same trees grow however the
-rows are divided and whichever tasks are repeated.
+Sums are arrays with three axes: the leaf or test, then gradient and curvature, then the class. Gradients are rounded
+to integers before they are added. That makes the sums exact, so the same trees grow however the rows are divided
+and whichever tasks are repeated.
 """
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from marque.learning.blocks import Block, term_of
 
-_SUMS = pa.list_(pa.int64())
-_MODEL_AND_CLASS = {"fit": pa.int32(), "target": pa.int32()}
-
-# What one block reports for one model and class.
+# What one block reports for a model and a group of its classes, the ``targets``.
 SUMS_SCHEMA = pa.schema(
-    _MODEL_AND_CLASS
-    | {"leaf_gradients": _SUMS, "leaf_curvatures": _SUMS}
-    | {"tests": pa.list_(pa.string()), "test_gradients": _SUMS, "test_curvatures": _SUMS}
+    {
+        "fit": pa.int32(),
+        "targets": pa.list_(pa.int32()),
+        "by_leaf": pa.list_(pa.int64()),
+        "tests": pa.list_(pa.string()),
+        "by_test": pa.list_(pa.int64()),
+    }
 )
 
-# What all blocks together give for it: the leaves of the tree in hand, and the tests of the next.
+# What all blocks together give for a model and class: the leaves of the tree in hand, and the tests of the next.
 GROWN_SCHEMA = pa.schema(
-    _MODEL_AND_CLASS
-    | {"leaves": pa.list_(pa.int32()), "values": pa.list_(pa.float32()), "next_tests": pa.list_(pa.string())}
+    {
+        "fit": pa.int32(),
+        "target": pa.int32(),
+        "leaves": pa.list_(pa.int32()),
+        "values": pa.list_(pa.float32()),
+        "next_tests": pa.list_(pa.string()),
+    }
 )
 
+# The trees of a model with more classes than this are grown by several tasks.
+CLASSES_PER_GROUP = 32
+
 _GRADIENT_UNIT = 1 << 16
 
-# The penalty on leaf values, as a fifth of a unit of curvature, and the most that one tree may change a score.
+# The penalty on leaf values, and the most that one tree may change a score.
 _L2_PENALTY = 0.2 * _GRADIENT_UNIT
 _MAX_STEP = 2.0
 
 
-def _sum_by(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-    sums = np.zeros(size, np.int64)
-    np.add.at(sums, places, amounts)
-    return sums
-
-
-def gradient_sums(fit: int, block: Block, scores: np.ndarray, shapes: Sequence[list[str]]) -> pa.RecordBatch:
+def gradient_sums(fit: int, block: Block, scores: np.ndarray, shapes: Sequence[list[str]]) -> Iterator[pa.RecordBatch]:
     """Sum gradient and curvature of the softmax loss for each class: by leaf of its tree in ``shapes``, and by test."""
     chances = np.exp(scores - scores.max(axis=0))
     # Adding class after class rounds alike in blocks of all sizes, which numpy's own sum does not promise.
     chances /= sum(chances)
-    sums = []
-    for target, (chance, tests) in enumerate(zip(chances, shapes)):
-        leaves = block.rows.leaves(tests)
-        row = {"fit": fit, "target": target, "tests": block.rows.tests}
-        for name, exact in (("gradients", (block.targets == target) - chance), ("curvatures", chance * (1 - chance))):
-            amounts = np.rint(exact * _GRADIENT_UNIT).astype(np.int64) * block.weights
-            row[f"leaf_{name}"] = _sum_by(leaves, amounts, 1 << len(tests))
-            row[f"test_{name}"] = block.rows.sum_by_test(amounts)
-        sums.append(row)
-    return pa.RecordBatch.from_pylist(sums, SUMS_SCHEMA)
-
-
-def _add_up(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The totals by leaf, the tests, and the totals by test, with gradients above curvatures. Holds one batch."""
-    by_leaf, tests, by_test = 0, pa.array([], pa.string()), np.zeros((2, 0), np.int64)
-    for batch in batches:
-        leaf_sums, test_sums = (
-            np.stack([batch[f"{kind}_{name}"].flatten().to_numpy() for name in ("gradients", "curvatures")])
-            for kind in ("leaf", "test")
-        )
-        by_leaf = by_leaf + leaf_sums.reshape(2, len(batch), -1).sum(axis=1)
-        encoded = pa.concat_arrays([tests, batch["tests"].flatten()]).dictionary_encode()
-        tests, places = encoded.dictionary, encoded.indices.to_numpy()
-        by_test = np.stack([_sum_by(places, amounts, len(tests)) for amounts in np.hstack([by_test, test_sums])])
-    order = pc.sort_indices(tests)
-    return by_leaf, tests.take(order), by_test[:, order.to_numpy()]
+    for first in range(0, len(shapes), CLASSES_PER_GROUP):
+        targets = range(first, min(first + CLASSES_PER_GROUP, len(shapes)))
+        by_leaf = np.zeros((1 << len(shapes[first]), 2, len(targets)), np.int64)
+        by_test = np.zeros((len(block.rows.tests), 2, len(targets)), np.int64)
+        for column, target in enumerate(targets):
+            chance, leaves = chances[target], block.rows.leaves(shapes[target])
+            for kind, exact in enumerate(((block.targets == target) - chance, chance * (1 - chance))):
+                amounts = np.rint(exact * _GRADIENT_UNIT).astype(np.int64) * block.weights
+                np.add.at(by_leaf[:, kind, column], leaves, amounts)
+                by_test[:, kind, column] = block.rows.sum_by_test(amounts)
+        cells = (fit, list(targets), by_leaf.ravel(), block.rows.tests, by_test.ravel())
+        yield pa.record_batch([[cell] for cell in cells], schema=SUMS_SCHEMA)
+
+
+def grow_trees(
+    sums: Iterable[pa.RecordBatch], targets: list[int], learning_rate: float, depth: int, seed: Sequence[int]
+) -> Iterator[dict]:
+    """For each class, give the leaves their Newton steps and pick the tests of the next tree by their gain.
 
+    Gains are scaled by a seeded factor between 0.5 and 1.5, so that successive trees differ.
+    """
+    by_leaf, tests, by_test = _add_up(sums, len(targets))
+    values = np.clip(learning_rate * _newton_step(by_leaf), -_MAX_STEP, _MAX_STEP).astype(np.float32)
+    overall = by_leaf.sum(axis=0, keepdims=True)
+    gains = _loss_reduction(by_test) + _loss_reduction(overall - by_test) - _loss_reduction(overall)
+    for target, class_values, class_gains in zip(targets, values.T, gains.T):
+        leaves = np.flatnonzero(class_values).astype(np.int32)
+        factors = np.random.default_rng([*seed, target]).uniform(0.5, 1.5, len(tests))
+        ranking = (tests[place] for place in np.argsort(-class_gains * factors, kind="stable"))
+        yield {"target": target, "leaves": leaves, "values": class_values[leaves], "next_tests": _best(ranking, depth)}
 
-def _loss_reduction(sums: np.ndarray) -> np.ndarray:
-    gradients, curvatures = sums.astype(np.float64)
-    return gradients**2 / (curvatures + _L2_PENALTY)
 
+def _add_up(sums: Iterable[pa.RecordBatch], classes: int) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The totals by leaf, the sorted tests and the totals by test. Only one batch of sums is held at a time."""
+    by_leaf, by_test = 0, defaultdict(int)
+    for batch in sums:
+        for leaf_sums, tests, test_sums in zip(batch["by_leaf"], batch["tests"], batch["by_test"]):
+            by_leaf += leaf_sums.values.to_numpy().reshape(-1, 2, classes)
+            for test, amounts in zip(tests.as_py(), test_sums.values.to_numpy().reshape(-1, 2, classes)):
+                by_test[test] += amounts
+    tests = sorted(by_test)
+    return by_leaf, tests, np.array([by_test[test] for test in tests], np.int64).reshape(-1, 2, classes)
 
-def grow_tree(sums: Iterable[pa.RecordBatch], learning_rate: float, depth: int, seed: Sequence[int]) -> dict:
-    """Give each leaf its Newton step, and pick the tests of the next tree: the best splits, one per term.
 
-    Gains are scaled by a seeded factor between 0.5 and 1.5, so that successive trees differ.
-    """
-    by_leaf, tests, by_test = _add_up(sums)
-    leaves = np.flatnonzero(by_leaf[0])
-    gradients, curvatures = by_leaf[:, leaves]
-    values = np.clip(learning_rate * gradients / (curvatures + _L2_PENALTY), -_MAX_STEP, _MAX_STEP)
+def _newton_step(sums: np.ndarray) -> np.ndarray:
+    return sums[:, 0] / (sums[:, 1] + _L2_PENALTY)
 
-    overall = by_leaf.sum(axis=1, keepdims=True)
-    gains = _loss_reduction(by_test) + _loss_reduction(overall - by_test) - _loss_reduction(overall)
-    gains *= np.random.default_rng(seed).uniform(0.5, 1.5, len(tests))
+
+def _loss_reduction(sums: np.ndarray) -> np.ndarray:
+    return sums[:, 0] * _newton_step(sums)
+
+
+def _best(ranking: Iterable[str], depth: int) -> list[str]:
+    """The first ``depth`` tests, leaving out those whose term an earlier one asks about."""
     best = {}
-    for place in np.argsort(-gains, kind="stable"):
+    for test in ranking:
+        best.setdefault(term_of(test), test)
         if len(best) == depth:
             break
-        test = tests[place].as_py()
-        best.setdefault(term_of(test), test)
-    return {"leaves": leaves.astype(np.int32), "values": values.astype(np.float32), "next_tests": list(best.values())}
+    return list(best.values())
 
 
 # Tasks get these functions with their code, so the package need not be installed on executors.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marque.functions.aggregates import agreed, conflicting_labels, is_conflicting, is_labelled, most_frequent, total
 from marque.functions.vins import section
-from marque.operators.records import distinct_records, label_values, row_per_label
+from marque.operators.records import distinct_records, known_values, label_values, row_per_label
 from marque.plans.joins import with_group_values
 from marque.schemas import LABELS
 
@@ -119,8 +119,8 @@ def agreed_labels(records: DataFrame, labels: Sequence[str] = LABELS, key: str =
 
 def labelled_keys(records: DataFrame, label: str, key: str = "vin") -> DataFrame:
     """The keys that have exactly one value of the label, with that value."""
-    known = records.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
-    return known.groupBy(key).agg(agreed(label).alias(label)).where(F.col(label).isNotNull())
+    per_key = known_values(records, label, key).groupBy(key).agg(agreed(label).alias(label))
+    return per_key.where(F.col(label).isNotNull())
 
 
 def new_conflicts(marked: DataFrame, is_old: Column, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
@@ -189,7 +189,7 @@ def section_conflicts(pairs: DataFrame, label: str = "model", key: str = "vin")
 def value_sets(records: DataFrame, label: str, key: str = "vin") -> DataFrame:
     """Each sorted set of ``values`` that some key has, with the number of ``keys`` that have exactly this set."""
     return (
-        records.where(F.col(key).isNotNull() & F.col(label).isNotNull())
+        known_values(records, label, key)
         .groupBy(key)
         .agg(F.sort_array(F.collect_set(label)).alias("values"))
         .groupBy("values")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marque.functions.vins import wmi
 from marque.operators.conflicts import labelled_keys
-from marque.operators.records import label_values
+from marque.operators.records import known_values, label_values
 from marque.schemas import TABLES
 from marque.sources.tables import small_table
 
@@ -53,7 +53,7 @@ def mapped_conflicts(records: DataFrame, mappings: DataFrame, label: str = "mode
     """What mapping leaves of each conflict. It is settled if all values were spellings of one."""
     raw, mapped = f"raw_{label}s", f"mapped_{label}s"
     return (
-        map_labels(records.select(key, label).dropna().withColumn("_raw", F.col(label)), mappings, label)
+        map_labels(known_values(records, label, key).withColumn("_raw", F.col(label)), mappings, label)
         .distinct()
         .groupBy(key)
         .agg(F.count("*").alias(raw), F.sort_array(F.collect_set(label)).alias(mapped))

@@ -18,7 +18,8 @@ def _judged_answers(responses: DataFrame, truth: DataFrame, by: list[str]) -> Da
         responses.dropDuplicates(["response_id"])
         .select(*by, F.inline_outer(positions))
         .groupBy(*by, "vin", "prediction")
-        .agg(F.count_if(answered).alias("answers"))
+        # The join reads these counts twice. With count_if, Spark would not see that it can reuse their shuffle.
+        .agg(F.count(F.when(answered, 1)).alias("answers"))
     )
     known = truth.select("vin", F.col("model").alias("true_model"))
     return salted_join(answers, known, ["vin"], salt_by=[*by, "prediction", "answers"])

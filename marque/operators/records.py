@@ -35,6 +35,11 @@ def records_of(records: DataFrame, wanted: Sequence[str], key: str = "vin") -> D
     return distinct_records(records.where(F.col(key).isin(list(wanted))))
 
 
+def known_values(records: DataFrame, label: str, key: str = "vin") -> DataFrame:
+    """The key and the label of the records that have both."""
+    return records.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
+
+
 def row_per_label(labels: Sequence[str], fields: Callable[[str], dict[str, Column]]) -> Column:
     """A generator that gives one row per label: its ``label_name`` and the columns that ``fields`` makes for it."""
 

@@ -104,6 +104,11 @@ def planned_fits(runs: DataFrame) -> DataFrame:
 
 
 def pending_fits(runs: DataFrame, inner_scores: DataFrame) -> DataFrame:
-    """The inner fits of unfinished runs that have no score yet."""
-    done = _measured(inner_scores).select(*_FIT_COLUMNS).distinct()
-    return planned_fits(runs.where(F.col("status") != FINISHED)).join(done, _FIT_COLUMNS, "left_anti")
+    """The inner fits of unfinished runs that have no score yet.
+
+    Plans and scores meet in one aggregation, which merges a fit's many scores before the shuffle as a join would not.
+    """
+    planned = planned_fits(runs.where(F.col("status") != FINISHED)).withColumn("done", F.lit(False))
+    scored = _measured(inner_scores).select(*_FIT_COLUMNS, F.lit(True).alias("done"))
+    fits = planned.unionByName(scored).groupBy(*_FIT_COLUMNS).agg(F.bool_or("done").alias("done"))
+    return fits.where(~F.col("done")).drop("done")

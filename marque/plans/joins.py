@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from marque.plans.staging import materialize, shuffle_width
 
 BROADCAST_BYTES = 32 << 20
-_SALT = "_salt"
+
+_SALT, _ENTRY = "_salt", "_entry"
+_SALTS_PER_PARTITION = 4
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -27,7 +29,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), 4 * shuffle_width(rows.sparkSession)).cast("int"))
+    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), salts).cast("int"))
 
 
 def _join_per_salt(salted: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,10 +38,17 @@ def _join_per_salt(salted: DataFrame, entries: DataFrame, keys: Sequence[str]) -
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """Left-join ``table`` to ``rows``, where both may be large."""
+    """Left-join ``table`` to ``rows``, where both may be large. One aggregation brings each entry to its salts."""
     salted = _salted(rows, salt_by)
-    salts = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
-    return _join_per_salt(salted, null_safe_join(table, salts, keys, "inner"), keys)
+    entries = (
+        table.select(*keys, F.struct(*table.drop(*keys).columns).alias(_ENTRY))
+        .unionByName(salted.select(*keys, _SALT), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.first(_ENTRY, ignorenulls=True).alias(_ENTRY), F.collect_set(_SALT).alias(_SALT))
+        .where(F.col(_ENTRY).isNotNull())
+        .select(*keys, _SALT, f"{_ENTRY}.*")
+    )
+    return _join_per_salt(salted, entries, keys)
 
 
 def with_group_values(

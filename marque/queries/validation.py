@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marque.jobs import deliveries, preparation
 from marque.operators import conflicts
+from marque.plans.staging import new_folder
 from marque.queries.common import (
     DISTINCT_RECORDS,
     IS_OLD,
@@ -13,7 +14,8 @@ from marque.queries.common import (
     new_workspace,
     split_deliveries,
 )
-from marque.schemas import LABELS, RECORD_COLUMNS
+from marque.schemas import LABELS, RECORD, RECORD_COLUMNS
+from marque.sources.csv_files import read_csv
 from marque.sources.tables import read_table, stream_table
 from marque.streaming.records import start_conflict_watch
 
@@ -39,6 +41,17 @@ FROM distinct_records LEFT JOIN counts USING (vin)
 """
 
 
+def export_validated_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validate the models and hand the good and the bad records out as CSV files. Returns what the files hold."""
+    workspace, files = new_workspace(spark), new_folder(spark, "export")
+    preparation.validate_data(workspace, read_table(spark, sf_dir, "vin_records"), labels=["model"])
+    preparation.export_validated(workspace, files)
+    return read_csv(spark, files, f"{RECORD}, status string").select("status", *RECORD_COLUMNS)
+
+
+EXPORT_VALIDATED_CSV_SQL = f"SELECT model_status AS status, vin, make, model, year, body FROM ({VALIDATE_DATA_SQL})"
+
+
 def validation_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each label: whether it has conflicts, and how many records validation keeps and sets aside."""
     return conflicts.summarize_validation(read_table(spark, sf_dir, "vin_records"))

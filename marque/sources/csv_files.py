@@ -1,4 +1,7 @@
-"""Comma-separated files on any Hadoop file system, as numbered lines going in and as plain CSV going out."""
+"""Comma-separated files on any Hadoop file system, from suppliers as numbered lines, and our own as tables."""
+
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,6 +9,14 @@ from pyspark.sql import functions as F
 from marque.plans.joins import lookup
 from marque.plans.staging import materialize
 
+_RFC_4180 = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def _located(text: DataFrame) -> DataFrame:
     return text.select(
@@ -43,9 +54,18 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _located(reader.text(folder))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of RFC 4180 files with a header. Lists and structs become JSON text."""
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a new folder of RFC 4180 files with a header. Lists and structs become JSON text.
+
+    Null is written as an empty field, and empty text as two quotes.
+    """
     nested = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("array", "struct", "map"))}
-    rows.withColumns(nested).write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    rows.withColumns(nested).write.partitionBy(*partition_by).csv(path, **_RFC_4180)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files in the form that ``write_csv`` gives them. Another header or an unreadable field is an error."""
+    # Spark turns empty text into null unless it is told that null is spelled some other way.
+    return spark.read.csv(
+        path, schema, nullValue=uuid.uuid4().hex, multiLine=True, enforceSchema=False, mode="FAILFAST", **_RFC_4180
     )

@@ -119,7 +119,8 @@ def test_train_year_body_classifiers(spark, folder, tables):
     by_label = grouped((row.label_name, row) for row in training.train_year_body_classifiers(spark, folder).collect())
     assert by_label.keys() == {"year", "body"}
     for label, rows in by_label.items():
-        assert_same_rows([row[1:3] for row in rows], only_values(table_rows(folder, "vin_records"), label).items())
+        examples = only_values(table_rows(folder, "vin_records"), label)
+        assert_same_rows([row[1:3] for row in rows], [(vin, str(value)) for vin, value in examples.items()])
         assert_balanced(((row.label_value, row.fold) for row in rows), 2)
         for fold, own in grouped((row.fold, row) for row in rows).items():
             assert {row.prediction for row in own} <= {row.label_value for row in rows if row.fold != fold}

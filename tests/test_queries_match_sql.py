@@ -1,9 +1,11 @@
-"""Every query that has SQL returns what DuckDB makes of that SQL."""
+"""Every query that has SQL returns what DuckDB makes of that SQL, without cross joins or row-wise Python."""
+
+import re
 
 import pytest
 
 from marque.queries import features, folds, inspection, intake, labels, runs, serving, validation
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 QUERIES = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
@@ -16,6 +18,7 @@ QUERIES = [
 def check(spark, folder, query, sql):
     columns, expected = run_sql(folder, sql)
     result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert result.columns == columns
     assert_same_rows(result, expected)
     return expected
