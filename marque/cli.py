@@ -100,13 +100,12 @@ def _run_all(workspace: Workspace, args: Arguments) -> None:
 def _merge_delivery(workspace: Workspace, args: Arguments) -> None:
     """Merge a delivery of records into the good and bad tables and into the label's ledger."""
     delivery = read_parquet(workspace.spark, args.delivery, "vin_records")
-    deliveries.revalidate(workspace, delivery)
-    deliveries.merge_training(workspace, delivery, _mappings(workspace.spark, args.mappings, args.label), args.label)
+    deliveries.merge_delivery(workspace, delivery, _mappings(workspace.spark, args.mappings, args.label), args.label)
 
 
 def _publish_training(workspace: Workspace, args: Arguments) -> None:
     """Make the label's merged or streamed ledger its training table."""
-    deliveries.publish_training(workspace, args.label)
+    deliveries.publish_training(workspace, args.label, args.streamed)
 
 
 def _stream(workspace: Workspace, args: Arguments) -> None:
@@ -221,7 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("merge-delivery", _merge_delivery, workspace, mappings, label)
     add("--delivery", required=True, help="Parquet records")
 
-    command("publish-training", _publish_training, workspace, label)
+    add = command("publish-training", _publish_training, workspace, label)
+    add("--streamed", action="store_true", help="take the stream's ledger instead of that of the deliveries")
 
     add = command("stream", _stream, workspace, source, mappings, label, run_id)
     add("job", choices=_STREAMS)

@@ -7,6 +7,7 @@ equals that of a full run, and merging the same delivery twice changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marque.jobs.preparation import rebuild_ledger
 from marque.jobs.workspace import Workspace
 from marque.operators.conflicts import mark_conflicts, new_conflicts, verdicts
 from marque.operators.training_table import (
@@ -14,6 +15,7 @@ from marque.operators.training_table import (
     label_evidence,
     merge_actions,
     training_rows,
+    usable_keys,
     with_training_label,
 )
 from marque.plans.joins import matching_rows
@@ -21,6 +23,14 @@ from marque.plans.staging import materialize
 from marque.schemas import LABELS, RECORD_COLUMNS
 
 
+def merge_delivery(workspace: Workspace, delivery: DataFrame, mappings: DataFrame | None, label: str = "model") -> None:
+    """Merge a delivery into the good and bad tables and into the label's ledger, which starts from those tables."""
+    if not workspace.ledger(label).exists():
+        rebuild_ledger(workspace, mappings, label)
+    revalidate(workspace, delivery)
+    merge_training(workspace, delivery, mappings, label)
+
+
 def revalidate(workspace: Workspace, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into the good and bad tables, and return the conflicts that it opened."""
     labels = workspace.validated_labels() or LABELS
@@ -49,20 +59,21 @@ def revalidate(workspace: Workspace, delivery: DataFrame) -> DataFrame:
 def merge_training(
     workspace: Workspace, delivery: DataFrame, mappings: DataFrame | None, label: str = "model"
 ) -> DataFrame:
-    """Merge a delivery into the stored training table, or start the table with it, and say what became of each vin.
+    """Merge a delivery into the label's ledger, or start the ledger with it, and say what became of each vin.
 
-    All deliveries to one table must come with the same mappings.
+    Only changed vins are mapped. To bring in other mappings, prepare the labels anew.
     """
-    ledger, before = workspace.ledger(label), workspace.current_pairs(label)
-    evidence = label_evidence(delivery, label)
+    ledger = workspace.ledger(label)
+    before, evidence = ledger.read(), label_evidence(delivery, label)
     if ledger.exists():
-        evidence = changed_evidence(matching_rows(ledger.read(), delivery.select("vin")), evidence)
+        evidence = changed_evidence(matching_rows(before, delivery.select("vin")), evidence)
     changes = ledger.add(with_training_label(evidence, mappings, label))
-    return merge_actions(before, changes, label)
+    return merge_actions(usable_keys(before, label), changes, label)
 
 
-def publish_training(workspace: Workspace, label: str = "model") -> None:
-    """Make the merged or streamed training table the one that the next training run reads."""
-    if not workspace.ledger(label).exists():
-        raise LookupError(f"No records for {label} have been merged or streamed into {workspace.root}.")
-    workspace.training(label).replace(training_rows(workspace.current_pairs(label), label))
+def publish_training(workspace: Workspace, label: str = "model", streamed: bool = False) -> None:
+    """Make the ledger of the deliveries, or that of the stream, the table that the next training run reads."""
+    ledger = workspace.ledger(label, streamed)
+    if not ledger.exists():
+        raise LookupError(f"There is no ledger at {ledger.path}.")
+    workspace.training(label).replace(training_rows(ledger.read(), label))

@@ -64,3 +64,11 @@ def preprocess_labels(
         raise LookupError(f"{label} has not been validated in {workspace.root}.")
     rows = training_rows(with_training_label(label_evidence(workspace.good(label), label), mappings, label), label)
     workspace.training(label).replace(rows if keep_repeats else rows.where(F.col("copy") == 1))
+    if workspace.ledger(label).exists():
+        rebuild_ledger(workspace, mappings, label)
+
+
+def rebuild_ledger(workspace: Workspace, mappings: DataFrame | None, label: str = "model") -> None:
+    """Write the ledger that deliveries are merged into. It needs the bad records too, to keep their vins out."""
+    evidence = label_evidence(workspace.validated_records(), label)
+    workspace.ledger(label).replace(with_training_label(evidence, mappings, label))

@@ -80,15 +80,14 @@ class Workspace:
         """The examples that a classifier for the label learns from."""
         return self._table(f"training/{label}", f"vin string, {label} {LABEL_TYPES[label]}, copy int")
 
-    def ledger(self, label: str) -> VersionedTable:
-        """The training table in the form that takes updates. It also remembers the vins that are left out, and why."""
-        kind = LABEL_TYPES[label]
-        schema = f"vin string, lowest {kind}, highest {kind}, has_gap boolean, {label} {kind}, copies int"
-        return self._table(f"ledger/{label}", schema, keys=["vin"])
+    def ledger(self, label: str, streamed: bool = False) -> VersionedTable:
+        """The training table in the form that takes updates. It also remembers the vins that are left out, and why.
 
-    def current_pairs(self, label: str) -> DataFrame:
-        """The vins of the ledger that are fit for training, with their label and number of copies."""
-        return self.ledger(label).read().where(F.col("copies").isNotNull()).select("vin", label, "copies")
+        Deliveries are merged into one ledger. A stream, which has its own history of records, keeps another.
+        """
+        kind, name = LABEL_TYPES[label], "streamed_ledger" if streamed else "ledger"
+        schema = f"vin string, lowest {kind}, highest {kind}, has_gap boolean, {label} {kind}, copies int"
+        return self._table(f"{name}/{label}", schema, keys=["vin"])
 
     @property
     def runs(self) -> RunLog:

@@ -49,6 +49,11 @@ def with_training_label(evidence: DataFrame, mappings: DataFrame | None, label:
     return labelled if mappings is None else map_labels(labelled, mappings, label)
 
 
+def usable_keys(labelled: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
+    """The keys that are fit for training, with their label and number of ``copies``."""
+    return labelled.where(F.col("copies").isNotNull()).select(key, label, "copies")
+
+
 def training_rows(labelled: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
     """One row per copy of each usable key. ``copy`` tells the rows of a key apart, so that folds can."""
     return labelled.select(key, label, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

@@ -6,6 +6,7 @@ from marque.jobs import deliveries, preparation
 from marque.operators import hierarchy, mapping
 from marque.operators.conflicts import agreed_labels
 from marque.operators.imputation import fill_in_order
+from marque.operators.training_table import usable_keys
 from marque.queries.common import IS_OLD, MAPPED_RECORDS, RECORD_LABELS, new_workspace, split_deliveries, usable_vins
 from marque.sources.tables import read_table, stream_table
 from marque.streaming.records import start_training_table
@@ -192,7 +193,7 @@ def stream_training_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     records, mappings = stream_table(spark, sf_dir, "vin_records"), read_table(spark, sf_dir, "label_mappings")
     start_training_table(workspace, records, mappings).awaitTermination()
-    return workspace.current_pairs("model")
+    return usable_keys(workspace.ledger("model", streamed=True).read())
 
 
 STREAM_TRAINING_PAIRS_SQL = f"WITH {MAPPED_RECORDS} {usable_vins()}"

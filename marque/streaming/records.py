@@ -49,13 +49,10 @@ def start_conflict_watch(workspace: Workspace, records: DataFrame, every: str |
 def start_training_table(
     workspace: Workspace, records: DataFrame, mappings: DataFrame | None, label: str = "model", every: str | None = None
 ) -> StreamingQuery:
-    """Keep the label's ledger current: a vin enters training with its first value and leaves it with its second.
-
-    The query's state has the whole history, so the ledger must not be merged into by other jobs as well.
-    """
+    """Keep the label's streamed ledger current: a vin enters with its first value and leaves with its second."""
 
     def writes(changed: DataFrame) -> Writes:
-        return [(workspace.ledger(label), with_training_label(changed, mappings, label))]
+        return [(workspace.ledger(label, streamed=True), with_training_label(changed, mappings, label))]
 
     return start_writing(label_evidence(records, label), workspace, f"training_{label}", writes, every)
 

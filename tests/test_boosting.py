@@ -5,6 +5,9 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import functions as F
 
 from marque.learning import boosting
@@ -13,6 +16,7 @@ from marque.learning.classifier import Classifier
 from marque.learning.examples import ALL, Examples, as_examples
 from marque.learning.trainer import Fit, fit_classifier, train, train_in_waves
 from marque.learning.vectorizers import VECTORIZERS
+from marque.operators.features import with_grams
 from marque.sources.tables import small_table
 from tests.awkward import ODD_VINS
 from tests.support import MODEL_CODES, assert_same_rows, bigrams, grouped, learnable_pairs, spark_settings, table
@@ -109,6 +113,15 @@ def test_accuracies_and_predictions_follow_from_the_trees(pairs, examples, outco
     assert_same_rows(outcome.classifier.predict(pairs), expected)
 
 
+def test_held_out_accuracy_matches_sparks_own_boosted_trees(pairs, outcome):
+    trees = GBTClassifier(stepSize=CANDIDATE.learning_rate, maxDepth=CANDIDATE.depth, maxIter=CANDIDATE.iterations)
+    labels = StringIndexer(inputCol="model", outputCol="label", handleInvalid="keep")
+    stages = [CountVectorizer(inputCol="grams", outputCol="features"), labels, OneVsRest(classifier=trees)]
+    rows = with_grams(pairs).coalesce(1)
+    predicted = Pipeline(stages=stages).fit(rows.where("pair_id % 4 > 0")).transform(rows.where("pair_id % 4 = 0"))
+    assert outcome.accuracy >= predicted.where("label = prediction").count() / len(HELD_OUT) - 0.02
+
+
 def test_many_small_blocks_grow_the_same_trees(spark, examples, outcome, monkeypatch):
     monkeypatch.setattr("marque.learning.examples.MAX_BLOCK_ROWS", 30)
     monkeypatch.setattr("marque.learning.examples.MIN_SCORES_PER_TASK", 1)

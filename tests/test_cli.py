@@ -59,12 +59,17 @@ def test_all_stages_in_two_calls(marque, workspace, source):
     assert {row.prediction for row in workspace.predictions("model").read().collect()} == {"A5", "A6", "X Series"}
 
 
-@pytest.mark.parametrize("command", [("merge-delivery", "--delivery"), ("stream", "training-table", "--source")])
-def test_arriving_records_become_the_training_table(marque, workspace, tmp_path, command):
+def test_delivered_or_streamed_records_become_the_training_table(marque, workspace, tmp_path):
+    records = tmp_path / "vin_records.parquet"
     write_part(tmp_path, "vin_records", [(1, "V1", "BMW", "335"), (2, "V2", "BMW", None)], 0)
-    marque(*command, tmp_path / "vin_records.parquet")
+    marque("merge-delivery", "--delivery", records)
+    write_part(tmp_path, "vin_records", [(3, "V1", "BMW", "X1"), (4, "V3", "BMW", "i3")], 1)
+    marque("stream", "training-table", "--source", records)
+
     marque("publish-training")
     assert workspace.training("model").read().collect() == [("V1", "3 Series", 1)]
+    marque("publish-training", "--streamed")
+    assert workspace.training("model").read().collect() == [("V3", "i", 1)]
 
 
 def test_a_query_is_shown_or_written(spark, marque, folders, tmp_path):

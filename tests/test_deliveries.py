@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marque.jobs.deliveries import merge_training, publish_training, revalidate
+from marque.jobs.deliveries import merge_delivery, merge_training, publish_training, revalidate
 from marque.jobs.preparation import preprocess_labels, validate_data
 from marque.jobs.workspace import Workspace
 from marque.sources.tables import read_table
@@ -55,3 +55,17 @@ def test_the_merged_training_table_equals_a_full_rebuild(workspace, deliveries,
     assert rows_of_last_write(workspace.ledger("model")) == 0
     publish_training(workspace)
     assert_same_rows(workspace.training("model").read(), full_run.training("model").read())
+
+
+def test_a_delivery_builds_on_the_latest_full_run(workspace, deliveries, mappings, full_run):
+    first, second, third = deliveries
+    validate_data(workspace, first.union(second), ["model"])
+    merge_delivery(workspace, third, mappings)
+    publish_training(workspace)
+    assert_same_rows(workspace.training("model").read(), full_run.training("model").read())
+
+    validate_data(workspace, first, ["model"])
+    preprocess_labels(workspace, None)
+    rebuilt = workspace.training("model").read()
+    publish_training(workspace)
+    assert_same_rows(workspace.training("model").read(), rebuilt)
