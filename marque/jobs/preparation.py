@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 def extract_data(workspace: Workspace, lines: DataFrame) -> None:
     """Load numbered lines of comma-separated files into the typed raw zone, setting aside the unreadable ones."""
     workspace.raw.replace(parse_lines(lines))
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Lines by status: %s", dict(workspace.raw.read().groupBy("status").count().collect()))
 
 
 def validate_data(

@@ -67,6 +67,8 @@ def optimize_train_model(
 
         def log_scores(scores: InnerScores) -> None:
             log.append("inner_scores", run_id, inner_score_table(workspace.spark, scores))
+            for fit, accuracy in scores.items():
+                logger.info("Outer fold %d, inner fold %d, %s: accuracy %s", *fit, accuracy)
 
         if known:
             log_scores(known)

@@ -41,10 +41,10 @@ class RowIndex:
     """For each of ``tests``, which of ``size`` rows are ``passing`` it."""
 
     def __init__(self, size: int, tests: list[str], passing: pa.ListArray):
-        self.size, self.tests = size, tests
+        self.size, self.tests, self.passing = size, tests, passing
         self._rows = passing.flatten().to_numpy().astype(np.intp)
-        self._starts = passing.offsets.to_numpy()[:-1] - passing.offsets[0].as_py()
-        self.rows_passing = dict(zip(tests, np.split(self._rows, self._starts[1:])))
+        self._starts = passing.offsets.to_numpy() - passing.offsets[0].as_py()
+        self._places = {test: place for place, test in enumerate(tests)}
 
     @classmethod
     def of_features(cls, features: pa.ListArray, borders: Sequence[float]) -> Self:
@@ -64,8 +64,8 @@ class RowIndex:
         """Each row's leaf in a tree with these tests."""
         leaves = np.zeros(self.size, np.intp)
         for level, test in enumerate(tests):
-            if test in self.rows_passing:
-                leaves[self.rows_passing[test]] |= 1 << level
+            if (place := self._places.get(test)) is not None:
+                leaves[self._rows[self._starts[place] : self._starts[place + 1]]] |= 1 << level
         return leaves
 
     def add_scores(self, scores: np.ndarray, layers: Iterable[Layer]) -> None:
@@ -78,7 +78,7 @@ class RowIndex:
 
     def sum_by_test(self, amounts: np.ndarray) -> np.ndarray:
         """For each test, the sum of the amounts of the rows that pass it."""
-        return np.add.reduceat(amounts[self._rows], self._starts)
+        return np.add.reduceat(amounts[self._rows], self._starts[:-1])
 
 
 def term_of(test: str) -> str:
@@ -103,7 +103,7 @@ class Block(NamedTuple):
 
     def packed(self, fits: list[int], scores: np.ndarray | None = None) -> pa.RecordBatch:
         """The block as one row."""
-        passing = [rows.astype(np.int32) for rows in self.rows.rows_passing.values()]
+        passing = [rows.values.to_numpy().astype(np.int32) for rows in self.rows.passing]
         flat_scores = None if scores is None else scores.ravel()
         cells = (fits, self.held_out, self.rows.tests, passing, self.targets, self.weights, flat_scores)
         return pa.record_batch([[cell] for cell in cells], schema=BLOCK_SCHEMA)

@@ -19,6 +19,7 @@ from marque.sources.tables import small_table
 
 # Trees are broadcast, in training and for prediction. They may have this many leaves, of 6 bytes each.
 MAX_LEAVES = 1 << 26
+_LEAVES_PER_FILE = 1 << 20
 
 _TREES = (
     f"{CANDIDATE}, split string, iteration int, target int, label string, "
@@ -39,10 +40,14 @@ class Classifier:
     forests: dict[str, Forest]
 
     def __post_init__(self) -> None:
-        trees = (tree for _, layers in self.forests.values() for layer in layers for tree in layer)
-        if sum(len(leaves) for _, leaves, _ in trees) > MAX_LEAVES:
+        if self.leaf_count > MAX_LEAVES:
             raise ValueError(f"The classifier has over {MAX_LEAVES} leaves. Use less depth or fewer iterations.")
 
+    @property
+    def leaf_count(self) -> int:
+        """The number of leaves with a value in all trees, which measures the classifier's size."""
+        return sum(len(leaves) for _, layers in self.forests.values() for layer in layers for _, leaves, _ in layer)
+
     def predict(
         self, rows: DataFrame, key: str = "vin", split: Column | None = None, output: str = "prediction"
     ) -> DataFrame:
@@ -75,7 +80,8 @@ class Classifier:
             for iteration, layer in enumerate(layers, 1)
             for target, (tests, leaves, values) in enumerate(layer)
         ]
-        small_table(spark, rows, _TREES).coalesce(1).write.parquet(f"{path}/trees")
+        files = 1 + self.leaf_count // _LEAVES_PER_FILE
+        small_table(spark, rows, _TREES).coalesce(files).write.parquet(f"{path}/trees")
         if self.vocabulary:
             self.vocabulary.table.where(F.col("split").isin(list(self.forests))).write.parquet(f"{path}/vocabulary")
 

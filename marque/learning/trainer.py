@@ -1,5 +1,6 @@
 """Fitting candidates on the splits of some examples, many at a time."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -10,6 +11,8 @@ from marque.learning.classifier import MAX_LEAVES, Classifier
 from marque.learning.examples import Examples
 from marque.operators.folds import SEED
 
+logger = logging.getLogger(__name__)
+
 
 class Fit(NamedTuple):
     """A candidate to train on a split. Its classifier is only built on request; most fits are just measured."""
@@ -92,6 +95,7 @@ def _leaves_held(examples: Examples, shared: _SharedModel) -> int:
 def _train_wave(examples: Examples, wave: Sequence[_SharedModel], seed: int) -> dict[Fit, Outcome]:
     trainable = [shared for shared in wave if shared.model.classes]
     if trainable:
+        logger.info("Training %d models side by side", len(trainable))
         blocks = examples.blocks([(shared.split, shared.model.candidate.vectorizer) for shared in trainable])
         measure = any(examples.split(shared.split).valid_rows for shared in trainable)
         boost(blocks, [shared.model for shared in trainable], seed, measure)

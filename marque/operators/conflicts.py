@@ -13,10 +13,13 @@ from marque.functions.aggregates import agreed, conflicting_labels, is_conflicti
 from marque.functions.vins import section
 from marque.operators.records import distinct_records, known_values, label_values, row_per_label
 from marque.plans.joins import with_group_values
+from marque.plans.staging import shuffle_width
 from marque.schemas import LABELS
 
 GOOD, BAD = "good", "bad"
 
+VALUES_PER_TILE = 256
+
 
 def mark_conflicts(distinct: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
     """Add ``conflicts`` to distinct records: the labels that the record's key conflicts on.
@@ -186,30 +189,33 @@ def section_conflicts(pairs: DataFrame, label: str = "model", key: str = "vin")
     )
 
 
-def value_sets(records: DataFrame, label: str, key: str = "vin") -> DataFrame:
-    """Each sorted set of ``values`` that some key has, with the number of ``keys`` that have exactly this set."""
-    return (
+def confused_values(records: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
+    """Count for every two values of a label how many keys were given both.
+
+    Records are never paired, only different values. Keys with the same set of values are counted together first, so
+    a set is expanded once, and never into more rows than the result has. A long set is cut into tiles, each two
+    slices of it, which are expanded by different tasks.
+    """
+    low, high = f"{label}_a", f"{label}_b"
+    size, step = F.size("values"), F.lit(VALUES_PER_TILE)
+    sets = (
         known_values(records, label, key)
         .groupBy(key)
         .agg(F.sort_array(F.collect_set(label)).alias("values"))
+        .where(size > 1)
         .groupBy("values")
         .agg(F.count("*").alias("keys"))
     )
-
-
-def confused_values(records: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
-    """Count for every two values of a label how many keys were given both.
-
-    Records are never paired. Keys with the same set of values are counted together first, so a set is expanded once,
-    and never into more rows than the result has. Its members go to different tasks before they meet their partners.
-    """
-    low, high = f"{label}_a", f"{label}_b"
+    tiles = (
+        sets.withColumn("row", F.explode(F.sequence(F.lit(1), size, step)))
+        .withColumn("column", F.explode(F.sequence("row", size, step)))
+        .select("keys", F.slice("values", "row", step).alias(low), F.slice("values", "column", step).alias(high))
+        .repartition(shuffle_width(records.sparkSession), low, high)
+    )
     return (
-        value_sets(records, label, key)
-        .where(F.size("values") > 1)
-        .select("keys", "values", F.posexplode("values").alias("place", low))
-        .repartition("values", "place")
-        .select("keys", low, F.explode(F.slice("values", F.col("place") + 2, F.size("values"))).alias(high))
+        tiles.withColumn(low, F.explode(low))
+        .withColumn(high, F.explode(high))
+        .where(F.col(low) < F.col(high))
         .groupBy(low, high)
         .agg(F.sum("keys").alias(f"{key}s"))
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.aggregates import total
-from marque.operators.conflicts import value_sets
+from marque.plans.joins import lookup
 from marque.plans.staging import materialize
 
 
@@ -25,20 +24,18 @@ def lineages(tree: DataFrame) -> DataFrame:
 def roll_up(records: DataFrame, tree: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
     """For each node, its number of ancestors, the keys labelled with it, and the keys labelled with it or below it.
 
-    A key with several labels counts once per node. Keys with the same set of labels count for the same nodes, so
-    the records are shuffled once, and only the distinct sets climb the tree.
+    A key with several labels counts once per node. Records find their nodes where they are read, so only the
+    different pairs of node and key are shuffled.
     """
     nodes = lineages(tree)
-    in_tree = records.join(tree, F.col(label) == F.col("node"), "left_semi")
+    keyed = records.where(F.col(key).isNotNull() & F.col(label).isNotNull())
     counts = (
-        value_sets(in_tree, label, key)
-        .withColumn("member", F.explode("values"))
-        .join(nodes.toDF("member", "lineage"), "member")
+        lookup(keyed, nodes.withColumnRenamed("node", label), [label], salt_by=["record_id"])
         .withColumn("node", F.explode("lineage"))
-        .groupBy("values", "keys", "node")
-        .agg(F.bool_or(F.col("node") == F.col("member")).alias("own"))
+        .groupBy("node", key)
+        .agg(F.bool_or(F.col("node") == F.col(label)).alias("own"))
         .groupBy("node")
-        .agg(total("keys", F.col("own")).alias(f"own_{key}s"), total("keys").alias(f"total_{key}s"))
+        .agg(F.count_if("own").alias(f"own_{key}s"), F.count("*").alias(f"total_{key}s"))
     )
     return nodes.select("node", (F.size("lineage") - 1).alias("ancestors")).join(counts, "node", "left").fillna(0)
 

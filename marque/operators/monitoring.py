@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marque.functions.aggregates import total
 from marque.plans.joins import salted_join, with_group_values
+from marque.plans.staging import materialize
 
 
 def _judged_answers(responses: DataFrame, truth: DataFrame, by: list[str]) -> DataFrame:
@@ -42,7 +43,7 @@ def accuracy_per_run(responses: DataFrame, truth: DataFrame) -> DataFrame:
 
 def confusion(responses: DataFrame, truth: DataFrame) -> DataFrame:
     """The answers per true and predicted model, and their share of all answers for the true model."""
-    cells = (
+    cells = materialize(
         _judged_answers(responses, truth, [])
         .groupBy("true_model", "prediction")
         .agg(total("answers", F.col("true_model").isNotNull()).alias("answers"))

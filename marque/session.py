@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # No table has more partition folders than this, so rows are written without being sorted by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Training repeats the same few plans, whose generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than building the expression.

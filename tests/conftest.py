@@ -39,9 +39,10 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def large_scale_plans(spark, monkeypatch):
-    """Make small tables take the paths of large ones: many partitions, and nothing broadcast."""
+    """Make small tables take the paths of large ones: many partitions and tiles, and nothing broadcast."""
     monkeypatch.setattr("marque.plans.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("marque.operators.vocabulary.BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr("marque.operators.conflicts.VALUES_PER_TILE", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with spark_settings(spark, settings):
         yield

@@ -38,7 +38,7 @@ def test_a_lookup_filters_in_the_scan(spark, folders):
     assert "PushedFilters: [In(vin" in plan_of(QUERIES["lookup_vin_records"](spark, folders["sf0.001"]))
 
 
-@pytest.mark.parametrize("name", ["confused_model_pairs", "conflicts_after_mapping", "served_confusion"])
+@pytest.mark.parametrize("name", ["confused_model_pairs", "conflicts_after_mapping", "served_accuracy"])
 def test_queries_on_models_read_two_columns_of_the_records(spark, folders, name):
     scans = re.findall(r"vin_records.*ReadSchema: (\S+)", plan_of(QUERIES[name](spark, folders["sf0.001"])))
     assert scans == ["struct<vin:string,model:string>"]
