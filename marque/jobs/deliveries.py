@@ -18,7 +18,6 @@ from marque.operators.training_table import (
     usable_keys,
     with_training_label,
 )
-from marque.plans.joins import matching_rows
 from marque.plans.staging import materialize
 from marque.schemas import LABELS, RECORD_COLUMNS
 
@@ -34,7 +33,7 @@ def merge_delivery(workspace: Workspace, delivery: DataFrame, mappings: DataFram
 def revalidate(workspace: Workspace, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into the good and bad tables, and return the conflicts that it opened."""
     labels = workspace.validated_labels() or LABELS
-    stored = matching_rows(workspace.validated_records(), delivery.select("vin")).select(
+    stored = workspace.validated_records(vins=delivery.select("vin")).select(
         *RECORD_COLUMNS, F.col("first_record_id").alias("stored_id"), F.size("conflicts").alias("stored_conflicts")
     )
     together = (
@@ -66,7 +65,7 @@ def merge_training(
     ledger = workspace.ledger(label)
     before, evidence = ledger.read(), label_evidence(delivery, label)
     if ledger.exists():
-        evidence = changed_evidence(matching_rows(before, delivery.select("vin")), evidence)
+        evidence = changed_evidence(ledger.read(only=delivery.select("vin")), evidence)
     changes = ledger.add(with_training_label(evidence, mappings, label))
     return merge_actions(usable_keys(before, label), changes, label)
 

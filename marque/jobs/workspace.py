@@ -57,10 +57,10 @@ class Workspace:
         found = self.validated.partition_values()
         return [label for label in LABELS if label in found]
 
-    def validated_records(self) -> DataFrame:
-        """Every distinct record once, with its ``conflicts``. Any one label's two tables hold them all."""
+    def validated_records(self, vins: DataFrame | None = None) -> DataFrame:
+        """The distinct records of some or all vins, with their ``conflicts``. One label's two tables hold them all."""
         label = (self.validated_labels() or LABELS)[0]
-        return self.validated.read().where(F.col("label_name") == label).drop("label_name", "status")
+        return self.validated.read(only=vins).where(F.col("label_name") == label).drop("label_name", "status")
 
     def good(self, label: str) -> DataFrame:
         """The records whose vin has no conflict on the label."""

@@ -151,9 +151,18 @@ def new_conflicts(marked: DataFrame, is_old: Column, labels: Sequence[str] = LAB
     )
 
 
-def first_sightings(values: DataFrame, key: str = "vin") -> DataFrame:
-    """Reduce ``(label_name, key, label_value, record_id)`` to the record that first brought each value."""
-    return values.groupBy("label_name", key, "label_value").agg(F.min("record_id").alias("record_id"))
+def first_sightings(known: DataFrame, values: DataFrame, key: str = "vin") -> DataFrame:
+    """Reduce two tables of ``(label_name, key, label_value, record_id)`` to the first record of each value.
+
+    A sighting ``is_new`` unless ``known`` has it with that very record.
+    """
+    first = F.min("record_id")
+    return (
+        known.withColumn("known_id", F.col("record_id"))
+        .unionByName(values, allowMissingColumns=True)
+        .groupBy("label_name", key, "label_value")
+        .agg(first.alias("record_id"), (~first.eqNullSafe(F.min("known_id"))).alias("is_new"))
+    )
 
 
 def conflict_onsets(sightings: DataFrame, key: str = "vin") -> DataFrame:

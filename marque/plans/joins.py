@@ -8,7 +8,7 @@ while a hot key reaches every task.
 ``salt_by`` names columns with exact values that differ among the rows of a key. Null keys match each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,10 +81,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequ
     return salted_join(rows, table, keys, salt_by)
 
 
-def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``wanted`` in its columns. Few wanted keys spare ``rows`` the shuffle.
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows that equal a row of ``wanted`` in its columns.
 
-    Beyond the allowance both sides are shuffled from storage, which lets adaptive execution split hot keys.
+    Wanted keys that measure small are broadcast. Otherwise both sides are shuffled straight from storage, which
+    lets adaptive execution split hot keys.
     """
     wanted = materialize(wanted.distinct())
-    return null_safe_join(rows, F.broadcast(wanted) if fits_broadcast(wanted) else wanted, wanted.columns, "left_semi")
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    return lambda rows: null_safe_join(rows, wanted, wanted.columns, "left_semi")

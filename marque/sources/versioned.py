@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marque.plans.joins import null_safe_join
+from marque.plans.joins import key_filter, null_safe_join
 from marque.sources.folders import glob
 from marque.sources.tables import small_table
 
@@ -36,47 +36,53 @@ class VersionedTable:
         """Make ``rows`` the whole table. The listed ``partitions`` get a readable folder even without rows."""
         folder = self._write(rows, _FULL)
         for values in partitions:
-            partition = "/".join([folder, *map("{}={}".format, self.partition_by, values)])
-            if not self._glob(partition):
-                self._empty().drop(*self.partition_by).write.parquet(f"{self.path}/{partition}")
+            partition = "/".join([folder, *(f"{column}={value}" for column, value in zip(self.partition_by, values))])
+            if not glob(self.spark, partition):
+                self._empty().drop(*self.partition_by).write.parquet(partition)
 
     def add(self, rows: DataFrame, batch: str = "added") -> DataFrame:
         """Append rows, or upsert them if the table has keys, and return them as stored."""
         folder = self._write(rows, batch)
         if self.keys and len(self.folders()) >= COMPACT_AT:
             self.replace(self.read())
-        return self._scan([f"{self.path}/{folder}"]).drop("version")
+        return self._scan([folder]).drop("version")
 
-    def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return bool(self._glob("version=*/_SUCCESS"))
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether rows were added under this name."""
-        return bool(self._glob(f"version=*-{batch}/_SUCCESS"))
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the returned rows.
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
+        ``only`` has some of the key columns, and limits the table to the rows with its values. That happens as the
+        files are read, so looking up a few keys shuffles no more than their rows.
+        """
         folders = self.folders()
         if not folders:
             return self._empty()
+        wanted = (lambda rows: rows) if only is None else key_filter(only)
         if not self.keys or len(folders) == 1:
-            return self._scan(folders).drop("version")
-        changes = self._scan(folders[1:])
+            return wanted(self._scan(folders)).drop("version")
+
+        base, changes = wanted(self._scan(folders[:1])), wanted(self._scan(folders[1:]))
         if len(folders) > 2:
             newest = F.max_by(F.struct(*changes.columns), "version")
             changes = changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
-        kept = null_safe_join(self._scan(folders[:1]), changes.select(*self.keys), self.keys, "left_anti")
-        return kept.union(changes).drop("version")
+        unchanged = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.union(changes).drop("version")
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._glob("version=*/_SUCCESS"))
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether rows were added under this name."""
+        return bool(self._glob(f"version=*-{batch}/_SUCCESS"))
 
     def folders(self) -> list[str]:
         """The folders that make up the table, oldest first. Those with lower numbers are no longer needed."""
         live = []
         for marker in reversed(self._glob("version=*/_SUCCESS")):
-            live.insert(0, f"{self.path}/{marker.getPath().getParent().getName()}")
-            if live[0].endswith(f"-{_FULL}"):
+            live.append(f"{self.path}/{marker.getPath().getParent().getName()}")
+            if live[-1].endswith(f"-{_FULL}"):
                 break
-        return live
+        return live[::-1]
 
     def partition_values(self) -> set[str]:
         """The values of the first partition column that have a folder."""
@@ -85,13 +91,14 @@ class VersionedTable:
         return {status.getPath().getName().partition("=")[2] for status in found}
 
     def _write(self, rows: DataFrame, kind: str) -> str:
+        """Write to the next folder and return its path. Failed attempts keep their numbers."""
         attempts = self._glob("version=*")
-        last = attempts[-1].getPath().getName() if attempts else "version=0"
-        folder = f"version={int(last.removeprefix('version=').partition('-')[0]) + 1:010d}-{kind}"
+        last = int(attempts[-1].getPath().getName().removeprefix("version=").partition("-")[0]) if attempts else 0
+        folder = f"{self.path}/version={last + 1:010d}-{kind}"
         (
             rows.to(StructType.fromDDL(self.schema))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{folder}", partitionBy=list(self.partition_by))
+            .parquet(folder, partitionBy=list(self.partition_by))
         )
         return folder
 

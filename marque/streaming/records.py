@@ -9,7 +9,6 @@ from marque.operators.conflicts import conflict_onsets, first_sightings
 from marque.operators.profiling import daily_label_counts
 from marque.operators.records import label_values
 from marque.operators.training_table import label_evidence, with_training_label
-from marque.plans.joins import matching_rows
 from marque.plans.staging import materialize
 from marque.schemas import LABELS, RECORD_COLUMNS
 from marque.streaming.sink import Writes, start_writing
@@ -37,11 +36,9 @@ def start_conflict_watch(workspace: Workspace, records: DataFrame, every: str |
     """
 
     def writes(batch: DataFrame) -> Writes:
-        values = label_values(batch, LABELS, keep=["vin", "record_id"])
-        if workspace.sightings.exists():
-            values = values.unionByName(matching_rows(workspace.sightings.read(), batch.select("vin")))
-        sightings = materialize(first_sightings(values))
-        return [(workspace.sightings, sightings), (workspace.flagged_vins, conflict_onsets(sightings))]
+        known = workspace.sightings.read(only=batch.select("vin"))
+        sightings = materialize(first_sightings(known, label_values(batch, LABELS, keep=["vin", "record_id"])))
+        return [(workspace.sightings, sightings.where("is_new")), (workspace.flagged_vins, conflict_onsets(sightings))]
 
     return start_writing(records.where(F.col("vin").isNotNull()), workspace, "conflict_watch", writes, every)
 

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from marque.plans.joins import lookup, matching_rows, salted_join, with_group_values
+from marque.plans.joins import key_filter, lookup, salted_join, with_group_values
 from marque.plans.ordering import with_hot_key_blocks, with_position, with_total_before
 from marque.plans.staging import materialize, shared_folder
 from marque.sources.tables import small_table
@@ -51,9 +51,9 @@ def test_group_values_reach_every_row_of_their_group(large_scale_plans, rows):
     assert largest_partition_share(sized) < 0.25
 
 
-def test_matching_rows_takes_null_as_a_value_and_keeps_each_row_once(rows, entries):
+def test_a_key_filter_takes_null_as_a_value_and_keeps_each_row_once(rows, entries):
     wanted = entries.select("key")
-    assert_same_rows(matching_rows(rows, wanted.union(wanted)), [row for row in ROWS if row[1] in ENTRIES])
+    assert_same_rows(key_filter(wanted.union(wanted))(rows), [row for row in ROWS if row[1] in ENTRIES])
 
 
 def test_positions_have_no_gaps_across_partitions(large_scale_plans, rows):

@@ -1,5 +1,7 @@
 """A stored table shows whole writes only, and takes replacements, appends and upserts."""
 
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marque.sources.tables import small_table
 from marque.sources.versioned import VersionedTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, spark_settings
 
 SCHEMA = "key string, value int"
 
@@ -50,6 +52,17 @@ def test_the_latest_row_of_each_key_counts_also_after_compaction(stored, rows, m
     assert len(table.folders()) == 2
 
 
+def test_wanted_keys_are_picked_before_versions_are_merged(spark, stored, rows):
+    table = stored(keys=["key"])
+    for change in ({"a": 1, "b": 1, None: 1}, {"a": 2, "b": 2}, {"a": 3}):
+        table.add(rows(*change.items()))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(only=rows(("a", 0), (None, 0), ("absent", 0)).select("key"))
+        steps = re.findall(r"\bExchange|LeftSemi|FileScan", plan_of(found))
+        assert_same_rows(found, [("a", 3), (None, 1)])
+    assert {above for above, step in pairwise(steps) if step == "FileScan"} == {"LeftSemi"}
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, stored, rows):
     table = stored()
     table.replace(rows(("a", 1)))
