@@ -63,6 +63,17 @@ class Split:
     distinct_train_rows: int = 0
     distinct_valid_rows: int = 0
 
+    @property
+    def work(self) -> int:
+        """What one pass costs for one model, in scores."""
+        return (self.distinct_train_rows + _SCORES_PER_TREE) * len(self.labels)
+
+    def block_count(self, models: int, scores_per_task: float) -> int:
+        """Enough blocks to share the rows' work out, and to keep each block within bounds on both sides."""
+        rows, classes = max(self.distinct_train_rows, self.distinct_valid_rows), len(self.labels)
+        to_fit = math.ceil(rows / min(MAX_BLOCK_ROWS, MAX_BLOCK_SCORES / classes))
+        return max(to_fit, round(models * classes * self.distinct_train_rows / scores_per_task))
+
 
 class Examples:
     """Rows of ``(split, held_out, text, label, weight)``, stored in the shared folder.
@@ -93,7 +104,7 @@ class Examples:
         users = defaultdict(lambda: defaultdict(list))
         for fit, (split, vectorizer) in enumerate(models):
             users[vectorizer][split].append(fit)
-        work = sum(self._scores(split) for split, _ in models)
+        work = sum(self.splits[split].work for split, _ in models)
         cores = self._spark.sparkContext.defaultParallelism
         per_task = max(MIN_SCORES_PER_TASK, work / cores)
         packed = (self._pack(vectorizer, fits, per_task) for vectorizer, fits in users.items())
@@ -121,19 +132,9 @@ class Examples:
                 split.distinct_train_rows += size.distinct_rows
         return dict(splits)
 
-    def _scores(self, split: str) -> int:
-        return (self.splits[split].distinct_train_rows + _SCORES_PER_TREE) * len(self.splits[split].labels)
-
-    def _block_count(self, name: str, models: int, scores_per_task: float) -> int:
-        """Enough blocks to share the split's work out, and to keep each block within bounds on both sides."""
-        split = self.splits[name]
-        rows = max(split.distinct_train_rows, split.distinct_valid_rows)
-        to_fit = math.ceil(rows / min(MAX_BLOCK_ROWS, MAX_BLOCK_SCORES / len(split.labels)))
-        return max(to_fit, round(models * self._scores(name) / scores_per_task))
-
     def _pack(self, name: str, fits: Mapping[str, list[int]], scores_per_task: float) -> DataFrame:
         """Hash each split's rows to partitions of its own. Each becomes a training block and a held-out block."""
-        counts = [self._block_count(split, len(users), scores_per_task) for split, users in fits.items()]
+        counts = [self.splits[split].block_count(len(users), scores_per_task) for split, users in fits.items()]
         # One row per split, of which there are fewer than MAX_CLASSES.
         ranges = small_table(
             self._spark, zip(fits, accumulate(counts, initial=0), counts), "split string, first int, blocks int"

@@ -18,6 +18,7 @@ from marque.schemas import LABELS
 
 GOOD, BAD = "good", "bad"
 
+# The longest slice of a key's values that one row is expanded from when values are paired.
 VALUES_PER_TILE = 256
 
 
