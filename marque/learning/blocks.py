@@ -49,9 +49,9 @@ class RowIndex:
     @classmethod
     def of_features(cls, features: pa.ListArray, borders: Sequence[float]) -> Self:
         """Index rows of ``(term, value)`` by the borders that their values exceed, upwards or downwards."""
-        terms, values = features.flatten().flatten()
-        entries = pa.table({"term": terms, "row": features.value_parent_indices()})
-        tests, passing = [], []
+        entries = pa.Table.from_struct_array(features.flatten()).append_column("row", features.value_parent_indices())
+        entries = entries.group_by(["row", "term"], use_threads=False).aggregate([("value", "sum")])
+        values, tests, passing = entries["value_sum"], [], []
         for border in borders:
             conditions = {f"> {border}": pc.greater(values, border), f"< {-border}": pc.less(values, -border)}
             for condition, met in conditions.items():

@@ -1,7 +1,7 @@
 """Sparse features from the character n-grams of a text.
 
-The functions take rows with a ``grams`` array and add ``features``, an array of ``(term, value)``. Working on a
-row's own array keeps counting and normalising free of shuffles.
+The functions take rows with a ``grams`` array and add ``features``, an array of ``(term, value)`` in which the values
+of equal terms add up. Working on a row's own array keeps counting and normalising free of shuffles.
 """
 
 from collections.abc import Sequence
@@ -21,16 +21,18 @@ def with_grams(rows: DataFrame, key: str = "vin", ngram_range: tuple[int, int] =
     return rows.withColumn("grams", char_ngrams(section(key), *ngram_range))
 
 
-def feature(term: Column, value: Column) -> Column:
-    """One element of a ``features`` array."""
-    return F.struct(term.alias("term"), value.alias("value"))
+def features_of(terms: Column, values: Column) -> Column:
+    """A ``features`` array from two arrays of equal length."""
+    return F.arrays_zip(terms.alias("term"), values.alias("value"))
 
 
 def with_counts(rows: DataFrame) -> DataFrame:
-    """Add features that say how often each gram occurs."""
-    grams = F.col("grams")
-    counted = F.transform(F.array_distinct(grams), lambda gram: feature(gram, occurrences(grams, gram)))
-    return rows.withColumn("features", counted)
+    """Add features that count the grams, as one entry of 1 per occurrence.
+
+    Adding them up here would take a lambda, which Spark cannot compile, and would double the cost per row.
+    """
+    ones = F.array_repeat(F.lit(1), F.size("grams"))
+    return rows.withColumn("features", features_of(F.col("grams"), ones))
 
 
 def with_hashed_counts(rows: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marque.functions.arrays import array_literal, unit_length
-from marque.operators.features import gram_counts
+from marque.operators.features import features_of, gram_counts
 from marque.plans.joins import salted_join
 from marque.plans.ordering import with_position
 
@@ -83,7 +83,7 @@ class Vocabulary:
     def with_tfidf(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` of unit length that weigh each known gram's count by its rarity."""
         weights = F.zip_with("counts", "entries.idf", lambda count, idf: count * idf)
-        features = F.arrays_zip(F.col("entries.gram").alias("term"), unit_length(F.col("_weights")).alias("value"))
+        features = features_of(F.col("entries.gram"), unit_length(F.col("_weights")))
         return self._match(rows).withColumn("_weights", weights).select(*rows.columns, features.alias("features"))
 
     def _token(self, gram: Column) -> Column:
