@@ -77,9 +77,9 @@ def _optimize_train_model(workspace: Workspace, args: Arguments) -> None:
 
 
 def _predict_vehicle_model(workspace: Workspace, args: Arguments) -> None:
-    """Print the prediction for one vin, or write predictions for all vins of the records."""
-    if args.vin is not None:
-        print(scoring.predict_vin(workspace, args.vin, args.run_id, args.label))
+    """Print the predictions for the given vins, or write predictions for all vins of the records."""
+    if args.vin:
+        print(*scoring.predict_list(workspace, args.vin, args.run_id, args.label), sep="\n")
     else:
         records = _optional_table(workspace.spark, args.records, "vin_records")
         scoring.predict_vins(workspace, records, args.run_id, args.label)
@@ -208,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--resume", metavar="RUN_ID", help="an unfinished run whose inner scores to take over")
 
     add = command("predict-vehicle-model", _predict_vehicle_model, workspace, records, run_id, label)
-    add("--vin")
+    add("--vin", nargs="+", help="one or more vins")
 
     add = command("answer-requests", _answer_requests, workspace, run_id)
     add("--requests", required=True, help="Parquet requests")

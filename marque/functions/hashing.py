@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The published constants of MurmurHash3: block multipliers, the round increment and the final multipliers.
+# The published constants of MurmurHash3: block multipliers, the increment and the final multipliers.
 _C1, _C2 = 0xCC9E2D51, 0x1B873593
 _INCREMENT = 0xE6546B64
 _FINAL_1, _FINAL_2 = 0x85EBCA6B, 0xC2B2AE35

@@ -1,8 +1,10 @@
-"""Predicting with a saved run: for a table of vins, for a single vin, and for requests.
+"""Predicting with a saved run: for a table of vins, for one or a few vins, and for requests.
 
 Each job uses the classifier of ``run_id``, or without one that of the latest finished run for the label.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,15 @@ def predict_vins(
     workspace.predictions(label).replace(classifier.predict(vins, split=F.when(usable, ALL)).withColumns(stamps))
 
 
-def predict_vin(workspace: Workspace, vin: str, run_id: str | None = None, label: str = "model") -> str:
-    """The prediction for one vin."""
-    if not vin:
-        raise ValueError("A vin must have at least one character.")
+def predict_list(
+    workspace: Workspace, vins: Sequence[str], run_id: str | None = None, label: str = "model"
+) -> list[str]:
+    """The predictions for a few vins that the caller holds, in their order."""
+    if isinstance(vins, str) or not vins or not all(vins):
+        raise ValueError("Give a list of one or more vins, each with at least one character.")
     _, classifier = workspace.runs.load(run_id, label)
-    return classifier.predict(small_table(workspace.spark, [(vin,)], "vin string")).first().prediction
+    predictions = dict(classifier.predict(small_table(workspace.spark, zip(vins), "vin string")).collect())
+    return [predictions[vin] for vin in vins]
 
 
 def validate_requests(workspace: Workspace, requests: DataFrame) -> None:

@@ -42,6 +42,13 @@ def status(label: str) -> Column:
     return F.when(F.array_contains("conflicts", label), BAD).otherwise(GOOD)
 
 
+def split_conflicts(distinct: DataFrame, label: str, key: str = "vin") -> tuple[DataFrame, DataFrame]:
+    """The good and the bad records for one label. To keep repeated records, pass them with their ids."""
+    marked = mark_conflicts(distinct, [label], key)
+    good, bad = (marked.where(status(label) == verdict).drop("conflicts") for verdict in (GOOD, BAD))
+    return good, bad
+
+
 def verdicts(marked: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Each marked record once per label, with the ``label_name`` and its ``status`` for that label."""
     return marked.select("*", row_per_label(labels, lambda label: {"status": status(label)}))

@@ -14,7 +14,7 @@ def new_workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, new_folder(spark, "workspace"))
 
 
-def split_deliveries(records: DataFrame, cutoff: str = LATEST_DELIVERY_FROM) -> tuple[DataFrame, DataFrame]:
+def split_deliveries(records: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The records reported before the cutoff, and all others, undated ones included."""
     old = F.col("reported_at") < F.lit(cutoff).cast("timestamp_ntz")
     return records.where(old), records.where(~old | F.col("reported_at").isNull())

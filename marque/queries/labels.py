@@ -7,7 +7,15 @@ from marque.operators import hierarchy, mapping
 from marque.operators.conflicts import agreed_labels
 from marque.operators.imputation import fill_in_order
 from marque.operators.training_table import usable_keys
-from marque.queries.common import IS_OLD, MAPPED_RECORDS, RECORD_LABELS, new_workspace, split_deliveries, usable_vins
+from marque.queries.common import (
+    IS_OLD,
+    LATEST_DELIVERY_FROM,
+    MAPPED_RECORDS,
+    RECORD_LABELS,
+    new_workspace,
+    split_deliveries,
+    usable_vins,
+)
 from marque.sources.tables import read_table, stream_table
 from marque.streaming.records import start_training_table
 
@@ -170,11 +178,11 @@ FROM mapped_records WHERE model IS NOT NULL AND grouped_model NOT IN (SELECT nod
 """
 
 
-def merge_training_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the training table of the earlier records and merge the latest delivery in. Returns each vin's fate."""
+def merge_training_pairs(spark: SparkSession, sf_dir: str, cutoff: str = LATEST_DELIVERY_FROM) -> DataFrame:
+    """Store the training table as of the cutoff, and merge the other records in. Returns each vin's fate."""
     workspace = new_workspace(spark)
     records, mappings = _records_and_mappings(spark, sf_dir)
-    earlier, delivery = split_deliveries(records)
+    earlier, delivery = split_deliveries(records, cutoff)
     deliveries.merge_training(workspace, earlier, mappings)
     return deliveries.merge_training(workspace, delivery, mappings)
 

@@ -9,6 +9,7 @@ from marque.queries.common import (
     DISTINCT_RECORDS,
     IS_OLD,
     LABEL_NAMES,
+    LATEST_DELIVERY_FROM,
     RECORD_LABELS,
     VALUE_COUNTS,
     new_workspace,
@@ -117,10 +118,10 @@ FROM pairs a JOIN pairs b ON a.vin = b.vin AND a.model < b.model GROUP BY ALL
 """
 
 
-def revalidate_new_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate the earlier records, then merge the latest delivery in. Returns the vins that it turned bad."""
+def revalidate_new_records(spark: SparkSession, sf_dir: str, cutoff: str = LATEST_DELIVERY_FROM) -> DataFrame:
+    """Validate the records from before the cutoff, then merge the others in. Returns the vins that they turned bad."""
     workspace = new_workspace(spark)
-    earlier, delivery = split_deliveries(read_table(spark, sf_dir, "vin_records"))
+    earlier, delivery = split_deliveries(read_table(spark, sf_dir, "vin_records"), cutoff)
     preparation.validate_data(workspace, earlier)
     return deliveries.revalidate(workspace, delivery)
 

@@ -87,6 +87,15 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark, rows):
     assert_same_rows(kept, ROWS)
 
 
+def test_numbered_rows_outlive_the_shuffle_files_and_cached_blocks_of_all_executors(spark, large_scale_plans, rows):
+    numbered = with_position(rows, ["id"])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(numbered, [(n, key, n) for n, key in ROWS])
+
+
 def cluster_session(checkpoint_dir):
     session = Mock(conf={"spark.checkpoint.dir": checkpoint_dir})
     session.sparkContext.master = "yarn"

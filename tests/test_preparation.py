@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marque import model_names
 from marque.jobs.preparation import preprocess_labels, validate_data
-from marque.operators.conflicts import conflict_sets
+from marque.operators.conflicts import conflict_sets, split_conflicts
 from marque.operators.imputation import fill_in_order
 from marque.operators.mapping import map_labels, mapping_table
 from marque.sources.tables import small_table
@@ -69,6 +69,12 @@ def test_the_training_table_has_mapped_labels_with_gaps_filled(workspace, record
         preprocess_labels(workspace, None, "body")
 
 
+def test_records_can_be_split_without_a_workspace_and_by_any_key(records):
+    good, bad = split_conflicts(records.withColumnRenamed("vin", "plate"), "model", key="plate")
+    assert_same_rows(bad, records.where("vin = 'V3'"))
+    assert_same_rows(good.union(bad), records)
+
+
 def test_conflicts_can_be_found_by_any_key_and_with_further_aggregates(records):
     found = conflict_sets(records, ["model"], key="make", aggregates={"records": F.count})
     expected = [("model", "Audi", ["A1", "A5", "Q9", "S5"], 5), ("model", "BMW", ["335", "X1", "X5"], 3)]
