@@ -177,7 +177,8 @@ class NestedCrossValidation:
             for outer, candidate in proposals:
                 scores = (self._scores[InnerFit(outer, inner, candidate)] for inner in numbers)
                 measured = [accuracy for accuracy in scores if accuracy is not None]
-                trials[outer][candidate] = fmean(measured) if measured else None
+                # Without the rounding, means that are tied could differ in their last digit.
+                trials[outer][candidate] = round(fmean(measured), 12) if measured else None
         return trials
 
     @staticmethod

@@ -13,22 +13,33 @@ GRID = "struct<vectorizer: array<string>, learning_rate: array<double>, depth: a
 
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 TABLES = {
+    # Labelled records as suppliers report them. Only record_id is unique; it gives their order.
     "vin_records": f"record_id bigint, {RECORD}, reported_at timestamp_ntz",
+    # Comma-separated source files, line by line. A file's first line is its header.
     "feed_lines": "file_name string, line_no bigint, line string",
+    # Examples that are ready for training.
     "training_pairs": "pair_id bigint, vin string, model string",
+    # Scoring requests with their JSON bodies. A request can be delivered more than once.
     "predict_requests": "request_id bigint, received_at timestamp_ntz, payload string",
+    # What deployed runs answered. Vins and predictions match by position.
     "served_responses": (
         "response_id bigint, run_id string, served_at timestamp_ntz, "
         "reply struct<vins: array<string>, predictions: array<string>>"
     ),
+    # One row per training run, with the values that it tried for each setting.
     "training_runs": (
         "run_id string, experiment string, label_name string, started_at timestamp_ntz, "
         f"status string, n_splits int, grid {GRID}"
     ),
+    # The accuracy of every candidate on every inner fold, and that of each outer fold's winner.
     "inner_scores": f"run_id string, outer_fold int, inner_fold int, {CANDIDATE}, accuracy double",
     "outer_scores": f"run_id string, outer_fold int, {CANDIDATE}, accuracy double",
+    # Dictionaries for models: stage 1 for spellings, stage 2 for families.
     "label_mappings": "stage int, old_label string, new_label string",
+    # Hand-kept lists of spellings that belong together. A higher group_id was written later.
     "label_groups": "group_id bigint, label_name string, group_label string, members array<string>",
+    # The make that each manufacturer prefix stands for.
     "wmi_makes": "wmi string, make string",
+    # The hierarchy of makes, families, models and versions.
     "label_tree": "node string, parent string",
 }
