@@ -46,6 +46,8 @@ def test_the_jobs_one_by_one(marque, workspace, source, tmp_path):
 
     write_part(tmp_path, "predict_requests", [(1, CUTOFF, '{"vins": [{"vin": "QVEYYY9H"}, {"vin": "QVEYYY6P"}]}')], 0)
     marque("answer-requests", "--requests", tmp_path / "predict_requests.parquet")
+    marque("stream", "score-requests", "--source", tmp_path / "predict_requests.parquet")
+    assert workspace.scored_items.read().count() == 2
     marque("export", "responses", "--output", tmp_path / "responses")
     assert [row["predictions"] for row in read_csv_files(tmp_path / "responses")] == ['["A6","A5"]']
     marque("export", "bad", "--output", tmp_path / "bad")
@@ -72,6 +74,26 @@ def test_delivered_or_streamed_records_become_the_training_table(marque, workspa
     assert workspace.training("model").read().collect() == [("V3", "i", 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("distinct-records", "seen_records", 2),
+        ("conflict-watch", "flagged_vins", 1),
+        ("daily-counts", "daily_counts", 1),
+    ],
+)
+def test_streams_of_records(marque, workspace, tmp_path, job, table, rows):
+    records = [(n, "V1", "Audi", model, None, None, CUTOFF) for n, model in enumerate(["A4", "A4", "A5"])]
+    write_part(tmp_path, "vin_records", records, 0)
+    marque("stream", job, "--source", tmp_path / "vin_records.parquet")
+    assert getattr(workspace, table).read().count() == rows
+
+
+def test_a_stream_of_files_feeds_the_raw_zone(marque, workspace, source):
+    marque("stream", "extract", "--source", source, "--files-per-batch", 1)
+    assert workspace.raw_records().count() == 92
+
+
 def test_a_query_is_shown_or_written(spark, marque, folders, tmp_path):
     assert "has_conflicts" in marque("query", "validation_summary", "--tables", folders["sf0.001"])
     marque("query", "training_set_funnel", "--tables", folders["sf0.001"], "--output", tmp_path / "funnel")
