@@ -1,54 +1,85 @@
 """Joins of many rows to one row per key, for keys of which one may hold most of the rows.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. The per-key side here is
-an aggregate that is already partitioned by the key, so these joins spread hot keys themselves: every row gets a
-salt, and a key's entry is copied once for each salt that its rows really have. A rare key is hardly copied at all,
-while a hot key reaches every task.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which an aggregate does
+not. So these joins spread hot keys themselves. One pass over the keys measures which are hot. Only their rows get a
+salt, and only their entries are copied, once for each salt. The measurement divides work and decides nothing else.
 
 ``salt_by`` names columns with exact values that differ among the rows of a key. Null keys match each other.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marque.plans.staging import materialize, shuffle_width
 
 BROADCAST_BYTES = 32 << 20
 
-_SALT, _ENTRY = "_salt", "_entry"
-_SALTS_PER_PARTITION = 4
+_SALT = "_salt"
+_PROBED_SHARE = 1 / 64
+_LEAST_PROBES = 4
+
+# A key is hot from a quarter of an average shuffle partition, and is cut into parts of half that size or less.
+_HOT_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
+
+
+def free_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {name.lower() for name in rows.columns}
+    while wish.lower() in taken:
+        wish = f"_{wish}"
+    return wish
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, treating null as a value, and keep the left side's keys."""
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: free_name(left, f"_right_{key}") for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
-def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), salts).cast("int"))
-
-
-def _join_per_salt(salted: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return null_safe_join(salted, entries.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT], "left").drop(_SALT)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """Left-join ``table`` to ``rows``, where both may be large. One aggregation brings each entry to its salts."""
-    salted = _salted(rows, salt_by)
-    entries = (
-        table.select(*keys, F.struct(*table.drop(*keys).columns).alias(_ENTRY))
-        .unionByName(salted.select(*keys, _SALT), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.first(_ENTRY, ignorenulls=True).alias(_ENTRY), F.collect_set(_SALT).alias(_SALT))
-        .where(F.col(_ENTRY).isNotNull())
-        .select(*keys, _SALT, f"{_ENTRY}.*")
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of salts for a row's key, or None if no key is hot. A few keys per partition reach the client."""
+    width, slot = shuffle_width(rows.sparkSession), Window.partitionBy("slot")
+    probes = rows.select(F.xxhash64(*keys).alias("fingerprint")).sample(_PROBED_SHARE, seed=1)
+    leaders = (
+        probes.groupBy("fingerprint")
+        .agg(F.count("*").alias("probes"), F.pmod("fingerprint", width).alias("slot"))
+        .withColumn("in_slot", F.sum("probes").over(slot))
+        .withColumn("rank", F.row_number().over(slot.orderBy(F.desc("probes"))))
+        .where(F.col("rank") <= _SALTS_PER_PARTITION)
+        .collect()
     )
-    return _join_per_salt(salted, entries, keys)
+    per_partition = sum({key.slot: key.in_slot for key in leaders}.values()) / width
+    by_salts = defaultdict(list)
+    for key in leaders:
+        if key.probes >= max(_LEAST_PROBES, per_partition / _HOT_PER_PARTITION):
+            salts = 1 << int(_SALTS_PER_PARTITION * key.probes / per_partition).bit_length()
+            by_salts[salts].append(f"{key.fingerprint}L")
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    cases = " ".join(f"WHEN {fingerprint} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in by_salts.items())
+    return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
+
+
+def salted_sides(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join with the hot keys of ``rows`` spread, and the columns to join them on."""
+    salts = _salt_counts(rows, keys)
+    if salts is None:
+        return rows, table, list(keys)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), salts).cast("int"))
+    return salted, table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, _SALT]
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``table`` to ``rows``, where both may be large."""
+    return null_safe_join(*salted_sides(rows, table, keys, salt_by), how).drop(_SALT)
 
 
 def with_group_values(
@@ -62,9 +93,8 @@ def with_group_values(
 
     The new columns are null for groups that fail ``having``.
     """
-    salted = _salted(rows, salt_by)
-    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set(_SALT).alias(_SALT))
-    return _join_per_salt(salted, groups if having is None else groups.where(having), keys)
+    groups = rows.groupBy(*keys).agg(*aggregates)
+    return salted_join(rows, groups if having is None else groups.where(having), keys, salt_by)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -81,8 +111,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequ
     return salted_join(rows, table, keys, salt_by)
 
 
-def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows that equal a row of ``wanted`` in its columns.
+def key_filter(wanted: DataFrame, keep: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows that equal a row of ``wanted`` in its columns, or, without ``keep``, the others.
 
     Wanted keys that measure small are broadcast. Otherwise both sides are shuffled straight from storage, which
     lets adaptive execution split hot keys.
@@ -90,4 +120,4 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     wanted = materialize(wanted.distinct())
     if fits_broadcast(wanted):
         wanted = F.broadcast(wanted)
-    return lambda rows: null_safe_join(rows, wanted, wanted.columns, "left_semi")
+    return lambda rows: null_safe_join(rows, wanted, wanted.columns, "left_semi" if keep else "left_anti")

@@ -3,10 +3,11 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marque.sources.folders import make_temporary
+
 
 def _temporary_folder() -> str:
     """A new folder on this machine, which is removed when the process ends."""
@@ -29,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, in a new part of the shared folder that lasts until the process ends."""
+    return f"{make_temporary(spark, shared_folder(spark))}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,6 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but into a Parquet table.
+
+    That suits wide rows, as it is compressed and read by column, and loops, as later plans start from its true size.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

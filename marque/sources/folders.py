@@ -1,11 +1,26 @@
-"""Looking at folders on whichever file system a path belongs to."""
+"""Folders on whichever file system a path belongs to."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path's Hadoop file system, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def glob(spark: SparkSession, pattern: str) -> Sequence:
     """The Hadoop statuses of the paths that match, in name order. Each is fetched from the JVM only when it is used."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    system, path = _located(spark, pattern)
+    return system.globStatus(path) or []
+
+
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in ``parent``. That folder, and nothing else, is removed when the process ends."""
+    system, path = _located(spark, folder := f"{parent}/marque-{uuid.uuid4().hex}")
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder

@@ -9,9 +9,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from marque.plans.joins import key_filter, lookup, salted_join, with_group_values
+from marque.plans.joins import key_filter, lookup, salted_join, salted_sides, with_group_values
 from marque.plans.ordering import with_hot_key_blocks, with_position, with_total_before
-from marque.plans.staging import materialize, shared_folder
+from marque.plans.staging import materialize, shared_folder, store
 from marque.sources.tables import small_table
 from tests.support import assert_same_rows, grouped, largest_partition_share, plan_of
 
@@ -37,6 +37,17 @@ def test_joins_spread_a_hot_key(large_scale_plans, rows, entries, join):
     assert largest_partition_share(joined) < 0.25
 
 
+def test_only_the_entries_of_hot_keys_are_copied(rows):
+    _, copied, _ = salted_sides(rows, rows.select("key").distinct(), ["key"], salt_by=["id"])
+    copies = Counter(entry.key for entry in copied.collect())
+    assert copies.pop("hot") >= 8
+    assert set(copies.values()) == {1}
+
+
+def test_a_join_without_hot_keys_has_no_salt(rows, entries):
+    assert "_salt" not in plan_of(salted_join(rows.where("key <> 'hot'"), entries, ["key"], salt_by=["id"]))
+
+
 def test_lookup_broadcasts_a_table_only_while_it_measures_small(rows, entries, monkeypatch):
     monkeypatch.setattr("marque.plans.joins.BROADCAST_BYTES", 1000)
     assert "_salt" not in plan_of(lookup(rows, entries, ["key"], salt_by=["id"]))
@@ -77,12 +88,13 @@ def test_only_hot_keys_are_cut_into_blocks_however_the_order_is_spread(rows):
     assert all(block is None for key, numbers in blocks.items() if key for block in numbers)
 
 
-def test_intermediate_results_are_files_in_the_shared_folder(spark, rows):
+@pytest.mark.parametrize("keep", [materialize, store])
+def test_intermediate_results_are_files_in_the_shared_folder(spark, rows, keep):
     def stored():
         return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*"))
 
     before = stored()
-    kept = materialize(rows)
+    kept = keep(rows)
     assert stored() - before
     assert_same_rows(kept, ROWS)
 
