@@ -5,6 +5,8 @@
    and the best estimate is verified. That joins most of any group of near copies, however large, in linear work.
 3. A bucket whose members are still in different components is searched completely, in bounded tiles. Its largest
    component is not compared with itself again. So a crowded bucket is neither capped nor expanded into pairs.
+   Where a common passage has drawn many unlinked documents together, those with too much text of their own to reach
+   the threshold are ruled out first, by counting.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.llm.batches import as_list, bounds_of, cut_bytes, owners, ranges, raw_bytes, with_text_results
+from marque.llm.batches import (
+    as_list,
+    bounds_of,
+    cut_bytes,
+    owners,
+    ranges,
+    raw_bytes,
+    with_batch_results,
+    with_text_results,
+)
 from marque.llm.components import connected_components
 from marque.llm.setsketch import JointLikelihood, band_keys, shingle_sets, sketch
 from marque.llm.tiles import meet_in_tiles
@@ -57,7 +68,7 @@ class Similarity:
         registers = sketch(shingles, bounds, self.bands * self.band_registers)
         return cut_bytes(shingles, bounds * shingles.itemsize), np.diff(bounds), registers
 
-    def is_reached(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
+    def is_reached(self, shared: np.ndarray | Column, united: np.ndarray | Column) -> np.ndarray | Column:
         """Whether intersections and unions of these sizes make a link, in exact arithmetic."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         return shared * threshold.denominator >= united * threshold.numerator
@@ -171,17 +182,45 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets with several components. Those of a bucket's largest component are ``settled``."""
+    """The members of the buckets with several components.
+
+    Those of a bucket's largest component are ``settled``. The bucket is ``crowded`` if the others overfill a tile.
+    """
     members = store(_with_component(members, components))
+    others = F.sum("count") - F.max("count")
     mixed = (
         members.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
+        .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"), others.alias("others"))
+        .where(F.col("others") > 0)
+    )
+    marks = {"settled": F.col("component_id") == F.col("largest"), "crowded": F.col("others") > TILE_SKETCHES}
+    return salted_join(members, mixed, ["bucket"], ["doc_id"], "inner").withColumns(marks).drop("largest", "others")
+
+
+def _thinned(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of crowded buckets the documents that cannot have a link there.
+
+    A link needs the threshold's share of a document's shingles to occur in another component of such buckets.
+    """
+
+    def listed(sets: pa.Array) -> dict:
+        data, bounds = raw_bytes(sets)
+        return {"shingles": pa.ListArray.from_arrays(bounds // 8, data.view(np.int64))}
+
+    crowd = members.where("crowded")
+    sets = crowd.select("doc_id", "component_id").distinct().join(profiles.drop("registers"), "doc_id")
+    uses = with_batch_results(sets, F.col("shingles"), listed, "shingles array<bigint>")
+    uses = store(uses.select("doc_id", "component_id", "n_shingles", F.explode("shingles").alias("shingle")))
+    spread = uses.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
+    hopeful = (
+        salted_join(uses, spread.where("is_common"), ["shingle"], salt_by=["doc_id"], how="inner")
+        .groupBy("doc_id", "n_shingles")
+        .count()
+        .where(similarity.is_reached(F.col("count"), F.col("n_shingles")))
     )
-    members = salted_join(members, mixed.drop("parts"), ["bucket"], salt_by=["doc_id"], how="inner")
-    return members.withColumn("settled", F.col("component_id") == F.col("largest")).drop("largest")
+    return members.where(~F.col("crowded")).unionByName(crowd.join(hopeful, "doc_id", "left_semi"))
 
 
 def _blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -225,9 +264,9 @@ def _screen_tiles(rows: pa.Table, bounds: np.ndarray, similarity: Similarity) ->
 def _remaining_candidates(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats for verifying all members of mixed buckets that may link two components."""
     roles = F.when(F.col("settled"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    seats = members.withColumnRenamed("bucket", "group").withColumn("visitor", F.explode(roles)).drop("pivot")
+    seats = members.withColumnRenamed("bucket", "group").withColumn("visitor", F.explode(roles))
     return meet_in_tiles(
-        seats,
+        seats.drop("pivot", "crowded"),
         profiles.drop("shingles").join(_blocks(members, profiles), "doc_id"),
         F.lit(1),
         TILE_SKETCHES,
@@ -243,6 +282,8 @@ def _components_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarit
     links = _verified_links(_best_pivots(members, profiles, similarity), profiles, similarity)
     components = connected_components(links)
     mixed = store(_mixed_buckets(members, components))
+    if not mixed.where("crowded").isEmpty():
+        mixed = store(_thinned(mixed, profiles, similarity))
     if mixed.isEmpty():
         return components
     links = _verified_links(_remaining_candidates(mixed, profiles, similarity), profiles, similarity)

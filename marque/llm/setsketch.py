@@ -52,26 +52,28 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[fresh], bounds_of(np.bincount(text[fresh], minlength=len(texts)))
 
 
+def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sketches of the unions."""
+    return np.maximum(left, right)
+
+
+def _truncated(minima: np.ndarray) -> np.ndarray:
+    """Register values for the minima of uniform 32-bit hashes, which are made exponential only now."""
+    exponential = -np.log1p(-(minima + 0.5) / 2**32) / RATE
+    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP).astype("<u2")
+
+
 def sketch(shingles: np.ndarray, bounds: np.ndarray, registers: int) -> np.ndarray:
-    """One row of registers per set. Those of an empty set are 0."""
+    """One row of registers per set, merged from the sketches of its parts. Those of an empty set are 0."""
     multipliers = (_mixed(np.arange(1, registers + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
-    odd = (shingles | np.uint64(1)).astype(np.uint32)
-    least = np.full((len(bounds) - 1, registers), np.iinfo(np.uint32).max, np.uint32)
-    owner = owners(bounds)
+    odd, owner = (shingles | np.uint64(1)).astype(np.uint32), owners(bounds)
+    sketches = np.zeros((len(bounds) - 1, registers), "<u2")
     for start in range(0, len(odd), _STRIDE):
         stretch = odd[start : start + _STRIDE]
         sets, firsts = np.unique(owner[start : start + _STRIDE], return_index=True)
         minima = np.stack([np.minimum.reduceat(stretch * factor, firsts) for factor in multipliers], axis=1)
-        least[sets] = np.minimum(least[sets], minima)
-
-    exponential = -np.log1p(-(least + 0.5) / 2**32) / RATE
-    values = np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP)
-    return np.where(np.diff(bounds)[:, None] > 0, values, 0).astype("<u2")
-
-
-def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sketches of the unions."""
-    return np.maximum(left, right)
+        sketches[sets] = merge(sketches[sets], _truncated(minima))
+    return sketches
 
 
 def band_keys(registers: np.ndarray, bands: int) -> np.ndarray:
