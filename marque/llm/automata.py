@@ -68,7 +68,7 @@ class _Positions:
 
 @dataclass(frozen=True)
 class Automaton:
-    """``transitions[state, byte]`` is the next state, and ``accepts[state, pattern]`` says whether a match ends there."""
+    """``transitions[state, byte]`` is the next state, and ``accepts[state, pattern]`` says if a match ends there."""
 
     transitions: np.ndarray
     accepts: np.ndarray

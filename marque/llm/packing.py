@@ -147,7 +147,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, order: Sequence[str] = ("doc_i
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     columns = joined.alias("token_ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding of whole documents. The model is read on the client and travels with the tasks."""
+"""SentencePiece encoding and decoding of whole documents. The model travels with the tasks."""
 
 from collections.abc import Callable
 from functools import cached_property

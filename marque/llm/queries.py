@@ -167,7 +167,8 @@ numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1)
 triples AS (
     SELECT doc_id, place, word, lead(word) OVER text AS second, lead(word, 2) OVER text AS third
     FROM numbered WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
-repeated AS (SELECT doc_id, place FROM triples QUALIFY count(third) OVER (PARTITION BY doc_id, word, second, third) > 1),
+repeated AS (
+    SELECT doc_id, place FROM triples QUALIFY count(third) OVER (PARTITION BY doc_id, word, second, third) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY ALL)
 SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars, n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,

@@ -1,9 +1,10 @@
 """Finding and masking credentials, with all rules in one deterministic automaton and one pass over the bytes.
 
-The pass runs backwards, so that it marks where matches start. Only the bytes of a match are read again, to find its end.
+The pass runs backwards, and so marks where matches start. Only the bytes of a match are read again, to find its end.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -138,5 +139,5 @@ def mask_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, mask: str
     """
     scanner, was_null = _Scanner(rules), free_name(docs, "was_null")
     marked = docs.withColumn(was_null, F.col("text").isNull())
-    masked = with_text_results(marked, lambda texts: scanner.masked(texts, mask.encode()), "text string, n_secrets long")
+    masked = with_text_results(marked, partial(scanner.masked, mask=mask.encode()), "text string, n_secrets bigint")
     return masked.withColumn("text", F.when(~F.col(was_null), F.col("text"))).drop(was_null)

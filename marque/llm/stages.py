@@ -5,7 +5,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marque.llm.line_dedup import dedup_lines
@@ -24,30 +24,32 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """What operators read, with the other columns out of the way of their results."""
-    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("doc_id", "text").columns]
-    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+def _quoted(names: Sequence[str]) -> list[str]:
+    return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
-def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select("doc_id", "text", "others.*").select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """What operators read, with the other columns out of the way of their results."""
+    return docs.select("doc_id", "text", F.struct(*_quoted(docs.drop("doc_id", "text").columns)).alias("others"))
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    kind = dict(docs.dtypes).get("n_chars")
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), "n_chars")) if kind else docs
+def _unwrapped(rows: DataFrame, docs: DataFrame, edited: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` again. If they include ``n_chars``, it is counted anew for the ``edited`` texts."""
+    if edited is not None and (kind := dict(docs.dtypes).get("n_chars")):
+        length = F.when(edited, F.length("text").cast(kind)).otherwise(F.col("others.n_chars"))
+        rows = rows.withColumn("others", F.col("others").withField("n_chars", length))
+    return rows.select("doc_id", "text", "others.*").select(*_quoted(docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null texts included. The model learns from the folder's labelled documents."""
+    """Drop what the quality rules reject, null texts included. The model learns from the folder's labels."""
     model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return _unwrapped(judge_quality(_wrapped(docs), model).where("kept"), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that a document with a lower id has, and bring ``n_chars`` up to date. Every row stays."""
-    return _recounted(_unwrapped(dedup_lines(_wrapped(docs)), docs))
+    return _unwrapped(dedup_lines(_wrapped(docs)), docs, edited=F.col("n_dropped") > 0)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials, and bring ``n_chars`` up to date. Every row stays."""
-    return _recounted(_unwrapped(mask_secrets(_wrapped(docs)), docs))
+    return _unwrapped(mask_secrets(_wrapped(docs)), docs, edited=F.col("n_secrets") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,15 +1,11 @@
-"""The corpus tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The corpus tables: one Parquet file or folder each, named ``<table>.parquet``.
 
-from pyspark.sql import DataFrame, SparkSession
+* ``documents`` has an integer ``doc_id`` and a ``text``. If it has ``n_chars``, that is the text's length.
+* ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1 for some documents.
+* ``pages`` has a ``page_id`` and the ``url`` that the page was fetched from.
+"""
 
-TABLES = {
-    # The corpus. n_chars is the length of the text in code points.
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    # Judgements on some documents, each 0 or 1.
-    "labels": "doc_id bigint, quality int, toxic int",
-    # Web pages as they were fetched.
-    "pages": "page_id bigint, url string, html string",
-}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
