@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 _FOLDS = "struct<n_splits: int, shuffle: boolean, seed: bigint, `group`: string>"
 _SCHEMAS = {
-    "status_changes": f"{TABLES['training_runs']}, folds {_FOLDS}, changed_at timestamp_ntz",
+    "status_changes": f"{TABLES['training_runs']}, folds {_FOLDS}, examples string, changed_at timestamp_ntz",
     "inner_scores": TABLES["inner_scores"],
     "outer_scores": f"{TABLES['outer_scores']}, valid_rows bigint",
     "results": f"run_id string, {CANDIDATE}, mean_accuracy double, std_accuracy double",
@@ -45,13 +45,18 @@ class RunLog:
     root: str
 
     @contextmanager
-    def open(self, experiment: str, label: str, grid: Grid, folds: StratifiedFolds | None = None) -> Iterator[str]:
-        """Start a run and yield its new id. If the block ends well, the run is recorded as finished and the latest."""
+    def open(
+        self, experiment: str, label: str, grid: Grid, folds: StratifiedFolds | None = None, examples: str | None = None
+    ) -> Iterator[str]:
+        """Start a run and yield its new id. If the block ends well, the run is recorded as finished and the latest.
+
+        ``examples`` is a fingerprint of what the run learns from.
+        """
         run_id, started_at = uuid.uuid4().hex, _now()
         settings = (folds.n_splits, grid._asdict(), asdict(folds)) if folds else (0, grid._asdict(), None)
 
         def change_status(status: str) -> None:
-            row = (run_id, experiment, label, started_at, status, *settings, _now())
+            row = (run_id, experiment, label, started_at, status, *settings, examples, _now())
             self.append("status_changes", run_id, small_table(self.spark, [row], _SCHEMAS["status_changes"]))
             logger.info("Run %s for %s in experiment %r: %s", run_id, label, experiment, status)
 
@@ -89,7 +94,7 @@ class RunLog:
 
     def save(self, run_id: str, classifier: Classifier) -> None:
         """Store a run's features and trees."""
-        classifier.save(self.spark, f"{self.root}/classifiers/{run_id}")
+        classifier.save(f"{self.root}/classifiers/{run_id}")
 
     def load(self, run_id: str | None = None, label: str = "model") -> tuple[str, Classifier]:
         """The id and classifier of a finished run that learnt ``label``; without an id, of the latest one."""

@@ -1,13 +1,14 @@
 """The form in which tasks hold examples: blocks of many rows, indexed by the tests that the rows pass.
 
-A test is a question that a tree can ask, such as ``zz > 1`` for "the bigram zz more than once". Trees are
-symmetric: all nodes of a level ask the same test, so a row's leaf is the bit pattern of the tests that it passes.
-A layer has one tree per class, and a row's score for a class is the sum of its leaves' values over all layers.
+A test is a question and a border, such as ``zz > 1`` for "the bigram zz more than once". Trees are symmetric: all
+nodes of a level ask the same test, so a row's leaf is the bit pattern of the tests that it passes. A layer has one
+tree per class, and a row's score for a class is the sum of its leaves' values over all layers.
 
 Examples are packed once, one block to a DataFrame row, so the many passes of boosting do no work per row in Python.
 """
 
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple, Self
 
@@ -20,16 +21,16 @@ from pyspark import cloudpickle
 Tree = tuple[list[str], np.ndarray, np.ndarray]
 Layer = list[Tree]
 
-# A forest is the label of each class and the layers.
-Forest = tuple[list[str], list[Layer]]
-
 # ``fits`` are the models that use the block. Once it has ``scores``, a class-by-row matrix, it belongs to one model.
 BLOCK_SCHEMA = pa.schema(
     {
+        "split": pa.string(),
         "fits": pa.list_(pa.int32()),
         "held_out": pa.bool_(),
-        "tests": pa.list_(pa.string()),
-        "passing": pa.list_(pa.list_(pa.int32())),
+        "questions": pa.list_(pa.string()),
+        "borders": pa.list_(pa.float64()),
+        "starts": pa.list_(pa.int32()),
+        "rows": pa.list_(pa.int32()),
         "targets": pa.list_(pa.int32()),
         "weights": pa.list_(pa.int64()),
         "scores": pa.list_(pa.float32()),
@@ -37,76 +38,111 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 
+def as_test(question: str, border: float) -> str:
+    """The test whether a term goes beyond a border, upwards for ``term >`` and downwards for ``term <``."""
+    return f"{question} {float(border if question.endswith('>') else 0 - border)!r}".removesuffix(".0")
+
+
+def parts_of(test: str) -> tuple[str, float]:
+    """The question and the border of a test."""
+    question, _, border = test.rpartition(" ")
+    return question, abs(float(border))
+
+
+def sorted_cells(questions: pa.Array, borders: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different pairs of question and border in order, and the place of each given pair among them."""
+    asked = pc.unique(questions).sort()
+    distinct, levels = np.unique(borders, return_inverse=True)
+    keys = pc.index_in(questions, asked).to_numpy().astype(np.int64) * len(distinct) + levels
+    cells, places = np.unique(keys, return_inverse=True)
+    question, level = np.divmod(cells, max(len(distinct), 1))
+    return asked.take(question), distinct[level], places
+
+
 class RowIndex:
-    """For each of ``tests``, which of ``size`` rows are ``passing`` it."""
+    """``size`` rows by cell. A cell has the rows whose answer to a question exceeds one border and no higher one.
 
-    def __init__(self, size: int, tests: list[str], passing: pa.ListArray):
-        self.size, self.tests, self.passing = size, tests, passing
-        self._rows = passing.flatten().to_numpy().astype(np.intp)
-        self._starts = passing.offsets.to_numpy() - passing.offsets[0].as_py()
-        self._places = {test: place for place, test in enumerate(tests)}
+    Cells are sorted, and cell ``i`` has ``rows[starts[i]:starts[i + 1]]``. So the rows that pass a test stand together.
+    """
+
+    def __init__(self, size: int, questions: pa.Array, borders: np.ndarray, starts: np.ndarray, rows: np.ndarray):
+        self.size, self.questions, self.borders, self.starts = size, questions, borders, starts
+        self.rows = rows.astype(np.intp)
+        self._asked, self._passing = questions.to_numpy(zero_copy_only=False).tolist(), {}
 
     @classmethod
-    def of_features(cls, features: pa.ListArray, borders: Sequence[float]) -> Self:
-        """Index rows of ``(term, value)`` by the borders that their values exceed, upwards or downwards."""
+    def of_features(cls, features: pa.ListArray, borders: Sequence[float] | None) -> Self:
+        """Index rows of ``(term, value)`` by the highest border that each magnitude exceeds; None is every integer."""
         entries = pa.Table.from_struct_array(features.flatten()).append_column("row", features.value_parent_indices())
         entries = entries.group_by(["row", "term"], use_threads=False).aggregate([("value", "sum")])
-        values, tests, passing = entries["value_sum"], [], []
-        for border in borders:
-            conditions = {f"> {border}": pc.greater(values, border), f"< {-border}": pc.less(values, -border)}
-            for condition, met in conditions.items():
-                by_term = entries.filter(met).group_by("term", use_threads=False).aggregate([("row", "list")])
-                tests += [f"{term} {condition}" for term in by_term["term"].to_pylist()]
-                passing.append(by_term["row_list"].combine_chunks())
-        return cls(len(features), tests, pa.concat_arrays(passing))
+        entries = entries.filter(pc.not_equal(entries["value_sum"], 0))
+        values = entries["value_sum"].to_numpy().astype(np.float64)
+        sizes = np.abs(values)
+        exceeded = np.ceil(sizes) - 1 if borders is None else np.take(borders, np.searchsorted(borders, sizes) - 1)
+        directions = pc.if_else(pa.array(values > 0), ">", "<")
+        asked = pc.binary_join_element_wise(entries["term"].combine_chunks().cast(pa.string()), directions, " ")
+        questions, cell_borders, cells = sorted_cells(asked, exceeded)
+        starts = np.concatenate([[0], np.cumsum(np.bincount(cells))])
+        rows = entries["row"].to_numpy()[cells.argsort(kind="stable")]
+        return cls(len(features), questions, cell_borders, starts, rows)
+
+    def passing(self, test: str) -> np.ndarray:
+        """The rows that pass a test."""
+        if test not in self._passing:
+            question, border = parts_of(test)
+            end = bisect_right(self._asked, question)
+            first = bisect_left(self.borders, border, bisect_left(self._asked, question), end)
+            self._passing[test] = self.rows[self.starts[first] : self.starts[end]]
+        return self._passing[test]
 
     def leaves(self, tests: Sequence[str]) -> np.ndarray:
         """Each row's leaf in a tree with these tests."""
-        leaves = np.zeros(self.size, np.intp)
+        leaves = np.zeros(self.size, np.uint16)
         for level, test in enumerate(tests):
-            if (place := self._places.get(test)) is not None:
-                leaves[self._rows[self._starts[place] : self._starts[place + 1]]] |= 1 << level
+            leaves[self.passing(test)] |= 1 << level
         return leaves
 
+    def worth(self, tree: Tree) -> np.ndarray:
+        """The value of each row's leaf."""
+        tests, leaves, values = tree
+        by_leaf = np.zeros(1 << len(tests), np.float32)
+        by_leaf[leaves] = values
+        return by_leaf.take(self.leaves(tests))
+
     def add_scores(self, scores: np.ndarray, layers: Iterable[Layer]) -> None:
         """Add what the layers say of the rows to a class-by-row matrix."""
         for layer in layers:
-            for class_scores, (tests, leaves, values) in zip(scores, layer):
-                worth = np.zeros(1 << len(tests), np.float32)
-                worth[leaves] = values
-                class_scores += worth[self.leaves(tests)]
-
-    def sum_by_test(self, amounts: np.ndarray) -> np.ndarray:
-        """For each test, the sum of the amounts of the rows that pass it."""
-        return np.add.reduceat(amounts[self._rows], self._starts[:-1])
+            for class_scores, tree in zip(scores, layer):
+                class_scores += self.worth(tree)
 
-
-def term_of(test: str) -> str:
-    """The term that a test asks about."""
-    return test.rsplit(" ", 2)[0]
+    def sum_by_cell(self, amounts: np.ndarray) -> np.ndarray:
+        """For each cell, the sum of the amounts of its rows."""
+        return np.add.reduceat(amounts.take(self.rows), self.starts[:-1])
 
 
 class Block(NamedTuple):
     """Examples from one side of a split, with their class numbers and weights."""
 
+    split: str
     held_out: bool
     rows: RowIndex
     targets: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of_examples(cls, examples: pa.Table, labels: list[str], borders: Sequence[float]) -> Self:
-        """Index ``(held_out, features, label, weight)``. A label that is not among ``labels`` gets the class -1."""
+    def of_examples(cls, examples: pa.Table, labels: list[str], borders: Sequence[float] | None) -> Self:
+        """Index ``(split, held_out, features, label, weight)``. A label that is not in ``labels`` gets the class -1."""
         targets = pc.index_in(examples["label"], pa.array(labels, pa.string())).fill_null(-1)
         rows = RowIndex.of_features(examples["features"].combine_chunks(), borders)
-        return cls(examples["held_out"][0].as_py(), rows, targets.to_numpy(), examples["weight"].to_numpy())
+        split, held_out = (examples[name][0].as_py() for name in ("split", "held_out"))
+        return cls(split, held_out, rows, targets.to_numpy(), examples["weight"].to_numpy())
 
-    def packed(self, fits: list[int], scores: np.ndarray | None = None) -> pa.RecordBatch:
+    def packed(self, fits: Sequence[int] = (), scores: np.ndarray | None = None) -> pa.RecordBatch:
         """The block as one row."""
-        passing = [rows.values.to_numpy().astype(np.int32) for rows in self.rows.passing]
-        flat_scores = None if scores is None else scores.ravel()
-        cells = (fits, self.held_out, self.rows.tests, passing, self.targets, self.weights, flat_scores)
-        return pa.record_batch([[cell] for cell in cells], schema=BLOCK_SCHEMA)
+        index, flat_scores = self.rows, None if scores is None else scores.ravel()
+        cells = index.questions.to_pylist(), index.borders, index.starts.astype(np.int32), index.rows.astype(np.int32)
+        values = (self.split, fits, self.held_out, *cells, self.targets, self.weights, flat_scores)
+        return pa.record_batch([[value] for value in values], schema=BLOCK_SCHEMA)
 
 
 def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -120,29 +156,16 @@ def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def unpack(batches: Iterable[pa.RecordBatch], classes: Mapping[int, int]) -> Iterator[tuple[int, Block, np.ndarray]]:
     """Each block once for every model that uses it and is in ``classes``: the model, the block, its stored scores."""
     for batch in batches:
-        for fits, held_out, tests, passing, targets, weights, stored in zip(*batch.columns):
-            rows = RowIndex(len(targets), tests.as_py(), passing.values)
-            block = Block(held_out.as_py(), rows, targets.values.to_numpy(), weights.values.to_numpy())
+        for split, fits, held_out, questions, *numbers, stored in zip(*batch.columns):
+            borders, starts, rows, targets, weights = (listed.values.to_numpy() for listed in numbers)
+            index = RowIndex(len(targets), questions.values, borders, starts, rows)
+            block = Block(split.as_py(), held_out.as_py(), index, targets, weights)
             for fit in sorted(classes.keys() & fits.as_py()):
-                scores = np.zeros((classes[fit], rows.size), np.float32)
+                scores = np.zeros((classes[fit], index.size), np.float32)
                 if stored.is_valid:
                     scores += stored.values.to_numpy().reshape(scores.shape)
                 yield fit, block, scores
 
 
-def best_labels(
-    splits: pa.Array, features: pa.ListArray, forests: Mapping[str, Forest], borders: Sequence[float]
-) -> pa.Array:
-    """The label with the highest score in the forest of each row's split; null where there is no such forest."""
-    best = np.full(len(splits), None, object)
-    for split in forests.keys() & splits.unique().to_pylist():
-        labels, layers = forests[split]
-        places = pc.indices_nonzero(pc.equal(splits, split))
-        scores = np.zeros((len(labels), len(places)), np.float32)
-        RowIndex.of_features(features.take(places), borders).add_scores(scores, layers)
-        best[places.to_numpy()] = np.array(labels, object)[scores.argmax(axis=0)]
-    return pa.array(best, pa.string())
-
-
 # Tasks get these functions with their code, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,8 @@ models stand in one table, and each iteration is a single pass that adds up grad
 * the sums per test rank all tests, and the best ones become the levels of its next tree.
 
 A tree's levels are thus chosen together, each by its own gain and from the gradients of the iteration before, not
-one after the other. Only sums are shuffled, and only finished trees come back from the cluster.
+one after the other. Only sums are shuffled, in as many steps as keep each task's share small, and only finished trees
+come back from the cluster.
 """
 
 from collections import defaultdict
@@ -17,17 +18,23 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marque.learning import forests
 from marque.learning.blocks import Layer, unpack
 from marque.learning.candidates import Candidate
-from marque.learning.trees import GROWN_SCHEMA, SUMS_SCHEMA, gradient_sums, grow_trees
+from marque.learning.forests import GrowingForest, size_of
+from marque.learning.trees import GROWN_SCHEMA, SUMS_SCHEMA, Sums, gradient_sums, grow_trees
 from marque.plans.staging import materialize
 
 # Tasks replay at most this many layers. Then the scores are checkpointed, so long runs take linear time.
-LAYERS_PER_CHECKPOINT = 20
+LAYERS_PER_CHECKPOINT = 10
+
+# At most this many partial sums of a model are added up in one place.
+SUMS_PER_GROUP = 64
 
 # For each model, the tests of each class's next tree.
 Shapes = dict[int, list[list[str]]]
@@ -36,72 +43,95 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass
 class Model:
-    """A model in training. ``correct`` gets the weight of the rows that it has right, by side and iteration."""
+    """A model in training. Its layers go to ``forest``, if they are wanted.
+
+    ``correct`` gets the weight of the rows that it has right, by side and iteration.
+    """
 
     candidate: Candidate
     classes: int
-    keep_layers: bool
-    layers: list[Layer] = field(default_factory=list)
+    forest: GrowingForest | None = None
     correct: dict[tuple[bool, int], int] = field(default_factory=dict)
 
 
-def boost(blocks: DataFrame, models: Sequence[Model], seed: int, measure: bool) -> None:
-    """Train the models, whose places in the list are their numbers in ``blocks``, and ``measure`` them on both sides.
+def boost(blocks: DataFrame, models: Sequence[Model], seed: int, measured: Sequence[bool]) -> None:
+    """Train the models, whose places in the list are their numbers in ``blocks``.
 
+    They are measured on the blocks whose ``held_out`` is among ``measured``.
     The blocks are cached. When an executor is lost, its share is read from the shared folder again.
     """
     context = blocks.sparkSession.sparkContext
     classes = {fit: model.classes for fit, model in enumerate(models)}
     last = max(model.candidate.iterations for model in models)
-    recent: list[Broadcast] = []
+    recent, recent_size, parts = [], 0, blocks.rdd.getNumPartitions()
     blocks = blocks.persist()
     try:
         no_tests = {fit: [[]] * count for fit, count in classes.items()}
-        _, shapes = _grow_layers(blocks, recent, no_tests, models, seed, 0)
+        _, shapes = _grow_layers(blocks, parts, recent, no_tests, models, seed, 0)
         for iteration in range(1, last + 1):
             shapes = {fit: shape for fit, shape in shapes.items() if iteration <= models[fit].candidate.iterations}
-            layers, shapes = _grow_layers(blocks, recent, shapes, models, seed, iteration)
+            layers, shapes = _grow_layers(blocks, parts, recent, shapes, models, seed, iteration)
             recent = [*recent, context.broadcast(layers)]
             for fit, layer in layers.items():
-                if models[fit].keep_layers:
-                    models[fit].layers.append(layer)
-
-            checkpoint_due = len(recent) == LAYERS_PER_CHECKPOINT and iteration < last
-            if measure and (checkpoint_due or iteration == last):
-                for fit, held_out, step, correct in _count_correct(blocks, recent, classes).collect():
+                recent_size += size_of(layer)
+                if models[fit].forest:
+                    models[fit].forest.add(layer)
+
+            is_full = len(recent) == LAYERS_PER_CHECKPOINT or recent_size >= forests.LEAVES_AT_ONCE
+            checkpoint_due = is_full and iteration < last
+            if measured and (is_full or iteration == last):
+                counts = _count_correct(blocks.where(F.col("held_out").isin(*measured)), recent, classes)
+                for fit, held_out, step, correct in counts.collect():
                     models[fit].correct[held_out, iteration - len(recent) + step] = correct
             if checkpoint_due:
                 scored = _checkpoint_scores(blocks, recent, classes)
                 _release(blocks, recent)
-                blocks, recent = scored.persist(), []
+                blocks, recent, recent_size = scored.persist(), [], 0
     finally:
         _release(blocks, recent)
 
 
+def _thin_out(sums: DataFrame, parts: int) -> DataFrame:
+    """Add up the sums of neighbouring parts until few are left of each model and group of classes."""
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        yield Sums.total(batches).packed(*(value.as_py() for value in key))
+
+    while parts > SUMS_PER_GROUP:
+        parts = -(-parts // SUMS_PER_GROUP)
+        joined = sums.withColumn("part", F.floor(F.col("part") / SUMS_PER_GROUP))
+        sums = joined.groupBy("fit", "first", "part").applyInArrow(add_up, sums.schema)
+    return sums
+
+
 def _grow_layers(
-    blocks: DataFrame, recent: list[Broadcast], shapes: Shapes, models: Sequence[Model], seed: int, iteration: int
+    blocks: DataFrame,
+    parts: int,
+    recent: list[Broadcast],
+    shapes: Shapes,
+    models: Sequence[Model],
+    seed: int,
+    iteration: int,
 ) -> tuple[dict[int, Layer], Shapes]:
     """One pass over the training blocks: give values to the leaves of ``shapes``, and choose the next shapes."""
     classes = {fit: len(shape) for fit, shape in shapes.items()}
     settings = {fit: (models[fit].candidate.learning_rate, models[fit].candidate.depth) for fit in shapes}
 
     def sum_gradients(batches: Batches) -> Batches:
+        totals = {}
         for fit, block, scores in unpack(batches, classes):
             block.rows.add_scores(scores, (layers.value[fit] for layers in recent))
-            yield from gradient_sums(fit, block, scores, shapes[fit])
+            for first, sums in gradient_sums(block, scores, shapes[fit]):
+                totals[fit, first] = sums.plus(totals.get((fit, first)))
+        return (sums.packed(*key, TaskContext.get().partitionId()) for key, sums in totals.items())
 
-    def grow(key: tuple[pa.Scalar, ...], sums: Batches) -> Batches:
-        fit, targets = (part.as_py() for part in key)
-        trees = grow_trees(sums, targets, *settings[fit], seed=(abs(seed), iteration))
+    def grow(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        fit, first = (value.as_py() for value in key)
+        trees = grow_trees(Sums.total(batches), first, *settings[fit], seed=(abs(seed), iteration))
         yield pa.RecordBatch.from_pylist([{"fit": fit, **tree} for tree in trees], GROWN_SCHEMA)
 
-    grown = (
-        blocks.where("NOT held_out")
-        .mapInArrow(sum_gradients, from_arrow_schema(SUMS_SCHEMA))
-        .groupBy("fit", "targets")
-        .applyInArrow(grow, from_arrow_schema(GROWN_SCHEMA))
-        .toArrow()
-    )
+    sums = _thin_out(blocks.where("NOT held_out").mapInArrow(sum_gradients, from_arrow_schema(SUMS_SCHEMA)), parts)
+    grown = sums.groupBy("fit", "first").applyInArrow(grow, from_arrow_schema(GROWN_SCHEMA)).toArrow()
     layers, next_shapes = defaultdict(list), defaultdict(list)
     for fit, target, leaves, values, next_tests in grown.sort_by("target").to_pandas().itertuples(index=False):
         layers[fit].append((shapes[fit][target], leaves.astype(np.uint16), values))

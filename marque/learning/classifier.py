@@ -1,103 +1,124 @@
 """A trained classifier: applying it, saving it and loading it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marque.functions.vins import section
-from marque.learning.blocks import Forest, best_labels
+from marque.learning import forests
 from marque.learning.candidates import Candidate
 from marque.learning.examples import ALL
+from marque.learning.forests import LEAVES_PER_TREE, STANDING, TREES, apply_slice, as_slice
 from marque.learning.vectorizers import VECTORIZERS
 from marque.operators.vocabulary import Vocabulary
+from marque.plans.ordering import with_total_before
+from marque.plans.staging import materialize
 from marque.schemas import CANDIDATE
-from marque.sources.tables import small_table
 
-# Trees are broadcast, in training and for prediction. They may have this many leaves, of 6 bytes each.
-MAX_LEAVES = 1 << 26
 _LEAVES_PER_FILE = 1 << 20
-
-_TREES = (
-    f"{CANDIDATE}, split string, iteration int, target int, label string, "
-    "tests array<string>, leaves array<int>, leaf_values array<float>"
-)
 _VOCABULARY = "split string, gram string, idf double"
 
 
+def _tree_size() -> Column:
+    return F.size("leaves") + LEAVES_PER_TREE
+
+
+def _apply(rows: DataFrame, trees: Broadcast, outputs: int) -> DataFrame:
+    """All outputs share one trip to Python, and with it one copy of the features."""
+
+    @F.arrow_udf(STANDING)
+    def updated(splits: pa.Array, features: pa.Array, standings: pa.Array) -> pa.Array:
+        return apply_slice(trees.value, splits, features, standings)
+
+    return rows.withColumns({f"best_{n}": updated(f"split_{n}", "features", f"best_{n}") for n in range(outputs)})
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """Fitted features and boosted trees. ``forests`` has the class labels and the layers learnt from each split.
+    """Fitted features and a table of boosted ``trees``, with a forest for each split that it was trained on.
 
-    Labels stand in order of frequency, so a tie in scores goes to the more frequent class.
+    Classes are numbered by frequency, so a tie in scores goes to the more frequent. ``size`` is the room that the
+    trees take up at most, in leaves. While that is little they are broadcast, once for all predictions. A larger
+    classifier is applied in slices, each with its own pass over the rows.
     """
 
     candidate: Candidate
     vocabulary: Vocabulary | None
-    forests: dict[str, Forest]
-
-    def __post_init__(self) -> None:
-        if self.leaf_count > MAX_LEAVES:
-            raise ValueError(f"The classifier has over {MAX_LEAVES} leaves. Use less depth or fewer iterations.")
-
-    @property
-    def leaf_count(self) -> int:
-        """The number of leaves with a value in all trees, which measures the classifier's size."""
-        return sum(len(leaves) for _, layers in self.forests.values() for layer in layers for _, leaves, _ in layer)
+    trees: DataFrame
+    size: int
 
     def predict(
         self, rows: DataFrame, key: str = "vin", split: Column | None = None, output: str = "prediction"
     ) -> DataFrame:
-        """Add the predicted label as text. Each row is judged where it is, so this works on a stream too.
+        """Add the predicted label as text. Each row is judged where it is, without a shuffle.
 
         ``split`` says whose forest judges a row. The prediction is null if that split has none or the key is null.
         """
-        vectorizer = VECTORIZERS[self.candidate.vectorizer]
-        forests, borders = rows.sparkSession.sparkContext.broadcast(self.forests), vectorizer.borders
+        return self.predict_each(rows, {output: F.lit(ALL) if split is None else split}, key)
 
-        @F.arrow_udf("string")
-        def best_label(splits: pa.Array, features: pa.Array) -> pa.Array:
-            return best_labels(splits, features, forests.value, borders)
+    def predict_each(self, rows: DataFrame, splits: Mapping[str, Column], key: str = "vin") -> DataFrame:
+        """Add a prediction under each name in ``splits``, by the forest that its column names."""
+        if self.vocabulary and len(splits) > 1:
+            # Each split weighs the grams in its own way.
+            for output, split in splits.items():
+                rows = self.predict(rows, key, split, output)
+            return rows
 
-        judge = F.when(F.col(key).isNotNull(), ALL if split is None else split.cast("string"))
+        judges = [F.when(F.col(key).isNotNull(), split.cast("string")) for split in splits.values()]
         # The caller's columns travel in a struct, so that their names cannot clash with the vectorizer's.
         texts = rows.select(
             F.struct("*").alias("row"),
-            judge.alias("split"),
-            F.when(judge.isNotNull(), section(key)).otherwise("").alias("text"),
+            F.coalesce(*judges).alias("split"),
+            F.when(F.coalesce(*judges).isNotNull(), section(key)).otherwise("").alias("text"),
+            *(judge.alias(f"split_{n}") for n, judge in enumerate(judges)),
         )
-        featurized = vectorizer.with_features(texts, self.vocabulary)
-        return featurized.select("row.*", best_label("split", "features").alias(output))
+        none_yet = F.struct(F.lit(None), F.lit(float("-inf")), F.lit(0)).cast(STANDING)
+        featurized = VECTORIZERS[self.candidate.vectorizer].with_features(texts, self.vocabulary)
+        judged = self._judge(featurized.withColumns({f"best_{n}": none_yet for n in range(len(splits))}), len(splits))
+        return judged.select("row.*", *(F.col(f"best_{n}.label").alias(output) for n, output in enumerate(splits)))
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, path: str) -> None:
         """Write the classifier to a new folder, as Parquet tables that can be queried: one row per tree or gram."""
-        rows = [
-            (*self.candidate, split, iteration, target, labels[target], tests, leaves.astype(np.int32), values)
-            for split, (labels, layers) in self.forests.items()
-            for iteration, layer in enumerate(layers, 1)
-            for target, (tests, leaves, values) in enumerate(layer)
-        ]
-        files = 1 + self.leaf_count // _LEAVES_PER_FILE
-        small_table(spark, rows, _TREES).coalesce(files).write.parquet(f"{path}/trees")
+        settings = (F.lit(value).alias(name) for name, value in self.candidate._asdict().items())
+        described = self.trees.select(*settings, "*").withColumn("learning_rate", F.col("learning_rate").cast("double"))
+        described.coalesce(1 + self.size // _LEAVES_PER_FILE).write.parquet(f"{path}/trees")
         if self.vocabulary:
-            self.vocabulary.table.where(F.col("split").isin(list(self.forests))).write.parquet(f"{path}/vocabulary")
+            self.vocabulary.table.join(self.trees, "split", "left_semi").write.parquet(f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
-        trees = spark.read.schema(_TREES).parquet(f"{path}/trees").toArrow()
-        forests = {}
-        for tree in trees.to_pandas().sort_values(["iteration", "target"]).itertuples():
-            labels, layers = forests.setdefault(tree.split, ([], []))
-            if tree.iteration == 1:
-                labels.append(tree.label)
-            if tree.target == 0:
-                layers.append([])
-            layers[-1].append((list(tree.tests), tree.leaves.astype(np.uint16), tree.leaf_values))
-        candidate = Candidate(*(trees[name][0].as_py() for name in Candidate._fields))
-        if not VECTORIZERS[candidate.vectorizer].fitted:
-            return cls(candidate, None, forests)
-        return cls(candidate, Vocabulary(spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")), forests)
+        trees = spark.read.schema(f"{CANDIDATE}, {TREES}").parquet(f"{path}/trees")
+        *settings, size = trees.agg(*map(F.first, Candidate._fields), F.sum(_tree_size())).first()
+        candidate, vocabulary = Candidate(*settings), None
+        if VECTORIZERS[candidate.vectorizer].fitted:
+            vocabulary = Vocabulary(spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary"))
+        return cls(candidate, vocabulary, trees.drop(*Candidate._fields), size)
+
+    def _judge(self, rows: DataFrame, outputs: int) -> DataFrame:
+        allowance = forests.LEAVES_AT_ONCE
+        if self.size <= allowance:
+            return _apply(rows, self._whole, outputs)
+        for start in range(0, self.size, allowance):
+            trees = self._broadcast(self._lined_up.where(F.col("before").between(start, start + allowance - 1)))
+            rows = materialize(_apply(rows, trees, outputs))
+            trees.destroy()
+        return rows
+
+    def _broadcast(self, trees: DataFrame) -> Broadcast:
+        return trees.sparkSession.sparkContext.broadcast(as_slice(trees, self.candidate.iterations))
+
+    @cached_property
+    def _whole(self) -> Broadcast:
+        return self._broadcast(self.trees)
+
+    @cached_property
+    def _lined_up(self) -> DataFrame:
+        sized = self.trees.withColumn("size", _tree_size())
+        return with_total_before(sized, ["split", "target", "iteration"], "size", "before")

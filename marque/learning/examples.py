@@ -6,8 +6,8 @@ all examples of one label. Keeping all splits in one table lets their models be
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marque.functions.aggregates import total
+from marque.functions.arrays import array_literal
 from marque.functions.vins import section
 from marque.learning.blocks import BLOCK_SCHEMA, Block, sides
 from marque.learning.vectorizers import VECTORIZERS
@@ -26,7 +28,7 @@ from marque.sources.tables import small_table
 # The name of the split that holds all examples.
 ALL = "all"
 
-# The class lists of all splits together come to the client, so they must be this short.
+# The most classes of one model. The client holds the class lists only of the models that are being trained.
 MAX_CLASSES = 1 << 16
 
 # Work is measured in scores, one per row, class and model. Less than this is not worth a task of its own.
@@ -53,11 +55,11 @@ def as_examples(
     ).dropna()
 
 
-@dataclass
+@dataclass(frozen=True)
 class Split:
-    """What a split holds. Its ``labels`` are those of its training rows, the most frequent first."""
+    """What a split holds. Its ``classes`` are the different labels of its training rows."""
 
-    labels: list[str] = field(default_factory=list)
+    classes: int = 0
     train_rows: int = 0
     valid_rows: int = 0
     distinct_train_rows: int = 0
@@ -66,11 +68,11 @@ class Split:
     @property
     def work(self) -> int:
         """What one pass costs for one model, in scores."""
-        return (self.distinct_train_rows + _SCORES_PER_TREE) * len(self.labels)
+        return (self.distinct_train_rows + _SCORES_PER_TREE) * self.classes
 
     def block_count(self, models: int, scores_per_task: float) -> int:
         """Enough blocks to share the rows' work out, and to keep each block within bounds on both sides."""
-        rows, classes = max(self.distinct_train_rows, self.distinct_valid_rows), len(self.labels)
+        rows, classes = max(self.distinct_train_rows, self.distinct_valid_rows), self.classes
         to_fit = math.ceil(rows / min(MAX_BLOCK_ROWS, MAX_BLOCK_SCORES / classes))
         return max(to_fit, round(models * classes * self.distinct_train_rows / scores_per_task))
 
@@ -83,10 +85,11 @@ class Examples:
     """
 
     def __init__(self, rows: DataFrame):
-        self._spark = rows.sparkSession
+        self.spark = rows.sparkSession
         merged = rows.groupBy("split", "held_out", "text", "label").agg(F.sum("weight").alias("weight"))
         self._rows = materialize(merged)
         self._vocabularies: dict[str, Vocabulary | None] = {}
+        self._blocks: dict[tuple[str, str], DataFrame] = {}
         self.splits = self._describe_splits()
 
     def split(self, name: str) -> Split:
@@ -99,45 +102,61 @@ class Examples:
             self._vocabularies[vectorizer] = VECTORIZERS[vectorizer].fit(self._rows.where("NOT held_out"))
         return self._vocabularies[vectorizer]
 
-    def blocks(self, models: Sequence[tuple[str, str]]) -> DataFrame:
-        """Store blocks for models, each given by its split and vectorizer. Models equal in both share their blocks."""
-        users = defaultdict(lambda: defaultdict(list))
-        for fit, (split, vectorizer) in enumerate(models):
-            users[vectorizer][split].append(fit)
+    def labels(self, splits: Collection[str]) -> dict[str, list[str]]:
+        """The labels of the training rows of some splits, the most frequent first."""
+        sizes = self._training_rows(splits).groupBy("split", "label").agg(F.sum("weight")).collect()
+        labels = {split: [] for split in splits}
+        for split, label, _ in sorted(sizes, key=lambda size: (-size[2], size[1])):
+            labels[split].append(label)
+        return labels
+
+    def blocks(self, models: Sequence[tuple[str, str]], labels: Mapping[str, list[str]]) -> DataFrame:
+        """The blocks for models, each given by its split and vectorizer. Those of each such pair are stored once."""
+        users, missing = defaultdict(list), defaultdict(dict)
+        for fit, model in enumerate(models):
+            users[model].append(fit)
         work = sum(self.splits[split].work for split, _ in models)
-        cores = self._spark.sparkContext.defaultParallelism
+        cores = self.spark.sparkContext.defaultParallelism
         per_task = max(MIN_SCORES_PER_TASK, work / cores)
-        packed = (self._pack(vectorizer, fits, per_task) for vectorizer, fits in users.items())
-        blocks = materialize(reduce(DataFrame.union, packed))
+        for (split, vectorizer), fits in users.items():
+            if (split, vectorizer) not in self._blocks:
+                missing[vectorizer][split] = self.splits[split].block_count(len(fits), per_task)
+        if missing:
+            packed = materialize(reduce(DataFrame.union, (self._pack(*wanted, labels) for wanted in missing.items())))
+            self._blocks = dict.fromkeys(users, packed) | self._blocks
+
+        entries = [{"model": f"{vectorizer}/{split}", "fits": fits} for (split, vectorizer), fits in users.items()]
+        fits_of = F.map_from_entries(array_literal(entries, "struct<model: string, fits: array<int>>"))
+        blocks = (
+            reduce(DataFrame.union, dict.fromkeys(self._blocks[model] for model in users))
+            .withColumn("fits", F.try_element_at(fits_of, F.concat_ws("/", "vectorizer", "split")))
+            .where(F.col("fits").isNotNull())
+            .drop("vectorizer")
+        )
         worthwhile_tasks = max(1, work // MIN_SCORES_PER_TASK)
         return blocks.coalesce(worthwhile_tasks) if worthwhile_tasks < cores else blocks
 
+    def _training_rows(self, splits: Collection[str]) -> DataFrame:
+        return self._rows.where(~F.col("held_out") & F.col("split").isin(list(splits)))
+
     def _describe_splits(self) -> dict[str, Split]:
-        trained_label = F.when(~F.col("held_out"), F.col("label")).alias("label")
-        sizes = (
-            self._rows.groupBy("split", trained_label)
-            .agg(F.sum("weight").alias("rows"), F.count("*").alias("distinct_rows"))
-            .head(MAX_CLASSES + 1)
+        held_out = F.col("held_out")
+        sizes = self._rows.groupBy("split").agg(
+            F.count_distinct(F.when(~held_out, F.col("label"))),
+            *(total("weight", where=side) for side in (~held_out, held_out)),
+            *(F.count_if(side) for side in (~held_out, held_out)),
         )
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"The splits have over {MAX_CLASSES} classes together. Map the label to fewer values.")
-        splits = defaultdict(Split)
-        for size in sorted(sizes, key=lambda size: (-size.rows, size.label or "")):
-            split = splits[size["split"]]
-            if size.label is None:
-                split.valid_rows, split.distinct_valid_rows = size.rows, size.distinct_rows
-            else:
-                split.labels.append(size.label)
-                split.train_rows += size.rows
-                split.distinct_train_rows += size.distinct_rows
-        return dict(splits)
-
-    def _pack(self, name: str, fits: Mapping[str, list[int]], scores_per_task: float) -> DataFrame:
+        splits = {name: Split(*figures) for name, *figures in sizes.collect()}
+        if any(split.classes > MAX_CLASSES for split in splits.values()):
+            raise ValueError(f"A model would have over {MAX_CLASSES} classes. Map the label to fewer values.")
+        return splits
+
+    def _pack(self, name: str, block_counts: Mapping[str, int], labels: Mapping[str, list[str]]) -> DataFrame:
         """Hash each split's rows to partitions of its own. Each becomes a training block and a held-out block."""
-        counts = [self.splits[split].block_count(len(users), scores_per_task) for split, users in fits.items()]
-        # One row per split, of which there are fewer than MAX_CLASSES.
+        counts = list(block_counts.values())
+        # One row for each split that is being trained on.
         ranges = small_table(
-            self._spark, zip(fits, accumulate(counts, initial=0), counts), "split string, first int, blocks int"
+            self.spark, zip(block_counts, accumulate(counts, initial=0), counts), "split string, first int, blocks int"
         )
         placed = (
             self._rows.join(F.broadcast(ranges), "split")
@@ -149,11 +168,12 @@ class Examples:
         featurized = vectorizer.with_features(placed, vocabulary)
         if vocabulary and not vocabulary.is_broadcast:
             featurized = featurized.repartitionById(sum(counts), "block")
-        borders, labels = vectorizer.borders, {split: self.splits[split].labels for split in fits}
+        borders = vectorizer.borders(self._training_rows(block_counts), vocabulary)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for side in sides(batches):
                 split = side["split"][0].as_py()
-                yield Block.of_examples(side, labels[split], borders).packed(fits[split])
+                yield Block.of_examples(side, labels[split], borders.get(split)).packed()
 
-        return featurized.drop("text", "block").mapInArrow(pack, from_arrow_schema(BLOCK_SCHEMA))
+        packed = featurized.drop("text", "block").mapInArrow(pack, from_arrow_schema(BLOCK_SCHEMA))
+        return packed.withColumn("vectorizer", F.lit(name))

@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from statistics import fmean
+from statistics import fmean, multimode
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from marque.learning.classifier import Classifier
 from marque.learning.examples import ALL, Examples
 from marque.learning.trainer import Fit, Outcome, train_in_waves
 from marque.operators.folds import StratifiedFolds
-from marque.operators.selection import best_candidates, vote
+from marque.operators.selection import TIE_TOLERANCE
 from marque.schemas import CANDIDATE
 from marque.sources.tables import small_table
 
@@ -57,7 +57,7 @@ class OuterFold:
 
 @dataclass(frozen=True)
 class NestedResult:
-    """The examples with their outer ``fold``, what each fold found, and the chosen candidate fitted on all rows."""
+    """The examples with ``fold`` and ``inner_folds``, what each fold found, and the choice fitted on all rows."""
 
     rows: DataFrame
     folds: dict[int, OuterFold]
@@ -87,6 +87,20 @@ class NestedResult:
         )
         return reduce(DataFrame.union, parts)
 
+    def scores_by_class(self, label: str, key: str = "vin") -> DataFrame:
+        """For each class and outer fold: the class's ``pairs``, those held out there, and those predicted right."""
+        value, fold = F.col(label).cast("string"), F.col("fold")
+        per_fold = (
+            F.struct(
+                F.lit(number).alias("outer_fold"),
+                F.count("*").alias("pairs"),
+                F.count_if(fold == number).alias("valid_rows"),
+                F.count_if((fold == number) & (F.col("prediction") == value)).alias("correct_rows"),
+            )
+            for number in self.folds
+        )
+        return self.held_out_predictions(key).groupBy(value.alias("label_value")).agg(F.inline(F.array(*per_fold)))
+
 
 def nested_examples(rows: DataFrame, label: str, key: str, folds: StratifiedFolds) -> DataFrame:
     """From rows with ``inner_folds``, the examples of the outer splits ``o``, the inner splits ``o.i`` and ``ALL``.
@@ -111,14 +125,17 @@ def nested_examples(rows: DataFrame, label: str, key: str, folds: StratifiedFold
     )
 
 
-def _elect(spark: SparkSession, scores: InnerScores) -> tuple[dict[int, Candidate], Candidate]:
-    """The winner of each outer fold and the winner of their vote. A fold too small to measure anything is a tie."""
-    measured = {fit.outer_fold for fit, accuracy in scores.items() if accuracy is not None}
-    scores = {fit: accuracy if fit.outer_fold in measured else 0.0 for fit, accuracy in scores.items()}
-    best = best_candidates(inner_score_table(spark, scores).withColumn("run_id", F.lit("")).coalesce(1))
-    winners = best.collect()
-    chosen = vote(small_table(spark, winners, best.schema.toDDL())).first()
-    return {row.outer_fold: Candidate.of(row) for row in winners}, Candidate.of(chosen)
+def _winner(trials: Trials) -> Candidate:
+    """The lowest candidate among those with the best mean. In a fold too small to measure anything, all are tied."""
+    means = {candidate: -1.0 if mean is None else mean for candidate, mean in trials.items()}
+    best = max(means.values())
+    return min(candidate for candidate, mean in means.items() if best - mean <= TIE_TOLERANCE)
+
+
+def _elect(trials: Mapping[int, Trials]) -> tuple[dict[int, Candidate], Candidate]:
+    """The winner of each outer fold and the winner of their vote, by the rules of ``marque.operators.selection``."""
+    winners = {outer: _winner(tried) for outer, tried in trials.items()}
+    return winners, min(multimode(winners.values()))
 
 
 class NestedCrossValidation:
@@ -142,7 +159,7 @@ class NestedCrossValidation:
         self._examples = Examples(nested_examples(assigned, label, key, folds))
         if not self._examples.splits:
             raise ValueError(f"There are no examples of {label} to learn from.")
-        self._rows, self._folds, self._on_scores = assigned.drop("inner_folds"), folds, on_scores
+        self._rows, self._folds, self._on_scores = assigned, folds, on_scores
         self._scores: InnerScores = dict(known or {})
         self._refits: dict[Fit, Outcome] = {}
 
@@ -157,8 +174,7 @@ class NestedCrossValidation:
             trials = self._search(search, alongside=refits.values())
         else:
             trials = self._search(search)
-            tried = {fit: score for fit, score in self._scores.items() if fit.candidate in trials[fit.outer_fold]}
-            refits = self._plan_refits(*_elect(self._rows.sparkSession, tried))
+            refits = self._plan_refits(*_elect(trials))
             self._train([], refits.values())
 
         def outer_fold(number: int) -> OuterFold:

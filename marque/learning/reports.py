@@ -33,8 +33,6 @@ def describe_vehicles(
     classifier = fit_classifier(Examples(as_examples(values, "label_value", split=F.col("label_name"))), candidate)
 
     report = with_make(known, wmi_makes).select("vin", "make", *PREDICTED_LABELS)
-    for label in PREDICTED_LABELS:
-        output = f"predicted_{label}"
-        report = classifier.predict(report, split=F.when(F.col(label).isNull(), label), output=output)
-        report = report.withColumn(output, F.col(output).cast(LABEL_TYPES[label]))
-    return report
+    gaps = {f"predicted_{label}": F.when(F.col(label).isNull(), label) for label in PREDICTED_LABELS}
+    typed = {output: F.col(output).cast(LABEL_TYPES[label]) for output, label in zip(gaps, PREDICTED_LABELS)}
+    return classifier.predict_each(report, gaps).withColumns(typed)

@@ -3,13 +3,20 @@
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marque.learning import forests
 from marque.learning.boosting import LAYERS_PER_CHECKPOINT, Model, boost
 from marque.learning.candidates import Candidate
-from marque.learning.classifier import MAX_LEAVES, Classifier
+from marque.learning.classifier import Classifier
 from marque.learning.examples import Examples
+from marque.learning.forests import LEAVES_PER_TREE, TREES, GrowingForest
 from marque.operators.folds import SEED
+from marque.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +30,7 @@ class Fit(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """A fit's accuracy after each iteration, which is null if either side is empty, and its classifier."""
+    """A fit's accuracy after each iteration, null if unmeasured or if either side is empty, and its classifier."""
 
     train_curve: list[float | None]
     valid_curve: list[float | None]
@@ -42,35 +49,39 @@ class _SharedModel(NamedTuple):
     model: Model
     fits: list[Fit]
 
+    @property
+    def is_kept(self) -> bool:
+        return any(fit.keep for fit in self.fits)
+
 
 def fit_classifier(examples: Examples, candidate: Candidate = Candidate(), seed: int = SEED) -> Classifier:
     """Fit one candidate on every split, as one classifier with a forest for each split that has training rows."""
-    forests = {}
-    for outcome in train(examples, [Fit(split, candidate, keep=True) for split in examples.splits], seed).values():
-        forests |= outcome.classifier.forests
-    return Classifier(candidate, examples.vocabulary(candidate.vectorizer), forests)
-
-
-def train(examples: Examples, fits: Iterable[Fit], seed: int = SEED) -> dict[Fit, Outcome]:
-    """Train all fits and measure them on the held-out rows of their splits."""
-    return {fit: outcome for wave in train_in_waves(examples, fits, seed) for fit, outcome in wave.items()}
-
-
-def train_in_waves(examples: Examples, fits: Iterable[Fit], seed: int = SEED) -> Iterator[dict[Fit, Outcome]]:
-    """Like ``train``, but yield outcomes as they come. A wave has as many models as the leaf allowance holds."""
-    wave, leaves = [], 0
-    for shared in _share_models(examples, fits):
-        needed = _leaves_held(examples, shared)
-        if needed > MAX_LEAVES:
-            model = shared.model
-            raise ValueError(f"{model.candidate} with {model.classes} classes could have over {MAX_LEAVES} leaves.")
-        if leaves + needed > MAX_LEAVES:
-            yield _train_wave(examples, wave, seed)
+    outcomes = train(examples, [Fit(split, candidate, keep=True) for split in examples.splits], seed)
+    parts = [outcome.classifier for outcome in outcomes.values()]
+    trees = reduce(DataFrame.union, (part.trees for part in parts), small_table(examples.spark, [], TREES))
+    return Classifier(candidate, examples.vocabulary(candidate.vectorizer), trees, sum(part.size for part in parts))
+
+
+def train(examples: Examples, fits: Iterable[Fit], seed: int = SEED, both_sides: bool = False) -> dict[Fit, Outcome]:
+    """Train all fits and measure them on the held-out rows of their splits, or on ``both_sides``."""
+    return {fit: outcome for wave in train_in_waves(examples, fits, seed, both_sides) for fit, outcome in wave.items()}
+
+
+def train_in_waves(
+    examples: Examples, fits: Iterable[Fit], seed: int = SEED, both_sides: bool = False
+) -> Iterator[dict[Fit, Outcome]]:
+    """Like ``train``, but yield outcomes as they come. A wave has as many models as can be broadcast, or one."""
+    models, wave, leaves = _share_models(examples, fits), [], 0
+    allowance = forests.LEAVES_AT_ONCE // max(sum(shared.is_kept for shared in models), 1)
+    for shared in models:
+        needed = _leaves_broadcast(examples, shared)
+        if wave and leaves + needed > forests.LEAVES_AT_ONCE:
+            yield _train_wave(examples, wave, seed, both_sides, allowance)
             wave, leaves = [], 0
         wave.append(shared)
         leaves += needed
     if wave:
-        yield _train_wave(examples, wave, seed)
+        yield _train_wave(examples, wave, seed, both_sides, allowance)
 
 
 def _share_models(examples: Examples, fits: Iterable[Fit]) -> list[_SharedModel]:
@@ -80,25 +91,32 @@ def _share_models(examples: Examples, fits: Iterable[Fit]) -> list[_SharedModel]
         groups[fit.split, fit.candidate._replace(iterations=0)].append(fit)
     shared = []
     for (split, _), group in groups.items():
-        longest, classes = group[-1].candidate, len(examples.split(split).labels)
-        shared.append(_SharedModel(split, Model(longest, classes, any(fit.keep for fit in group)), group))
+        longest, classes = group[-1].candidate, examples.split(split).classes
+        shared.append(_SharedModel(split, Model(longest, classes), group))
     return shared
 
 
-def _leaves_held(examples: Examples, shared: _SharedModel) -> int:
-    """An upper bound on the leaves that the client holds and broadcasts for a model at any time."""
+def _leaves_broadcast(examples: Examples, shared: _SharedModel) -> int:
+    """An upper bound on the room that a model's layers take up between two checkpoints."""
     model, candidate = shared.model, shared.model.candidate
-    layers = candidate.iterations if model.keep_layers else min(candidate.iterations, LAYERS_PER_CHECKPOINT)
-    return layers * model.classes * min(1 << candidate.depth, examples.split(shared.split).distinct_train_rows)
+    leaves = min(1 << candidate.depth, examples.split(shared.split).distinct_train_rows)
+    return min(candidate.iterations, LAYERS_PER_CHECKPOINT) * model.classes * (LEAVES_PER_TREE + leaves)
 
 
-def _train_wave(examples: Examples, wave: Sequence[_SharedModel], seed: int) -> dict[Fit, Outcome]:
+def _train_wave(
+    examples: Examples, wave: Sequence[_SharedModel], seed: int, both_sides: bool, allowance: int
+) -> dict[Fit, Outcome]:
+    labels = examples.labels({shared.split for shared in wave})
+    for shared in wave:
+        if shared.is_kept:
+            shared.model.forest = GrowingForest(examples.spark, shared.split, labels[shared.split], allowance)
     trainable = [shared for shared in wave if shared.model.classes]
     if trainable:
         logger.info("Training %d models side by side", len(trainable))
-        blocks = examples.blocks([(shared.split, shared.model.candidate.vectorizer) for shared in trainable])
-        measure = any(examples.split(shared.split).valid_rows for shared in trainable)
-        boost(blocks, [shared.model for shared in trainable], seed, measure)
+        blocks = examples.blocks([(shared.split, shared.model.candidate.vectorizer) for shared in trainable], labels)
+        sides = (True, False) if both_sides else (True,)
+        measurable = any(examples.split(shared.split).valid_rows for shared in trainable)
+        boost(blocks, [shared.model for shared in trainable], seed, sides if measurable else ())
     return {fit: _outcome(examples, fit, shared.model) for shared in wave for fit in shared.fits}
 
 
@@ -106,12 +124,12 @@ def _outcome(examples: Examples, fit: Fit, model: Model) -> Outcome:
     split, iterations = examples.split(fit.split), fit.candidate.iterations
 
     def curve(held_out: bool, rows: int) -> list[float | None]:
-        if not (split.train_rows and split.valid_rows):
+        if not split.valid_rows or (held_out, 1) not in model.correct:
             return [None] * iterations
         return [model.correct[held_out, iteration] / rows for iteration in range(1, iterations + 1)]
 
     classifier = None
     if fit.keep:
-        forests = {fit.split: (split.labels, model.layers[:iterations])} if split.labels else {}
-        classifier = Classifier(fit.candidate, examples.vocabulary(fit.candidate.vectorizer), forests)
+        trees = model.forest.table().where(F.col("iteration") <= iterations)
+        classifier = Classifier(fit.candidate, examples.vocabulary(fit.candidate.vectorizer), trees, model.forest.size)
     return Outcome(curve(False, split.train_rows), curve(True, split.valid_rows), classifier)

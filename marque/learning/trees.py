@@ -1,28 +1,31 @@
-"""The two halves of a boosting pass: each block sums its gradients, and after a shuffle the sums become trees.
+"""The halves of a boosting pass: each block sums its gradients, and after a shuffle the sums become trees.
 
-Sums are arrays with three axes: the leaf or test, then gradient and curvature, then the class. Gradients are rounded
+Sums are arrays with three axes: the class, then gradient and curvature, then the leaf or cell. Gradients are rounded
 to integers before they are added. That makes the sums exact, so the same trees grow however the rows are divided
 and whichever tasks are repeated.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from marque.learning.blocks import Block, term_of
+from marque.learning.blocks import Block, as_test, sorted_cells
 
-# What one block reports for a model and a group of its classes, the ``targets``.
+# What a ``part`` of the blocks reports for a model and the group of its classes that begins with ``first``.
 SUMS_SCHEMA = pa.schema(
     {
         "fit": pa.int32(),
-        "targets": pa.list_(pa.int32()),
-        "by_leaf": pa.list_(pa.int64()),
-        "tests": pa.list_(pa.string()),
-        "by_test": pa.list_(pa.int64()),
+        "first": pa.int32(),
+        "part": pa.int64(),
+        "classes": pa.int32(),
+        "by_leaf": pa.binary(),
+        "questions": pa.list_(pa.string()),
+        "borders": pa.list_(pa.float64()),
+        "by_cell": pa.binary(),
     }
 )
 
@@ -40,78 +43,108 @@ GROWN_SCHEMA = pa.schema(
 # The trees of a model with more classes than this are grown by several tasks.
 CLASSES_PER_GROUP = 32
 
-_GRADIENT_UNIT = 1 << 16
+# A leaf's step is gradient / (curvature + L2_PENALTY + DAMPING * |gradient|), and the learning rate then scales it.
+# Where a class is thought very unlikely, its curvature is near zero, and an undamped step would overshoot by far.
+L2_PENALTY = 0.2
+DAMPING = 0.05
 
-# The penalty on leaf values, and the most that one tree may change a score.
-_L2_PENALTY = 0.2 * _GRADIENT_UNIT
-_MAX_STEP = 2.0
+_GRADIENT_UNIT = 1 << 16
 
 
-def gradient_sums(fit: int, block: Block, scores: np.ndarray, shapes: Sequence[list[str]]) -> Iterator[pa.RecordBatch]:
-    """Sum gradient and curvature of the softmax loss for each class: by leaf of its tree in ``shapes``, and by test."""
-    chances = np.exp(scores - scores.max(axis=0))
+class Sums(NamedTuple):
+    """The sums of some blocks, by leaf of the trees in hand and by cell."""
+
+    by_leaf: np.ndarray
+    questions: pa.Array
+    borders: np.ndarray
+    by_cell: np.ndarray
+
+    @classmethod
+    def total(cls, batches: Iterable[pa.RecordBatch]) -> Self:
+        """Add up packed sums, one at a time."""
+        total = None
+        for batch in batches:
+            for classes, by_leaf, questions, borders, by_cell in zip(*batch.columns[3:]):
+                by_leaf, by_cell = (np.frombuffer(packed.as_buffer(), np.int64) for packed in (by_leaf, by_cell))
+                shape = (classes.as_py(), 2, -1)
+                sums = cls(by_leaf.reshape(shape), questions.values, borders.values.to_numpy(), by_cell.reshape(shape))
+                total = sums.plus(total)
+        return total
+
+    def plus(self, other: Self | None) -> Self:
+        """The sums of both. Their cells are numbered together, so that adding them is one operation on arrays."""
+        if other is None:
+            return self
+        asked = pa.concat_arrays([self.questions, other.questions])
+        questions, borders, places = sorted_cells(asked, np.concatenate([self.borders, other.borders]))
+        by_cell = np.zeros((*self.by_cell.shape[:2], len(borders)), np.int64)
+        by_cell[..., places[: len(self.borders)]] = self.by_cell
+        by_cell[..., places[len(self.borders) :]] += other.by_cell
+        return self._make((self.by_leaf + other.by_leaf, questions, borders, by_cell))
+
+    def packed(self, fit: int, first: int, part: int) -> pa.RecordBatch:
+        """The sums as one row."""
+        cells = self.questions.to_numpy(zero_copy_only=False), self.borders, self.by_cell.tobytes()
+        values = (fit, first, part, len(self.by_leaf), self.by_leaf.tobytes(), *cells)
+        return pa.record_batch([[value] for value in values], schema=SUMS_SCHEMA)
+
+
+def gradient_sums(block: Block, scores: np.ndarray, shapes: Sequence[list[str]]) -> Iterator[tuple[int, Sums]]:
+    """Sum gradient and curvature of the softmax loss for each group of classes, whose trees have these ``shapes``."""
+    chances, index = np.exp(scores - scores.max(axis=0)), block.rows
     # Adding class after class rounds alike in blocks of all sizes, which numpy's own sum does not promise.
     chances /= sum(chances)
     for first in range(0, len(shapes), CLASSES_PER_GROUP):
         targets = range(first, min(first + CLASSES_PER_GROUP, len(shapes)))
-        by_leaf = np.zeros((1 << len(shapes[first]), 2, len(targets)), np.int64)
-        by_test = np.zeros((len(block.rows.tests), 2, len(targets)), np.int64)
-        for column, target in enumerate(targets):
-            chance, leaves = chances[target], block.rows.leaves(shapes[target])
+        by_leaf = np.zeros((len(targets), 2, 1 << len(shapes[first])), np.int64)
+        by_cell = np.zeros((len(targets), 2, len(index.borders)), np.int64)
+        for place, target in enumerate(targets):
+            chance, leaves = chances[target], index.leaves(shapes[target]).astype(np.intp)
             for kind, exact in enumerate(((block.targets == target) - chance, chance * (1 - chance))):
                 amounts = np.rint(exact * _GRADIENT_UNIT).astype(np.int64) * block.weights
-                np.add.at(by_leaf[:, kind, column], leaves, amounts)
-                by_test[:, kind, column] = block.rows.sum_by_test(amounts)
-        cells = (fit, list(targets), by_leaf.ravel(), block.rows.tests, by_test.ravel())
-        yield pa.record_batch([[cell] for cell in cells], schema=SUMS_SCHEMA)
+                np.add.at(by_leaf[place, kind], leaves, amounts)
+                by_cell[place, kind] = index.sum_by_cell(amounts)
+        yield first, Sums(by_leaf, index.questions, index.borders, by_cell)
 
 
-def grow_trees(
-    sums: Iterable[pa.RecordBatch], targets: list[int], learning_rate: float, depth: int, seed: Sequence[int]
-) -> Iterator[dict]:
+def grow_trees(sums: Sums, first: int, learning_rate: float, depth: int, seed: Sequence[int]) -> Iterator[dict]:
     """For each class, give the leaves their Newton steps and pick the tests of the next tree by their gain.
 
-    Gains are scaled by a seeded factor between 0.5 and 1.5, so that successive trees differ.
+    Every cell that a training row is in offers its border as a test. Gains are scaled by a seeded factor between 0.5
+    and 1.5 for each question, so that successive trees differ.
     """
-    by_leaf, tests, by_test = _add_up(sums, len(targets))
-    values = np.clip(learning_rate * _newton_step(by_leaf), -_MAX_STEP, _MAX_STEP).astype(np.float32)
-    overall = by_leaf.sum(axis=0, keepdims=True)
-    gains = _loss_reduction(by_test) + _loss_reduction(overall - by_test) - _loss_reduction(overall)
-    for target, class_values, class_gains in zip(targets, values.T, gains.T):
-        leaves = np.flatnonzero(class_values).astype(np.int32)
-        factors = np.random.default_rng([*seed, target]).uniform(0.5, 1.5, len(tests))
-        ranking = (tests[place] for place in np.argsort(-class_gains * factors, kind="stable"))
-        yield {"target": target, "leaves": leaves, "values": class_values[leaves], "next_tests": _best(ranking, depth)}
-
-
-def _add_up(sums: Iterable[pa.RecordBatch], classes: int) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """The totals by leaf, the sorted tests and the totals by test. Only one batch of sums is held at a time."""
-    by_leaf, by_test = 0, defaultdict(int)
-    for batch in sums:
-        for leaf_sums, tests, test_sums in zip(batch["by_leaf"], batch["tests"], batch["by_test"]):
-            by_leaf += leaf_sums.values.to_numpy().reshape(-1, 2, classes)
-            for test, amounts in zip(tests.as_py(), test_sums.values.to_numpy().reshape(-1, 2, classes)):
-                by_test[test] += amounts
-    tests = sorted(by_test)
-    return by_leaf, tests, np.array([by_test[test] for test in tests], np.int64).reshape(-1, 2, classes)
+    asked = sums.questions.dictionary_encode()
+    question, texts = asked.indices.to_numpy(), sums.questions.to_numpy(zero_copy_only=False)
+    ends = np.searchsorted(question, question, side="right") - 1
+    for target, (by_leaf, by_cell) in enumerate(zip(sums.by_leaf, sums.by_cell), first):
+        values = (learning_rate * _newton_step(by_leaf)).astype(np.float32)
+        leaves = np.flatnonzero(values).astype(np.int32)
+
+        running, overall = by_cell.cumsum(axis=1), by_leaf.sum(axis=1, keepdims=True)
+        passing = running.take(ends, axis=1) - running + by_cell
+        gains = _loss_reduction(passing) + _loss_reduction(overall - passing) - _loss_reduction(overall)
+        factors = np.random.default_rng([*seed, target]).uniform(0.5, 1.5, len(asked.dictionary))[question]
+        ranking = ((texts[cell], sums.borders[cell]) for cell in np.argsort(-gains * factors, kind="stable"))
+        yield {"target": target, "leaves": leaves, "values": values[leaves], "next_tests": _best(ranking, depth)}
 
 
 def _newton_step(sums: np.ndarray) -> np.ndarray:
-    return sums[:, 0] / (sums[:, 1] + _L2_PENALTY)
+    gradient, curvature = sums
+    return gradient / (curvature + L2_PENALTY * _GRADIENT_UNIT + DAMPING * np.abs(gradient))
 
 
 def _loss_reduction(sums: np.ndarray) -> np.ndarray:
-    return sums[:, 0] * _newton_step(sums)
+    return sums[0] * _newton_step(sums)
 
 
-def _best(ranking: Iterable[str], depth: int) -> list[str]:
+def _best(ranking: Iterable[tuple[str, float]], depth: int) -> list[str]:
     """The first ``depth`` tests, leaving out those whose term an earlier one asks about."""
     best = {}
-    for test in ranking:
-        best.setdefault(term_of(test), test)
+    for question, border in ranking:
+        best.setdefault(question[:-1], (question, border))
         if len(best) == depth:
             break
-    return list(best.values())
+    return [as_test(*test) for test in best.values()]
 
 
 # Tasks get these functions with their code, so the package need not be installed on executors.

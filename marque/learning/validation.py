@@ -40,7 +40,7 @@ def predict_out_of_fold(rows: DataFrame, label: str, n_splits: int, candidate: C
 def learning_curve(rows: DataFrame, label: str, held_out: Column, candidate: Candidate = Candidate()) -> DataFrame:
     """Accuracy on the training rows and on the ``held_out`` rows after each boosting iteration."""
     examples = Examples(as_examples(rows, label, held_out=held_out))
-    (outcome,) = train(examples, [Fit(ALL, candidate)]).values()
+    (outcome,) = train(examples, [Fit(ALL, candidate)], both_sides=True).values()
     split = examples.split(ALL)
     points = [
         (iteration, split.train_rows, split.valid_rows, *accuracies)

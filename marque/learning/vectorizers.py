@@ -4,14 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marque.functions.vins import char_ngrams
-from marque.operators.features import with_counts, with_hashed_counts
+from marque.operators.features import feature_rows, with_counts, with_hashed_counts
 from marque.operators.vocabulary import Vocabulary
 
-# The values that a tree may compare a feature's magnitude with: for counts, and for features of unit length.
-COUNT_BORDERS = (0, 1, 2)
-UNIT_BORDERS = (0, 0.45, 0.7)
+# Quantiles of weights are taken among the multiples of one part in this many, so that exact counts stay small.
+_BORDER_GRID = 10_000
 
 
 @dataclass(frozen=True)
@@ -20,12 +20,15 @@ class Vectorizer:
 
     ``weigh`` adds features to rows with ``grams``. If the vectorizer is ``fitted``, it first gets the vocabulary of
     the training rows. The others need none to be kept: a tree can only ever test a term that its training rows had.
+
+    Trees can tell all counts apart. Weights, which lie between -1 and 1, are compared with ``quantiles`` of those in
+    the training rows. A tree's tests spell their borders out, so a saved classifier has them.
     """
 
     weigh: Callable[..., DataFrame]
-    borders: tuple[float, ...]
     ngram_range: tuple[int, int] = (2, 2)
     fitted: bool = False
+    quantiles: int | None = None
 
     def fit(self, training: DataFrame) -> Vocabulary | None:
         """Learn what there is to learn from weighted training rows, separately for each ``split``."""
@@ -37,13 +40,28 @@ class Vectorizer:
         weighed = self.weigh(vocabulary, grams) if self.fitted else self.weigh(grams)
         return weighed.select(*rows.columns, "features")
 
+    def borders(self, training: DataFrame, vocabulary: Vocabulary | None) -> dict[str, list[float]]:
+        """For each ``split`` of weighted training rows, 0 and a border just below each quantile. Counts need none."""
+        if not self.quantiles:
+            return {}
+        shares = [part / self.quantiles for part in range(1, self.quantiles + 1)]
+        below = (F.ceil(F.abs("value") * _BORDER_GRID - 1e-6) - 1).alias("below")
+        found = (
+            feature_rows(self.with_features(training, vocabulary), ["split", "weight"], "term", "value")
+            .groupBy("split", below)
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("split")
+            .agg(F.percentile("below", shares, F.col("weight")))
+        )
+        return {split: sorted({max(int(n), 0) / _BORDER_GRID for n in (0, *steps)}) for split, steps in found.collect()}
+
     def _with_grams(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("grams", char_ngrams("text", *self.ngram_range))
 
 
 VECTORIZERS = {
-    "Bigrams": Vectorizer(with_counts, COUNT_BORDERS),
-    "Ngrams": Vectorizer(with_counts, COUNT_BORDERS, ngram_range=(1, 3)),
-    "Hash vectorizer": Vectorizer(with_hashed_counts, UNIT_BORDERS),
-    "TF-IDF": Vectorizer(Vocabulary.with_tfidf, UNIT_BORDERS, fitted=True),
+    "Bigrams": Vectorizer(with_counts),
+    "Ngrams": Vectorizer(with_counts, ngram_range=(1, 3)),
+    "Hash vectorizer": Vectorizer(with_hashed_counts, quantiles=32),
+    "TF-IDF": Vectorizer(Vocabulary.with_tfidf, fitted=True, quantiles=32),
 }

@@ -3,9 +3,8 @@ import os
 import pytest
 
 from marque.jobs.workspace import Workspace
-from marque.session import build_session
+from marque.session import build_session, spark_settings
 from tests.awkward import awkward_tables, write_tables
-from tests.support import spark_settings
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",

@@ -5,7 +5,6 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
@@ -18,22 +17,6 @@ from marque.sources.tables import small_table
 MODEL_CODES = {"Anvo": "6P", "Belto": "7T", "Cirra": "9H"}
 
 
-@contextmanager
-def spark_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def learnable_pairs(count, seed=0):
     """Made-up ``(pair_id, vin, model)`` whose model follows from the vin."""
     chance = random.Random(seed)

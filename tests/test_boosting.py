@@ -1,6 +1,7 @@
 """The distributed learner agrees with boosting done row by row, however its work is divided."""
 
 import math
+import random
 from collections import Counter
 from statistics import fmean
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from marque.learning import boosting
@@ -17,9 +19,10 @@ from marque.learning.examples import ALL, Examples, as_examples
 from marque.learning.trainer import Fit, fit_classifier, train, train_in_waves
 from marque.learning.vectorizers import VECTORIZERS
 from marque.operators.features import with_grams
+from marque.session import spark_settings
 from marque.sources.tables import small_table
 from tests.awkward import ODD_VINS
-from tests.support import MODEL_CODES, assert_same_rows, bigrams, grouped, learnable_pairs, spark_settings, table
+from tests.support import MODEL_CODES, assert_same_rows, bigrams, grouped, learnable_pairs, plan_of, table
 
 CANDIDATE = Candidate(learning_rate=0.3, depth=3, iterations=5)
 
@@ -45,7 +48,7 @@ def examples(pairs):
 
 
 def fit_one(examples, candidate=CANDIDATE, **options):
-    (outcome,) = train(examples, [Fit(ALL, candidate, keep=True)], **options).values()
+    (outcome,) = train(examples, [Fit(ALL, candidate, keep=True)], both_sides=True, **options).values()
     return outcome
 
 
@@ -55,8 +58,15 @@ def outcome(examples):
 
 
 def trees_of(classifier):
-    _, layers = classifier.forests[ALL]
-    return [[(tests, dict(zip(leaves.tolist(), values.tolist()))) for tests, leaves, values in row] for row in layers]
+    trees = sorted(classifier.trees.collect())
+    return list(grouped((t.iteration, (t.tests, dict(zip(t.leaves, t.leaf_values)))) for t in trees).values())
+
+
+def share_right(spark, examples, candidate):
+    """Train on made-up ``(section, label)``, and predict them again."""
+    vins = small_table(spark, [(f"QVE{text}", label) for text, label in examples], "vin string, label string")
+    classifier = fit_classifier(Examples(as_examples(vins, "label")), candidate)
+    return fmean(row.label == row.prediction for row in classifier.predict(vins).collect())
 
 
 def assert_same_model(outcome, expected):
@@ -84,7 +94,7 @@ def label_by_hand(vin, layers, labels):
 
 
 def test_each_leaf_holds_the_newton_step_of_its_training_rows(examples, outcome):
-    layers, labels = trees_of(outcome.classifier), examples.split(ALL).labels
+    layers, labels = trees_of(outcome.classifier), examples.labels([ALL])[ALL]
     assert len(layers) == CANDIDATE.iterations
     for done, layer in enumerate(layers):
         odds = [[math.exp(score) for score in scores_by_hand(vin, layers[:done])] for vin, _ in TRAINING]
@@ -95,17 +105,43 @@ def test_each_leaf_holds_the_newton_step_of_its_training_rows(examples, outcome)
                 for (vin, model), row in zip(TRAINING, odds)
             )
             for leaf, rows in leaves.items():
-                step = sum(hit - chance for hit, chance in rows) / (sum(p * (1 - p) for _, p in rows) + 0.2)
+                gradient = sum(hit - chance for hit, chance in rows)
+                step = gradient / (sum(p * (1 - p) for _, p in rows) + 0.2 + 0.05 * abs(gradient))
                 assert values.get(leaf, 0.0) == pytest.approx(CANDIDATE.learning_rate * step, abs=1e-3)
 
 
+def test_the_leaves_of_the_first_iteration_scale_with_the_learning_rate(spark):
+    vins = small_table(spark, [(f"QVE{n % 40:02d}", str(n % 40)) for n in range(4000)], "vin string, label string")
+    fits = [Fit(ALL, Candidate(learning_rate=rate, iterations=1), keep=True) for rate in (0.1, 0.8)]
+    outcomes = train(Examples(as_examples(vins, "label")), fits)
+    slow, fast = ([v for _, leaves in trees_of(outcomes[fit].classifier)[0] for v in leaves.values()] for fit in fits)
+    assert fast == pytest.approx([8 * value for value in slow])
+    assert max(fast) > 8
+
+
+def test_every_count_can_be_told_from_every_other(spark):
+    examples = [("Y" * length, f"yy {length - 1} times") for length in (4, 7)] * 50
+    assert share_right(spark, examples, Candidate(iterations=1)) == 1
+
+
+def test_two_low_weights_of_one_bigram_can_be_told_apart(spark):
+    # Both texts have the same two bigrams. That of "ab" weighs 0.32 and 0.20, and that of "aa" 0.95 and 0.98.
+    assert share_right(spark, [("AAAAB", "short"), ("AAAAAAB", "long")] * 50, Candidate("TF-IDF", iterations=1)) == 1
+
+
+def test_borders_come_from_training_rows_alone(pairs, examples):
+    candidate = Candidate("Hash vectorizer", iterations=2)
+    unaware = fit_classifier(Examples(as_examples(pairs.where("pair_id % 4 > 0"), "model")), candidate)
+    assert trees_of(unaware) == trees_of(fit_one(examples, candidate).classifier)
+
+
 def test_the_first_tree_of_each_class_asks_for_its_code(examples, outcome):
-    for label, (tests, _) in zip(examples.split(ALL).labels, trees_of(outcome.classifier)[0]):
+    for label, (tests, _) in zip(examples.labels([ALL])[ALL], trees_of(outcome.classifier)[0]):
         assert f"{MODEL_CODES[label].lower()} > 0" in tests
 
 
 def test_accuracies_and_predictions_follow_from_the_trees(pairs, examples, outcome):
-    layers, labels = trees_of(outcome.classifier), examples.split(ALL).labels
+    layers, labels = trees_of(outcome.classifier), examples.labels([ALL])[ALL]
     for side, curve in ((TRAINING, outcome.train_curve), (HELD_OUT, outcome.valid_curve)):
         for done, accuracy in enumerate(curve, 1):
             assert accuracy == fmean(label_by_hand(vin, layers[:done], labels) == model for vin, model in side)
@@ -122,18 +158,42 @@ def test_held_out_accuracy_matches_sparks_own_boosted_trees(pairs, outcome):
     assert outcome.accuracy >= predicted.where("label = prediction").count() / len(HELD_OUT) - 0.02
 
 
-def test_many_small_blocks_grow_the_same_trees(spark, examples, outcome, monkeypatch):
+def test_many_small_blocks_grow_the_same_trees(spark, pairs, outcome, monkeypatch):
     monkeypatch.setattr("marque.learning.examples.MAX_BLOCK_ROWS", 30)
-    monkeypatch.setattr("marque.learning.examples.MIN_SCORES_PER_TASK", 1)
-    assert examples.blocks([(ALL, CANDIDATE.vectorizer)]).where("NOT held_out").count() > 10
+    monkeypatch.setattr("marque.learning.examples.MIN_SCORES_PER_TASK", 5000)
+    examples = Examples(as_examples(pairs, "model", held_out=F.col("pair_id") % 4 == 0))
+    assert examples.blocks([(ALL, CANDIDATE.vectorizer)], examples.labels([ALL])).where("NOT held_out").count() > 10
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         assert_same_model(fit_one(examples), outcome)
 
 
+def test_no_task_adds_up_many_sums_however_many_blocks_there_are(pairs, outcome, monkeypatch):
+    monkeypatch.setattr("marque.learning.examples.MAX_BLOCK_ROWS", 2)
+    monkeypatch.setattr("marque.learning.examples.MIN_SCORES_PER_TASK", 1)
+    monkeypatch.setattr("marque.learning.boosting.SUMS_PER_GROUP", 6)
+    apply, most_received = GroupedData.applyInArrow, []
+
+    def counting(groups, *arguments):
+        if len(most_received) < 3:
+            most_received.append(groups.count().agg(F.max("count"), F.sum("count")).first())
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    examples = Examples(as_examples(pairs, "model", held_out=F.col("pair_id") % 4 == 0))
+    assert trees_of(fit_one(examples, CANDIDATE._replace(iterations=1)).classifier) == trees_of(outcome.classifier)[:1]
+    assert most_received[0][1] > 100
+    assert all(most <= 6 for most, _ in most_received) and most_received[-1][1] <= 6
+
+
+def test_blocks_are_packed_once_for_each_split_and_vectorizer(examples, outcome, monkeypatch):
+    monkeypatch.delattr(Examples, "_pack")
+    assert fit_one(examples, CANDIDATE._replace(depth=2, iterations=1)).accuracy > 0.8
+
+
 def test_checkpointed_scores_grow_the_same_trees(examples, outcome, monkeypatch):
     monkeypatch.setattr("marque.learning.boosting.LAYERS_PER_CHECKPOINT", 2)
     fit, shorter_beside_it = Fit(ALL, CANDIDATE, keep=True), Fit(ALL, Candidate(depth=1, iterations=3))
-    outcomes = train(examples, [fit, shorter_beside_it])
+    outcomes = train(examples, [fit, shorter_beside_it], both_sides=True)
     assert_same_model(outcomes[fit], outcome)
     assert outcomes[shorter_beside_it].accuracy > 0.8
 
@@ -150,15 +210,40 @@ def test_losing_all_cached_blocks_before_every_pass_changes_nothing(spark, examp
 
 
 def test_fits_come_in_waves_and_share_their_first_iterations(examples, outcome, monkeypatch):
-    monkeypatch.setattr("marque.learning.trainer.MAX_LEAVES", 125)
+    monkeypatch.setattr("marque.learning.forests.LEAVES_AT_ONCE", 1100)
     whole, start = Fit(ALL, CANDIDATE, keep=True), Fit(ALL, CANDIDATE._replace(iterations=2), keep=True)
     other = Fit(ALL, Candidate(iterations=1, depth=2))
-    first, second = train_in_waves(examples, [whole, start, other])
+    first, second = train_in_waves(examples, [whole, start, other], both_sides=True)
     assert first.keys() == {other}
     assert_same_model(second[whole], outcome)
     assert trees_of(second[start].classifier) == trees_of(outcome.classifier)[:2]
-    with pytest.raises(ValueError, match="leaves"):
-        fit_one(examples, CANDIDATE._replace(depth=4))
+
+
+def test_a_model_beyond_the_leaf_allowance_is_trained_saved_and_applied_in_slices(
+    spark, tmp_path, pairs, examples, outcome, monkeypatch
+):
+    expected, broadcast, trees_sent = outcome.classifier.predict(pairs).collect(), spark.sparkContext.broadcast, []
+
+    def counting(trees):
+        trees_sent.append(sum(map(len, trees.values())))
+        return broadcast(trees)
+
+    monkeypatch.setattr("marque.learning.forests.LEAVES_AT_ONCE", 250)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", counting)
+    large = fit_one(examples)
+    assert_same_model(large, outcome)
+    large.classifier.save(str(tmp_path))
+    assert_same_rows(Classifier.load(spark, str(tmp_path)).predict(pairs), expected)
+    assert large.classifier.size > 4 * 250 and max(trees_sent) <= 4
+
+
+def test_a_classifier_is_broadcast_once_and_gives_several_predictions_in_one_pass(spark, pairs, outcome, monkeypatch):
+    predicted = outcome.classifier.predict(pairs).collect()
+    expected = [(*row, row.prediction if row.pair_id % 2 else None) for row in predicted]
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    both = outcome.classifier.predict_each(pairs, {"all": F.lit(ALL), "odd": F.when(F.col("pair_id") % 2 == 1, ALL)})
+    assert plan_of(both).count("ArrowEvalPython") == 1
+    assert_same_rows(both, expected)
 
 
 def test_another_seed_grows_other_trees(examples, outcome):
@@ -166,17 +251,19 @@ def test_another_seed_grows_other_trees(examples, outcome):
 
 
 def test_depth_lets_a_tree_learn_that_two_bigrams_interact(spark):
-    sections = {"AB-CD": "even", "-----": "even", "AB---": "odd", "---CD": "odd"}
-    vins = small_table(spark, [(f"QVE{text}", label) for text, label in sections.items()], "vin string, label string")
-    classifier = fit_classifier(Examples(as_examples(vins, "label")), Candidate(iterations=1))
-    assert classifier.predict(vins).where("label = prediction").count() == 4
+    # The label is "odd" with exactly one of two bigrams. Some hundred other bigrams say nothing.
+    chance, ends = random.Random(0), ["AB.CD"] * 60 + ["AB."] * 150 + [".CD"] * 150 + ["."] * 600
+    texts = [end.replace(".", "".join(chance.choices("0123456789", k=8 - len(end)))) for end in ends]
+    examples = [(text, "odd" if len(end) == 3 else "even") for text, end in zip(texts, ends)]
+    assert share_right(spark, examples, Candidate(depth=2, iterations=1)) == 1
+    assert share_right(spark, examples, Candidate(depth=1, iterations=4)) < 0.95
 
 
 @pytest.mark.parametrize("vectorizer", VECTORIZERS)
 def test_every_vectorizer_learns_and_survives_saving(spark, tmp_path, pairs, examples, vectorizer):
     outcome = fit_one(examples, Candidate(vectorizer, depth=3, iterations=2))
     assert outcome.accuracy > 0.85
-    outcome.classifier.save(spark, str(tmp_path))
+    outcome.classifier.save(str(tmp_path))
     loaded = Classifier.load(spark, str(tmp_path))
     assert loaded.candidate == outcome.classifier.candidate
     assert trees_of(loaded) == trees_of(outcome.classifier)
@@ -208,7 +295,7 @@ def test_the_vocabulary_comes_from_training_rows_alone(examples):
 def test_without_any_bigram_the_most_frequent_class_is_predicted(spark, tmp_path, vectorizer):
     short = table(spark, "training_pairs", [(1, "QKA", "Anvo"), (2, "", "Belto"), (3, "QKAZ", "Belto")])
     classifier = fit_classifier(Examples(as_examples(short, "model")), Candidate(vectorizer, iterations=1))
-    classifier.save(spark, str(tmp_path))
+    classifier.save(str(tmp_path))
     rows = small_table(spark, [("QKAZZZ", "kept"), ("", "kept"), (None, "kept")], "vin string, text string")
     expected = [("QKAZZZ", "kept", "Belto"), ("", "kept", "Belto"), (None, "kept", None)]
     assert_same_rows(Classifier.load(spark, str(tmp_path)).predict(rows), expected)
@@ -220,7 +307,8 @@ def test_impossible_settings_are_refused(examples, wrong):
         fit_one(examples, Candidate(**wrong))
 
 
-def test_too_many_classes_are_refused(pairs, monkeypatch):
+def test_too_many_classes_are_refused_only_within_one_split(pairs, monkeypatch):
     monkeypatch.setattr("marque.learning.examples.MAX_CLASSES", 100)
+    assert len(Examples(as_examples(pairs, "pair_id", split=F.col("pair_id") % 5)).splits) == 5
     with pytest.raises(ValueError, match="classes"):
         Examples(as_examples(pairs, "pair_id"))
