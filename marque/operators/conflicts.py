@@ -13,7 +13,7 @@ from marque.functions.aggregates import agreed, conflicting_labels, is_conflicti
 from marque.functions.vins import section
 from marque.operators.records import distinct_records, known_values, label_values, row_per_label
 from marque.plans.joins import with_group_values
-from marque.plans.staging import shuffle_width
+from marque.plans.staging import materialize, shuffle_width
 from marque.schemas import LABELS
 
 GOOD, BAD = "good", "bad"
@@ -28,7 +28,7 @@ def mark_conflicts(distinct: DataFrame, labels: Sequence[str] = LABELS, key: str
     One aggregation judges all labels, and only the keys that conflict are joined back.
     """
     marked = with_group_values(
-        distinct,
+        materialize(distinct),
         [key],
         [conflicting_labels(labels, key).alias("conflicts")],
         salt_by=distinct.columns,
@@ -159,34 +159,28 @@ def new_conflicts(marked: DataFrame, is_old: Column, labels: Sequence[str] = LAB
     )
 
 
-def first_sightings(known: DataFrame, values: DataFrame, key: str = "vin") -> DataFrame:
-    """Reduce two tables of ``(label_name, key, label_value, record_id)`` to the first record of each value.
+def conflict_onsets(records: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
+    """How each conflict began: the key's first value, the first that differed, and the record that brought it.
 
-    A sighting ``is_new`` unless ``known`` has it with that very record.
+    This works on a stream too. A late record then adds an earlier sighting of its value, which outranks the old one.
     """
-    first = F.min("record_id")
+    sightings, earliest = F.col("sightings"), F.col("sightings")[0]["label_value"]
+    rival = F.get(F.filter(sightings, lambda sighting: sighting["label_value"] != earliest), 0)
     return (
-        known.withColumn("known_id", F.col("record_id"))
-        .unionByName(values, allowMissingColumns=True)
+        label_values(records.where(F.col(key).isNotNull()), labels, keep=[key, "record_id"])
         .groupBy("label_name", key, "label_value")
-        .agg(first.alias("record_id"), (~first.eqNullSafe(F.min("known_id"))).alias("is_new"))
-    )
-
-
-def conflict_onsets(sightings: DataFrame, key: str = "vin") -> DataFrame:
-    """How each conflict began: the key's first value, the first that differed, and the record that brought it."""
-    group = ["label_name", key]
-    first = [F.min("record_id").alias("earliest_id"), F.count("*").alias("value_count")]
-    contested = with_group_values(sightings, group, first, salt_by=["label_value"], having=F.col("value_count") > 1)
-    later_id = F.when(F.col("record_id") > F.col("earliest_id"), F.col("record_id"))
-    return (
-        contested.where(F.col("value_count").isNotNull())
-        .groupBy(*group, "value_count")
-        .agg(
-            F.min_by("label_value", "record_id").alias("earliest_value"),
-            F.min_by("label_value", later_id).alias("rival_value"),
-            F.min(later_id).alias("conflict_record_id"),
+        .agg(F.min("record_id").alias("record_id"))
+        .groupBy("label_name", key)
+        .agg(F.sort_array(F.collect_set(F.struct("record_id", "label_value"))).alias("sightings"))
+        .select(
+            "label_name",
+            key,
+            F.size(F.array_distinct(sightings["label_value"])).cast("bigint").alias("value_count"),
+            earliest.alias("earliest_value"),
+            rival["label_value"].alias("rival_value"),
+            rival["record_id"].alias("conflict_record_id"),
         )
+        .where(F.col("value_count") > 1)
     )
 
 

@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _located(spark: SparkSession, path: str) -> tuple:
     """A path's Hadoop file system, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -24,3 +25,26 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, located = _located(spark, path)
+    return system.exists(located)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, located = _located(spark, path)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    system, located = _located(spark, path)
+    draft = located.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(located) or not system.rename(draft, located):
+        raise FileExistsError(f"Another writer has made {path}.")

@@ -1,25 +1,44 @@
-"""The tables that jobs write: plain Parquet, with a numbered folder for every write.
+"""The tables that jobs write: plain Parquet, with a new folder for every write.
 
-A write counts once Spark has marked its folder with ``_SUCCESS``. So a job that dies halfway leaves the table as
-it was, a job may read a table while it writes the next version, and nothing is ever deleted or overwritten. A table
-has one writer at a time.
+A write counts once a numbered note in ``_versions`` names its folder. So a job that dies halfway leaves the table as
+it was, a job may read a table while it writes the next version, and nothing is ever deleted or overwritten. The last
+note says all there is to know, so the table's history is never listed. A table has one writer at a time.
 """
 
+import json
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marque.plans.joins import key_filter, null_safe_join
-from marque.sources.folders import glob
+from marque.sources.folders import exists, glob, read_note, write_note
 from marque.sources.tables import small_table
 
-# A table with keys is written anew when this many versions would have to be merged to read it.
-COMPACT_AT = 64
+# This many additions of one level are merged into one folder of the next. A row is thus rewritten only a few times.
+COMPACT_AT = 16
 
-_FULL = "full"
+
+class Batch(NamedTuple):
+    """A micro-batch: the stream's name, the id of its checkpoint, and the batch's number."""
+
+    stream: str
+    query_id: str
+    number: int
+
+
+class _Version(NamedTuple):
+    """The folders in use with their levels, of which that of a whole table is None, and each stream's last batch."""
+
+    number: int
+    folders: list[str]
+    levels: list[int | None]
+    batches: dict[str, Batch]
 
 
 @dataclass(frozen=True)
@@ -34,18 +53,26 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[Sequence[str]] = ()) -> None:
         """Make ``rows`` the whole table. The listed ``partitions`` get a readable folder even without rows."""
-        folder = self._write(rows, _FULL)
+        last = self._latest()
+        folder = self._write(rows, last)
         for values in partitions:
-            partition = "/".join([folder, *(f"{column}={value}" for column, value in zip(self.partition_by, values))])
-            if not glob(self.spark, partition):
+            names = (f"{column}={value}" for column, value in zip(self.partition_by, values))
+            if not exists(self.spark, partition := "/".join([self.path, folder, *names])):
                 self._empty().drop(*self.partition_by).write.parquet(partition)
+        self._commit(_Version(last.number + 1, [folder], [None], last.batches))
 
-    def add(self, rows: DataFrame, batch: str = "added") -> DataFrame:
+    def add(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Append rows, or upsert them if the table has keys, and return them as stored."""
-        folder = self._write(rows, batch)
-        if self.keys and len(self.folders()) >= COMPACT_AT:
-            self.replace(self.read())
-        return self._scan([folder]).drop("version")
+        last = self._latest()
+        added = self._write(rows, last)
+        folders, levels = [*last.folders, added], [*last.levels, 0]
+        while levels[-COMPACT_AT:] == [levels[-1]] * COMPACT_AT:
+            together = self._scan(folders[-COMPACT_AT:])
+            folders[-COMPACT_AT:] = [self._write(self._newest(together) if self.keys else together, last)]
+            levels[-COMPACT_AT:] = [levels[-1] + 1]
+        batches = last.batches | {batch.stream: batch} if batch else last.batches
+        self._commit(_Version(last.number + 1, folders, levels, batches))
+        return self._scan([added]).drop("version")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows.
@@ -53,7 +80,7 @@ class VersionedTable:
         ``only`` has some of the key columns, and limits the table to the rows with its values. That happens as the
         files are read, so looking up a few keys shuffles no more than their rows.
         """
-        folders = self.folders()
+        folders = self._latest().folders
         if not folders:
             return self._empty()
         wanted = (lambda rows: rows) if only is None else key_filter(only)
@@ -62,27 +89,22 @@ class VersionedTable:
 
         base, changes = wanted(self._scan(folders[:1])), wanted(self._scan(folders[1:]))
         if len(folders) > 2:
-            newest = F.max_by(F.struct(*changes.columns), "version")
-            changes = changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
+            changes = self._newest(changes)
         unchanged = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.union(changes).drop("version")
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._glob("version=*/_SUCCESS"))
+        return exists(self.spark, self._note(1))
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether rows were added under this name."""
-        return bool(self._glob(f"version=*-{batch}/_SUCCESS"))
+    def last_batch(self, stream: str) -> Batch | None:
+        """The last batch that a stream of this name added."""
+        found = self._latest().batches.get(stream)
+        return Batch(*found) if found else None
 
     def folders(self) -> list[str]:
-        """The folders that make up the table, oldest first. Those with lower numbers are no longer needed."""
-        live = []
-        for marker in reversed(self._glob("version=*/_SUCCESS")):
-            live.append(f"{self.path}/{marker.getPath().getParent().getName()}")
-            if live[-1].endswith(f"-{_FULL}"):
-                break
-        return live[::-1]
+        """The folders that make up the table, oldest first. The others are no longer needed."""
+        return [f"{self.path}/{folder}" for folder in self._latest().folders]
 
     def partition_values(self) -> set[str]:
         """The values of the first partition column that have a folder."""
@@ -90,24 +112,35 @@ class VersionedTable:
         found = (status for folder in self.folders() for status in glob(self.spark, f"{folder}/{column}=*"))
         return {status.getPath().getName().partition("=")[2] for status in found}
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        """Write to the next folder and return its path. Failed attempts keep their numbers."""
-        attempts = self._glob("version=*")
-        last = int(attempts[-1].getPath().getName().removeprefix("version=").partition("-")[0]) if attempts else 0
-        folder = f"{self.path}/version={last + 1:010d}-{kind}"
-        (
-            rows.to(StructType.fromDDL(self.schema))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder, partitionBy=list(self.partition_by))
-        )
+    def _note(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _latest(self) -> _Version:
+        """Notes are numbered without gaps, so doubling and halving finds the last."""
+        reach = 1
+        while exists(self.spark, self._note(reach)):
+            reach *= 2
+        missing = bisect_left(range(reach), True, reach // 2 + 1, key=lambda n: not exists(self.spark, self._note(n)))
+        if missing == 1:
+            return _Version(0, [], [], {})
+        return _Version(**json.loads(read_note(self.spark, self._note(missing - 1))))
+
+    def _commit(self, version: _Version) -> None:
+        write_note(self.spark, self._note(version.number), json.dumps(version._asdict()))
+
+    def _write(self, rows: DataFrame, last: _Version) -> str:
+        """Write a folder for the next version, under a name that no failed attempt had, and return that name."""
+        folder = f"version={last.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        typed = rows.to(StructType.fromDDL(self.schema))
+        typed.write.parquet(f"{self.path}/{folder}", partitionBy=list(self.partition_by))
         return folder
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, version string")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema, paths = StructType.fromDDL(f"{self.schema}, version string"), (f"{self.path}/{f}" for f in folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "version").alias("row")).select("row.*")
 
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
-
-    def _glob(self, pattern: str) -> Sequence:
-        return glob(self.spark, f"{self.path}/{pattern}")

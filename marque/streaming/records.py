@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marque.jobs.workspace import Workspace
-from marque.operators.conflicts import conflict_onsets, first_sightings
+from marque.operators.conflicts import conflict_onsets
 from marque.operators.profiling import daily_label_counts
-from marque.operators.records import label_values
 from marque.operators.training_table import label_evidence, with_training_label
-from marque.plans.staging import materialize
-from marque.schemas import LABELS, RECORD_COLUMNS
+from marque.schemas import RECORD_COLUMNS
+from marque.session import spark_settings
 from marque.streaming.sink import Writes, start_writing
 
 
@@ -32,15 +31,17 @@ def start_distinct_records(workspace: Workspace, records: DataFrame, every: str
 def start_conflict_watch(workspace: Workspace, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``flagged_vins`` current: a vin is flagged in the batch that gives it a second value of a label.
 
-    A record that arrives late can change which value came first, so the first record of each value is remembered.
+    A record that arrives late can change which value came first, so the state has the first record of each value.
+    A batch touches only the state of its own vins.
     """
 
-    def writes(batch: DataFrame) -> Writes:
-        known = workspace.sightings.read(only=batch.select("vin"))
-        sightings = materialize(first_sightings(known, label_values(batch, LABELS, keep=["vin", "record_id"])))
-        return [(workspace.sightings, sightings.where("is_new")), (workspace.flagged_vins, conflict_onsets(sightings))]
+    def writes(changed: DataFrame) -> Writes:
+        return [(workspace.flagged_vins, changed)]
 
-    return start_writing(records.where(F.col("vin").isNotNull()), workspace, "conflict_watch", writes, every)
+    # Spark objects to two aggregations in a row because a watermark could drop rows between them. There is none here.
+    chained = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+    with spark_settings(records.sparkSession, chained):
+        return start_writing(conflict_onsets(records), workspace, "conflict_watch", writes, every)
 
 
 def start_training_table(

@@ -15,7 +15,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append a prediction for each vin of each new request to ``scored_items``, and refusals to ``refused_requests``.
 
-    The classifier of ``run_id``, or of the latest run, is loaded once and serves until the query is restarted.
+    The classifier of ``run_id``, or of the latest run, is loaded and broadcast once, and serves until a restart.
     """
     run_id, classifier = workspace.runs.load(run_id)
 

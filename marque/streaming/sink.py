@@ -1,28 +1,42 @@
 """Writing micro-batches to a workspace's tables exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marque.jobs.workspace import Workspace
-from marque.sources.versioned import VersionedTable
+from marque.sources.folders import read_note
+from marque.sources.versioned import Batch, VersionedTable
 
 Writes = list[tuple[VersionedTable, DataFrame]]
 
 
+def _is_due(table: VersionedTable, batch: Batch) -> bool:
+    """Whether the table still lacks the batch. It must have got exactly as far as this batch or the one before."""
+    last, previous = table.last_batch(batch.stream), batch._replace(number=batch.number - 1) if batch.number else None
+    if last not in (batch, previous):
+        raise ValueError(
+            f"The checkpoint is at {batch}, but {table.path} was last written by {last}. "
+            "Restore both from the same moment, or use a new workspace."
+        )
+    return last != batch
+
+
 def start_writing(
     stream: DataFrame, workspace: Workspace, name: str, writes: Callable[[DataFrame], Writes], every: str | None
 ) -> StreamingQuery:
     """Start a query that adds to tables, in order, the rows that ``writes`` makes of each batch of new or changed rows.
 
-    Spark repeats the last batch after a failure. Rows are stored under their batch's number, so the tables that
-    have them already are passed over. For that the query's checkpoint lives with the tables, in the workspace.
+    Spark repeats the last batch after a failure. Each table remembers its last batch, so those that have it already
+    are passed over. A checkpoint that does not belong to the tables stops the query before anything is written.
     """
+    checkpoint = f"{workspace.root}/checkpoints/{name}"
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        batch = f"{name}-{number}"
-        due = [(table, added) for table, added in writes(rows) if not table.has_batch(batch)]
+        batch = Batch(name, json.loads(read_note(workspace.spark, f"{checkpoint}/metadata"))["id"], number)
+        due = [(table, added) for table, added in writes(rows) if _is_due(table, batch)]
         for table, added in due:
             table.add(added, batch)
         if not due:
@@ -32,7 +46,7 @@ def start_writing(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marque.session import spark_settings
+from marque.sources import versioned
 from marque.sources.tables import small_table
-from marque.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, plan_of, spark_settings
+from marque.sources.versioned import Batch, VersionedTable
+from tests.support import assert_same_rows, plan_of
 
 SCHEMA = "key string, value int"
 
@@ -33,13 +35,13 @@ def test_an_unwritten_table_is_empty(stored):
 
 def test_appends_add_up_until_the_table_is_replaced(stored, rows):
     table = stored()
-    table.add(rows(("a", 1)), "first")
-    table.add(rows(("a", 1), ("b", 2)), "second")
+    table.add(rows(("a", 1)), Batch("feed", "id", 0))
+    table.add(rows(("a", 1), ("b", 2)), Batch("feed", "id", 1))
     earlier = table.read()
     table.replace(rows(("c", 3)))
     assert_same_rows(table.read(), [("c", 3)])
     assert_same_rows(earlier, [("a", 1), ("a", 1), ("b", 2)])
-    assert table.has_batch("second") and not table.has_batch("third")
+    assert table.last_batch("feed") == ("feed", "id", 1) and table.last_batch("other") is None
 
 
 def test_the_latest_row_of_each_key_counts_also_after_compaction(stored, rows, monkeypatch):
@@ -52,6 +54,18 @@ def test_the_latest_row_of_each_key_counts_also_after_compaction(stored, rows, m
     assert len(table.folders()) == 2
 
 
+def test_many_appends_leave_few_folders_and_are_found_without_listing_them(stored, rows, monkeypatch):
+    table, exists, lookups = stored(), versioned.exists, []
+    monkeypatch.setattr(versioned, "COMPACT_AT", 3)
+    monkeypatch.delattr(versioned, "glob")
+    for value in range(29):
+        table.add(rows(("a", value)))
+    monkeypatch.setattr(versioned, "exists", lambda *arguments: lookups.append(arguments) or exists(*arguments))
+    assert_same_rows(table.read(), [("a", value) for value in range(29)])
+    assert len(lookups) <= 10
+    assert len(table.folders()) == 3
+
+
 def test_wanted_keys_are_picked_before_versions_are_merged(spark, stored, rows):
     table = stored(keys=["key"])
     for change in ({"a": 1, "b": 1, None: 1}, {"a": 2, "b": 2}, {"a": 3}):
@@ -74,9 +88,12 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, stored, rows):
     assert_same_rows(table.read(), [("c", 3)])
 
 
-def test_listed_partitions_are_readable_without_rows(spark, stored, rows):
+def test_listed_partitions_are_readable_without_rows_also_after_compaction(spark, stored, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AT", 2)
     table = stored(partition_by=["key"])
     table.replace(rows(("a", 1)), partitions=[("a",), ("b",)])
+    table.add(rows(("a", 2)))
+    table.add(rows(("a", 3)))
     assert table.partition_values() == {"a", "b"}
     assert spark.read.parquet(str(Path(table.folders()[0], "key=b"))).columns == ["value"]
-    assert_same_rows(table.read(), [("a", 1)])
+    assert_same_rows(table.read(), [("a", 1), ("a", 2), ("a", 3)])
