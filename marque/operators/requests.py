@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marque.functions.payloads import listed_vins
+
 MALFORMED, EMPTY_LIST, BAD_VIN, ACCEPTED = "malformed", "empty_list", "bad_vin", "accepted"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
@@ -12,9 +14,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _AS_MEMBER = ('{"body":', "}")
 _AS_ITEM = ('{"body":[', "]}")
 
-# Read as strings, list items of any type pass. Read as a variant, a vin keeps its own type.
-_ANY_ITEMS = "struct<vins: array<string>>"
+# Read as a variant, a vin keeps its own type.
 _VIN_ITEMS = "struct<vins: array<struct<vin: variant>>>"
+_ANY_ITEMS = "struct<vins: array<struct<vin: string>>>"
 
 
 def _parse(wrapping: tuple[str, str], body_type: str) -> Column:
@@ -22,8 +24,8 @@ def _parse(wrapping: tuple[str, str], body_type: str) -> Column:
     return F.from_json(F.concat(before, "payload", after), f"body {body_type}, error string", _STRICT_JSON)
 
 
-def _usable_vin(vin: Column) -> Column:
-    return F.when((F.schema_of_variant(vin) == "STRING") & (vin.cast("string") != ""), vin.cast("string"))
+def _as_string(vin: Column) -> Column:
+    return F.when(F.schema_of_variant(vin) == "STRING", vin.cast("string"))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -31,23 +33,25 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     The outcome is ``malformed`` unless the payload is exactly one strict JSON object with a list ``vins``,
     ``empty_list`` if that list is empty, and ``bad_vin`` unless each item is an object with a non-empty string
-    ``vin``. Other members are ignored.
+    ``vin``. Other members are ignored, and of members with the same name only the last counts.
+
+    Spark's parser reads the payloads. Those that it gives up on get a second reading in Python, because it also does
+    so for very deep or long members, and for a wrong value that a later member of the same name replaces.
     """
     shape, items, vins = F.col("_shape"), F.col("_items"), F.col("vins")
-    size = F.array_size(F.get(shape["body"], 0)["vins"])
-    well_formed = (
-        shape["error"].isNull()
-        & (F.array_size(shape["body"]) == 1)
-        & size.isNotNull()
-        & (items["error"].isNull() | _parse(_AS_MEMBER, _ANY_ITEMS)["error"].isNull())
+    is_read = shape["error"].isNull() & (F.array_size(shape["body"]) == 1) & items["error"].isNull()
+    outcome = (
+        F.when(vins.isNull(), MALFORMED)
+        .when(F.size(vins) == 0, EMPTY_LIST)
+        .when(F.array_contains(vins, "").eqNullSafe(False), ACCEPTED)
+        .otherwise(BAD_VIN)
     )
-    verdict = F.when(size == 0, EMPTY_LIST).when(F.array_size(vins) == size, ACCEPTED).otherwise(BAD_VIN)
-    usable = F.array_compact(F.transform(items["body"]["vins"]["vin"], _usable_vin))
     return (
         requests.withColumn("_shape", _parse(_AS_ITEM, f"array<{_ANY_ITEMS}>"))
         .withColumn("_items", _parse(_AS_MEMBER, _VIN_ITEMS))
-        .withColumn("vins", F.when(items["error"].isNull(), usable))
-        .withColumn("outcome", F.when(well_formed, verdict).otherwise(MALFORMED))
+        .withColumn("vins", F.when(is_read, F.transform(items["body"]["vins"]["vin"], _as_string)))
+        .withColumn("vins", F.coalesce(vins, listed_vins(F.when(vins.isNull(), F.col("payload")))))
+        .withColumn("outcome", outcome)
         .select(*requests.columns, "outcome", F.when(F.col("outcome") == ACCEPTED, vins).alias("vins"))
     )
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from itertools import product
 
 from marque.jobs.scoring import validate_requests
 from marque.operators.requests import check_requests
@@ -51,6 +52,25 @@ def test_randomly_damaged_payloads_are_judged_as_by_hand(spark):
     assert_same_rows(checked, [(payload, *judge_by_hand(payload)) for payload in payloads])
 
 
+def test_the_last_of_equal_names_counts_whatever_the_earlier_ones_hold(spark):
+    values = ["1", "null", '""', '"A"', "[]", "{}", '{"a": 1, "a": 2}', "[1]", '[{"vin": "A"}]', '[{"vin": "B"}, {}]']
+    payloads = [f'{{"vins": {first}, "vins": {last}}}' for first, last in product(values, repeat=2)]
+    payloads += [f'{{"vins": [{{"vin": {first}, "v\\u0069n": {last}}}]}}' for first, last in product(values, repeat=2)]
+    checked = check_requests(requests_of(spark, payloads)).select("payload", "outcome", "vins")
+    assert_same_rows(checked, [(payload, *judge_by_hand(payload)) for payload in payloads])
+
+
+def test_ignored_members_may_be_of_any_depth_and_length_but_must_be_well_formed(spark):
+    deep = '[{"]": ' * 20_000 + "VALUE" + "}]" * 20_000
+    valid = [f'"a": {deep.replace("VALUE", "1")}', f'"a": {"9" * 9000}']
+    valid += [f'"{"n" * 60_000}": 1', f'"a": "{"s" * 21_000_000}"']
+    broken = [f'"a": {deep.replace("VALUE", "1,")}', f'"a": {deep.replace("VALUE", "[1")}', f'"a": 0{"9" * 9000}']
+    places = ('{MEMBER, "vins": [{"vin": "A"}]}', '{"vins": [{"vin": "A", MEMBER}]}')
+    payloads = [place.replace("MEMBER", member) for member in valid + broken for place in places]
+    checked = sorted(check_requests(requests_of(spark, payloads)).select("request_id", "outcome", "vins").collect())
+    assert [row[1:] for row in checked] == [("accepted", ["A"])] * 8 + [("malformed", None)] * 6
+
+
 def test_refused_requests_are_kept_once_with_payload_and_reason(spark, workspace):
     requests = requests_of(spark, ['{"vins": []}', '{"vins": [{"vin": "A"}]}'])
     validate_requests(workspace, requests.union(requests))
