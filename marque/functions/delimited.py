@@ -12,6 +12,7 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+_OPEN_LINE = rf'\A(?:(?>{_FIELD}),)*+"(?:[^"]++|"")*+\z'
 _YEAR = r"\A([0-9]{1,4})(?:\.0)?\z"
 
 
@@ -21,6 +22,11 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line is well formed so far, and ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)
+
+
 def unquote(field: Column) -> Column:
     """The text that a well-formed field stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)

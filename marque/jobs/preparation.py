@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 from marque.jobs.workspace import Workspace
 from marque.operators.conflicts import BAD, GOOD, mark_conflicts, verdicts
 from marque.operators.intake import parse_lines
+from marque.operators.multiline import join_quoted_lines
 from marque.operators.records import distinct_records
 from marque.operators.training_table import label_evidence, training_rows, with_training_label
 from marque.schemas import LABELS, RECORD_COLUMNS
-from marque.sources.csv_files import write_csv
+from marque.sources.csv_files import read_lines, write_csv
 
 logger = logging.getLogger(__name__)
 
 
+def read_source(workspace: Workspace, path: str, multiline: bool = False) -> DataFrame:
+    """The supplier files at a path, ready for ``extract_data``. With ``multiline``, quoted fields may span lines."""
+    if multiline:
+        return join_quoted_lines(read_lines(workspace.spark, path, line_end="\n"))
+    return read_lines(workspace.spark, path)
+
+
 def extract_data(workspace: Workspace, lines: DataFrame) -> None:
     """Load numbered lines of comma-separated files into the typed raw zone, setting aside the unreadable ones."""
     workspace.raw.replace(parse_lines(lines))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marque.jobs.run_log import RunLog
 from marque.operators.conflicts import BAD, GOOD
-from marque.operators.intake import LOADED, REJECTED
+from marque.operators.intake import LOADED, REJECTED, with_record_ids
 from marque.schemas import LABEL_TYPES, LABELS, RECORD, RECORD_COLUMNS
 from marque.sources.versioned import VersionedTable
 
@@ -30,15 +30,18 @@ class Workspace:
     @property
     def raw(self) -> VersionedTable:
         """Every line of the source files, in a partition for each status."""
-        schema = f"file_name string, line_no bigint, status string, {RECORD}, line string"
+        schema = f"file_name string, line_no bigint, status string, {RECORD}, line string, last_line bigint"
         return self._table("raw", schema, partition_by=["status"])
 
-    def raw_records(self) -> DataFrame:
-        """The loaded lines as records. A record's id is the fingerprint of its file name and line number."""
+    def loaded_lines(self) -> DataFrame:
+        """The typed records of the raw zone, with where they stand."""
         if not self.raw.exists():
             raise LookupError(f"No source files have been extracted into {self.root}.")
-        loaded = self.raw.read().where(F.col("status") == LOADED)
-        return loaded.select(F.xxhash64("file_name", "line_no").alias("record_id"), *RECORD_COLUMNS)
+        return self.raw.read().where(F.col("status") == LOADED).select("file_name", "line_no", *RECORD_COLUMNS)
+
+    def raw_records(self) -> DataFrame:
+        """The loaded lines as records, whose ids follow the names of the files and the order within each."""
+        return with_record_ids(self.loaded_lines()).select("record_id", *RECORD_COLUMNS)
 
     def rejected_lines(self) -> DataFrame:
         """The lines that could not be read, with where they stand."""
@@ -96,8 +99,8 @@ class Workspace:
 
     @property
     def progress(self) -> VersionedTable:
-        """The stages of the workflow that have been completed."""
-        return self._table("progress", "stage string")
+        """The stages of the workflow that have been completed, and the run that training made."""
+        return self._table("progress", "stage string, run_id string")
 
     # Scoring
 
@@ -118,6 +121,17 @@ class Workspace:
         answer = "status_code int, vins array<string>, predictions array<string>"
         return self._table("responses", f"request_id bigint, {answer}, run_id string, scored_at timestamp")
 
+    @property
+    def rescored_answers(self) -> VersionedTable:
+        """Logged answers beside those of a newer run."""
+        answers = "vin string, old_prediction string, new_prediction string, true_model string, effect string"
+        return self._table("rescored", f"response_id bigint, item_no int, run_id string, {answers}, new_run_id string")
+
+    @property
+    def rescoring_effects(self) -> VersionedTable:
+        """For each logged run, how many of its answers the newer run keeps, fixes, breaks and changes."""
+        return self._table("rescoring_effects", "run_id string, effect string, answers bigint")
+
     # Streams
 
     @property
@@ -125,12 +139,6 @@ class Workspace:
         """Each distinct record of a stream, from when it was first seen."""
         return self._table("seen_records", RECORD)
 
-    @property
-    def sightings(self) -> VersionedTable:
-        """Each value that a stream gave a vin, with the first record that did."""
-        schema = "label_name string, vin string, label_value string, record_id bigint"
-        return self._table("sightings", schema, keys=["label_name", "vin", "label_value"])
-
     @property
     def flagged_vins(self) -> VersionedTable:
         """The conflicts found in a stream so far."""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from marque.functions.delimited import parse_year, split_fields, unquote, without_null_words
 from marque.plans.joins import lookup
+from marque.plans.ordering import with_total_before
+from marque.plans.staging import materialize
 from marque.schemas import RECORD_COLUMNS
 
 HEADER, EMPTY, REJECTED, LOADED = "header", "empty", "rejected", "loaded"
@@ -30,7 +32,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A file's first line is its header and names the columns, in any order. A line is rejected if its quoting is
     broken or it has more fields than the header; so is every line under a header that cannot be read. Fields that a
-    short line lacks are null. Lines that were not loaded keep their text, for inspection.
+    short line lacks are null. Lines that were not loaded keep their text, for inspection. A row may stand for several
+    joined lines, and then says which is its ``last_line``.
 
     Only the layouts are shuffled: each line is parsed where it was read, however large its file.
     """
@@ -53,10 +56,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "status",
             *(_typed_field(column).alias(column) for column in RECORD_COLUMNS),
             F.when(~loaded, line).alias("line"),
+            F.col("last_line" if "last_line" in lines.columns else "line_no").alias("last_line"),
         )
     )
 
 
+def with_record_ids(lines: DataFrame) -> DataFrame:
+    """Add a unique ``record_id`` that orders lines by file name and then by their place in the file."""
+    files = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("first_line"), (F.max("line_no") - F.min("line_no") + 1).alias("span")
+    )
+    placed = with_total_before(materialize(files), ["file_name"], "span", "before")
+    shifts = placed.select("file_name", (F.col("before") - F.col("first_line")).alias("shift"))
+    shifted = lookup(lines, shifts, ["file_name"], salt_by=["line_no"])
+    return shifted.withColumn("record_id", F.col("line_no") + F.col("shift")).drop("shift")
+
+
 def line_counts(parsed: DataFrame) -> DataFrame:
     """Account for every line of each file: how many were loaded, rejected and empty."""
     counts = (F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in (LOADED, REJECTED, EMPTY))

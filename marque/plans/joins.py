@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only when both sides come straight from
 not. So these joins spread hot keys themselves. One pass over the keys measures which are hot. Only their rows get a
 salt, and only their entries are copied, once for each salt. The measurement divides work and decides nothing else.
 
-``salt_by`` names columns with exact values that differ among the rows of a key. Null keys match each other.
+The rows are thus read more than once, so they should be stored if they are costly to compute. ``salt_by`` names columns
+with exact values that differ among the rows of a key. Null keys match each other.
 """
 
 from collections import defaultdict

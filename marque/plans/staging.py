@@ -50,6 +50,12 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """The rows of a scan with its partitions fixed, so that all passes over it divide them alike. Nothing is stored."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -27,7 +27,7 @@ def extract_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the source files into the raw zone. Returns each data line, as a typed record or as rejected."""
     workspace = new_workspace(spark)
     preparation.extract_data(workspace, read_table(spark, sf_dir, "feed_lines"))
-    return workspace.raw.read().where(F.col("status").isin(LOADED, REJECTED)).drop("line")
+    return workspace.raw.read().where(F.col("status").isin(LOADED, REJECTED)).drop("line", "last_line")
 
 
 EXTRACT_DATA_SQL = rf"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marque.plans.joins import lookup
-from marque.plans.staging import materialize
+from marque.plans.staging import pinned
 
 _RFC_4180 = {
     "header": True,
@@ -29,10 +29,11 @@ def _located(text: DataFrame) -> DataFrame:
 def number_lines(located: DataFrame) -> DataFrame:
     """Turn lines in reading order, with their file and the start of their block, into ``(file_name, line_no, line)``.
 
-    A large file is read by many tasks, one per block. Each numbers its own lines and adds the count of those before.
+    A large file is read by many tasks, one per block. A first pass counts each block's lines. In the second, each task
+    numbers its own and adds the count of those before.
     """
     block = ["file_name", "block_start"]
-    lines = materialize(located.withColumn("read_no", F.monotonically_increasing_id()))
+    lines = pinned(located.withColumn("read_no", F.monotonically_increasing_id()))
     up_to_here = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = (
         lines.groupBy(*block)
@@ -43,9 +44,9 @@ def number_lines(located: DataFrame) -> DataFrame:
     return lookup(lines, shifts, block, salt_by=["read_no"]).select("file_name", line_no, "line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file, a folder of files or a pattern."""
-    return number_lines(_located(spark.read.text(path)))
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The numbered lines of a file, a folder of files or a pattern. Without ``line_end``, all usual ones count."""
+    return number_lines(_located(spark.read.text(path, lineSep=line_end)))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading comma-separated files. All lines are made up for the tests, and many are broken on purpose."""
 
 import gzip
+import random
 from itertools import product
 from pathlib import PurePosixPath
 
@@ -8,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marque.functions.delimited import split_fields, unquote
-from marque.jobs.preparation import extract_data
+from marque.jobs.preparation import extract_data, read_source
+from marque.operators.imputation import fill_in_order
 from marque.schemas import RECORD, RECORD_COLUMNS
+from marque.session import spark_settings
 from marque.sources.csv_files import read_lines, write_csv
 from marque.sources.tables import small_table
-from tests.support import assert_same_rows, spark_settings, table
+from tests.support import assert_same_rows, table
 
 
 def fields_by_hand(line):
@@ -62,6 +65,57 @@ def test_lines_are_typed_by_their_own_files_header(spark, workspace):
     assert workspace.rejected_lines().isEmpty()
 
 
+def test_record_ids_follow_the_order_of_the_files(spark, workspace, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "b.csv").write_text("vin,model\nV,\nV,C\nV,")
+    (tmp_path / "files" / "a.csv").write_text("vin,model\nV,A\nV,\n\nV,B")
+    extract_data(workspace, read_lines(spark, str(tmp_path / "files")))
+    filled = dict(fill_in_order(workspace.raw_records()).select("record_id", "model").collect())
+    assert [model for _, model in sorted(filled.items())] == list("AABBCC")
+
+
+def records_by_hand(lines):
+    """The first line, last line and text of each record. A record goes on while one more quote would complete it."""
+    records, first = [], 1
+    for last in range(1, len(lines) + 1):
+        text = "\n".join(lines[first - 1 : last])
+        if fields_by_hand(text + '"') is None:
+            records.append((first, last, text))
+            first = last + 1
+    return records + [(first, len(lines), lines[first - 1])] if first <= len(lines) else records
+
+
+def test_quoted_lines_are_joined_as_by_hand_across_stretches(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr("marque.operators.multiline.LINES_PER_STRETCH", 3)
+    chance, expected = random.Random(0), []
+    for name in (f"{number}.csv" for number in range(30)):
+        lines = ["".join(chance.choices('a,"', k=chance.randrange(4))) for _ in range(60)]
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        expected += [(name, *record) for record in records_by_hand(lines)]
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        records = read_source(workspace, str(tmp_path), multiline=True)
+    named = records.select(F.substring_index("file_name", "/", -1), "line_no", "last_line", "line")
+    assert_same_rows(named, expected)
+
+
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_quoted_fields_keep_their_line_breaks(workspace, tmp_path, record_end):
+    records = ['"a\nnote",vin,model', ',V1,"two\n\nlines"', "", '"x\ny",V2,"a\r\n""b""\rc"', ',"V\n3",,', ",V4,NA"]
+    (tmp_path / "a.csv").write_bytes((record_end.join(records) + record_end).encode())
+    extract_data(workspace, read_source(workspace, str(tmp_path / "a.csv"), multiline=True))
+    assert_same_rows(
+        workspace.raw.read().select("line_no", "last_line", "status", "vin", "model"),
+        [
+            (1, 2, "header", None, None),
+            (3, 5, "loaded", "V1", "two\n\nlines"),
+            (6, 6, "empty", None, None),
+            (7, 9, "loaded", "V2", 'a\r\n"b"\rc'),
+            (10, 11, "rejected", None, None),
+            (12, 12, "loaded", "V4", None),
+        ],
+    )
+
+
 def test_the_raw_zone_must_be_loaded_before_it_is_used(workspace):
     with pytest.raises(LookupError):
         workspace.raw_records()
