@@ -68,11 +68,12 @@ class StratifiedFolds:
         return placed.select(*rows.columns, "fold", inner_folds.alias("inner_folds"))
 
     def warn_of_small_classes(self, rows: DataFrame, label: str) -> None:
-        """Log the classes that cannot appear in every fold."""
+        """Log how many classes cannot appear in every fold, and name the first of them."""
         small = rows.groupBy(label).count().where(F.col("count") < self.n_splits)
         named = [row[label] for row in small.orderBy(label).head(_CLASSES_NAMED_IN_WARNING)]
         if named:
-            logger.warning("Values of %s with fewer rows than the %d folds include %s", label, self.n_splits, named)
+            message = "%d values of %s have fewer rows than the %d folds, among them %s. list_classes marks them all."
+            logger.warning(message, small.count(), label, self.n_splits, named)
 
     def _dealt_to(self, places: Column, first_folds: int) -> Column:
         """How many of the first ``places`` of a line-up are dealt to folds 1 to ``first_folds``."""

@@ -1,14 +1,15 @@
 """Choosing among candidates, and summing up training runs, from logged cross-validation scores.
 
-The training job makes its own choices with these functions, so a report on the run log agrees with what was
+The training job makes its own choices by the same rules, so a report on the run log agrees with what was
 trained. Ties always go to the lowest vectorizer, then learning rate, depth and number of iterations.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marque.functions.aggregates import most_frequent
-from marque.plans.joins import with_group_values
+from marque.plans.joins import key_filter, with_group_values
+from marque.plans.staging import materialize, shuffle_width
 from marque.schemas import CANDIDATE_COLUMNS
 
 RUNNING, FINISHED, FAILED, KILLED = "running", "finished", "failed", "killed"
@@ -23,9 +24,8 @@ def _measured(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("accuracy").between(0, 1))
 
 
-def _with_is_best(means: DataFrame, group: list[str], member: list[str]) -> DataFrame:
-    marked = with_group_values(means, group, [F.max("mean_accuracy").alias("_top")], salt_by=member)
-    return marked.withColumn("is_best", F.col("_top") - F.col("mean_accuracy") <= TIE_TOLERANCE).drop("_top")
+def _is_best(top: Column) -> Column:
+    return top - F.col("mean_accuracy") <= TIE_TOLERANCE
 
 
 def candidate_means(inner_scores: DataFrame) -> DataFrame:
@@ -41,8 +41,10 @@ def candidate_means(inner_scores: DataFrame) -> DataFrame:
 def best_candidates(inner_scores: DataFrame) -> DataFrame:
     """The candidate with the highest mean in each outer fold of each run, and how many were ``tied`` for it."""
     fold = ["run_id", "outer_fold"]
+    # However many scores were logged, a fold has only one mean for each candidate of its run's grid.
     return (
-        _with_is_best(candidate_means(inner_scores), fold, list(CANDIDATE_COLUMNS))
+        candidate_means(inner_scores)
+        .withColumn("is_best", _is_best(F.max("mean_accuracy").over(Window.partitionBy(*fold))))
         .where("is_best")
         .groupBy(*fold)
         .agg(F.min(F.struct(*CANDIDATE_COLUMNS, "mean_accuracy")).alias("best"), F.count("*").alias("tied"))
@@ -52,13 +54,13 @@ def best_candidates(inner_scores: DataFrame) -> DataFrame:
 
 def vote(winners: DataFrame) -> DataFrame:
     """For each run, the candidate that won most outer folds, with its ``votes`` and the number of ``folds``."""
-    folds = winners.groupBy("run_id").agg(F.count_distinct("outer_fold").alias("folds"))
+    folds = F.size(F.array_distinct(F.flatten(F.collect_set("won")))).cast("bigint").alias("folds")
     return (
         winners.groupBy("run_id", *CANDIDATE_COLUMNS)
-        .agg(F.count_distinct("outer_fold").alias("votes"))
+        .agg(F.collect_set("outer_fold").alias("won"))
+        .withColumn("votes", F.size("won").cast("bigint"))
         .groupBy("run_id")
-        .agg(most_frequent(F.struct(*CANDIDATE_COLUMNS), "votes").alias("best"), F.max("votes").alias("votes"))
-        .join(folds, "run_id")
+        .agg(most_frequent(F.struct(*CANDIDATE_COLUMNS), "votes").alias("best"), F.max("votes").alias("votes"), folds)
         .select("run_id", "best.*", "votes", "folds")
     )
 
@@ -77,8 +79,9 @@ def accuracy_estimates(outer_scores: DataFrame) -> DataFrame:
 def rank_runs(outer_scores: DataFrame, runs: DataFrame) -> DataFrame:
     """The accuracy estimates with ``is_best`` for the top runs of each experiment and label."""
     group = ["experiment", "label_name"]
-    estimates = runs.select("run_id", *group).join(accuracy_estimates(outer_scores), "run_id")
-    return _with_is_best(estimates, group, ["run_id"])
+    estimates = materialize(runs.select("run_id", *group).join(accuracy_estimates(outer_scores), "run_id"))
+    marked = with_group_values(estimates, group, [F.max("mean_accuracy").alias("top")], salt_by=["run_id"])
+    return marked.withColumn("is_best", _is_best(F.col("top"))).drop("top")
 
 
 def latest_runs(runs: DataFrame, group: tuple[str, ...] = ("experiment", "label_name")) -> DataFrame:
@@ -100,6 +103,9 @@ def planned_fits(runs: DataFrame) -> DataFrame:
     fits = runs.where(F.col("n_splits") >= 1).select("run_id", *(values.alias(c) for c, values in choices.items()))
     for column in choices:
         fits = fits.withColumn(column, F.explode(column))
+        if column == "inner_fold":
+            # The folds of one run share the expansion of its grid among many tasks.
+            fits = fits.repartition(shuffle_width(runs.sparkSession), "run_id", "outer_fold", "inner_fold")
     return fits
 
 
@@ -108,7 +114,9 @@ def pending_fits(runs: DataFrame, inner_scores: DataFrame) -> DataFrame:
 
     Plans and scores meet in one aggregation, which merges a fit's many scores before the shuffle as a join would not.
     """
-    planned = planned_fits(runs.where(F.col("status") != FINISHED)).withColumn("done", F.lit(False))
-    scored = _measured(inner_scores).select(*_FIT_COLUMNS, F.lit(True).alias("done"))
+    unfinished = runs.where(F.col("status") != FINISHED)
+    planned = planned_fits(unfinished).withColumn("done", F.lit(False))
+    of_those = key_filter(unfinished.select("run_id"))
+    scored = of_those(_measured(inner_scores)).select(*_FIT_COLUMNS, F.lit(True).alias("done"))
     fits = planned.unionByName(scored).groupBy(*_FIT_COLUMNS).agg(F.bool_or("done").alias("done"))
     return fits.where(~F.col("done")).drop("done")

@@ -89,6 +89,11 @@ def test_small_classes_are_warned_of(spark, folders, caplog):
     assert "Rare" in caplog.text
 
 
+def test_the_warning_counts_all_small_classes(spark, caplog):
+    StratifiedFolds().warn_of_small_classes(spark.range(33), "id")
+    assert caplog.messages[0].startswith("33 values of id")
+
+
 def test_there_must_be_two_folds():
     with pytest.raises(ValueError):
         StratifiedFolds(1)

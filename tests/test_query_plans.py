@@ -25,6 +25,10 @@ SHUFFLES = {
     "latest_runs": 1,
     "make_from_wmi": 1,
     "vectorize_new_vins": 1,
+    "candidate_mean_accuracy": 2,
+    "pending_cv_fits": 2,
+    "vote_best_params": 2,
+    "best_inner_candidates": 3,
 }
 
 
@@ -44,5 +48,9 @@ def test_queries_on_models_read_two_columns_of_the_records(spark, folders, name)
     assert scans == ["struct<vin:string,model:string>"]
 
 
+def test_the_scores_of_finished_runs_are_dropped_before_the_shuffle(spark, folders):
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(QUERIES["pending_cv_fits"](spark, folders["sf0.001"])))
+
+
 def test_grams_are_hashed_once(spark, folders):
     assert plan_of(QUERIES["hashed_bigrams"](spark, folders["sf0.001"])).count("ArrowEvalPython") == 1
