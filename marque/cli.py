@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from marque.operators.mapping import mapping_table
 from marque.queries import all_queries
 from marque.schemas import LABELS, RECORD_COLUMNS
 from marque.session import build_session
-from marque.sources.csv_files import read_lines, stream_lines, write_csv
+from marque.sources.csv_files import stream_lines, write_csv
 from marque.sources.tables import read_parquet, stream_parquet
 from marque.streaming import intake as intake_streams
 from marque.streaming import records as record_streams
@@ -25,7 +26,7 @@ from marque.streaming import scoring as scoring_streams
 Arguments = argparse.Namespace
 
 _EXPORTS: dict[str, Callable[[Workspace, str], DataFrame]] = {
-    "raw": lambda workspace, _: workspace.raw_records().select(*RECORD_COLUMNS),
+    "raw": lambda workspace, _: workspace.loaded_lines().select(*RECORD_COLUMNS),
     "rejected": lambda workspace, _: workspace.rejected_lines(),
     "good": lambda workspace, label: workspace.good(label).select(*RECORD_COLUMNS),
     "bad": lambda workspace, label: workspace.bad(label).select(*RECORD_COLUMNS),
@@ -41,7 +42,9 @@ def _optional_table(spark: SparkSession, path: str | None, name: str) -> DataFra
 
 
 def _mappings(spark: SparkSession, path: str | None, label: str = "model") -> DataFrame | None:
-    """The given mapping table. Without one, models get the built-in dictionaries and other labels are not mapped."""
+    """The given mapping table, or for models the built-in dictionaries. Years are numbers and are never mapped."""
+    if label == "year":
+        return None
     if not path and label == "model":
         return mapping_table(spark, model_names.SPELLINGS, model_names.FAMILIES)
     return _optional_table(spark, path, "label_mappings")
@@ -56,7 +59,7 @@ def _training_plan(args: Arguments) -> training.TrainingPlan:
 
 def _extract_data(workspace: Workspace, args: Arguments) -> None:
     """Load comma-separated source files into the raw zone."""
-    preparation.extract_data(workspace, read_lines(workspace.spark, args.source))
+    preparation.extract_data(workspace, preparation.read_source(workspace, args.source, args.multiline))
 
 
 def _validate_data(workspace: Workspace, args: Arguments) -> None:
@@ -65,15 +68,26 @@ def _validate_data(workspace: Workspace, args: Arguments) -> None:
 
 
 def _preprocess_labels(workspace: Workspace, args: Arguments) -> None:
-    """Turn a label's good records into its training table."""
-    mappings = _mappings(workspace.spark, args.mappings, args.label)
-    preparation.preprocess_labels(workspace, mappings, args.label, keep_repeats=not args.one_row_per_vin)
+    """Turn the good records of each label into its training table."""
+    for label in args.labels:
+        mappings = _mappings(workspace.spark, args.mappings, label)
+        preparation.preprocess_labels(workspace, mappings, label, keep_repeats=not args.one_row_per_vin)
 
 
 def _optimize_train_model(workspace: Workspace, args: Arguments) -> None:
-    """Cross-validate, choose settings, and train and save a model. Prints the run's id."""
-    run = training.optimize_train_model(workspace, label=args.label, plan=_training_plan(args), resume=args.resume)
-    print(run.run_id)
+    """For each label, cross-validate, choose settings, and train and save a model. Prints the ids of the runs."""
+    if args.resume and len(args.labels) > 1:
+        raise ValueError("A run has one label, so only one can be resumed.")
+    for label in args.labels:
+        run = training.optimize_train_model(workspace, label=label, plan=_training_plan(args), resume=args.resume)
+        print(run.run_id)
+
+
+def _prepare_and_train(workspace: Workspace, args: Arguments) -> None:
+    """Take several labels side by side from their good records to saved models. Prints each label and its run."""
+    mappings = {label: _mappings(workspace.spark, args.mappings, label) for label in args.labels}
+    for label, run in training.prepare_and_train(workspace, mappings, _training_plan(args)).items():
+        print(label, run.run_id)
 
 
 def _predict_vehicle_model(workspace: Workspace, args: Arguments) -> None:
@@ -92,9 +106,9 @@ def _answer_requests(workspace: Workspace, args: Arguments) -> None:
 
 def _run_all(workspace: Workspace, args: Arguments) -> None:
     """Run all stages from source files to predictions, going on where an earlier call stopped."""
-    spark, plan = workspace.spark, _training_plan(args)
-    mappings = _mappings(spark, args.mappings)
-    workflow.run_stages(workspace, lambda: read_lines(spark, args.source), mappings, plan, args.start, args.stop)
+    read_source = partial(preparation.read_source, workspace, args.source, args.multiline)
+    mappings = _mappings(workspace.spark, args.mappings)
+    workflow.run_stages(workspace, read_source, mappings, _training_plan(args), args.start, args.stop)
 
 
 def _merge_delivery(workspace: Workspace, args: Arguments) -> None:
@@ -192,28 +206,32 @@ def build_parser() -> argparse.ArgumentParser:
     records = _option("--records", help="Parquet records to use instead of the raw zone")
     mappings = _option("--mappings", help="a Parquet mapping table to use instead of the built-in dictionaries")
     label = _option("--label", choices=LABELS, default="model")
+    labels = _option("--labels", "--label", nargs="+", choices=LABELS, default=["model"])
+    multiline = _option("--multiline", action="store_true", help="let quoted fields span lines")
     run_id = _option("--run-id", help="the run to predict with instead of the latest")
     rows = _option("--rows", type=int, default=30, help="how many rows to show")
     tuning = _training_options()
 
-    command("extract-data", _extract_data, workspace, source)
+    command("extract-data", _extract_data, workspace, source, multiline)
 
     add = command("validate-data", _validate_data, workspace, records)
     add("--labels", nargs="+", choices=LABELS, default=LABELS)
 
-    add = command("preprocess-labels", _preprocess_labels, workspace, mappings, label)
+    add = command("preprocess-labels", _preprocess_labels, workspace, mappings, labels)
     add("--one-row-per-vin", action="store_true", help="give filled gaps no extra weight")
 
-    add = command("optimize-train-model", _optimize_train_model, workspace, label, tuning)
+    add = command("optimize-train-model", _optimize_train_model, workspace, labels, tuning)
     add("--resume", metavar="RUN_ID", help="an unfinished run whose inner scores to take over")
 
+    command("prepare-and-train", _prepare_and_train, workspace, mappings, labels, tuning)
+
     add = command("predict-vehicle-model", _predict_vehicle_model, workspace, records, run_id, label)
     add("--vin", nargs="+", help="one or more vins")
 
     add = command("answer-requests", _answer_requests, workspace, run_id)
     add("--requests", required=True, help="Parquet requests")
 
-    add = command("run-all", _run_all, workspace, source, mappings, tuning)
+    add = command("run-all", _run_all, workspace, source, multiline, mappings, tuning)
     add("--start", choices=workflow.STAGES, help="the stage to go back to")
     add("--stop", choices=workflow.STAGES, default=workflow.STAGES[-1], help="the last stage to run")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marque.jobs.workspace import Workspace
 from marque.learning.examples import ALL
+from marque.operators.monitoring import logged_answers, with_effects
 from marque.operators.requests import ACCEPTED, check_requests, first_deliveries, request_items
 from marque.sources.tables import small_table
 
@@ -24,7 +25,7 @@ def predict_vins(
 ) -> None:
     """Write a prediction for each different vin of the records or the raw zone. Null and empty vins are set aside."""
     run_id, classifier = workspace.runs.load(run_id, label)
-    records = workspace.raw_records() if records is None else records
+    records = workspace.loaded_lines() if records is None else records
     vins, usable = records.groupBy("vin").agg(F.count("*").alias("records")), F.col("vin") != ""
     stamps = {"run_id": F.lit(run_id), "status": F.when(usable, SCORED).otherwise(SET_ASIDE)}
     workspace.predictions(label).replace(classifier.predict(vins, split=F.when(usable, ALL)).withColumns(stamps))
@@ -63,3 +64,15 @@ def answer_requests(workspace: Workspace, requests: DataFrame, run_id: str | Non
     refused = checked.where(~accepted).select("request_id", F.lit(UNPROCESSABLE).alias("status_code"))
     responses = answered.unionByName(refused, allowMissingColumns=True)
     workspace.responses.replace(responses.withColumns({"run_id": F.lit(run_id), "scored_at": F.current_timestamp()}))
+
+
+def rescore_answers(workspace: Workspace, responses: DataFrame, truth: DataFrame, run_id: str | None = None) -> None:
+    """Predict every logged answer again, write both side by side, and count what that would fix and break.
+
+    ``truth`` has one model per vin. It judges the answers and has no part in making them.
+    """
+    run_id, classifier = workspace.runs.load(run_id)
+    rescored = with_effects(classifier.predict(logged_answers(responses), output="new_prediction"), truth)
+    workspace.rescored_answers.replace(rescored.withColumn("new_run_id", F.lit(run_id)))
+    counts = workspace.rescored_answers.read().groupBy("run_id", "effect").agg(F.count("*").alias("answers"))
+    workspace.rescoring_effects.replace(counts)

@@ -1,7 +1,7 @@
 """Training runs: measured, logged and saved."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marque.jobs.preparation import preprocess_labels
 from marque.jobs.run_log import RunLog
 from marque.jobs.workspace import Workspace
 from marque.learning.candidates import Candidate, Grid, GridSearch
@@ -62,8 +63,9 @@ def optimize_train_model(
     """
     log = workspace.runs
     examples = workspace.training(label).read() if examples is None else examples
-    known = _scores_to_resume(log, resume, label, plan.folds) if resume else {}
-    with log.open(plan.experiment, label, plan.search.grid, plan.folds) as run_id:
+    fingerprint = _fingerprint(examples.select("vin", label, F.struct(*ids).alias("ids")))
+    known = _scores_to_resume(log, resume, label, plan.folds, fingerprint) if resume else {}
+    with log.open(plan.experiment, label, plan.search.grid, plan.folds, fingerprint) as run_id:
 
         def log_scores(scores: InnerScores) -> None:
             log.append("inner_scores", run_id, inner_score_table(workspace.spark, scores))
@@ -93,9 +95,30 @@ def train_labels(
     def run(label: str) -> TrainedRun:
         return optimize_train_model(workspace, vins.select("vin", label), ["vin"], label, plan)
 
-    with ThreadPoolExecutor(len(labels)) as pool:
+    return _side_by_side(workspace, run, learnable)
+
+
+def prepare_and_train(
+    workspace: Workspace, mappings: Mapping[str, DataFrame | None], plan: TrainingPlan = TrainingPlan()
+) -> dict[str, TrainedRun]:
+    """Take each label in ``mappings`` from its good records through its own training table to a saved run.
+
+    A label is mapped by its table, if it has one. A label without examples gets an empty training table and no run.
+    """
+
+    def run(label: str) -> TrainedRun | None:
+        preprocess_labels(workspace, mappings[label], label)
+        if workspace.training(label).read().isEmpty():
+            return None
+        return optimize_train_model(workspace, label=label, plan=plan)
+
+    return {label: run for label, run in _side_by_side(workspace, run, list(mappings)).items() if run}
+
+
+def _side_by_side(workspace: Workspace, work: Callable[[str], TrainedRun | None], labels: Sequence[str]) -> dict:
+    with ThreadPoolExecutor(max(len(labels), 1)) as pool:
         # Each thread gets its own copy of the caller's job group and tags.
-        runs = {label: pool.submit(inheritable_thread_target(workspace.spark)(run), label) for label in learnable}
+        runs = {label: pool.submit(inheritable_thread_target(workspace.spark)(work), label) for label in labels}
     return {label: future.result() for label, future in runs.items()}
 
 
@@ -111,7 +134,7 @@ def train_model(
     examples = workspace.training(label).read() if examples is None else examples
     with log.open(experiment, label, Grid(*([value] for value in candidate))) as run_id:
         classifier = fit_classifier(Examples(as_examples(examples, label)), candidate)
-        if not classifier.forests:
+        if not classifier.size:
             raise ValueError(f"There are no examples of {label} to learn from.")
         _conclude(log, run_id, classifier)
     return run_id
@@ -126,10 +149,18 @@ def _conclude(
     log.save(run_id, classifier)
 
 
-def _scores_to_resume(log: RunLog, run_id: str, label: str, folds: StratifiedFolds) -> InnerScores:
+def _fingerprint(examples: DataFrame) -> str:
+    """The number of rows and a checksum, neither of which depends on their order."""
+    rows, checksum = examples.agg(F.count("*"), F.sum(F.xxhash64(*examples.columns).cast("decimal(38)"))).first()
+    return f"{rows} rows with checksum {checksum}"
+
+
+def _scores_to_resume(log: RunLog, run_id: str, label: str, folds: StratifiedFolds, examples: str) -> InnerScores:
     """The scores of one run. There is one for each inner fit that it got done, however many examples it had."""
     run = log.run(run_id)
     if run.status == FINISHED or run.label_name != label or not run.folds or StratifiedFolds(*run.folds) != folds:
         raise ValueError(f"Run {run_id} is not an unfinished run for {label} with {folds}.")
+    if run.examples != examples:
+        raise ValueError(f"Run {run_id} had other examples: {run.examples}, where there are now {examples}.")
     scores = log.table("inner_scores", run_id).collect()
     return {InnerFit(row.outer_fold, row.inner_fold, Candidate.of(row)): row.accuracy for row in scores}

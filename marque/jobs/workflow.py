@@ -1,7 +1,7 @@
 """All stages from source files to predictions, in order and restartable."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,32 +28,34 @@ def run_stages(
     """Run the stages from ``start`` to ``stop`` and return their names. Each reads what the one before wrote.
 
     Without ``start``, work goes on after the last stage that this workspace completed. Going back to a stage makes
-    all later ones due again. Source files are read only if extraction is among the stages.
+    all later ones due again. Source files are read only if extraction is among the stages. Prediction uses the run
+    that the training stage made, whatever else has been trained in the workspace since.
     """
+    run_ids = dict(workspace.progress.read().collect())
     work = {
         "extract": lambda: extract_data(workspace, read_lines()),
         "validate": lambda: validate_data(workspace),
         "preprocess": lambda: preprocess_labels(workspace, mappings),
-        "train": lambda: optimize_train_model(workspace, plan=plan),
-        "predict": lambda: predict_vins(workspace),
+        "train": lambda: run_ids.update(train=optimize_train_model(workspace, plan=plan).run_id),
+        "predict": lambda: predict_vins(workspace, run_id=run_ids["train"]),
     }
-    completed = workspace.progress.read().count() if workspace.progress.exists() else 0
+    completed = len(run_ids)
     first = completed if start is None else STAGES.index(start)
     if first > completed:
         raise ValueError(f"Cannot start at {start!r}: {STAGES[completed]!r} has not been completed.")
     stages = list(STAGES[first : STAGES.index(stop) + 1])
     if stages and first < completed:
-        _record_progress(workspace, first)
+        _record_progress(workspace, first, run_ids)
     for completed, stage in enumerate(stages, first + 1):
         logger.info("Stage %s", stage)
         work[stage]()
-        _record_progress(workspace, completed)
+        _record_progress(workspace, completed, run_ids)
     return stages
 
 
-def _record_progress(workspace: Workspace, completed: int) -> None:
-    stages = small_table(workspace.spark, [(stage,) for stage in STAGES[:completed]], workspace.progress.schema)
-    workspace.progress.replace(stages.coalesce(1))
+def _record_progress(workspace: Workspace, completed: int, run_ids: Mapping[str, str | None]) -> None:
+    stages = [(stage, run_ids.get(stage)) for stage in STAGES[:completed]]
+    workspace.progress.replace(small_table(workspace.spark, stages, workspace.progress.schema).coalesce(1))
 
 
 def labelled_predictions(workspace: Workspace) -> DataFrame:

@@ -1,6 +1,6 @@
 """Judging the answers that deployed models gave, against labels that are known by now."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marque.functions.aggregates import total
@@ -8,22 +8,49 @@ from marque.plans.joins import salted_join, with_group_values
 from marque.plans.staging import materialize
 
 
+def _positions() -> Column:
+    return F.arrays_zip(F.col("reply.vins").alias("vin"), F.col("reply.predictions").alias("prediction"))
+
+
+def _is_answer() -> Column:
+    return F.col("vin").isNotNull() & F.col("prediction").isNotNull()
+
+
+def _with_true_model(answers: DataFrame, truth: DataFrame, salt_by: list[str]) -> DataFrame:
+    return salted_join(materialize(answers), truth.select("vin", F.col("model").alias("true_model")), ["vin"], salt_by)
+
+
+def logged_answers(responses: DataFrame) -> DataFrame:
+    """One row per position of a reply that has a ``vin`` and an ``old_prediction``, with its ``item_no`` from 1."""
+    return (
+        responses.dropDuplicates(["response_id"])
+        .select("response_id", "run_id", F.posexplode(_positions()).alias("place", "item"))
+        .select("response_id", (F.col("place") + 1).alias("item_no"), "run_id", "item.*")
+        .where(_is_answer())
+        .withColumnRenamed("prediction", "old_prediction")
+    )
+
+
+def with_effects(rescored: DataFrame, truth: DataFrame) -> DataFrame:
+    """Add the ``true_model``, and the ``effect`` of the new prediction: same, fixed, broken or just changed."""
+    old, new, true_model = F.col("old_prediction"), F.col("new_prediction"), F.col("true_model")
+    effect = F.when(old == new, "same").when(new == true_model, "fixed").when(old == true_model, "broken")
+    judged = _with_true_model(rescored, truth, ["response_id", "item_no"])
+    return judged.withColumn("effect", effect.otherwise("changed"))
+
+
 def _judged_answers(responses: DataFrame, truth: DataFrame, by: list[str]) -> DataFrame:
     """Count the ``answers`` per vin and prediction, and add the vin's ``true_model``.
 
     A response that was logged twice counts once. One without answers leaves a row that counts none.
     """
-    positions = F.arrays_zip(F.col("reply.vins").alias("vin"), F.col("reply.predictions").alias("prediction"))
-    answered = F.col("vin").isNotNull() & F.col("prediction").isNotNull()
     answers = (
         responses.dropDuplicates(["response_id"])
-        .select(*by, F.inline_outer(positions))
+        .select(*by, F.inline_outer(_positions()))
         .groupBy(*by, "vin", "prediction")
-        # The join reads these counts twice. With count_if, Spark would not see that it can reuse their shuffle.
-        .agg(F.count(F.when(answered, 1)).alias("answers"))
+        .agg(F.count_if(_is_answer()).alias("answers"))
     )
-    known = truth.select("vin", F.col("model").alias("true_model"))
-    return salted_join(answers, known, ["vin"], salt_by=[*by, "prediction", "answers"])
+    return _with_true_model(answers, truth, [*by, "prediction"])
 
 
 def accuracy_per_run(responses: DataFrame, truth: DataFrame) -> DataFrame:

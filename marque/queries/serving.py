@@ -123,3 +123,10 @@ WITH {_JUDGED_ANSWERS}
 SELECT true_model, prediction, count(*) AS answers, count(*) / sum(count(*)) OVER (PARTITION BY true_model) AS share
 FROM judged_answers WHERE true_model IS NOT NULL GROUP BY true_model, prediction
 """
+
+
+def rescore_served_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and save a new run, and give every logged answer again. Returns both, and what the change would do."""
+    workspace = _workspace_with_run(spark, sf_dir)
+    scoring.rescore_answers(workspace, *_responses_and_truth(spark, sf_dir))
+    return workspace.rescored_answers.read().drop("new_run_id")

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.jobs import training
+from marque.jobs import preparation, training
 from marque.learning import validation
 from marque.learning.candidates import AdaptiveSearch, Candidate, Grid, GridSearch
 from marque.learning.vectorizers import VECTORIZERS
-from marque.operators.folds import fold_of
+from marque.operators.folds import StratifiedFolds, fold_of
 from marque.queries.common import new_workspace
 from marque.sources.tables import read_table, small_table
 
@@ -17,9 +17,13 @@ FULL_GRID = Grid(("Bigrams", "Hash vectorizer", "TF-IDF"), learning_rate=(0.1, 0
 WIDE_GRID = Grid(tuple(VECTORIZERS), (0.03, 0.05, 0.1, 0.15, 0.25, 0.4), depth=(2, 4, 6, 8, 10), iterations=(4, 7, 10))
 
 
-def _optimize(spark: SparkSession, sf_dir: str, search: GridSearch) -> training.TrainedRun:
-    pairs, plan = read_table(spark, sf_dir, "training_pairs"), training.TrainingPlan(search)
-    return training.optimize_train_model(new_workspace(spark), pairs, ids=["pair_id"], plan=plan)
+def _optimize(spark: SparkSession, sf_dir: str, *plan: GridSearch | StratifiedFolds) -> training.TrainedRun:
+    pairs = read_table(spark, sf_dir, "training_pairs")
+    return training.optimize_train_model(new_workspace(spark), pairs, ["pair_id"], plan=training.TrainingPlan(*plan))
+
+
+def _estimate(run: training.TrainedRun) -> dict[str, Column]:
+    return {name: F.lit(getattr(run, name)).cast("double") for name in ("mean_accuracy", "std_accuracy")}
 
 
 def _halves(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,8 +33,29 @@ def _halves(spark: SparkSession, sf_dir: str) -> DataFrame:
 def optimize_train_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the training job with its default settings. Returns each outer fold's result, with their mean and spread."""
     run = _optimize(spark, sf_dir, GridSearch())
-    mean, std = (F.lit(value).cast("double") for value in (run.mean_accuracy, run.std_accuracy))
-    return run.result.outer_scores().withColumns({"mean_accuracy": mean, "std_accuracy": std})
+    return run.result.outer_scores().withColumns(_estimate(run))
+
+
+def grouped_nested_cv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the training job with all pairs of a vin in one fold, so that its accuracy is that on unseen vins.
+
+    Returns each pair with its folds and its held-out prediction, and the accuracy of its outer fold and of both.
+    """
+    run = _optimize(spark, sf_dir, GridSearch(), StratifiedFolds(n_splits=2, group="vin"))
+    accuracies = F.array(*(F.lit(fold.accuracy).cast("double") for fold in run.result.folds.values()))
+    return (
+        run.result.held_out_predictions()
+        .select(
+            "pair_id",
+            "vin",
+            "model",
+            F.col("fold").alias("outer_fold"),
+            F.array_max("inner_folds").alias("inner_fold"),
+            "prediction",
+            F.element_at(accuracies, F.col("fold")).alias("accuracy"),
+        )
+        .withColumns(_estimate(run))
+    )
 
 
 def nested_cv_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +97,17 @@ def train_year_body_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     none = small_table(spark, [], "label_name string, vin string, label_value string, fold int, prediction string")
     return reduce(DataFrame.union, predictions, none)
+
+
+def prepare_and_train_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validate, prepare and train model, year and body in one job. Returns how each class did in each outer fold."""
+    workspace, dictionaries = new_workspace(spark), read_table(spark, sf_dir, "label_mappings")
+    mappings = {"model": dictionaries, "year": None, "body": dictionaries}
+    preparation.validate_data(workspace, read_table(spark, sf_dir, "vin_records"), list(mappings))
+    scores = (
+        run.result.scores_by_class(label).select(F.lit(label), "*", _estimate(run)["mean_accuracy"])
+        for label, run in training.prepare_and_train(workspace, mappings).items()
+    )
+    counts = "pairs bigint, valid_rows bigint, correct_rows bigint, mean_accuracy double"
+    none = small_table(spark, [], f"label_name string, label_value string, outer_fold int, {counts}")
+    return reduce(DataFrame.union, scores, none)

@@ -6,7 +6,7 @@ import pytest
 
 from marque import cli
 from tests.awkward import CUTOFF, write_part
-from tests.support import learnable_pairs
+from tests.support import assert_same_rows, learnable_pairs
 
 # Spellings that the built-in dictionaries know, in place of the made-up models.
 SPELLINGS = {"Anvo": "S5", "Belto": "X5", "Cirra": "A6"}
@@ -54,6 +54,17 @@ def test_the_jobs_one_by_one(marque, workspace, source, tmp_path):
     assert sorted(row["model"] for row in read_csv_files(tmp_path / "bad")) == ["A4", "A5"]
 
 
+def test_several_labels_in_one_command(marque, workspace, source):
+    marque("extract-data", "--source", source, "--multiline")
+    marque("validate-data")
+    marque("preprocess-labels", "--labels", "make", "year")
+    assert workspace.training("make").exists() and workspace.training("year").exists()
+    printed = marque("prepare-and-train", "--labels", "model", "year", "body", *QUICK).splitlines()
+    assert_same_rows(workspace.runs.runs().select("label_name", "run_id"), map(str.split, printed))
+    assert marque("predict-vehicle-model", "--vin", "QVEYYY7T1", "--label", "year") == "2014"
+    assert len(printed) == 2
+
+
 def test_all_stages_in_two_calls(marque, workspace, source):
     marque("run-all", "--source", source, "--stop", "validate")
     assert not workspace.training("model").exists()

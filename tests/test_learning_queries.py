@@ -1,7 +1,8 @@
 """The queries that train classifiers: whole results, consistent figures, and accuracy on rows that were held out."""
 
+from collections import Counter
 from itertools import product
-from statistics import fmean, pstdev
+from statistics import fmean, multimode, pstdev
 
 import pytest
 
@@ -181,6 +182,58 @@ def test_vehicle_report(spark, folder, tables):
     assert fmean(contested) >= LEAST_ACCURACY[tables]
 
 
+def test_grouped_nested_cv_keeps_each_vin_on_one_side_of_every_split(spark, folder, tables):
+    rows, pairs = training.grouped_nested_cv(spark, folder).collect(), table_rows(folder, "training_pairs")
+    assert_same_rows([row[:3] for row in rows], [pair.values() for pair in pairs])
+    by_vin = grouped((row.vin, row) for row in rows)
+    assert max(map(len, by_vin.values())) > 1
+    assert all(len({(row.outer_fold, row.inner_fold) for row in own}) == 1 for own in by_vin.values())
+    vins = [(min(multimode(row.model for row in own)), own[0]) for own in by_vin.values()]
+    assert_balanced([(model, row.outer_fold) for model, row in vins], 2)
+
+    accuracies = []
+    for fold, held_out in grouped((row.outer_fold, row) for row in rows).items():
+        assert_balanced([(model, row.inner_fold) for model, row in vins if row.outer_fold == fold], 2)
+        assert_one_prediction_per_section((row.vin, row.prediction) for row in held_out)
+        accuracies.append(fmean(row.model == row.prediction for row in held_out))
+        assert {row.accuracy for row in held_out} == {accuracies[-1]}
+    assert_same_rows({row[-2:] for row in rows}, [(fmean(accuracies), pstdev(accuracies))])
+    assert min(accuracies) >= LEAST_ACCURACY[tables]
+
+
+def test_prepare_and_train_labels(spark, folder, tables):
+    records, mapped = table_rows(folder, "vin_records"), mapper(folder)
+    results = grouped((row.label_name, row) for row in training.prepare_and_train_labels(spark, folder).collect())
+    assert results.keys() == {"model", "year", "body"}
+    for label, rows in results.items():
+        known = only_values(records, label)
+        distinct = {(record["vin"], record[label]) for record in records if record["vin"] in known}
+        sizes = Counter(str(mapped(known[vin])) for vin, _ in distinct)
+        assert_same_rows([row[1:4] for row in rows], [(v, fold, size) for v, size in sizes.items() for fold in (1, 2)])
+        held_out = [(row.label_value, row.outer_fold) for row in rows for _ in range(row.valid_rows)]
+        assert Counter(value for value, _ in held_out) == sizes
+        assert_balanced(held_out, 2)
+        folds = grouped((row.outer_fold, row) for row in rows).values()
+        mean = fmean(sum(row.correct_rows for row in fold) / sum(row.valid_rows for row in fold) for fold in folds)
+        assert_same_rows({(row.mean_accuracy,) for row in rows}, [(mean,)])
+        assert mean >= 0.8 * LEAST_ACCURACY[tables]
+
+
+def test_rescore_served_answers(spark, folder, tables):
+    mapped, answers = mapper(folder), set()
+    truth = {vin: mapped(model) for vin, model in only_values(table_rows(folder, "vin_records"), "model").items()}
+    for response in table_rows(folder, "served_responses"):
+        lists = ((response["reply"] or {}).get(name) or [] for name in ("vins", "predictions"))
+        answers |= {(response["response_id"], n, response["run_id"], *item) for n, item in enumerate(zip(*lists), 1)}
+
+    rows = serving.rescore_served_answers(spark, folder).collect()
+    assert_same_rows([row[:5] for row in rows], [answer for answer in answers if None not in answer])
+    for *_, vin, old, new, true_model, effect in rows:
+        assert true_model == truth.get(vin)
+        assert effect == ("same" if old == new else {new: "fixed", old: "broken"}.get(true_model, "changed"))
+    assert_models_are_right(folder, tables, [(row.vin, row.new_prediction) for row in rows])
+
+
 def test_files_to_predictions(spark, folder, tables):
     columns, lines = run_sql(folder, EXTRACT_DATA_SQL)
     models, mapped = values_by_vin([dict(zip(columns, line)) for line in lines], "model"), mapper(folder)
@@ -201,6 +254,7 @@ def test_files_to_predictions(spark, folder, tables):
     [
         training.out_of_fold_predictions,
         training.train_year_body_classifiers,
+        training.prepare_and_train_labels,
         serving.per_make_classifiers,
         serving.vehicle_report,
     ],
