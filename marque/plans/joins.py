@@ -60,8 +60,9 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         if key.probes >= max(_LEAST_PROBES, per_partition / _HOT_PER_PARTITION):
             salts = 1 << int(_SALTS_PER_PARTITION * key.probes / per_partition).bit_length()
             by_salts[salts].append(f"{key.fingerprint}L")
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    cases = " ".join(f"WHEN {fingerprint} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in by_salts.items())
+    # Equal keys of different types must get the same fingerprint on both sides.
+    typed = ", ".join(f"try_cast(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)
+    cases = " ".join(f"WHEN xxhash64({typed}) IN ({', '.join(hot)}) THEN {salts}" for salts, hot in by_salts.items())
     return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
 
 

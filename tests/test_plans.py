@@ -44,6 +44,12 @@ def test_only_the_entries_of_hot_keys_are_copied(rows):
     assert set(copies.values()) == {1}
 
 
+def test_a_hot_key_finds_its_entry_of_another_type(spark):
+    rows = spark.range(3000).withColumn("key", F.lit(7).cast("int"))
+    joined = salted_join(rows, small_table(spark, [(7, 1)], "key bigint, value int"), ["key"], salt_by=["id"])
+    assert "_salt" in plan_of(joined) and joined.where("value = 1").count() == 3000
+
+
 def test_a_join_without_hot_keys_has_no_salt(rows, entries):
     assert "_salt" not in plan_of(salted_join(rows.where("key <> 'hot'"), entries, ["key"], salt_by=["id"]))
 
