@@ -36,7 +36,7 @@ def _shallow_parts(text: str) -> Iterator[str]:
             yield "".join([*unfinished.pop(), text[done : token.end()]])
             done = token.end()
         depth -= token[0] in "]}"
-    yield "".join([*unfinished[0], text[done:]])
+    yield "".join([*map("".join, unfinished), text[done:]])
 
 
 def _listed_vins(payload: str) -> list[bytes | None] | None:

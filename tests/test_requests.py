@@ -65,10 +65,11 @@ def test_ignored_members_may_be_of_any_depth_and_length_but_must_be_well_formed(
     valid = [f'"a": {deep.replace("VALUE", "1")}', f'"a": {"9" * 9000}']
     valid += [f'"{"n" * 60_000}": 1', f'"a": "{"s" * 21_000_000}"']
     broken = [f'"a": {deep.replace("VALUE", "1,")}', f'"a": {deep.replace("VALUE", "[1")}', f'"a": 0{"9" * 9000}']
+    broken += [f'"a": {"[" * 300}{"]" * 200}']
     places = ('{MEMBER, "vins": [{"vin": "A"}]}', '{"vins": [{"vin": "A", MEMBER}]}')
     payloads = [place.replace("MEMBER", member) for member in valid + broken for place in places]
     checked = sorted(check_requests(requests_of(spark, payloads)).select("request_id", "outcome", "vins").collect())
-    assert [row[1:] for row in checked] == [("accepted", ["A"])] * 8 + [("malformed", None)] * 6
+    assert [row[1:] for row in checked] == [("accepted", ["A"])] * 8 + [("malformed", None)] * 8
 
 
 def test_refused_requests_are_kept_once_with_payload_and_reason(spark, workspace):
