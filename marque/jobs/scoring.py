@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marque.jobs.workspace import Workspace
+from marque.learning.classifier import Classifier
 from marque.learning.examples import ALL
 from marque.operators.monitoring import logged_answers, with_effects
-from marque.operators.requests import ACCEPTED, check_requests, first_deliveries, request_items
+from marque.operators.requests import ACCEPTED, check_requests, first_deliveries
 from marque.sources.tables import small_table
 
 SCORED, SET_ASIDE = "scored", "set_aside"
@@ -42,28 +43,34 @@ def predict_list(
     return [predictions[vin] for vin in vins]
 
 
+def _checked(requests: DataFrame) -> DataFrame:
+    refused_payload = F.when(F.col("outcome") != ACCEPTED, F.col("payload"))
+    return check_requests(requests).withColumn("payload", refused_payload)
+
+
 def validate_requests(workspace: Workspace, requests: DataFrame) -> None:
     """Check each request once and store it under its outcome: accepted with its vins, or refused with its payload."""
-    refused_payload = F.when(F.col("outcome") != ACCEPTED, F.col("payload"))
-    workspace.requests.replace(check_requests(first_deliveries(requests)).withColumn("payload", refused_payload))
+    workspace.requests.replace(_checked(first_deliveries(requests)))
+
+
+def responses_to(requests: DataFrame, classifier: Classifier) -> DataFrame:
+    """One row per request: its vins and their predictions in order, or its payload and why it was refused.
+
+    Items are predicted and gathered where their request was read. The only shuffle merges its repeated deliveries.
+    """
+    request, accepted = ["request_id", "outcome", "payload"], F.col("outcome") == ACCEPTED
+    items = _checked(requests).select(*request, F.posexplode_outer("vins").alias("item_no", "vin"))
+    in_order = F.when(accepted, F.sort_array(F.collect_set(F.struct("item_no", "vin", "prediction"))))
+    answer = in_order["vin"].alias("vins"), in_order["prediction"].alias("predictions")
+    status_code = F.when(accepted, OK).otherwise(UNPROCESSABLE).alias("status_code")
+    return classifier.predict(items).groupBy(*request).agg(status_code, *answer)
 
 
 def answer_requests(workspace: Workspace, requests: DataFrame, run_id: str | None = None) -> None:
-    """Check the requests and write a response to each: its vins and their predictions in order, or a refusal."""
+    """Check the requests and write a response to each, with the run that gave it and the time."""
     run_id, classifier = workspace.runs.load(run_id)
-    validate_requests(workspace, requests)
-    checked, accepted = workspace.requests.read(), F.col("outcome") == ACCEPTED
-
-    # A group is the items of one payload, so it is no larger than the row that it came from.
-    items = F.sort_array(F.collect_list(F.struct("item_no", "vin", "prediction")))
-    answered = (
-        classifier.predict(request_items(checked.where(accepted)))
-        .groupBy("request_id")
-        .agg(F.lit(OK).alias("status_code"), items["vin"].alias("vins"), items["prediction"].alias("predictions"))
-    )
-    refused = checked.where(~accepted).select("request_id", F.lit(UNPROCESSABLE).alias("status_code"))
-    responses = answered.unionByName(refused, allowMissingColumns=True)
-    workspace.responses.replace(responses.withColumns({"run_id": F.lit(run_id), "scored_at": F.current_timestamp()}))
+    stamps = {"run_id": F.lit(run_id), "scored_at": F.current_timestamp()}
+    workspace.responses.replace(responses_to(requests, classifier).withColumns(stamps))
 
 
 def rescore_answers(workspace: Workspace, responses: DataFrame, truth: DataFrame, run_id: str | None = None) -> None:

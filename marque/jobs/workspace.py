@@ -117,8 +117,8 @@ class Workspace:
 
     @property
     def responses(self) -> VersionedTable:
-        """The answers to the last batch of requests."""
-        answer = "status_code int, vins array<string>, predictions array<string>"
+        """The answers to the last batch of requests. Refused ones keep their payload, and the reason as outcome."""
+        answer = "status_code int, vins array<string>, predictions array<string>, outcome string, payload string"
         return self._table("responses", f"request_id bigint, {answer}, run_id string, scored_at timestamp")
 
     @property

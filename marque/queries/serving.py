@@ -81,7 +81,7 @@ def answer_predict_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a run, and answer every request with it: its vins and their models in order, or a refusal."""
     workspace = _workspace_with_run(spark, sf_dir)
     scoring.answer_requests(workspace, read_table(spark, sf_dir, "predict_requests"))
-    return workspace.responses.read().drop("run_id", "scored_at")
+    return workspace.responses.read().select("request_id", "status_code", "vins", "predictions")
 
 
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
