@@ -1,3 +1,3 @@
 """Marque: from messy vehicle records to a trained and served label classifier, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,10 +1,10 @@
 """Helpers for building inputs, stating expected results without Spark, and comparing the two."""
 
 import math
-import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -42,10 +42,9 @@ def table_rows(folder, name):
 def run_sql(folder, sql):
     """The column names and rows of DuckDB's answer over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = f"{folder}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         relation = connection.sql(sql)
         return list(relation.columns), relation.fetchall()
 
