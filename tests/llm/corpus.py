@@ -3,7 +3,6 @@
 import random
 import re
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -97,12 +96,3 @@ def write_corpus(folder, texts, labels=(), urls=()):
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
     return str(folder)
-
-
-def run_sql(folder, sql):
-    """The column names and rows of DuckDB's answer over a folder of corpus tables."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-        relation = connection.sql(sql)
-        return list(relation.columns), relation.fetchall()

@@ -3,8 +3,8 @@
 import pytest
 
 from marque.llm import queries
-from tests.llm.corpus import ODD_TEXTS, run_sql, write_corpus
-from tests.support import assert_same_rows, plan_of
+from tests.llm.corpus import ODD_TEXTS, write_corpus
+from tests.support import assert_same_rows, plan_of, run_sql
 
 # Made-up addresses, most of them odd on purpose.
 ODD_URLS = [
