@@ -3,12 +3,14 @@
 1. Documents with the same set of shingles collapse into one before anything is compared.
 2. Sets that agree in a band of registers share a bucket. Each is held against the lowest id of each of its buckets,
    and the best estimate is verified. That joins most of any group of near copies, however large, in linear work.
+   Crowded buckets do it again, against their largest component, for as long as that halves the crowd.
 3. A bucket whose members are still in different components is searched completely, in bounded tiles. Its largest
    component is not compared with itself again. So a crowded bucket is neither capped nor expanded into pairs.
    Where a common passage has drawn many unlinked documents together, those with too much text of their own to reach
    the threshold are ruled out first, by counting.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -36,12 +38,17 @@ from marque.llm.tiles import meet_in_tiles
 from marque.plans.joins import key_filter, salted_join
 from marque.plans.ordering import with_total_before
 from marque.plans.staging import store
+from marque.sources.tables import small_table
 
 # The size of one side of a tile, when sketches are compared and when full sets are.
 TILE_SKETCHES = 512
 TILE_SHINGLES = 1 << 17
 
+# From this many unlinked members on, comparing all in a bucket costs more than further passes over them.
+CROWD = 4096
+
 _PAIRS_AT_ONCE = 1 << 14
+_LINKS = "high bigint, low bigint"
 
 
 @dataclass(frozen=True)
@@ -147,7 +154,7 @@ def _verified_links(seats: DataFrame, profiles: DataFrame, similarity: Similarit
 
     sets = profiles.select("doc_id", "shingles")
     seats = store(seats.distinct())
-    return meet_in_tiles(seats, sets, F.col("n_shingles"), TILE_SHINGLES, verify, "high bigint, low bigint")
+    return meet_in_tiles(seats, sets, F.col("n_shingles"), TILE_SHINGLES, verify, _LINKS)
 
 
 def _best_pivots(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -184,18 +191,23 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the buckets with several components.
 
-    Those of a bucket's largest component are ``settled``. The bucket is ``crowded`` if the others overfill a tile.
+    Those of a bucket's largest component are ``settled``, and their lowest id is its new ``pivot``. The bucket is
+    ``crowded`` if there are many others.
     """
-    members = store(_with_component(members, components))
+    members = store(_with_component(members.select("bucket", "band", "doc_id"), components))
     others = F.sum("count") - F.max("count")
     mixed = (
         members.groupBy("bucket", "component_id")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("doc_id").alias("pivot"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"), others.alias("others"))
+        .agg(F.max(F.struct("count", "component_id", "pivot")).alias("largest"), others.alias("others"))
         .where(F.col("others") > 0)
     )
-    marks = {"settled": F.col("component_id") == F.col("largest"), "crowded": F.col("others") > TILE_SKETCHES}
+    marks = {
+        "settled": F.col("component_id") == F.col("largest.component_id"),
+        "pivot": F.col("largest.pivot"),
+        "crowded": F.col("others") >= CROWD,
+    }
     return salted_join(members, mixed, ["bucket"], ["doc_id"], "inner").withColumns(marks).drop("largest", "others")
 
 
@@ -275,15 +287,26 @@ def _remaining_candidates(members: DataFrame, profiles: DataFrame, similarity: S
     )
 
 
+def _join_pivots(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The components that links to pivots make, and the members of the buckets that may still hold other links."""
+    components, asking, crowd = small_table(members.sparkSession, [], _LINKS), members, math.inf
+    while True:
+        links = _verified_links(_best_pivots(asking, profiles, similarity), profiles, similarity)
+        components = connected_components(components.union(links))
+        members = store(_mixed_buckets(members, components))
+        asking = members.where(F.col("crowded") & ~F.col("settled"))
+        before, crowd = crowd, asking.count()
+        if not crowd:
+            return components, members
+        if 2 * crowd > before:
+            return components, store(_thinned(members, profiles, similarity))
+
+
 def _components_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = store(_bucket_members(sets))
     # Full sets are larger than their texts, so they are made only for documents that share a bucket.
     profiles = store(_profiles(key_filter(members.select("doc_id"))(texts), similarity))
-    links = _verified_links(_best_pivots(members, profiles, similarity), profiles, similarity)
-    components = connected_components(links)
-    mixed = store(_mixed_buckets(members, components))
-    if not mixed.where("crowded").isEmpty():
-        mixed = store(_thinned(mixed, profiles, similarity))
+    components, mixed = _join_pivots(members, profiles, similarity)
     if mixed.isEmpty():
         return components
     links = _verified_links(_remaining_candidates(mixed, profiles, similarity), profiles, similarity)

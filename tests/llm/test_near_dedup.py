@@ -48,6 +48,7 @@ def random_pairs(count, shared, left_only, right_only):
 def test_a_crowd_around_the_threshold_is_judged_exactly_in_small_tiles(spark, large_scale_plans, monkeypatch):
     monkeypatch.setattr("marque.llm.near_dedup.TILE_SKETCHES", 16)
     monkeypatch.setattr("marque.llm.near_dedup.TILE_SHINGLES", 1500)
+    monkeypatch.setattr("marque.llm.near_dedup.CROWD", 24)
     crowd = [edited(prose(0, 120), seed, 2 + seed % 6) for seed in range(150)]
     boilerplate = [f"{prose(1, 70)} {prose(seed, 8 + seed % 9)}" for seed in range(100, 160)]
     texts = [*crowd, *boilerplate, *[crowd[5]] * 100]
@@ -65,7 +66,7 @@ def test_documents_that_only_share_a_long_passage_are_not_compared_with_each_oth
         largest_buckets.append(members.groupBy("bucket").count().agg(F.max("count")).first()[0])
         return search(members, *arguments)
 
-    monkeypatch.setattr(near_dedup, "TILE_SKETCHES", 16)
+    monkeypatch.setattr(near_dedup, "CROWD", 16)
     monkeypatch.setattr(near_dedup, "_remaining_candidates", measuring)
     texts = [f"{prose(0, 150)} {prose(seed, 50, 10**6)}" for seed in range(1, 1500)]
     classes = near_duplicate_classes(documents(spark, [*texts, edited(texts[700], 0, 1)]))
@@ -73,6 +74,19 @@ def test_documents_that_only_share_a_long_passage_are_not_compared_with_each_oth
     assert largest_buckets[0] <= 18
 
 
+def test_two_large_families_are_joined_through_pivots_alone(spark, monkeypatch):
+    joined, passes = near_dedup._best_pivots, []
+    monkeypatch.setattr(near_dedup, "CROWD", 16)
+    monkeypatch.setattr(near_dedup, "_best_pivots", lambda *arguments: passes.append(1) or joined(*arguments))
+    monkeypatch.delattr(near_dedup, "_remaining_candidates")
+    # The families are linked, but the first text of the second has too much of its own to be linked with the other.
+    shared = prose(0, 904, 10**6)
+    one, other = (f"{shared} {prose(seed, 105, 10**6)}" for seed in (1, 2))
+    texts = [one, f"{other} {prose(3, 30, 10**6)}", *(f"{core} end{n}" for n in range(200) for core in (one, other))]
+    assert set(by_id(near_duplicate_classes(documents(spark, texts)), "component_id")) == {0}
+    assert len(passes) == 2
+
+
 def test_chains_odd_texts_and_pairs_right_at_the_threshold(spark):
     chain = [prose(2, 300)]
     for seed in range(25):
