@@ -1,12 +1,12 @@
 """Running array code over a column of texts, in slices whose working memory does not depend on Spark's batch size."""
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from marque.plans.joins import free_name
 
 SLICE_BYTES = 1 << 20
 
+Tool = TypeVar("Tool")
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -88,6 +90,21 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = end
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
+    """A function for tasks that returns what ``build`` makes. Tasks that follow each other in a worker share it.
+
+    A worker keeps its own copy of a broadcast value for as long as its tasks use that. Losing it costs only time.
+    """
+    shelf = spark.sparkContext.broadcast([])
+
+    def fetch() -> Tool:
+        if not shelf.value:
+            shelf.value.append(build())
+        return shelf.value[0]
+
+    return fetch
+
+
 def with_batch_results(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], dict], schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:

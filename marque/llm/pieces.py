@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from marque.llm.batches import Words, as_list, cut_bytes, owners, raw_bytes, with_batch_results, with_text_results
 from marque.llm.piece_lattice import Segmenter
 from marque.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
-from marque.llm.tokens import WordMemo
+from marque.llm.word_memo import WordMemo
 
 # What an unknown piece is decoded as.
 _UNKNOWN_TEXT = " ⁇ "

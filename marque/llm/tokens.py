@@ -4,7 +4,7 @@ Ids are kept as binary values of little-endian unsigned 32-bit numbers, the form
 """
 
 import os
-from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,16 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marque.llm.batches import Words, as_list, bounds_of, cut_bytes, owners, raw_bytes, split_words, with_text_results
+from marque.llm.batches import as_list, bounds_of, cut_bytes, once_per_worker, owners, split_words, with_text_results
+from marque.llm.word_memo import ID_BYTES, LOOKUP_BYTES, WordMemo
 
-ID_BYTES = 4
-
-# A task remembers the ids of words up to about this much memory, and then starts afresh.
-MEMO_BYTES = 128 << 20
-
-_ENTRY_BYTES = 140
-_WORDS_AT_ONCE = 256
-_SEPARATOR = "\x00"
+_WORDS_AT_ONCE = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -30,41 +24,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordMemo:
-    """Encodes each different word once. ``encode`` turns words into their ids in a row, and the bounds of those."""
-
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode, self._known, self._size = encode, {}, 0
-
-    def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds of the texts."""
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
-        spelled = as_list(words.distinct)
-        found = np.array(list(map(self._known.get, spelled)), object)
-        missing = np.flatnonzero(np.equal(found, None))
-        if len(missing):
-            new = [spelled[place] for place in missing]
-            ids, bounds = self._encode(new)
-            found[missing] = cut_bytes(ids.astype("<u4"), bounds * ID_BYTES).to_numpy(zero_copy_only=False)
-            self._known.update(zip(new, found[missing]))
-            self._size += _ENTRY_BYTES * len(new) + sum(map(len, new)) + ID_BYTES * len(ids)
-        data, bounds = raw_bytes(pa.array(found, pa.large_binary()).take(words.codes))
-        return data.view("<u4"), bounds[words.bounds] // ID_BYTES
-
-
 class _Encoder:
-    """A tokenizer file at work in a task. One that drops the white space between words is applied word by word."""
+    """A tokenizer file at work. One that drops the white space between words is applied word by word."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._each([_SEPARATOR])[0]
         added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         apart, together = self._each(["a", "b.", "c", "d"])[0], self._each([" a  b.\n\tc d\r\n"])[0]
         by_word = np.array_equal(apart, together) and not any(map(str.isspace, added))
-        self._memo = WordMemo(self._words if len(self._separator) == 1 else self._each) if by_word else None
+        self._memo = WordMemo(self._words) if by_word else None
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts."""
@@ -77,13 +47,13 @@ class _Encoder:
         return np.concatenate(lists), bounds_of([len(ids) for ids in lists])
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A call costs more than a word does, so words share calls, with a separator to tell their ids apart."""
-        portions = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
-        ids, _ = self._each([f" {_SEPARATOR} ".join([*portion, ""]) for portion in portions])
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return self._each(words)
-        return np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))])
+        """A call costs more than a word does, so words share calls, and a token's offset says whose it is."""
+        starts, ids, places = bounds_of([len(word) + 1 for word in words]), [], []
+        for first, shift in zip(range(0, len(words), _WORDS_AT_ONCE), starts[::_WORDS_AT_ONCE].tolist()):
+            encoding = self._tokenizer.encode(" ".join(words[first : first + _WORDS_AT_ONCE]), add_special_tokens=False)
+            ids += encoding.ids
+            places += [shift + start for start, _ in encoding.offsets]
+        return np.array(ids, np.uint32), np.searchsorted(places, starts)
 
 
 def token_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -95,22 +65,21 @@ def token_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, e
     """
     if capacity < 1:
         raise ValueError("A piece must have room for a token.")
-    definition, encoders = Path(tokenizer).read_text(encoding="utf-8"), []
+    encoder = once_per_worker(docs.sparkSession, partial(_Encoder, Path(tokenizer).read_text(encoding="utf-8")))
 
     def cut(texts: pa.Array) -> dict:
-        if not encoders:
-            encoders.append(_Encoder(definition))
-        ids, bounds = encoders[0].ids(texts)
+        ids, bounds = encoder().ids(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
         firsts = bounds_of(-(-np.diff(bounds) // capacity))
         doc = owners(firsts)
         cuts = np.append(bounds[doc] + (np.arange(firsts[-1]) - firsts[doc]) * capacity, bounds[-1])
         return {"token_ids": pa.LargeListArray.from_arrays(firsts, cut_bytes(ids, cuts * ID_BYTES))}
 
-    listed = with_text_results(docs, cut, "token_ids array<binary>").drop("text", "piece", "start", "length")
+    listed = with_text_results(docs, cut, "token_ids array<binary>", LOOKUP_BYTES)
     # The list takes the name of a column that is about to be replaced, which no other column can then have.
     return (
-        listed.withColumnRenamed("token_ids", "start")
+        listed.drop("text", "piece", "start", "length")
+        .withColumnRenamed("token_ids", "start")
         .select("*", F.posexplode("start").alias("piece", "token_ids"))
         .withColumn("start", F.col("piece").cast("bigint") * capacity)
         .withColumn("length", (F.octet_length("token_ids") / ID_BYTES).cast("bigint"))

@@ -82,9 +82,10 @@ def test_the_bound_on_new_sequences_counts_volume_and_pieces():
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_are_the_tokenizers_ids_cut_at_the_capacity(spark, name, monkeypatch):
-    monkeypatch.setattr("marque.llm.tokens.MEMO_BYTES", 10_000)
-    pieces = [*"ab'sÉΣς1 \n\t\x00\u00a0\u0301🚗.-", "'ll", "<|endoftext|>"]
-    texts = [*ODD_TEXTS, *noise(0, pieces, 300, 30), prose(0, 250_000), prose(1)]
+    monkeypatch.setattr("marque.llm.word_memo.MEMO_BYTES", 2000)
+    monkeypatch.setattr("marque.llm.tokens.LOOKUP_BYTES", 500)
+    pieces = [*"ab'sÉİΣς1 \n\t\x00\u00a0\u0301\u0323\u0344\u0958\u1100\u1161\u2000한🚗.-", "'ll", "<|endoftext|>"]
+    texts = [*ODD_TEXTS, *noise(0, pieces, 1500, 30), prose(0, 250_000), prose(1)]
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(name))), []
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
