@@ -6,8 +6,12 @@ are relaxed from left to right, which leaves the last piece of the best encoding
 """
 
 import math
+from array import array
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from marque.llm.batches import ranges
 from marque.llm.piece_model import BPE, PieceModel
@@ -21,28 +25,87 @@ _UNKNOWN_PENALTY = np.float32(10)
 
 _REMEMBERED_PAIRS = 1 << 19
 
+# Edges are made for this much text at a time, so that even a word without end takes little memory.
+WINDOW_BYTES = 3 << 17
 
-def suffix_array(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a UTF-8 text's characters, sorted by the ``depth`` bytes that start there, and those bytes."""
-    data = np.frombuffer(text + _BREAK_BYTE * depth, np.uint8)
-    places = np.flatnonzero(data[: len(text)] & 0xC0 != 0x80)
-    prefixes = np.lib.stride_tricks.sliding_window_view(data, depth)[places].view(f"S{depth}").ravel()
-    order = np.argsort(prefixes, kind="stable")
+# This many bytes sort as one number. Suffixes are sorted deeper only where a longer piece may start.
+_SHALLOW = 8
+
+# All words advance together through this many bytes. The few that are longer go on one edge at a time.
+_LOCKSTEP_BYTES = 255
+
+
+class _Edges(NamedTuple):
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "_Edges":
+        return self._make(column[chosen] for column in self)
+
+    def one_by_one(self) -> zip:
+        """By end, and then longest first."""
+        return zip(*map(memoryview, self.take(np.lexsort((self.start, self.end)))))
+
+
+def _sortable(prefixes: np.ndarray) -> np.ndarray:
+    return prefixes.view(">u8").astype(np.uint64) if prefixes.itemsize == _SHALLOW else prefixes
+
+
+def _character_start(text: bytes, place: int) -> int:
+    """The first place from here on that is not inside a character."""
+    while place < len(text) and text[place] & 0xC0 == 0x80:
+        place += 1
+    return min(place, len(text))
+
+
+def suffix_array(text: bytes, places: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a text, sorted by the ``depth`` bytes that start there, and those bytes."""
+    windows = np.ndarray(len(text), f"S{depth}", text + _BREAK_BYTE * depth, strides=1)
+    prefixes = _sortable(windows[places])
+    order = np.argsort(prefixes)
     return places[order], prefixes[order]
 
 
-class _MergeOrder:
-    """Which pieces can stand side by side in a BPE encoding.
+class _Search:
+    """Finds where some patterns start, as far as their first ``depth`` bytes tell."""
+
+    def __init__(self, patterns: Sequence[bytes], depth: int):
+        self.depth = depth
+        self._lowest, self._highest = (
+            _sortable(np.array([pattern.ljust(depth, filler) for pattern in patterns], f"S{depth}"))
+            for filler in (b"\x00", b"\xff")
+        )
+
+    def among(self, text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the pattern's number for each occurrence at one of the given places."""
+        places, prefixes = suffix_array(text, places, self.depth)
+        firsts = np.searchsorted(prefixes, self._lowest)
+        counts = np.searchsorted(prefixes, self._highest, side="right") - firsts
+        return places[ranges(firsts, counts)], np.repeat(np.arange(len(counts)), counts)
+
+
+class _Neighbours(dict):
+    """Whether two pieces can stand side by side in a BPE encoding, under the ``key`` of the pair.
 
     BPE joins the adjacent pair with the best score, leftmost first, until none is a piece. A sequence of pieces is the
     encoding of its text exactly if every two neighbours, encoded on their own, come out as themselves.
     """
 
     def __init__(self, model: PieceModel):
-        self._pieces = [*model.pieces, "", ""]
+        self._pieces, self._span = model.pieces, len(model.pieces) - _STRANGER | 1
         self._scores = {piece: float(model.scores[number]) for piece, number in model.ordinary().items()}
         self._histories = {}
 
+    def key(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
+        return left * self._span + (right - _STRANGER)
+
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= _REMEMBERED_PAIRS:
+            self.clear()
+        left, right = key // self._span, key % self._span + _STRANGER
+        return self.setdefault(key, right < 0 or self._may_follow(left, right))
+
     def _history(self, number: int) -> list[tuple[str, str, float]] | None:
         """The first and last part before each join that builds a piece, with that join's score; None if none do."""
         if number not in self._histories:
@@ -57,7 +120,7 @@ class _MergeOrder:
             self._histories[number] = steps if len(parts) == 1 else None
         return self._histories[number]
 
-    def may_follow(self, left: int, right: int) -> bool:
+    def _may_follow(self, left: int, right: int) -> bool:
         """Replay the joins of both pieces in their common order, and see whether one across the border comes first."""
         rights = self._history(right)
         if left < 0 or not rights:
@@ -80,31 +143,32 @@ class Segmenter:
     """Encodes normalized words, in which a space is the space mark, exactly as the model's algorithm does."""
 
     def __init__(self, model: PieceModel):
-        ordinary = sorted((piece.encode(), number) for piece, number in model.ordinary().items())
-        self._ids = np.array([number for _, number in ordinary])
-        self._lengths = np.array([len(piece) for piece, _ in ordinary])
-        self._is_character = np.array([len(piece.decode()) == 1 for piece, _ in ordinary])
-        self._depth = int(self._lengths.max())
-        self._lowest, self._highest = (
-            np.array([piece.ljust(self._depth, filler) for piece, _ in ordinary], f"S{self._depth}")
-            for filler in (b"\x00", b"\xff")
-        )
+        ids = {piece.encode(): number for piece, number in model.ordinary().items()}
+        long = sorted(piece for piece in ids if len(piece) > _SHALLOW)
+        # The stems of long pieces come last. They are no edges, but say where to search deeper.
+        short, stems = sorted(ids.keys() - set(long)), sorted({piece[:_SHALLOW] for piece in long})
+        self._shallow, self._deep = _Search(short + stems, _SHALLOW), _Search(long, max(map(len, ids)))
+        self._short = len(short)
+        self._ids = np.array([ids[piece] for piece in short + long])
+        self._lengths = np.array([len(piece) for piece in short + long])
+        self._is_character = np.array([len(piece.decode()) == 1 for piece in short + long])
+
         self._byte_ids, self._unknown_id = model.byte_ids(), model.unknown_id()
         self._scores = [*model.scores, model.scores[self._ids].min() - _UNKNOWN_PENALTY, np.float32(0)]
-        self._merges, self._neighbours = _MergeOrder(model) if model.algorithm == BPE else None, {}
+        self._neighbours = _Neighbours(model)
+        self._relax = self._relax_by_merge_order if model.algorithm == BPE else self._relax_by_score
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the bounds of the words."""
         text = _BREAK_BYTE.join([*map(str.encode, words), b""])
-        relax = self._relax_by_merge_order if self._merges else self._relax_by_score
-        last, before = relax(zip(*map(memoryview, self._edges(text))), len(text))
+        last, before = self._relax(self._windows(text), len(text))
 
-        backwards, place = [], len(text)
+        backwards, place = array("i"), len(text)
         while place:
             if last[place] != _STRANGER:
                 backwards.append(last[place])
             elif self._byte_ids:
-                backwards += [self._byte_ids[byte] for byte in reversed(text[before[place] : place])]
+                backwards.extend(self._byte_ids[byte] for byte in reversed(text[before[place] : place]))
             elif backwards[-1] != self._unknown_id:
                 backwards.append(self._unknown_id)
             place = before[place]
@@ -112,43 +176,62 @@ class Segmenter:
         ends = np.flatnonzero(ids == _BREAK)
         return np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))])
 
-    def _edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The starts, ends and ids of all occurrences of pieces, by end and then longest first."""
-        places, prefixes = suffix_array(text, self._depth)
-        firsts = np.searchsorted(prefixes, self._lowest)
-        counts = np.searchsorted(prefixes, self._highest, side="right") - firsts
-        starts, piece = places[ranges(firsts, counts)], np.repeat(np.arange(len(counts)), counts)
+    def _windows(self, text: bytes) -> Iterator[tuple[int, _Edges]]:
+        """Where each window begins, and the edges that end in it."""
+        done = 0
+        while done < len(text):
+            start, end = (_character_start(text, max(done + step, 0)) for step in (-self._deep.depth, WINDOW_BYTES))
+            starts, ends, pieces = self._edges(text[start:end])
+            yield done, _Edges(starts + start, ends + start, pieces).take(ends + start > done if done else slice(None))
+            done = end
+
+    def _edges(self, text: bytes) -> _Edges:
+        """All occurrences of pieces, and then, in order, the characters that are none."""
+        data = np.frombuffer(text, np.uint8)
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        starts, found = self._shallow.among(text, characters)
+        stems = np.searchsorted(found, self._short)
+        long_starts, long_found = self._deep.among(text, starts[stems:])
+        starts, found = np.append(starts[:stems], long_starts), np.append(found[:stems], long_found + self._short)
 
-        characters = np.append(np.sort(places), len(text))
         covered = np.zeros(len(text), bool)
-        covered[starts[self._is_character[piece]]] = True
-        bare = np.flatnonzero(~covered[characters[:-1]])
-        fillers = np.where(np.frombuffer(text, np.uint8)[characters[bare]] == _BREAK_BYTE[0], _BREAK, _STRANGER)
-
-        ends = np.concatenate([starts + self._lengths[piece], characters[bare + 1]])
-        starts, ids = np.concatenate([starts, characters[bare]]), np.concatenate([self._ids[piece], fillers])
-        order = np.argsort(ends << 32 | starts)
-        return starts[order], ends[order], ids[order]
+        covered[starts[self._is_character[found]]] = True
+        bare = np.flatnonzero(~covered[characters])
+        return _Edges(
+            np.append(starts, characters[bare]),
+            np.append(starts + self._lengths[found], np.append(characters, len(text))[bare + 1]),
+            np.append(self._ids[found], np.where(data[characters[bare]] == _BREAK_BYTE[0], _BREAK, _STRANGER)),
+        )
 
-    def _relax_by_score(self, edges: zip, size: int) -> tuple[list, list]:
+    def _relax_by_score(self, windows: Iterator, size: int) -> tuple[Sequence, Sequence]:
         """Unigram models: an edge wins if it makes the path with the highest sum of scores."""
         last, before, best = [None] * (size + 1), [0] * (size + 1), [np.float32(0)] * (size + 1)
-        for start, end, piece in edges:
+        for start, end, piece in (edge for _, edges in windows for edge in edges.one_by_one()):
             score = best[start] + self._scores[piece]
             if last[end] is None or score > best[end]:
                 last[end], before[end], best[end] = piece, start, np.float32(0) if piece == _BREAK else score
         return last, before
 
-    def _relax_by_merge_order(self, edges: zip, size: int) -> tuple[list, list]:
+    def _relax_by_merge_order(self, windows: Iterator, size: int) -> tuple[Sequence, Sequence]:
         """BPE models: scores are ranks and cannot be summed. The one edge wins that may follow the piece before it."""
-        if len(self._neighbours) > _REMEMBERED_PAIRS:
-            self._neighbours = {}
-        last, before, known = [_BREAK] + [None] * size, [0] * (size + 1), self._neighbours
-        for start, end, piece in edges:
-            if last[end] is None:
-                fits = piece < 0 or known.get(pair := last[start] << 32 | piece)
-                if fits is None:
-                    fits = known[pair] = self._merges.may_follow(last[start], piece)
-                if fits:
-                    last[end], before[end] = piece, start
-        return last, before
+        last, before = np.full(size + 1, _BREAK), np.zeros(size + 1, np.int64)
+        for start, edges in windows:
+            self._relax_window(start, edges, last, before)
+        return memoryview(last), memoryview(before)
+
+    def _relax_window(self, done: int, edges: _Edges, last: np.ndarray, before: np.ndarray) -> None:
+        word_sizes = np.diff(edges.end[edges.piece == _BREAK], prepend=done, append=edges.end.max())
+        in_word = np.minimum(ranges(np.zeros_like(word_sizes), word_sizes), _LOCKSTEP_BYTES).astype(np.uint8)
+        steps, fits = in_word[edges.end - (done + 1)], self._neighbours
+        ends = np.cumsum(np.bincount(steps, minlength=_LOCKSTEP_BYTES))[:_LOCKSTEP_BYTES]
+        *together, beyond = np.split(np.argsort(steps, kind="stable"), ends)
+
+        for start, end, piece in map(edges.take, filter(len, together)):
+            pairs = pa.array(fits.key(last[start], piece)).dictionary_encode()
+            verdicts = np.fromiter(map(fits.__getitem__, pairs.dictionary.to_numpy().tolist()), bool)
+            wins = np.flatnonzero(verdicts.take(pairs.indices.to_numpy()))
+            last[end[wins]], before[end[wins]] = piece[wins], start[wins]
+        last, before = memoryview(last), memoryview(before)
+        for start, end, piece in edges.take(beyond).one_by_one():
+            if fits[fits.key(last[start], piece)]:
+                last[end], before[end] = piece, start

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole documents. The model travels with the tasks."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from marque.llm.batches import Words, as_list, cut_bytes, owners, raw_bytes, with_batch_results, with_text_results
+from marque.llm.batches import (
+    Words,
+    as_list,
+    cut_bytes,
+    once_per_worker,
+    raw_bytes,
+    with_batch_results,
+    with_text_results,
+)
 from marque.llm.piece_lattice import Segmenter
 from marque.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
-from marque.llm.word_memo import WordMemo
+from marque.llm.word_memo import LOOKUP_BYTES, WordMemo
 
 # What an unknown piece is decoded as.
 _UNKNOWN_TEXT = " ⁇ "
@@ -32,7 +40,7 @@ def _marked_words(texts: pa.Array) -> Words:
 
 
 class _Codec:
-    """A model at work in a task. Its tables are built there, when they are first needed."""
+    """A model at work. Its tables are built when they are first needed."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -66,8 +74,9 @@ class _Codec:
         size, bounds = len(self._model.pieces), lists.offsets.to_numpy() - lists.offsets[0].as_py()
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._model.unknown_id())
-        spoken = np.flatnonzero(self._model.kinds[ids] != CONTROL)
-        ids[spoken[np.diff(owners(bounds)[spoken], prepend=-1) > 0]] += size
+        spoken = np.flatnonzero((self._model.kinds != CONTROL).take(ids))
+        firsts = np.searchsorted(spoken, bounds)
+        ids[spoken[firsts[:-1][np.diff(firsts) > 0]]] += size
         data, places = raw_bytes(self._spellings.take(ids))
         texts = as_list(cut_bytes(data, places[bounds]))
         return pa.array([text.decode(errors="replace") for text in texts], pa.large_string())
@@ -80,13 +89,13 @@ def encode_texts(docs: DataFrame, model: PieceModel, check: bool = False) -> Dat
     the model's normalizer loses something, or where the text holds the space mark. A task encodes each different word
     once. Every row stands on its own, and nothing is shuffled.
     """
-    codec = _Codec(model)
+    codec = once_per_worker(docs.sparkSession, partial(_Codec, model))
 
     def encode(texts: pa.Array) -> dict:
-        ids = codec.encode(texts)
-        return {"ids": ids, "round_trip": pc.equal(codec.decode(ids), texts) if check else None}
+        ids = codec().encode(texts)
+        return {"ids": ids, "round_trip": pc.equal(codec().decode(ids), texts) if check else None}
 
-    return with_text_results(docs, encode, "ids array<int>" + ", round_trip boolean" * check)
+    return with_text_results(docs, encode, "ids array<int>" + ", round_trip boolean" * check, LOOKUP_BYTES)
 
 
 def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -95,5 +104,6 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
     A null list is empty, and control ids are silent. An id that is null or not in the model is read as the unknown
     piece, and bytes that are not UTF-8 become the replacement character.
     """
-    codec, ids = _Codec(model), F.coalesce(F.col("ids").try_cast("array<int>"), F.array())
-    return with_batch_results(rows, ids, lambda lists: {"text": codec.decode(lists)}, "text string")
+    codec = once_per_worker(rows.sparkSession, partial(_Codec, model))
+    ids = F.coalesce(F.col("ids").try_cast("array<int>"), F.array())
+    return with_batch_results(rows, ids, lambda lists: {"text": codec().decode(lists)}, "text string")

@@ -3,6 +3,7 @@
 import random
 import struct
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -57,7 +58,8 @@ def test_odd_texts_are_encoded_as_by_the_library_and_come_back(spark, model):
 
 
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
-def test_models_with_random_and_tied_scores(spark, tmp_path, algorithm):
+def test_models_with_random_and_tied_scores_across_small_windows(spark, tmp_path, monkeypatch, algorithm):
+    monkeypatch.setattr("marque.llm.piece_lattice.WINDOW_BYTES", 101)
     chance = random.Random(algorithm)
     spellings = {*"▁abé", *(chance.choice(["", "▁"]) + text for text in noise(1, "abé", 150, 5) if text)}
     pieces = [(text, -chance.randrange(1, 30) / 2, NORMAL) for text in sorted(spellings)]
@@ -81,8 +83,8 @@ def test_models_that_cannot_be_matched_exactly_are_refused(tmp_path, piece):
         made_up_model(tmp_path / "odd.model", BPE, [("▁", 0, NORMAL), ("a", 0, NORMAL), piece])
 
 
-def test_suffixes_are_sorted_as_deep_as_asked():
+@pytest.mark.parametrize("depth", [4, 8, 11])
+def test_suffixes_are_sorted_as_deep_as_asked(depth):
     text = "bananaébandana".encode()
-    places, _ = suffix_array(text, 4)
-    characters = [place for place in range(len(text)) if place != 7]
-    assert places.tolist() == sorted(characters, key=lambda place: text[place : place + 4].ljust(4, b"\xff"))
+    places, _ = suffix_array(text, np.arange(len(text)), depth)
+    assert places.tolist() == sorted(range(len(text)), key=lambda place: (text[place:] + b"\xff" * depth)[:depth])
