@@ -16,6 +16,7 @@ from marque.operators.intake import parse_lines
 from marque.operators.multiline import join_quoted_lines
 from marque.operators.records import distinct_records
 from marque.operators.training_table import label_evidence, training_rows, with_training_label
+from marque.plans.staging import store
 from marque.schemas import LABELS, RECORD_COLUMNS
 from marque.sources.csv_files import read_lines, write_csv
 
@@ -25,7 +26,8 @@ logger = logging.getLogger(__name__)
 def read_source(workspace: Workspace, path: str, multiline: bool = False) -> DataFrame:
     """The supplier files at a path, ready for ``extract_data``. With ``multiline``, quoted fields may span lines."""
     if multiline:
-        return join_quoted_lines(read_lines(workspace.spark, path, line_end="\n"))
+        # Parsing reads the records twice, first for their headers.
+        return store(join_quoted_lines(read_lines(workspace.spark, path, line_end="\n")))
     return read_lines(workspace.spark, path)
 
 

@@ -80,12 +80,15 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     first line alone, which is enough to have it rejected.
     """
     judged, line_no, state = _both_cases(lines), F.col("line_no"), _following(F.col("entry"), F.col("cases"))
+    placed = lookup(judged, _entries(judged), _STRETCH, salt_by=["line_no"])
+    is_whole = (state["first_line"] == line_no) & (state["ends_inside"] == 0)
     never_closed = (F.col("ending.ends_inside") == 1) & (line_no > F.col("ending.first_line"))
     parts = F.sort_array(F.collect_list(F.when(~never_closed, F.struct(line_no, "line"))))
-    text = F.regexp_replace(F.array_join(parts["line"], "\n"), r"\r\z", "")
-    return (
-        lookup(judged, _entries(judged), _STRETCH, salt_by=["line_no"])
+    # Only the lines of longer records are shuffled once more.
+    joined = (
+        placed.where(~is_whole)
         .groupBy("file_name", state["first_line"].alias("first_line"))
-        .agg(text.alias("line"), F.max(line_no).alias("last_line"))
-        .withColumnRenamed("first_line", "line_no")
+        .agg(F.array_join(parts["line"], "\n"), F.max(line_no))
     )
+    records = placed.where(is_whole).select("file_name", line_no, "line", line_no.alias("last_line")).union(joined)
+    return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
