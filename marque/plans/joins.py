@@ -11,9 +11,10 @@ with exact values that differ among the rows of a key. Null keys match each othe
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marque.plans.ordering import place_in_partition
 from marque.plans.staging import materialize, shuffle_width
 
 BROADCAST_BYTES = 32 << 20
@@ -21,6 +22,7 @@ BROADCAST_BYTES = 32 << 20
 _SALT = "_salt"
 _PROBED_SHARE = 1 / 64
 _LEAST_PROBES = 4
+_LEADERS_PER_PARTITION = 32
 
 # A key is hot from a quarter of an average shuffle partition, and is cut into parts of half that size or less.
 _HOT_PER_PARTITION = 4
@@ -44,22 +46,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of salts for a row's key, or None if no key is hot. A few keys per partition reach the client."""
-    width, slot = shuffle_width(rows.sparkSession), Window.partitionBy("slot")
     probes = rows.select(F.xxhash64(*keys).alias("fingerprint")).sample(_PROBED_SHARE, seed=1)
-    leaders = (
-        probes.groupBy("fingerprint")
-        .agg(F.count("*").alias("probes"), F.pmod("fingerprint", width).alias("slot"))
-        .withColumn("in_slot", F.sum("probes").over(slot))
-        .withColumn("rank", F.row_number().over(slot.orderBy(F.desc("probes"))))
-        .where(F.col("rank") <= _SALTS_PER_PARTITION)
+    leaders = dict(
+        probes.rollup("fingerprint")
+        .count()
+        .where(F.col("count") >= _LEAST_PROBES)
+        .sortWithinPartitions(F.desc("count"))
+        .where(place_in_partition() < _LEADERS_PER_PARTITION)
         .collect()
     )
-    per_partition = sum({key.slot: key.in_slot for key in leaders}.values()) / width
+    per_partition = leaders.pop(None, 0) / shuffle_width(rows.sparkSession)
     by_salts = defaultdict(list)
-    for key in leaders:
-        if key.probes >= max(_LEAST_PROBES, per_partition / _HOT_PER_PARTITION):
-            salts = 1 << int(_SALTS_PER_PARTITION * key.probes / per_partition).bit_length()
-            by_salts[salts].append(f"{key.fingerprint}L")
+    for fingerprint, count in leaders.items():
+        if count >= max(_LEAST_PROBES, per_partition / _HOT_PER_PARTITION):
+            salts = 1 << int(_SALTS_PER_PARTITION * count / per_partition).bit_length()
+            by_salts[salts].append(f"{fingerprint}L")
     # Equal keys of different types must get the same fingerprint on both sides.
     typed = ", ".join(f"try_cast(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)
     cases = " ".join(f"WHEN xxhash64({typed}) IN ({', '.join(hot)}) THEN {salts}" for salts, hot in by_salts.items())

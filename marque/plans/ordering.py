@@ -21,10 +21,15 @@ _HOT_FROM_BLOCKS = 4
 _ROW_MASK = (1 << 33) - 1
 
 
+def place_in_partition() -> Column:
+    """A row's number within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
+
+
 def _sorted_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort by ranges. Range bounds are sampled, so the result is stored: all readers must see the same parts."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {_PART: F.spark_partition_id(), _ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
+    places = {_PART: F.spark_partition_id(), _ROW: place_in_partition()}
     return materialize(ranged.withColumns(places))
 
 
