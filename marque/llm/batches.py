@@ -123,6 +123,8 @@ def with_batch_results(
         for batch in batches:
             for columns in map(compute, slices(batch, limit)):
                 yield pa.StructArray.from_arrays([as_arrow(columns[f.name], f.type) for f in fields], fields=fields)
+                # Arrow would keep what the slice has freed, also while the worker waits for its next task.
+                pa.default_memory_pool().release_unused()
 
     # Without this mark, the optimizer would run the function once more for a filter on its result.
     once, held = computed.asNondeterministic(), free_name(rows, "result")
