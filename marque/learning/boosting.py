@@ -57,8 +57,8 @@ class Model:
 def boost(blocks: DataFrame, models: Sequence[Model], seed: int, measured: Sequence[bool]) -> None:
     """Train the models, whose places in the list are their numbers in ``blocks``.
 
-    They are measured on the blocks whose ``held_out`` is among ``measured``.
-    The blocks are cached. When an executor is lost, its share is read from the shared folder again.
+    They are measured on the blocks whose ``held_out`` is among ``measured``. The blocks are cached. When an executor
+    is lost, its share is read from the shared folder again.
     """
     context = blocks.sparkSession.sparkContext
     classes = {fit: model.classes for fit, model in enumerate(models)}
