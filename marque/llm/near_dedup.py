@@ -6,8 +6,8 @@
    Crowded buckets do it again, against their largest component, for as long as that halves the crowd.
 3. A bucket whose members are still in different components is searched completely, in bounded tiles. Its largest
    component is not compared with itself again. So a crowded bucket is neither capped nor expanded into pairs.
-   Where a common passage has drawn many unlinked documents together, those with too much text of their own to reach
-   the threshold are ruled out first, by counting.
+   Where a common passage has drawn many unlinked documents together, their buckets are first split by each
+   document's rarest shingles, which loses no link.
 """
 
 import math
@@ -22,17 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.llm.batches import (
-    as_list,
-    bounds_of,
-    cut_bytes,
-    owners,
-    ranges,
-    raw_bytes,
-    with_batch_results,
-    with_text_results,
-)
+from marque.llm.batches import as_list, bounds_of, cut_bytes, owners, ranges, raw_bytes, with_text_results
 from marque.llm.components import connected_components
+from marque.llm.crowds import ANY_BAND, roles, split_crowd
 from marque.llm.setsketch import JointLikelihood, band_keys, shingle_sets, sketch
 from marque.llm.tiles import meet_in_tiles
 from marque.plans.joins import key_filter, salted_join
@@ -45,7 +37,7 @@ TILE_SKETCHES = 512
 TILE_SHINGLES = 1 << 17
 
 # From this many unlinked members on, comparing all in a bucket costs more than further passes over them.
-CROWD = 4096
+CROWD = 256
 
 _PAIRS_AT_ONCE = 1 << 14
 _LINKS = "high bigint, low bigint"
@@ -191,8 +183,8 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the buckets with several components.
 
-    Those of a bucket's largest component are ``settled``, and their lowest id is its new ``pivot``. The bucket is
-    ``crowded`` if there are many others.
+    All have the ``roles`` of host and visitor, but those of a bucket's largest component are hosts only, and their
+    lowest id is its new ``pivot``. The bucket is ``crowded`` if there are many others.
     """
     members = store(_with_component(members.select("bucket", "band", "doc_id"), components))
     others = F.sum("count") - F.max("count")
@@ -204,37 +196,13 @@ def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         .where(F.col("others") > 0)
     )
     marks = {
-        "settled": F.col("component_id") == F.col("largest.component_id"),
+        "roles": roles(host=F.lit(True), visitor=F.col("component_id") != F.col("largest.component_id")),
         "pivot": F.col("largest.pivot"),
         "crowded": F.col("others") >= CROWD,
     }
     return salted_join(members, mixed, ["bucket"], ["doc_id"], "inner").withColumns(marks).drop("largest", "others")
 
 
-def _thinned(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out of crowded buckets the documents that cannot have a link there.
-
-    A link needs the threshold's share of a document's shingles to occur in another component of such buckets.
-    """
-
-    def listed(sets: pa.Array) -> dict:
-        data, bounds = raw_bytes(sets)
-        return {"shingles": pa.ListArray.from_arrays(bounds // 8, data.view(np.int64))}
-
-    crowd = members.where("crowded")
-    sets = crowd.select("doc_id", "component_id").distinct().join(profiles.drop("registers"), "doc_id")
-    uses = with_batch_results(sets, F.col("shingles"), listed, "shingles array<bigint>")
-    uses = store(uses.select("doc_id", "component_id", "n_shingles", F.explode("shingles").alias("shingle")))
-    spread = uses.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
-    hopeful = (
-        salted_join(uses, spread.where("is_common"), ["shingle"], salt_by=["doc_id"], how="inner")
-        .groupBy("doc_id", "n_shingles")
-        .count()
-        .where(similarity.is_reached(F.col("count"), F.col("n_shingles")))
-    )
-    return members.where(~F.col("crowded")).unionByName(crowd.join(hopeful, "doc_id", "left_semi"))
-
-
 def _blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """Deal documents into blocks of bounded size, neighbours together, so that one visit meets many candidates."""
     docs = members.groupBy("doc_id", "component_id").agg(F.min("pivot").alias("pivot"))
@@ -254,17 +222,18 @@ def _meetings(is_visitor: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.n
 
 def _screen_tiles(rows: pa.Table, bounds: np.ndarray, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Seats, grouped by the host's block, for the visitors and hosts that the estimate does not rule out."""
-    names = ("doc_id", "visitor", "settled", "component_id", "band", "block", "n_shingles")
-    ids, is_visitor, settled, component, band, block, sizes = (rows[name].to_numpy() for name in names)
+    names = ("doc_id", "visitor", "mutual", "component_id", "band", "block", "n_shingles")
+    ids, is_visitor, mutual, component, band, block, sizes = (rows[name].to_numpy() for name in names)
     registers = _registers(rows["registers"].combine_chunks(), similarity)
     keys = band_keys(registers, similarity.bands)
 
     for visitor, host in _meetings(is_visitor, bounds):
-        apart = (component[visitor] != component[host]) & (settled[host] | (ids[visitor] > ids[host]))
+        apart = (component[visitor] != component[host]) & (~mutual[host] | (ids[visitor] > ids[host]))
         visitor, host = visitor[apart], host[apart]
-        # Two sets that share several buckets are looked at in the first.
-        first = (keys[visitor] == keys[host]).argmax(axis=1) == band[host]
-        visitor, host = visitor[first], host[first]
+        # Two sets that share the buckets of several bands are looked at in the first.
+        agreeing = keys[visitor] == keys[host]
+        due = np.where(band[host] == ANY_BAND, agreeing.any(axis=1), agreeing.argmax(axis=1) == band[host])
+        visitor, host = visitor[due], host[due]
         likelihood = JointLikelihood(registers[visitor], registers[host], sizes[visitor], sizes[host])
         likely = ~np.isnan(likelihood.screen(similarity.threshold, similarity.sigmas))
         asked = np.column_stack([np.tile(block[host[likely]], 2), np.concatenate([visitor[likely], host[likely]])])
@@ -275,10 +244,11 @@ def _screen_tiles(rows: pa.Table, bounds: np.ndarray, similarity: Similarity) ->
 
 def _remaining_candidates(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats for verifying all members of mixed buckets that may link two components."""
-    roles = F.when(F.col("settled"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    seats = members.withColumnRenamed("bucket", "group").withColumn("visitor", F.explode(roles))
+    # In a band's bucket, a host that is a visitor too returns every visit, so one of the two meetings is enough.
+    mutual = ((F.col("band") != ANY_BAND) & (F.size("roles") == 2)).alias("mutual")
+    seat = F.col("bucket").alias("group"), "band", "doc_id", "component_id", mutual, F.explode("roles").alias("visitor")
     return meet_in_tiles(
-        seats.drop("pivot", "crowded"),
+        members.select(*seat),
         profiles.drop("shingles").join(_blocks(members, profiles), "doc_id"),
         F.lit(1),
         TILE_SKETCHES,
@@ -294,12 +264,13 @@ def _join_pivots(members: DataFrame, profiles: DataFrame, similarity: Similarity
         links = _verified_links(_best_pivots(asking, profiles, similarity), profiles, similarity)
         components = connected_components(components.union(links))
         members = store(_mixed_buckets(members, components))
-        asking = members.where(F.col("crowded") & ~F.col("settled"))
+        asking = members.where(F.col("crowded") & F.array_contains("roles", True))
         before, crowd = crowd, asking.count()
         if not crowd:
             return components, members
         if 2 * crowd > before:
-            return components, store(_thinned(members, profiles, similarity))
+            split = split_crowd(members.where("crowded"), profiles.drop("registers"), similarity.is_reached)
+            return components, split.union(members.where(~F.col("crowded")).select(*split.columns))
 
 
 def _components_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from marque.llm import near_dedup
 from marque.llm.components import connected_components
+from marque.llm.crowds import split_crowd
 from marque.llm.near_dedup import Similarity, near_duplicate_classes
 from marque.llm.setsketch import JointLikelihood, band_keys, merge, sketch
 from marque.llm.tiles import meet_in_tiles
 from marque.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, lower, prose, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, grouped
 
 
 def lowest_reachable(count, links):
@@ -45,7 +46,9 @@ def random_pairs(count, shared, left_only, right_only):
     return list(hashes[:, : shared + left_only]), list(hashes[:, left_only:])
 
 
-def test_a_crowd_around_the_threshold_is_judged_exactly_in_small_tiles(spark, large_scale_plans, monkeypatch):
+@pytest.mark.parametrize("cost", [0, 10**9], ids=["by shingle", "by band"])
+def test_a_crowd_around_the_threshold_is_judged_exactly_in_small_tiles(spark, large_scale_plans, monkeypatch, cost):
+    monkeypatch.setattr("marque.llm.crowds.SHINGLE_MEETING_COST", cost)
     monkeypatch.setattr("marque.llm.near_dedup.TILE_SKETCHES", 16)
     monkeypatch.setattr("marque.llm.near_dedup.TILE_SHINGLES", 1500)
     monkeypatch.setattr("marque.llm.near_dedup.CROWD", 24)
@@ -59,7 +62,8 @@ def test_a_crowd_around_the_threshold_is_judged_exactly_in_small_tiles(spark, la
     assert by_id(classes, "n_shingles", "component_id") == expected
 
 
-def test_documents_that_only_share_a_long_passage_are_not_compared_with_each_other(spark, monkeypatch):
+@pytest.mark.parametrize("passage", [150, 170], ids=["below the threshold's share", "above it"])
+def test_documents_that_only_share_a_long_passage_are_not_compared_with_each_other(spark, monkeypatch, passage):
     search, largest_buckets = near_dedup._remaining_candidates, []
 
     def measuring(members, *arguments):
@@ -68,12 +72,36 @@ def test_documents_that_only_share_a_long_passage_are_not_compared_with_each_oth
 
     monkeypatch.setattr(near_dedup, "CROWD", 16)
     monkeypatch.setattr(near_dedup, "_remaining_candidates", measuring)
-    texts = [f"{prose(0, 150)} {prose(seed, 50, 10**6)}" for seed in range(1, 1500)]
+    texts = [f"{prose(0, passage)} {prose(seed, 200 - passage, 10**6)}" for seed in range(1, 1500)]
     classes = near_duplicate_classes(documents(spark, [*texts, edited(texts[700], 0, 1)]))
     assert by_id(classes, "component_id") == [*range(len(texts)), 700]
     assert largest_buckets[0] <= 18
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_a_split_crowd_still_meets_in_every_link_between_components(spark, monkeypatch, threshold):
+    monkeypatch.setattr("marque.llm.crowds.SHINGLE_MEETING_COST", 0)
+    chance, is_reached = random.Random(3), Similarity(threshold=threshold).is_reached
+    sets = [{0, *(n for n in range(1, 25) if chance.random() < 5 / n)} for _ in range(400)]
+    component = [0 if n % 3 == 0 else n for n in range(len(sets))]
+    members = [(0, 0, n, component[n], 0, [False, True]) for n in range(len(sets))]
+    profiles = [(n, len(own), np.array(sorted(own), np.int64).tobytes()) for n, own in enumerate(sets)]
+    schema = "bucket bigint, band int, doc_id bigint, component_id bigint, pivot bigint, roles array<boolean>"
+    split = split_crowd(
+        small_table(spark, members, schema),
+        small_table(spark, profiles, "doc_id bigint, n_shingles bigint, shingles binary"),
+        is_reached,
+    ).collect()
+
+    hosts = grouped((row.bucket, row.doc_id) for row in split if False in row.roles)
+    met = {frozenset((row.doc_id, host)) for row in split if True in row.roles for host in hosts.get(row.bucket, ())}
+    apart = [(a, b) for a, b in combinations(range(len(sets)), 2) if component[a] != component[b]]
+    links = {frozenset((a, b)) for a, b in apart if is_reached(len(sets[a] & sets[b]), len(sets[a] | sets[b]))}
+    assert len(links) > 100
+    assert links <= met
+    assert len(met) < len(apart)
+
+
 def test_two_large_families_are_joined_through_pivots_alone(spark, monkeypatch):
     joined, passes = near_dedup._best_pivots, []
     monkeypatch.setattr(near_dedup, "CROWD", 16)
