@@ -3,6 +3,7 @@
 ``sf_dir`` is the folder of corpus tables. All stages but packing return the columns that they were given.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,10 @@ from marque.llm.near_dedup import drop_near_duplicates
 from marque.llm.packing import pack
 from marque.llm.quality import fit_quality_model, judge_quality
 from marque.llm.secret_scan import mask_secrets
-from marque.llm.tables import read_table
+from marque.llm.tables import describe_files, read_table
 from marque.llm.tokens import token_pieces, tokenizer_file
 from marque.plans.staging import new_folder
-from marque.sources.folders import glob
+from marque.sources.folders import exists, glob, read_note, write_note
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -69,17 +70,29 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
+def _claim(spark: SparkSession, folder: str, origin: dict) -> None:
+    """Note what a stage's result is made from, and refuse a folder that was begun from anything else."""
+    note = f"{folder}.json"
+    if not exists(spark, note):
+        write_note(spark, note, json.dumps(origin))
+    elif json.loads(read_note(spark, note)) != origin:
+        raise ValueError(f"{folder} was made from other input files or by other stages. Choose a new output folder.")
+
+
 def run_stages(
     spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]], folder: str | None = None
 ) -> DataFrame:
     """Apply stages to the table ``documents``. Each writes Parquet into ``folder``, which the next one reads.
 
-    Called again with the same folder, it goes on after the last stage that was completed. Without a folder, the
+    Called again with the same folder, it goes on after the last stage that was completed. That is an error if the
+    files of ``documents`` or ``labels``, or the names of earlier stages, have changed since. Without a folder, the
     results lie in the shared folder until the process ends.
     """
     folder, docs = folder or new_folder(spark, "pipeline"), read_table(spark, sf_dir, "documents")
+    inputs = {table: describe_files(spark, sf_dir, table) for table in ("documents", "labels")}
     for number, (name, stage) in enumerate(stages, 1):
         attempts = f"{folder}/{number}-{name}"
+        _claim(spark, attempts, {**inputs, "stages": [done for done, _ in stages[:number]]})
         if not glob(spark, f"{attempts}/*/_SUCCESS"):
             stage(spark, docs, sf_dir).write.parquet(f"{attempts}/attempt-{len(glob(spark, f'{attempts}/*')) + 1}")
         docs = spark.read.parquet(glob(spark, f"{attempts}/*/_SUCCESS")[0].getPath().getParent().toString())

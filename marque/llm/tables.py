@@ -6,8 +6,23 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marque.sources.folders import exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with whatever columns it has, so that further ones pass through the pipeline."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def describe_files(spark: SparkSession, folder: str, name: str) -> dict | None:
+    """The number and size of a table's files, and a checksum of their paths, sizes and times; None without the table.
+
+    No file is opened, so this is cheap at any size.
+    """
+    if not exists(spark, path := f"{folder}/{name}.parquet"):
+        return None
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("checksum")
+    return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), checksum).first().asDict()

@@ -79,3 +79,17 @@ def test_a_second_call_goes_on_after_the_last_completed_stage(spark, corpus, tmp
     assert run_stages(spark, corpus, [("a", first), ("b", second)], str(tmp_path)).count() == 3
     assert calls == ["first", "second", "second"]
     assert len(list(Path(tmp_path).glob("1-a/*"))) == 1
+
+
+def test_a_second_call_is_refused_once_the_input_or_an_earlier_stage_has_changed(spark, tmp_path):
+    def stages(*names):
+        return [(name, lambda _, docs, __: docs) for name in names]
+
+    tables, output = write_corpus(tmp_path, GOOD[:3]), str(tmp_path / "output")
+    assert run_stages(spark, tables, stages("a", "b"), output).count() == 3
+    assert run_stages(spark, tables, stages("a", "b", "c"), output).count() == 3
+    with pytest.raises(ValueError, match="other stages"):
+        run_stages(spark, tables, stages("z", "b"), output)
+    write_corpus(tmp_path, GOOD[:4])
+    with pytest.raises(ValueError, match="other input files"):
+        run_stages(spark, tables, stages("a", "b"), output)
