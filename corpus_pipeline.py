@@ -3,7 +3,7 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 TABLES holds ``documents.parquet`` and ``labels.parquet``. Each stage writes its result below OUTPUT, and a second call
-goes on after the last stage that was completed.
+goes on after the last stage that was completed, provided that the input files are still the same.
 """
 
 import argparse
