@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from marque.functions.aggregates import agreed, conflicting_labels, is_conflicting, is_labelled, most_frequent, total
 from marque.functions.vins import section
 from marque.operators.records import distinct_records, known_values, label_values, row_per_label
-from marque.plans.joins import with_group_values
+from marque.plans.joins import lookup, with_group_values
 from marque.plans.staging import materialize, shuffle_width
 from marque.schemas import LABELS
 
 GOOD, BAD = "good", "bad"
 
-# The longest slice of a key's values that one row is expanded from when values are paired.
+# When values are paired, a key gets one slice for this many different values in the probed share of its records. So
+# a slice holds about 4,096 values at most, which it reaches if no value is repeated.
 VALUES_PER_TILE = 256
+PROBED_SHARE = 1 / 16
 
 
 def mark_conflicts(distinct: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
@@ -200,33 +202,53 @@ def section_conflicts(pairs: DataFrame, label: str = "model", key: str = "vin")
     )
 
 
-def confused_values(records: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
-    """Count for every two values of a label how many keys were given both.
+def value_slices(records: DataFrame, label: str, key: str = "vin") -> DataFrame:
+    """Each key's different values of a label as sorted ``values``, in one row for each ``slice`` of its ``slices``.
 
-    Records are never paired, only different values. Keys with the same set of values are counted together first, so
-    a set is expanded once, and never into more rows than the result has. A long set is cut into tiles, each two
-    slices of it, which are expanded by different tasks.
+    Only keys with many values have several slices, which different tasks gather. Empty slices have no row. Probe rows
+    decide how many there are, and nothing else.
     """
-    low, high = f"{label}_a", f"{label}_b"
-    size, step = F.size("values"), F.lit(VALUES_PER_TILE)
-    sets = (
-        known_values(records, label, key)
+    values = known_values(records, label, key)
+    long_sets = (
+        values.sample(PROBED_SHARE, seed=1)
         .groupBy(key)
+        .agg(F.ceil(F.count_distinct(label) / VALUES_PER_TILE).alias("slices"))
+        .where(F.col("slices") > 1)
+    )
+    return (
+        lookup(values, long_sets, [key], salt_by=[label])
+        .fillna(1, ["slices"])
+        .groupBy(key, "slices", F.pmod(F.xxhash64(label), "slices").alias("slice"))
         .agg(F.sort_array(F.collect_set(label)).alias("values"))
-        .where(size > 1)
-        .groupBy("values")
-        .agg(F.count("*").alias("keys"))
     )
+
+
+def confused_values(records: DataFrame, label: str = "model", key: str = "vin") -> DataFrame:
+    """Count for every two values of a label how many keys were given both.
+
+    Records are never paired, only different values, and no task holds a long set of those whole: each two slices of
+    it make a tile, and different tasks expand the tiles. Keys with the same tile are counted together first.
+    """
+    own, other = F.col("slice"), F.col("other_slice")
     tiles = (
-        sets.withColumn("row", F.explode(F.sequence(F.lit(1), size, step)))
-        .withColumn("column", F.explode(F.sequence("row", size, step)))
-        .select("keys", F.slice("values", "row", step).alias(low), F.slice("values", "column", step).alias(high))
-        .repartition(shuffle_width(records.sparkSession), low, high)
+        value_slices(records, label, key)
+        .where((F.col("slices") > 1) | (F.size("values") > 1))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .groupBy(key, F.least(own, other), F.greatest(own, other))
+        .agg(
+            F.first(F.when(own <= other, F.col("values")), ignorenulls=True).alias("lefts"),
+            F.first(F.when(own >= other, F.col("values")), ignorenulls=True).alias("rights"),
+        )
+        .groupBy("lefts", "rights")
+        .agg(F.count("*").alias("keys"))
+        .withColumn("mirrored", F.col("lefts") == F.col("rights"))
+        .repartition(shuffle_width(records.sparkSession), "lefts", "rights")
     )
+    left, right = F.col("left"), F.col("right")
     return (
-        tiles.withColumn(low, F.explode(low))
-        .withColumn(high, F.explode(high))
-        .where(F.col(low) < F.col(high))
-        .groupBy(low, high)
+        tiles.withColumn("left", F.explode("lefts"))
+        .withColumn("right", F.explode("rights"))
+        .where(~F.col("mirrored") | (left < right))
+        .groupBy(F.least(left, right).alias(f"{label}_a"), F.greatest(left, right).alias(f"{label}_b"))
         .agg(F.sum("keys").alias(f"{key}s"))
     )

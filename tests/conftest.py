@@ -41,6 +41,7 @@ def large_scale_plans(spark, monkeypatch):
     monkeypatch.setattr("marque.plans.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("marque.operators.vocabulary.BROADCAST_ENTRIES", 0)
     monkeypatch.setattr("marque.operators.conflicts.VALUES_PER_TILE", 3)
+    monkeypatch.setattr("marque.operators.conflicts.PROBED_SHARE", 1.0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with spark_settings(spark, settings):
         yield

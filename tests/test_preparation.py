@@ -1,5 +1,7 @@
 """Validation and label preparation, on a few made-up records whose results can be checked by eye."""
 
+from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marque import model_names
 from marque.jobs.preparation import preprocess_labels, validate_data
-from marque.operators.conflicts import conflict_sets, split_conflicts
+from marque.operators.conflicts import conflict_sets, confused_values, split_conflicts, value_slices
 from marque.operators.imputation import fill_in_order
 from marque.operators.mapping import map_labels, mapping_table
 from marque.sources.tables import small_table
@@ -94,3 +96,21 @@ def test_rare_values_fill_all_blocks_of_a_hot_vin(spark, large_scale_plans):
     expected = [(n, None, None if vin == "other" else "first" if n < 4000 else "second") for n, vin, _, _ in records]
     assert_same_rows(filled, expected)
     assert largest_partition_share(filled) < 0.25
+
+
+def test_the_models_of_a_placeholder_vin_are_gathered_in_bounded_slices(spark):
+    vin = F.when(F.col("id") % 3 == 0, "UNKNOWN").otherwise(F.col("id").cast("string"))
+    records = spark.range(300_000).select(vin.alias("vin"), F.concat(F.lit("m"), "id").alias("model"))
+    slices = value_slices(records, "model").where("slices > 1").select("vin", F.size("values")).collect()
+    assert {vin for vin, _ in slices} == {"UNKNOWN"}
+    assert sum(size for _, size in slices) == 100_000
+    assert max(size for _, size in slices) < 5_000
+
+
+def test_models_are_paired_once_within_and_across_slices(spark, large_scale_plans, monkeypatch):
+    monkeypatch.setattr("marque.operators.conflicts.VALUES_PER_TILE", 1)
+    models = {"A": "abcdefghijklmnop", "B": "abcdefghijklmnop", "C": "acexyz", "D": "ab", "E": "a"}
+    rows = [(vin, model) for vin, own in models.items() for model in own * 2]
+    expected = Counter(pair for own in models.values() for pair in combinations(own, 2))
+    found = confused_values(spark.createDataFrame(rows, "vin string, model string"))
+    assert_same_rows(found, [(*pair, vins) for pair, vins in expected.items()])
