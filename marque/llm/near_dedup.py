@@ -36,6 +36,9 @@ from marque.sources.tables import small_table
 TILE_SKETCHES = 512
 TILE_SHINGLES = 1 << 17
 
+# A pivot is the only host of its group and cheap to copy, so its visitors come in tiles that are this much smaller.
+_PIVOT_TILE_DIVISOR = 16
+
 # From this many unlinked members on, comparing all in a bucket costs more than further passes over them.
 CROWD = 256
 
@@ -137,7 +140,7 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int,
     return _spanning_links(((ids[row], matches(row)) for row in range(hosts, len(tile))), ids[:hosts])
 
 
-def _verified_links(seats: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(seats: DataFrame, profiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Links ``(high, low)`` that connect each visitor with every host of its group that it is similar to."""
 
     def verify(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -146,7 +149,7 @@ def _verified_links(seats: DataFrame, profiles: DataFrame, similarity: Similarit
 
     sets = profiles.select("doc_id", "shingles")
     seats = store(seats.distinct())
-    return meet_in_tiles(seats, sets, F.col("n_shingles"), TILE_SHINGLES, verify, _LINKS)
+    return meet_in_tiles(seats, sets, F.col("n_shingles"), tile_shingles, verify, _LINKS)
 
 
 def _best_pivots(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -261,7 +264,8 @@ def _join_pivots(members: DataFrame, profiles: DataFrame, similarity: Similarity
     """The components that links to pivots make, and the members of the buckets that may still hold other links."""
     components, asking, crowd = small_table(members.sparkSession, [], _LINKS), members, math.inf
     while True:
-        links = _verified_links(_best_pivots(asking, profiles, similarity), profiles, similarity)
+        seats = _best_pivots(asking, profiles, similarity)
+        links = _verified_links(seats, profiles, similarity, TILE_SHINGLES // _PIVOT_TILE_DIVISOR)
         components = connected_components(components.union(links))
         members = store(_mixed_buckets(members, components))
         asking = members.where(F.col("crowded") & F.array_contains("roles", True))
@@ -280,7 +284,7 @@ def _components_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarit
     components, mixed = _join_pivots(members, profiles, similarity)
     if mixed.isEmpty():
         return components
-    links = _verified_links(_remaining_candidates(mixed, profiles, similarity), profiles, similarity)
+    links = _verified_links(_remaining_candidates(mixed, profiles, similarity), profiles, similarity, TILE_SHINGLES)
     return connected_components(components.union(links))
 
 
