@@ -145,12 +145,25 @@ class Block(NamedTuple):
         return pa.record_batch([[value] for value in values], schema=BLOCK_SCHEMA)
 
 
-def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The training rows and the held-out rows of a partition, as far as it has them."""
-    if batches := list(batches):
-        examples = pa.Table.from_batches(batches)
-        for side in examples["held_out"].unique():
-            yield examples.filter(pc.equal(examples["held_out"], side))
+def sides(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[pa.Table]:
+    """The training rows and the held-out rows of a partition, in pieces of one side each.
+
+    A row counts as one entry, and one more for each feature. A piece is handed on with the row that brings it to
+    ``entries``, so the partition is never held whole.
+    """
+    waiting, room = {False: [], True: []}, {False: entries, True: entries}
+    for batch in batches:
+        for side in waiting:
+            rows = batch.filter(pc.equal(batch["held_out"], side))
+            while rows.num_rows:
+                ends = np.cumsum(pc.list_value_length(rows["features"]).fill_null(0).to_numpy() + 1)
+                taken = min(int(np.searchsorted(ends, room[side])) + 1, rows.num_rows)
+                waiting[side].append(rows.slice(0, taken))
+                rows, room[side] = rows.slice(taken), room[side] - ends[taken - 1]
+                if room[side] <= 0:
+                    yield pa.Table.from_batches(waiting[side])
+                    waiting[side], room[side] = [], entries
+    yield from (pa.Table.from_batches(rest) for rest in waiting.values() if rest)
 
 
 def unpack(batches: Iterable[pa.RecordBatch], classes: Mapping[int, int]) -> Iterator[tuple[int, Block, np.ndarray]]:

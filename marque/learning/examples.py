@@ -37,10 +37,13 @@ MIN_SCORES_PER_TASK = 1 << 19
 # However few rows it has, a tree costs as much as this many scores.
 _SCORES_PER_TREE = 1 << 13
 
-# A task holds one block at a time.
+# Bounds on each side of a partition, and so on any block that is cut from it.
 MAX_BLOCK_ROWS = 1 << 18
 MAX_BLOCK_SCORES = 1 << 24
 
+# A task works on one block at a time. Indexing takes memory for every feature, so a block ends at this many.
+MAX_BLOCK_ENTRIES = 1 << 19
+
 
 def as_examples(
     rows: DataFrame, label: str, split: Column | str = ALL, held_out: Column | bool = False, key: str = "vin"
@@ -152,7 +155,7 @@ class Examples:
         return splits
 
     def _pack(self, name: str, block_counts: Mapping[str, int], labels: Mapping[str, list[str]]) -> DataFrame:
-        """Hash each split's rows to partitions of its own. Each becomes a training block and a held-out block."""
+        """Hash each split's rows to partitions of its own. Each is cut into training blocks and held-out blocks."""
         counts = list(block_counts.values())
         # One row for each split that is being trained on.
         ranges = small_table(
@@ -169,9 +172,10 @@ class Examples:
         if vocabulary and not vocabulary.is_broadcast:
             featurized = featurized.repartitionById(sum(counts), "block")
         borders = vectorizer.borders(self._training_rows(block_counts), vocabulary)
+        entries = MAX_BLOCK_ENTRIES
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for side in sides(batches):
+            for side in sides(batches, entries):
                 split = side["split"][0].as_py()
                 yield Block.of_examples(side, labels[split], borders.get(split)).packed()
 

@@ -3,8 +3,10 @@
 import math
 import random
 from collections import Counter
+from operator import length_hint
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, OneVsRest
@@ -13,6 +15,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from marque.learning import boosting
+from marque.learning.blocks import sides
 from marque.learning.candidates import Candidate
 from marque.learning.classifier import Classifier
 from marque.learning.examples import ALL, Examples, as_examples
@@ -167,6 +170,29 @@ def test_many_small_blocks_grow_the_same_trees(spark, pairs, outcome, monkeypatc
         assert_same_model(fit_one(examples), outcome)
 
 
+def test_a_partition_is_handed_on_in_bounded_pieces_while_it_is_read():
+    rows = [{"row": n, "held_out": n % 3 == 0, "features": [n] * (n % 7)} for n in range(1000)]
+    batches = iter(pa.Table.from_pylist(rows).to_batches(100))
+    pieces = sides(batches, 50)
+    first = next(pieces)
+    assert length_hint(batches) == 9
+    pieces = [piece.to_pylist() for piece in (first, *pieces)]
+    assert all(len({row["held_out"] for row in piece}) == 1 for piece in pieces)
+    assert all(sum(1 + len(row["features"]) for row in piece[:-1]) < 50 for piece in pieces)
+    assert sorted(sum(pieces, []), key=lambda row: row["row"]) == rows
+
+
+@pytest.mark.parametrize("vectorizer", VECTORIZERS)
+def test_blocks_of_few_features_grow_the_same_trees(pairs, examples, vectorizer, monkeypatch):
+    candidate = Candidate(vectorizer, depth=3, iterations=2)
+    expected = fit_one(examples, candidate)
+    monkeypatch.setattr("marque.learning.examples.MAX_BLOCK_ENTRIES", 200)
+    cut = Examples(as_examples(pairs, "model", held_out=F.col("pair_id") % 4 == 0))
+    sizes = [len(block.rows) for block in cut.blocks([(ALL, vectorizer)], cut.labels([ALL])).collect()]
+    assert max(sizes) < 220 and sum(sizes) > 2000
+    assert_same_model(fit_one(cut, candidate), expected)
+
+
 def test_no_task_adds_up_many_sums_however_many_blocks_there_are(pairs, outcome, monkeypatch):
     monkeypatch.setattr("marque.learning.examples.MAX_BLOCK_ROWS", 2)
     monkeypatch.setattr("marque.learning.examples.MIN_SCORES_PER_TASK", 1)
