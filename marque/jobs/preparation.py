@@ -16,6 +16,7 @@ from marque.operators.intake import parse_lines
 from marque.operators.multiline import join_quoted_lines
 from marque.operators.records import distinct_records
 from marque.operators.training_table import label_evidence, training_rows, with_training_label
+from marque.plans.sizing import bounded_tasks
 from marque.plans.staging import store
 from marque.schemas import LABELS, RECORD_COLUMNS
 from marque.sources.csv_files import read_lines, write_csv
@@ -46,8 +47,9 @@ def validate_data(
     The records come from the raw zone unless others are given. All tables are written in one pass, empty ones too.
     """
     records = workspace.raw_records() if records is None else records
-    marked = mark_conflicts(distinct_records(records).drop("copies"), labels)
-    workspace.validated.replace(verdicts(marked, labels), partitions=product(labels, (GOOD, BAD)))
+    with bounded_tasks(records.sparkSession, records.count()):
+        marked = mark_conflicts(distinct_records(records).drop("copies"), labels)
+        workspace.validated.replace(verdicts(marked, labels), partitions=product(labels, (GOOD, BAD)))
 
     bad = workspace.validated.read().where(F.col("status") == BAD)
     set_aside = dict(bad.groupBy("label_name").count().collect())

@@ -34,6 +34,11 @@ def table(spark, name, rows):
     return small_table(spark, [(*row, *[None] * (width - len(row))) for row in rows], TABLES[name])
 
 
+def contradicting_records(vins):
+    """Made-up records that give each of some vins one make, and then another."""
+    return [(n, f"V{n % vins}", "Audi" if n < vins else "BMW") for n in range(2 * vins)]
+
+
 def table_rows(folder, name):
     """The rows of an input table as dictionaries, read without Spark."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -80,6 +85,11 @@ def largest_partition_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
+def largest_file_rows(folder):
+    """The most rows in one Parquet file below a folder. A file is written by one task."""
+    return max(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def assert_balanced(labelled_folds, n_splits):
     """The folds of ``(label, fold)`` pairs differ in size by at most 1, within each label and overall."""
     by_label = grouped(labelled_folds)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from marque.plans.joins import key_filter, lookup, salted_join, salted_sides, with_group_values
 from marque.plans.ordering import with_hot_key_blocks, with_position, with_total_before
-from marque.plans.staging import materialize, shared_folder, store
+from marque.plans.sizing import BYTES_PER_TASK, ROWS_PER_TASK, bounded_tasks
+from marque.plans.staging import materialize, shared_folder, shuffle_width, store
+from marque.session import spark_settings
 from marque.sources.tables import small_table
 from tests.support import assert_same_rows, grouped, largest_partition_share, plan_of
 
@@ -114,6 +116,18 @@ def test_numbered_rows_outlive_the_shuffle_files_and_cached_blocks_of_all_execut
     assert_same_rows(numbered, [(n, key, n) for n, key in ROWS])
 
 
+def test_bounding_tasks_keeps_finer_settings_and_leaves_the_session_as_it_was(spark):
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        before = spark.conf.getAll
+        with bounded_tasks(spark, 0):
+            assert shuffle_width(spark) == 8
+            assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
+            assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(BYTES_PER_TASK)
+        with bounded_tasks(spark, 100 * ROWS_PER_TASK + 1):
+            assert shuffle_width(spark) == 101
+        assert spark.conf.getAll == before
+
+
 def cluster_session(checkpoint_dir):
     session = Mock(conf={"spark.checkpoint.dir": checkpoint_dir})
     session.sparkContext.master = "yarn"

@@ -13,7 +13,7 @@ from marque.operators.conflicts import conflict_sets, confused_values, split_con
 from marque.operators.imputation import fill_in_order
 from marque.operators.mapping import map_labels, mapping_table
 from marque.sources.tables import small_table
-from tests.support import assert_same_rows, largest_partition_share, table
+from tests.support import assert_same_rows, contradicting_records, largest_file_rows, largest_partition_share, table
 
 RECORDS = [
     (1, "V1", "BMW", "335"),
@@ -114,3 +114,11 @@ def test_models_are_paired_once_within_and_across_slices(spark, large_scale_plan
     expected = Counter(pair for own in models.values() for pair in combinations(own, 2))
     found = confused_values(spark.createDataFrame(rows, "vin string, model string"))
     assert_same_rows(found, [(*pair, vins) for pair, vins in expected.items()])
+
+
+def test_many_records_are_validated_by_many_small_tasks(spark, workspace, large_scale_plans, monkeypatch):
+    monkeypatch.setattr("marque.plans.sizing.ROWS_PER_TASK", 100)
+    found = validate_data(workspace, table(spark, "vin_records", contradicting_records(1200)), ["make", "year"])
+    assert found == {"make": True, "year": False}
+    assert workspace.bad("make").count() == workspace.good("year").count() == 2400
+    assert largest_file_rows(workspace.validated.path) < 200
