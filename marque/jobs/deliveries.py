@@ -4,6 +4,8 @@ Only the stored rows of the delivery's vins are judged anew, and only rows that
 equals that of a full run, and merging the same delivery twice changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from marque.operators.training_table import (
     usable_keys,
     with_training_label,
 )
+from marque.plans.sizing import bounded_tasks
 from marque.plans.staging import materialize
 from marque.schemas import LABELS, RECORD_COLUMNS
 
@@ -33,6 +36,12 @@ def merge_delivery(workspace: Workspace, delivery: DataFrame, mappings: DataFram
 def revalidate(workspace: Workspace, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into the good and bad tables, and return the conflicts that it opened."""
     labels = workspace.validated_labels() or LABELS
+    records = delivery.count() + workspace.validated.stored_rows() // len(labels)
+    with bounded_tasks(delivery.sparkSession, records):
+        return materialize(_merge_verdicts(workspace, delivery, labels))
+
+
+def _merge_verdicts(workspace: Workspace, delivery: DataFrame, labels: Sequence[str]) -> DataFrame:
     stored = workspace.validated_records(vins=delivery.select("vin")).select(
         *RECORD_COLUMNS, F.col("first_record_id").alias("stored_id"), F.size("conflicts").alias("stored_conflicts")
     )

@@ -97,6 +97,11 @@ class VersionedTable:
         """Whether any write has been completed."""
         return exists(self.spark, self._note(1))
 
+    def stored_rows(self) -> int:
+        """The rows in the table's files, replaced ones included. Counting them reads no column."""
+        folders = self._latest().folders
+        return self._scan(folders).count() if folders else 0
+
     def last_batch(self, stream: str) -> Batch | None:
         """The last batch that a stream of this name added."""
         found = self._latest().batches.get(stream)

@@ -7,7 +7,7 @@ from marque.jobs.deliveries import merge_delivery, merge_training, publish_train
 from marque.jobs.preparation import preprocess_labels, validate_data
 from marque.jobs.workspace import Workspace
 from marque.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, contradicting_records, largest_file_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,17 @@ def test_revalidation_equals_a_full_validation(workspace, deliveries, full_run):
     assert_same_rows(workspace.good("year"), full_run.good("year"))
 
 
+def test_a_merge_is_divided_by_the_size_of_the_delivery_and_the_store(spark, workspace, large_scale_plans, monkeypatch):
+    rows = contradicting_records(200)
+    old = [(1000 * year + n, vin, make, None, year) for n, vin, make in rows[:200] for year in range(2010, 2021)]
+    validate_data(workspace, table(spark, "vin_records", old), ["make"])
+    monkeypatch.setattr("marque.plans.sizing.ROWS_PER_TASK", 100)
+    opened = revalidate(workspace, table(spark, "vin_records", rows[200:]))
+    assert_same_rows(opened, [("make", vin, "Audi", 2, 11) for _, vin, _ in rows[:200]])
+    assert rows_of_last_write(workspace.validated) == 2400
+    assert largest_file_rows(workspace.validated.folders()[-1]) < 250
+
+
 def test_the_merged_training_table_equals_a_full_rebuild(workspace, deliveries, mappings, full_run):
     with pytest.raises(LookupError):
         publish_training(workspace)
