@@ -6,6 +6,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from marque.learning import trainer
 from marque.learning.candidates import AdaptiveSearch, Candidate, Grid, GridSearch
 from marque.learning.examples import ALL
 from marque.learning.nested import NestedCrossValidation, nested_examples
@@ -52,6 +53,24 @@ def test_the_candidate_that_can_learn_the_data_wins(spark):
     assert result.held_out_predictions().where("model = prediction").count() == len(pairs)
 
 
+def test_an_adaptive_search_makes_the_same_trials_on_blocks_of_few_features(spark, monkeypatch):
+    pairs, boost, largest = table(spark, "training_pairs", learnable_pairs(200)), trainer.boost, []
+    search = AdaptiveSearch(Grid(("Bigrams", "Ngrams"), (0.1, 0.3), (1, 2), (1,)), trials=2, batch_size=1)
+
+    def trials():
+        return NestedCrossValidation(pairs, "model", ["pair_id"], StratifiedFolds(2)).run(search).trials().collect()
+
+    def measuring(blocks, *arguments):
+        largest.append(blocks.agg(F.max(F.size("rows"))).first()[0])
+        boost(blocks, *arguments)
+
+    expected = trials()
+    monkeypatch.setattr("marque.learning.examples.MAX_BLOCK_ENTRIES", 100)
+    monkeypatch.setattr(trainer, "boost", measuring)
+    assert_same_rows(trials(), expected)
+    assert len(largest) >= 3 and max(largest) < 120
+
+
 def test_a_single_example_gives_a_classifier_but_no_estimate(spark):
     pairs = table(spark, "training_pairs", [(1, "QVEYYY6P1", "Anvo")])
     search = GridSearch(Grid(depth=(2, 1), iterations=(1,)))
