@@ -5,6 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The streaming jobs keep one state entry per distinct key, which must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The stores of an executor share one allowance of memory, however many partitions the state has.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,10 +26,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark drops the checkpoint files of a DataFrame once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streaming jobs keep one state entry per distinct key, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -8,8 +8,9 @@ from marque.jobs.workspace import Workspace
 from marque.operators.conflicts import conflict_onsets
 from marque.operators.profiling import daily_label_counts
 from marque.operators.training_table import label_evidence, with_training_label
+from marque.plans.sizing import bounded_tasks
 from marque.schemas import RECORD_COLUMNS
-from marque.session import spark_settings
+from marque.session import STATE_ON_DISK, spark_settings
 from marque.streaming.sink import Writes, start_writing
 
 
@@ -28,11 +29,16 @@ def start_distinct_records(workspace: Workspace, records: DataFrame, every: str
     return start_writing(seen, workspace, "distinct_records", writes, every)
 
 
-def start_conflict_watch(workspace: Workspace, records: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_conflict_watch(
+    workspace: Workspace, records: DataFrame, every: str | None = None, expected_records: int = 0
+) -> StreamingQuery:
     """Keep ``flagged_vins`` current: a vin is flagged in the batch that gives it a second value of a label.
 
     A record that arrives late can change which value came first, so the state has the first record of each value.
     A batch touches only the state of its own vins.
+
+    The first start fixes the state's partitions, which are enough for ``expected_records``, and its store, which is
+    on disk unless the session names another.
     """
 
     def writes(changed: DataFrame) -> Writes:
@@ -40,7 +46,9 @@ def start_conflict_watch(workspace: Workspace, records: DataFrame, every: str |
 
     # Spark objects to two aggregations in a row because a watermark could drop rows between them. There is none here.
     chained = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
-    with spark_settings(records.sparkSession, chained):
+    spark = records.sparkSession
+    state = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+    with spark_settings(spark, chained | state), bounded_tasks(spark, expected_records):
         return start_writing(conflict_onsets(records), workspace, "conflict_watch", writes, every)
 
 
