@@ -59,6 +59,19 @@ def sorted_cells(questions: pa.Array, borders: np.ndarray) -> tuple[pa.Array, np
     return asked.take(question), distinct[level], places
 
 
+def _term_totals(features: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The different terms, and for each term of a row whose values do not cancel: its place, the row and their sum.
+
+    Sorting numbers takes a fraction of the memory of a hash table with a group for every feature.
+    """
+    terms, values = features.flatten().flatten()
+    terms, size = terms.dictionary_encode(), max(len(features), 1)
+    keys = terms.indices.to_numpy().astype(np.int64) * size + features.value_parent_indices().to_numpy()
+    keys, places = np.unique(keys, return_inverse=True)
+    totals = np.bincount(places, weights=values.to_numpy())
+    return terms.dictionary.cast(pa.string()), *np.divmod(keys[totals != 0], size), totals[totals != 0]
+
+
 class RowIndex:
     """``size`` rows by cell. A cell has the rows whose answer to a question exceeds one border and no higher one.
 
@@ -73,18 +86,13 @@ class RowIndex:
     @classmethod
     def of_features(cls, features: pa.ListArray, borders: Sequence[float] | None) -> Self:
         """Index rows of ``(term, value)`` by the highest border that each magnitude exceeds; None is every integer."""
-        entries = pa.Table.from_struct_array(features.flatten()).append_column("row", features.value_parent_indices())
-        entries = entries.group_by(["row", "term"], use_threads=False).aggregate([("value", "sum")])
-        entries = entries.filter(pc.not_equal(entries["value_sum"], 0))
-        values = entries["value_sum"].to_numpy().astype(np.float64)
+        terms, term_places, rows, values = _term_totals(features)
         sizes = np.abs(values)
         exceeded = np.ceil(sizes) - 1 if borders is None else np.take(borders, np.searchsorted(borders, sizes) - 1)
-        directions = pc.if_else(pa.array(values > 0), ">", "<")
-        asked = pc.binary_join_element_wise(entries["term"].combine_chunks().cast(pa.string()), directions, " ")
-        questions, cell_borders, cells = sorted_cells(asked, exceeded)
+        asked = pa.concat_arrays([pc.binary_join_element_wise(terms, direction, " ") for direction in "<>"])
+        questions, cell_borders, cells = sorted_cells(asked.take(term_places + (values > 0) * len(terms)), exceeded)
         starts = np.concatenate([[0], np.cumsum(np.bincount(cells))])
-        rows = entries["row"].to_numpy()[cells.argsort(kind="stable")]
-        return cls(len(features), questions, cell_borders, starts, rows)
+        return cls(len(features), questions, cell_borders, starts, rows[cells.argsort(kind="stable")])
 
     def passing(self, test: str) -> np.ndarray:
         """The rows that pass a test."""

@@ -165,12 +165,13 @@ class Examples:
             self._rows.join(F.broadcast(ranges), "split")
             .withColumn("block", (F.col("first") + F.pmod(F.xxhash64("text", "label"), "blocks")).cast("int"))
             .drop("first", "blocks")
-            .repartitionById(sum(counts), "block")
         )
         vectorizer, vocabulary = VECTORIZERS[name], self.vocabulary(name)
-        featurized = vectorizer.with_features(placed, vocabulary)
-        if vocabulary and not vocabulary.is_broadcast:
-            featurized = featurized.repartitionById(sum(counts), "block")
+        if vectorizer.in_python or (vocabulary and not vocabulary.is_broadcast):
+            # A join would undo the placing, and two Python steps in one task would double an executor's workers.
+            featurized = vectorizer.with_features(placed, vocabulary).repartitionById(sum(counts), "block")
+        else:
+            featurized = vectorizer.with_features(placed.repartitionById(sum(counts), "block"), vocabulary)
         borders = vectorizer.borders(self._training_rows(block_counts), vocabulary)
         entries = MAX_BLOCK_ENTRIES
 
@@ -178,6 +179,8 @@ class Examples:
             for side in sides(batches, entries):
                 split = side["split"][0].as_py()
                 yield Block.of_examples(side, labels[split], borders.get(split)).packed()
+                # Arrow would keep what indexing has freed, through all the passes that the worker makes later.
+                pa.default_memory_pool().release_unused()
 
         packed = featurized.drop("text", "block").mapInArrow(pack, from_arrow_schema(BLOCK_SCHEMA))
         return packed.withColumn("vectorizer", F.lit(name))

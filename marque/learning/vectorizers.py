@@ -20,6 +20,7 @@ class Vectorizer:
 
     ``weigh`` adds features to rows with ``grams``. If the vectorizer is ``fitted``, it first gets the vocabulary of
     the training rows. The others need none to be kept: a tree can only ever test a term that its training rows had.
+    ``in_python`` says that ``weigh`` needs a Python worker.
 
     Trees can tell all counts apart. Weights, which lie between -1 and 1, are compared with ``quantiles`` of those in
     the training rows. A tree's tests spell their borders out, so a saved classifier has them.
@@ -29,6 +30,7 @@ class Vectorizer:
     ngram_range: tuple[int, int] = (2, 2)
     fitted: bool = False
     quantiles: int | None = None
+    in_python: bool = False
 
     def fit(self, training: DataFrame) -> Vocabulary | None:
         """Learn what there is to learn from weighted training rows, separately for each ``split``."""
@@ -62,6 +64,6 @@ class Vectorizer:
 VECTORIZERS = {
     "Bigrams": Vectorizer(with_counts),
     "Ngrams": Vectorizer(with_counts, ngram_range=(1, 3)),
-    "Hash vectorizer": Vectorizer(with_hashed_counts, quantiles=32),
+    "Hash vectorizer": Vectorizer(with_hashed_counts, quantiles=32, in_python=True),
     "TF-IDF": Vectorizer(Vocabulary.with_tfidf, fitted=True, quantiles=32),
 }

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from operator import length_hint
 from statistics import fmean
@@ -15,7 +16,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from marque.learning import boosting
-from marque.learning.blocks import sides
+from marque.learning.blocks import RowIndex, sides
 from marque.learning.candidates import Candidate
 from marque.learning.classifier import Classifier
 from marque.learning.examples import ALL, Examples, as_examples
@@ -193,6 +194,35 @@ def test_blocks_of_few_features_grow_the_same_trees(pairs, examples, vectorizer,
     assert_same_model(fit_one(cut, candidate), expected)
 
 
+@pytest.mark.parametrize("vectorizer", VECTORIZERS)
+def test_a_task_that_packs_blocks_needs_one_python_worker(examples, vectorizer):
+    stages = plan_of(examples._pack(vectorizer, {ALL: 3}, examples.labels([ALL]))).split("Exchange")
+    assert max(stage.count("MapInArrow") + stage.count("EvalPython") for stage in stages) == 1
+
+
+def test_indexing_takes_little_memory_for_each_feature():
+    rows, width, pool = 20_000, 6, pa.default_memory_pool()
+    features = pa.array([[{"term": f"{(row + n) % 256:x}", "value": 1} for n in range(width)] for row in range(rows)])
+    before = pool.total_bytes_allocated()
+    tracemalloc.start()
+    try:
+        index = RowIndex.of_features(features, None)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(index.rows) == rows * width
+    assert (peak + pool.total_bytes_allocated() - before) / (rows * width) < 160
+
+
+def test_the_values_of_a_term_are_added_up_before_its_row_is_indexed():
+    rows = [[("a", 1), ("b", -1), ("a", 1)], None, [("c", 1), ("c", -1)], [], [("b", 1), ("a", 1)]]
+    features = pa.array(rows, pa.list_(pa.struct({"term": pa.string(), "value": pa.int32()})))
+    index = RowIndex.of_features(features, None)
+    assert index.questions.to_pylist() == ["a >", "a >", "b <", "b >"]
+    assert [sorted(index.passing(test)) for test in ("a > 0", "a > 1", "b < 0", "b > 0")] == [[0, 4], [0], [0], [4]]
+    assert all(not len(RowIndex.of_features(features[1:end], [0.0]).rows) for end in (1, 2, 4))
+
+
 def test_no_task_adds_up_many_sums_however_many_blocks_there_are(pairs, outcome, monkeypatch):
     monkeypatch.setattr("marque.learning.examples.MAX_BLOCK_ROWS", 2)
     monkeypatch.setattr("marque.learning.examples.MIN_SCORES_PER_TASK", 1)
