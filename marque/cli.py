@@ -136,8 +136,8 @@ def _stream(workspace: Workspace, args: Arguments) -> None:
         case "distinct-records":
             query = record_streams.start_distinct_records(workspace, arriving("vin_records"), args.every)
         case "conflict-watch":
-            waiting = read_parquet(spark, args.source, "vin_records").count()
-            query = record_streams.start_conflict_watch(workspace, arriving("vin_records"), args.every, waiting)
+            records, waiting = arriving("vin_records"), read_parquet(spark, args.source, "vin_records")
+            query = record_streams.start_conflict_watch(workspace, records, args.every, waiting.count(), waiting)
         case "training-table":
             records, mappings = arriving("vin_records"), _mappings(spark, args.mappings, args.label)
             query = record_streams.start_training_table(workspace, records, mappings, args.label, args.every)

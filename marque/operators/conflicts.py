stream_conflict_watch: shuffle a record's labels together

Symptom: The conflict watch wrote and read 160 MB of shuffle for 48 MB of input (3 million records).
Evidence: Each record became one row per label before the first shuffle, so its vin travelled up to four times: 4.58 million rows and 123 MB, then 1.79 million rows and 37 MB.
Fix: Aggregate whole records, then vins, and split by label only where there is a conflict. Vins that are hot at the start still go label by label, which keeps a placeholder's state small. The state's layout changes, so an existing watch must start again in a new workspace.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1322 -> 993 s, shuffle 1.83 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.50 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 8213 -> 3794 s, shuffle 9.01 -> 7.75 GB, spill 4.77 -> 0.00 GB, read 1.92 -> 3.01 GB, longest task 76 -> 18 s, peak JVM execution memory of a task 1913 -> 973 MB; with hot keys, at 1 GB of input CPU 1391 -> 942 s, shuffle 1.61 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.46 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -161,19 +161,53 @@ def new_conflicts(marked: DataFrame, is_old: Column, labels: Sequence[str] = LAB
     )
 
 
-def conflict_onsets(records: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
+def _take_apart(records: DataFrame, labels: Sequence[str], condition: Column) -> DataFrame:
+    """Replace each record that meets the condition by one row per label, in which the other labels are null."""
+    only = F.col("only_label")
+    rows = records.withColumn("only_label", F.explode_outer(F.when(condition, F.lit(list(labels)))))
+    return rows.withColumns({label: F.when(only.isNull() | (only == label), F.col(label)) for label in labels})
+
+
+def _sightings(records: Column, labels: Sequence[str]) -> Column:
+    """What a list of records says on the row's ``label_name``: each value as text with its record's id, in id order."""
+
+    def sighting(record: Column) -> Column:
+        value = F.coalesce(*(F.when(F.col("label_name") == label, record[label].cast("string")) for label in labels))
+        return F.when(value.isNotNull(), F.struct(record["record_id"].alias("record_id"), value.alias("label_value")))
+
+    def counts(own: Column) -> Column:
+        """A record without an id counts only if no record with one has its value."""
+        numbered = F.filter(found, lambda other: other["record_id"].isNotNull())
+        return own["record_id"].isNotNull() | ~F.array_contains(numbered["label_value"], own["label_value"])
+
+    found = F.array_compact(F.transform(records, sighting))
+    return F.sort_array(F.filter(found, counts))
+
+
+def conflict_onsets(
+    records: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin", hot: Column | None = None
+) -> DataFrame:
     """How each conflict began: the key's first value, the first that differed, and the record that brought it.
 
+    A record's labels are shuffled together, and each key gathers its distinct records. Records that meet ``hot`` go
+    label by label, so that a placeholder key gathers its values and not their combinations. The result is the same.
+
     This works on a stream too. A late record then adds an earlier sighting of its value, which outranks the old one.
     """
+    keyed, seen = records.where(F.col(key).isNotNull()), F.col("seen")
+    per_key = (
+        (keyed if hot is None else _take_apart(keyed, labels, hot))
+        .groupBy(key, *labels)
+        .agg(F.min("record_id").alias("record_id"))
+        .groupBy(key)
+        .agg(F.collect_set(F.struct("record_id", *labels)).alias("seen"))
+    )
+    second_values = {label: F.nullif(F.array_max(seen[label]), F.array_min(seen[label])) for label in labels}
     sightings, earliest = F.col("sightings"), F.col("sightings")[0]["label_value"]
     rival = F.get(F.filter(sightings, lambda sighting: sighting["label_value"] != earliest), 0)
     return (
-        label_values(records.where(F.col(key).isNotNull()), labels, keep=[key, "record_id"])
-        .groupBy("label_name", key, "label_value")
-        .agg(F.min("record_id").alias("record_id"))
-        .groupBy("label_name", key)
-        .agg(F.sort_array(F.collect_set(F.struct("record_id", "label_value"))).alias("sightings"))
+        label_values(per_key.withColumns(second_values), labels, keep=[key, "seen"])
+        .withColumn("sightings", _sightings(seen, labels))
         .select(
             "label_name",
             key,
@@ -182,7 +216,6 @@ def conflict_onsets(records: DataFrame, labels: Sequence[str] = LABELS, key: str
             rival["label_value"].alias("rival_value"),
             rival["record_id"].alias("conflict_record_id"),
         )
-        .where(F.col("value_count") > 1)
     )
 
 

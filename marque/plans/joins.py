@@ -67,6 +67,12 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is one of those that measure hot in ``rows``. It is never null."""
+    salts = _salt_counts(rows, keys)
+    return F.lit(False) if salts is None else salts > 1
+
+
 def salted_sides(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -138,8 +138,8 @@ HAVING value_count > 1 AND count(DISTINCT label_value) FILTER (is_old) <= 1
 def stream_conflict_watch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag vins as the stream brings their conflicts. Returns the flagged vins, with how each conflict began."""
     workspace, records = new_workspace(spark), stream_table(spark, sf_dir, "vin_records")
-    waiting = read_table(spark, sf_dir, "vin_records").count()
-    start_conflict_watch(workspace, records, expected_records=waiting).awaitTermination()
+    waiting = read_table(spark, sf_dir, "vin_records")
+    start_conflict_watch(workspace, records, expected_records=waiting.count(), waiting=waiting).awaitTermination()
     return workspace.flagged_vins.read()
 
 

@@ -8,6 +8,7 @@ from marque.jobs.workspace import Workspace
 from marque.operators.conflicts import conflict_onsets
 from marque.operators.profiling import daily_label_counts
 from marque.operators.training_table import label_evidence, with_training_label
+from marque.plans.joins import is_hot
 from marque.plans.sizing import bounded_tasks
 from marque.schemas import RECORD_COLUMNS
 from marque.session import STATE_ON_DISK, spark_settings
@@ -30,12 +31,17 @@ def start_distinct_records(workspace: Workspace, records: DataFrame, every: str
 
 
 def start_conflict_watch(
-    workspace: Workspace, records: DataFrame, every: str | None = None, expected_records: int = 0
+    workspace: Workspace,
+    records: DataFrame,
+    every: str | None = None,
+    expected_records: int = 0,
+    waiting: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep ``flagged_vins`` current: a vin is flagged in the batch that gives it a second value of a label.
 
-    A record that arrives late can change which value came first, so the state has the first record of each value.
-    A batch touches only the state of its own vins.
+    A record that arrives late can change which value came first, so the state has the first id of each distinct
+    record. For the vins that are hot among the ``waiting`` records it has only that of each value; they may differ from
+    one start to the next. A batch touches only the state of its own vins.
 
     The first start fixes the state's partitions, which are enough for ``expected_records``, and its store, which is
     on disk unless the session names another.
@@ -49,7 +55,8 @@ def start_conflict_watch(
     spark = records.sparkSession
     state = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
     with spark_settings(spark, chained | state), bounded_tasks(spark, expected_records):
-        return start_writing(conflict_onsets(records), workspace, "conflict_watch", writes, every)
+        hot = None if waiting is None else is_hot(waiting, ["vin"])
+        return start_writing(conflict_onsets(records, hot=hot), workspace, "conflict_watch", writes, every)
 
 
 def start_training_table(
