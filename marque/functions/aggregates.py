@@ -6,7 +6,7 @@ aggregates however large the group is, where counting distinct values would need
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,13 @@ def conflicting_labels(labels: Sequence[str], key: str) -> Column:
     return F.array_compact(F.array(*(F.when(is_conflicting(label, key), label) for label in labels)))
 
 
+def conflicting_labels_by_window(labels: Sequence[str], key: str) -> Column:
+    """The ``conflicting_labels`` of each row's key. One task gets all rows of a key, so this is not for hot keys."""
+    group, has_key = Window.partitionBy(key), F.col(key).isNotNull()
+    names = (F.when(has_key & (F.min(label).over(group) != F.max(label).over(group)), label) for label in labels)
+    return F.array_compact(F.array(*names))
+
+
 def most_frequent(value: Column | str, count: str) -> Column:
     """The value in the row with the highest ``count``. A tie goes to the lowest value."""
     value = F.col(value) if isinstance(value, str) else value

@@ -9,10 +9,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marque.functions.aggregates import agreed, conflicting_labels, is_conflicting, is_labelled, most_frequent, total
+from marque.functions.aggregates import (
+    agreed,
+    conflicting_labels,
+    conflicting_labels_by_window,
+    is_conflicting,
+    is_labelled,
+    most_frequent,
+    total,
+)
 from marque.functions.vins import section
 from marque.operators.records import distinct_records, known_values, label_values, row_per_label
-from marque.plans.joins import lookup, with_group_values
+from marque.plans.joins import is_hot, lookup, with_group_values
 from marque.plans.staging import materialize, shuffle_width
 from marque.schemas import LABELS
 
@@ -27,16 +35,16 @@ PROBED_SHARE = 1 / 16
 def mark_conflicts(distinct: DataFrame, labels: Sequence[str] = LABELS, key: str = "vin") -> DataFrame:
     """Add ``conflicts`` to distinct records: the labels that the record's key conflicts on.
 
-    One aggregation judges all labels, and only the keys that conflict are joined back.
+    One shuffle brings a key's records together, and a window judges all labels there. Hot keys would overload their
+    task, so they are judged by an aggregation, whose result is joined back.
     """
-    marked = with_group_values(
-        materialize(distinct),
-        [key],
-        [conflicting_labels(labels, key).alias("conflicts")],
-        salt_by=distinct.columns,
-        having=F.size("conflicts") > 0,
+    stored = materialize(distinct)
+    hot = is_hot(stored, [key])
+    ordinary = stored.where(~hot).withColumn("conflicts", conflicting_labels_by_window(labels, key))
+    spread = with_group_values(
+        stored.where(hot), [key], [conflicting_labels(labels, key).alias("conflicts")], salt_by=distinct.columns
     )
-    return marked.withColumn("conflicts", F.coalesce("conflicts", F.array()))
+    return ordinary.unionByName(spread)
 
 
 def status(label: str) -> Column:

@@ -1,5 +1,6 @@
 """Validation and label preparation, on a few made-up records whose results can be checked by eye."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -9,11 +10,18 @@ from pyspark.sql import functions as F
 
 from marque import model_names
 from marque.jobs.preparation import preprocess_labels, validate_data
-from marque.operators.conflicts import conflict_sets, confused_values, split_conflicts, value_slices
+from marque.operators.conflicts import conflict_sets, confused_values, mark_conflicts, split_conflicts, value_slices
 from marque.operators.imputation import fill_in_order
 from marque.operators.mapping import map_labels, mapping_table
 from marque.sources.tables import small_table
-from tests.support import assert_same_rows, contradicting_records, largest_file_rows, largest_partition_share, table
+from tests.support import (
+    assert_same_rows,
+    contradicting_records,
+    largest_file_rows,
+    largest_partition_share,
+    plan_of,
+    table,
+)
 
 RECORDS = [
     (1, "V1", "BMW", "335"),
@@ -77,6 +85,35 @@ def test_records_can_be_split_without_a_workspace_and_by_any_key(records):
     assert_same_rows(good.union(bad), records)
 
 
+def test_conflicts_are_marked_with_one_shuffle_and_no_join(records, large_scale_plans):
+    plan = plan_of(mark_conflicts(records))
+    assert len(re.findall(r"\bExchange ", plan)) == 1
+    assert "Join" not in plan
+
+
+def test_marking_keeps_nulls_empty_text_and_repeated_rows(spark):
+    # Made up for the test. Each row ends with the conflicts that it should get.
+    rows = 2 * [
+        (1, None, "A", "X", []),
+        (2, None, "B", "Y", []),
+        (3, "", "", "X", ["make"]),
+        (3, "", " ", None, ["make"]),
+        (None, "", None, None, ["make"]),
+        (4, "V1", None, None, []),
+    ]
+    records = table(spark, "vin_records", [row[:-1] for row in rows]).select("record_id", "vin", "make", "model")
+    assert_same_rows(mark_conflicts(records, ["make", "model"]), rows)
+    assert mark_conflicts(records.limit(0), ["make", "model"]).isEmpty()
+
+
+@pytest.mark.parametrize(("hot", "conflicts"), [("UNKNOWN", ["model"]), (None, [])])
+def test_the_records_of_a_hot_vin_are_marked_by_many_tasks(spark, large_scale_plans, hot, conflicts):
+    rows = [(n, hot if n % 2 else f"V{n // 4}", "Audi", f"model {n}") for n in range(6000)]
+    marked = mark_conflicts(table(spark, "vin_records", rows)).select("record_id", "conflicts")
+    assert_same_rows(marked, [(n, conflicts if n % 2 else ["model"]) for n in range(6000)])
+    assert largest_partition_share(marked) < 0.25
+
+
 def test_conflicts_can_be_found_by_any_key_and_with_further_aggregates(records):
     found = conflict_sets(records, ["model"], key="make", aggregates={"records": F.count})
     expected = [("model", "Audi", ["A1", "A5", "Q9", "S5"], 5), ("model", "BMW", ["335", "X1", "X5"], 3)]
