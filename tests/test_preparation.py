@@ -14,6 +14,7 @@ from marque.operators.conflicts import conflict_sets, confused_values, mark_conf
 from marque.operators.imputation import fill_in_order
 from marque.operators.mapping import map_labels, mapping_table
 from marque.sources.tables import small_table
+from marque.sources.versioned import VersionedTable
 from tests.support import (
     assert_same_rows,
     contradicting_records,
@@ -79,6 +80,29 @@ def test_the_training_table_has_mapped_labels_with_gaps_filled(workspace, record
         preprocess_labels(workspace, None, "body")
 
 
+def test_the_good_table_and_the_training_table_each_take_one_shuffle_by_vin(
+    workspace, records, large_scale_plans, monkeypatch
+):
+    replace, shuffles = VersionedTable.replace, []
+
+    def note_shuffles(target, rows, **options):
+        shuffles.append(re.findall(r"\bExchange \w+\((\w+)", plan_of(rows)))
+        replace(target, rows, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace", note_shuffles)
+    validate_data(workspace, records, ["model"])
+    preprocess_labels(workspace, None)
+    assert shuffles == [["vin"], ["vin"]]
+
+
+def test_the_training_table_of_nulls_empty_text_and_repeated_ids(spark, workspace, mappings):
+    # Made up for the test.
+    rows = [(1, None, "A", "335"), (2, "", "A", ""), (2, "", "B"), (3, "V1"), (4, "V2", "A", ""), (4, "V2", "A", " ")]
+    validate_data(workspace, table(spark, "vin_records", rows * 2), ["model"])
+    preprocess_labels(workspace, mappings)
+    assert_same_rows(workspace.training("model").read(), [("", "", 1), ("", "", 2)])
+
+
 def test_records_can_be_split_without_a_workspace_and_by_any_key(records):
     good, bad = split_conflicts(records.withColumnRenamed("vin", "plate"), "model", key="plate")
     assert_same_rows(bad, records.where("vin = 'V3'"))
